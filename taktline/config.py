@@ -83,8 +83,8 @@ class FeedConfig(DatedConfig):
     publisher_name: str
     publisher_url: str
     feed_id: str = "NL"
-    language: str = "nl"
-    version: int = 1
+    feed_language: str = "nl"
+    feed_version: int = 1
     excluded_datasources: tuple[str, ...] = ()
     block_journey_patterns: tuple[str, ...] = ()
     parentless_prefixes: tuple[str, ...] = ()

@@ -1,6 +1,9 @@
 """Transport modes and what vehicle descriptions say about them."""
 
-from taktline.functions.literals import any_of, first_label, literal
+import re
+
+from taktline.functions.literals import first_label, literal
+from taktline.functions.text import lower_latin
 
 # Words in a lower-cased vehicle description that name its mode. Earlier modes win.
 MODE_WORDS = {
@@ -23,7 +26,7 @@ ROUTE_TYPES = {"TRAM": 0, "METRO": 1, "TRAIN": 2, "BUS": 3, "BOAT": 4}
 
 def mentions(text: str, words: tuple[str, ...]) -> str:
     """Whether the lower-cased text contains one of the words; null without a text."""
-    return any_of(f"contains(lower({text}), {literal(word)})" for word in words)
+    return f"({lower_latin(text)} RLIKE {literal('|'.join(map(re.escape, words)))})"
 
 
 def vehicle_mode(text: str) -> str:

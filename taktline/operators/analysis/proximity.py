@@ -13,7 +13,7 @@ from taktline.functions.geo import SPHERE_RADIUS, great_circle_metres, is_positi
 from taktline.operators import views
 from taktline.operators.graph.components import label_components
 from taktline.operators.relational import aggregate, distinct, first_per_key, union_all
-from taktline.operators.skew import PAIRING_SHARD_ROWS, fan_out, lookup
+from taktline.operators.skew import fan_out, lookup
 from taktline.sources.scratch import materialize
 from taktline.tables import Tables
 
@@ -37,7 +37,7 @@ def nearby_stops(warehouse: Tables, metres: float = 150) -> DataFrame:
     sited = stops.selectExpr("*", f"{_cube(width)} AS cube")
     stations = aggregate(sited, ["cube", "station AS other_station"], f"{_box()} AS other_box")
     probes = _with_cubes_in_reach(stops.selectExpr("*", f"{_box('{}', '{}')} AS box"), "box", reach, width)
-    close = fan_out(probes, stations, ["cube"], spread_by="id", shard_rows=PAIRING_SHARD_ROWS).where(
+    close = fan_out(probes, stations, ["cube"], spread_by="id", typical_details=250).where(
         f"station < other_station AND {_gap('box', 'other_box')} <= {reach}"
     )
     others = sited.selectExpr("cube", "station AS other_station", "id AS other", "latitude AS other_lat", "longitude AS other_lon")

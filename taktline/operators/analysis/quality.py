@@ -13,42 +13,50 @@ from taktline.tables import Tables
 
 MAX_METRES_PER_SECOND = 55
 
+_SLOT = (*RUN, "departuretime")
+_GROUP = (*_SLOT, *CONDITION)
+
 
 def duplicate_journeys(warehouse: Tables) -> DataFrame:
     """The journeys that share pattern, timing, departure and some day with a journey of lower id.
 
-    No pairs are formed. On each day a slot belongs to its lowest journey, and every other journey
-    running then duplicates that one. Journeys of one calendar are handled together: all but the lowest
-    of them clash on every day.
+    No pairs are formed. Of the journeys with one slot and calendar, all but the lowest, their *leader*,
+    clash on every day. A leader clashes on the days that a lower leader of its slot has too.
     """
-    slot = [*RUN, "departuretime"]
-    group = [*slot, *CONDITION]
-    journeys = views.service_journeys(warehouse).where("departuretime IS NOT NULL").selectExpr("id", *group)
-    crowded = aggregate(journeys, slot, "count(*) AS journeys").where("journeys > 1")
-    suspects = materialize(lookup(journeys, crowded, slot, "left_semi"))
-
-    leaders = lookup(aggregate(suspects, group, "min(id) AS leader"), views.condition_days(warehouse), CONDITION)
-    dated = leaders.selectExpr(*group, "leader", "explode(days) AS served")
-    owners = aggregate(dated, [*slot, "served"], "min(leader) AS owner")
-    verdicts = aggregate(
-        lookup(dated, owners, [*slot, "served"]),
-        [*group, "leader"],
-        "min(owner) AS duplicate_of",
-        "count(*) AS all_days",
-        "min(served) AS first_day",
-        "count_if(owner < leader) AS lost_days",
-        "min(served) FILTER (WHERE owner < leader) AS first_lost_day",
-    )
-    return (
-        lookup(suspects, verdicts, group)
-        .where("duplicate_of < id")
-        .selectExpr(
-            "id AS journey_id",
-            "duplicate_of",
-            "if(id = leader, lost_days, all_days) AS shared_days",
-            "if(id = leader, first_lost_day, first_day) AS first_shared_day",
-        )
+    journeys = views.service_journeys(warehouse).where("departuretime IS NOT NULL").selectExpr("id", *_GROUP)
+    crowded = aggregate(journeys, _SLOT, "count(*) AS journeys").where("journeys > 1")
+    suspects = materialize(lookup(journeys, crowded, _SLOT, "left_semi"))
+    leaders = aggregate(suspects, _GROUP, "min(id) AS leader")
+    dated = lookup(leaders, views.service_periods(warehouse), CONDITION)
+    verdicts = dated.join(_lost_days(leaders, warehouse), "leader", "left")
+    return lookup(suspects, verdicts, _GROUP).selectExpr(
+        "id AS journey_id",
+        "least(leader, lost_to) AS duplicate_of",
+        "if(id = leader, lost_days, day_count) AS shared_days",
+        "if(id = leader, first_lost_day, first_day) AS first_shared_day",
+    ).where("duplicate_of < journey_id")
+
+
+def _lost_days(leaders: DataFrame, warehouse: Tables) -> DataFrame:
+    """Per leader that shares days with lower ones of its slot: the lowest of those, and the days.
+
+    Days travel 32 at a time, as the bits of one word. Most calendars of a slot follow one another, so
+    the lowest leader of each day is found only for the words in which they overlap.
+    """
+    numbered = views.service_days(warehouse).selectExpr("*", "unix_date(service_date) AS serial")
+    words = aggregate(numbered, [*CONDITION, "shiftright(serial, 5) AS word"], "bit_or(shiftleft(1L, serial & 31)) AS bits")
+    marks = lookup(leaders, words, CONDITION)
+    period = [*_SLOT, "word"]
+    overlaps = aggregate(marks, period, "sum(bit_count(bits)) > bit_count(bit_or(bits)) AS overlap").where("overlap")
+    contested = materialize(lookup(marks, overlaps, period, "left_semi"))
+    lowest = ", ".join(f"min(if(getbit(bits, {place}) = 1, leader, NULL))" for place in range(32))
+    lost = (
+        lookup(contested, aggregate(contested, period, f"array({lowest}) AS owners"), period)
+        .selectExpr("leader", "word", "bits", "posexplode(owners) AS (place, owner)")
+        .where("getbit(bits, place) = 1 AND owner < leader")
     )
+    first_lost_day = "date_from_unix_date(min(word * 32 + place)) AS first_lost_day"
+    return aggregate(lost, ["leader"], "min(owner) AS lost_to", "count(*) AS lost_days", first_lost_day)
 
 
 def transfer_waits(warehouse: Tables) -> DataFrame:

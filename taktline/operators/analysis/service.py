@@ -119,14 +119,22 @@ def stop_headways(warehouse: Tables, day: date) -> DataFrame:
         ["lineref", "pointref AS stop_id", "departuretime + departs AS departure"],
         "sum(copies) AS copies",
     )
-    return aggregate(
+    gaps = aggregate(
         times.selectExpr("*", f"departure - lag(departure) {over(served, 'departure')} AS gap"),
-        served,
+        [*served, "gap"],
+        "count(*) AS occurrences",
         "sum(copies) AS departures",
         "min(departure) AS first_departure",
         "max(departure) AS last_departure",
+    )
+    return aggregate(
+        gaps,
+        served,
+        "sum(departures) AS departures",
+        "min(first_departure) AS first_departure",
+        "max(last_departure) AS last_departure",
         "max(gap) AS max_gap",
-        "median(gap) AS median_gap",
+        "percentile(gap, 0.5, occurrences) AS median_gap",
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from taktline.operators import views
 from taktline.operators.relational import aggregate, distinct
-from taktline.operators.skew import PAIRING_SHARD_ROWS, fan_out, lookup
+from taktline.operators.skew import fan_out, lookup
 from taktline.operators.views import PATTERN
 from taktline.sources.scratch import materialize
 from taktline.tables import Tables
@@ -46,7 +46,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     probes = materialize(ordered.selectExpr("*", f"slice(stations, 1, {spare} + 1) AS rarest")).selectExpr("*", "explode(rarest) AS station")
 
     left, right = (probes.toDF(f"set_{side}", f"stations_{side}", f"rarest_{side}", "station") for side in "ab")
-    candidates = fan_out(left, right, ["station"], spread_by="set_a", shard_rows=PAIRING_SHARD_ROWS).where(
+    candidates = fan_out(left, right, ["station"], spread_by="set_a", typical_details=250).where(
         f"set_a <= set_b AND least(size(stations_a), size(stations_b)) * {whole} >= greatest(size(stations_a), size(stations_b)) * {part}"
         " AND station = get(array_intersect(rarest_a, rarest_b), 0)"
     )

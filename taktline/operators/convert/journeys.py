@@ -61,7 +61,8 @@ def delivery_stop_times(rec_trip: DataFrame, course: DataFrame, timing_points: D
         .where("pointorder BETWEEN first_position AND last_position")
         .selectExpr("*", f"first(totaldrivetime) {so_far(variant, 'pointorder')} AS first_offset")
     )
-    return fan_out(rec_trip, calls, variant, spread_by="trip_id, departure_time").selectExpr(
+    # Copies of one row differ only in where they were read.
+    return fan_out(rec_trip, calls, variant, spread_by="trip_id, departure_time, spark_partition_id()").selectExpr(
         "version",
         "line_nr",
         "trip_id",

@@ -12,16 +12,18 @@ from taktline.tables import Tables
 def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` with the lowest node of its ``component`` and the ``component_size``; edges are ``a``, ``b``.
 
-    This is randomised contraction (Bögeholz, Brand and Todor 2020). In each pass every node moves to
-    the member of its neighbourhood with the least hash. A constant share of the nodes disappears each
-    time, so even a long chain needs only logarithmically many passes, each on fewer edges than the last.
+    This is randomised contraction (Bögeholz, Brand and Todor 2020). In each pass every node takes three
+    steps towards the neighbour with the least hash and merges with those that end up in the same place.
+    A constant share of the nodes disappears each time, so even a long chain needs only logarithmically
+    many passes, each on fewer edges than the last.
     """
     moves = []
     edges = materialize(_both_ways(edges))
     while not edges.isEmpty():
         own, neighbours = (f"xxhash64({len(moves)}, {end})" for end in "ab")
         target = f"if(min({neighbours}) < min({own}), min_by(b, {neighbours}), min(a)) AS target"
-        move = materialize(aggregate(edges, ["a AS node"], target))
+        step = aggregate(edges, ["a AS node"], target)
+        move = materialize(_chained(_chained(step, step), step))
         moved = lookup(lookup(edges.where("a < b"), move.toDF("a", "new_a"), ["a"]), move.toDF("b", "new_b"), ["b"])
         edges = materialize(_both_ways(moved.selectExpr("new_a AS a", "new_b AS b")))
         moves.append(move)
@@ -29,9 +31,7 @@ def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     # Follow the moves from the last, smallest pass back to the original nodes.
     roots = None
     for move in reversed([nodes.selectExpr("node", "node AS target"), *moves]):
-        if roots is not None:
-            move = lookup(move, roots.toDF("target", "root"), ["target"], "left").selectExpr("node", "coalesce(root, target) AS target")
-        roots = move
+        roots = move if roots is None else _chained(move, roots)
     roots = materialize(roots)
     components = aggregate(roots, ["target"], "min(node) AS component", "count(*) AS component_size")
     return lookup(roots, components, ["target"]).drop("target")
@@ -44,5 +44,11 @@ def network_components(warehouse: Tables) -> DataFrame:
     return label_components(distinct(views.scheduled_stops(warehouse), "station AS node"), edges).withColumnRenamed("node", "station")
 
 
+def _chained(first: DataFrame, then: DataFrame) -> DataFrame:
+    """Two moves from ``node`` to ``target`` as one. A node that the second does not know stays put."""
+    followed = lookup(first, then.toDF("target", "further"), ["target"], "left")
+    return followed.selectExpr("node", "coalesce(further, target) AS target")
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return distinct(edges.where("a != b"), "stack(2, a, b, b, a) AS (a, b)")

@@ -23,10 +23,10 @@ def feed_info(last_day: DataFrame, start: str, config: FeedConfig) -> DataFrame:
         f"{literal(config.publisher_name)} AS feed_publisher_name",
         f"{literal(config.feed_id)} AS feed_id",
         f"{literal(config.publisher_url)} AS feed_publisher_url",
-        f"{literal(config.language)} AS feed_lang",
+        f"{literal(config.feed_language)} AS feed_lang",
         f"{gtfs_date(start)} AS feed_start_date",
         f"{gtfs_date('last_day')} AS feed_end_date",
-        f"CAST({config.version} AS BIGINT) AS feed_version",
+        f"CAST({config.feed_version} AS BIGINT) AS feed_version",
     )
 
 

@@ -16,25 +16,22 @@ def match_revisions(
     """Decide for each incoming row which id it gets.
 
     A row matches a stored one with the same key and the same values of the ``compare`` expressions,
-    where null equals null. Incoming rows must differ from each other in these. The result adds:
-
-    * ``reused_id``: the newest match, or null;
-    * ``id``: that, or else a new id;
-    * ``action``: 'reused', 'revised' if only the key is stored, else 'inserted';
-    * ``revisions``: the key's rows once this one is merged.
+    where null equals null. Incoming rows must differ from each other in these. The result adds
+    ``reused_id``, the newest match or null, and ``id``, which is that or else a new id.
     """
     fields = ", ".join(f"{value} AS field_{index}" for index, value in enumerate([key, *compare]))
     content = f"struct({fields}) AS _content"
-    matched = (
-        incoming.selectExpr("*", content)
-        .join(aggregate(stored, [content], "max(id) AS reused_id"), "_content", "left")
-        .join(aggregate(stored, [key], "count(*) AS _stored"), key, "left")
-    )
+    newest = aggregate(stored, [content], "max(id) AS reused_id")
+    matched = incoming.selectExpr("*", content).join(newest, "_content", "left")
+    return with_new_ids(matched, "_content", highest_id, existing="reused_id").drop("_content")
+
+
+def describe_matches(matched: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add each key's ``revisions`` after the merge, and the ``action``: reused, revised or inserted."""
+    counts = aggregate(stored, ["operator_id"], "count(*) AS _stored")
     action = first_label({"reused": "reused_id IS NOT NULL", "revised": "_stored > 0"}, otherwise="'inserted'")
-    return with_new_ids(matched, "_content", highest_id, existing="reused_id").selectExpr(
-        "* EXCEPT (_content, _stored)",
-        f"{action} AS action",
-        "coalesce(_stored, 0) + if(reused_id IS NULL, 1, 0) AS revisions",
+    return matched.join(counts, "operator_id", "left").selectExpr(
+        "* EXCEPT (_stored)", f"{action} AS action", "coalesce(_stored, 0) + if(reused_id IS NULL, 1, 0) AS revisions"
     )
 
 

@@ -29,6 +29,15 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
     return rows.selectExpr("*", place).where("_place = 1").drop("_place")
 
 
+def evaluated_once(expression: str) -> str:
+    """A select item for a costly expression that a later filter uses.
+
+    The optimizer pushes a filter below a projection by copying the projected expression into it, once
+    per mention. It cannot do so with the output of a generator.
+    """
+    return f"explode(array({expression}))"
+
+
 def over(keys: Sequence[str], order: str) -> str:
     """The OVER clause of an ordered window."""
     return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"

@@ -12,8 +12,6 @@ HOT_KEY_SETTING = "spark.taktline.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_SALTED_KEYS = 10_000
 MAX_SHARDS = 4096
-# Where a key's rows are matched against each other, work grows with their square, so shards are small.
-PAIRING_SHARD_ROWS = 500
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -35,16 +33,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def fan_out(
-    rows: DataFrame, details: DataFrame, keys: Sequence[str], spread_by: str, shard_rows: int | None = None
+    rows: DataFrame, details: DataFrame, keys: Sequence[str], spread_by: str, typical_details: int = 25
 ) -> DataFrame:
     """Inner-join each row to its many details, salting hot keys by the columns ``spread_by``.
 
     Adaptive execution measures what goes into a join, not what comes out, so it misses a key that
-    only becomes heavy by multiplying. Each of the hottest keys is cut into shards of about
-    ``shard_rows`` rows and its details are copied to every shard. That list of keys has a fixed
-    maximum length and is broadcast; all other keys are joined unsalted.
+    only becomes heavy by multiplying, and it merges partitions that are about to grow. So the number of
+    partitions is fixed, each of the hottest keys is cut into shards, the smaller the more
+    ``typical_details`` a row has, and its details are copied to every shard. That list of keys has a
+    fixed maximum length and is broadcast; all other keys are joined unsalted.
     """
-    shard_rows = shard_rows or hot_key_rows(rows.sparkSession)
+    shard_rows = max(hot_key_rows(rows.sparkSession) // typical_details, 1)
     hot = F.broadcast(
         aggregate(rows, keys, f"CAST(least(ceil(count(*) / {shard_rows}), {MAX_SHARDS}) AS INT) AS _shards")
         .where("_shards > 1")
@@ -57,7 +56,10 @@ def fan_out(
     copied = details.join(hot, list(keys), "left").selectExpr(
         "* EXCEPT (_shards)", "explode(sequence(0, coalesce(_shards, 1) - 1)) AS _shard"
     )
-    return salted.join(copied, [*keys, "_shard"]).drop("_shard")
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sharded = [*keys, "_shard"]
+    left, right = (side.repartition(partitions, *sharded) for side in (salted, copied))
+    return left.join(right.hint("merge"), sharded).drop("_shard")
 
 
 def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
@@ -78,8 +80,8 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], va
     if hot.isEmpty():
         return windowed(rows)
     hot = materialize(hot)
-    # Copies of one row have no order to cut ranges by, so they get one, fixed by writing it down.
-    hot_rows = materialize(lookup(rows, hot, keys, "left_semi").selectExpr("*", "monotonically_increasing_id() AS _tie"))
+    # Copies of one row have no order to cut ranges by, except for where they were read.
+    hot_rows = lookup(rows.selectExpr("*", "spark_partition_id() AS _tie"), hot, keys, "left_semi")
     in_ranges = _running_total_in_ranges(hot_rows, keys, [*order, "_tie"], value, name).drop("_tie")
     return windowed(lookup(rows, hot, keys, "left_anti")).unionByName(in_ranges)
 

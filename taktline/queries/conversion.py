@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taktline.operators.convert import calendars, journeys, patterns, timing, validation
+from taktline.operators.convert import calendars, journeys, lines, patterns, timing, validation
 from taktline.operators.relational import aggregate, union_all
 from taktline.operators.skew import lookup
 from taktline.plans import convert
@@ -42,6 +42,11 @@ def validate_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return aggregate(written["findings"], ["version", "rule"], "sum(violations) AS violations")
 
 
+def build_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivery's timetable versions, with their periods."""
+    return example.delivery(spark, folder).version
+
+
 def build_operators(spark: SparkSession, folder: str) -> DataFrame:
     """One transport company per branch number."""
     return example.delivery(spark, folder).operator
@@ -52,6 +57,11 @@ def build_product_categories(spark: SparkSession, folder: str) -> DataFrame:
     return example.delivery(spark, folder).productcategory
 
 
+def classify_vehicle_modes(spark: SparkSession, folder: str) -> DataFrame:
+    """The transport mode that each vehicle type's description names, which shows the descriptions that name none."""
+    return lines.vehicle_types(example.delivery(spark, folder).staging["set_vehicle_type"]).drop("datasource")
+
+
 def build_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The public lines, each with its branch number and the transport mode of its vehicles."""
     return example.delivery(spark, folder).line.selectExpr("operator_id", "branch_nr AS operatorref", "publiccode", "transportmode")
@@ -72,6 +82,11 @@ def build_destinations(spark: SparkSession, folder: str) -> DataFrame:
     return example.delivery(spark, folder).destinationdisplay
 
 
+def build_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every direction and variant of a line that has a course."""
+    return example.delivery(spark, folder).route
+
+
 def build_route_points(spark: SparkSession, folder: str) -> DataFrame:
     """Every route's positioned points, with the running distance along it."""
     return example.delivery(spark, folder).pointinroute

@@ -103,6 +103,11 @@ findings AS (
     UNION ALL SELECT version, 'line_branch' FROM lines ANTI JOIN branches USING (branch_nr))
 SELECT version, rule, count(*) AS violations FROM findings GROUP BY ALL"""
 
+BUILD_VERSIONS = """
+SELECT 'NET:' || version AS operator_id, version || ':' AS privatecode, 'NET' AS datasource,
+       period_date_from AS startdate, period_date_to AS enddate, version_text AS description
+FROM set_version"""
+
 BUILD_OPERATORS = f"""
 WITH {STAGED}
 SELECT 'NET:' || branch_nr AS operator_id, branch_nr::VARCHAR AS privatecode,
@@ -115,15 +120,19 @@ WITH {STAGED}
 SELECT concat_ws(':', 'NET', version, str_veh_type) AS operator_id, str_veh_type AS shortname, min(veh_type_text) AS name
 FROM vehicles GROUP BY version, str_veh_type"""
 
+_MODE = """CASE
+    WHEN veh_type_text IS NULL OR veh_type_text = 'SEV' OR regexp_matches(lower(veh_type_text), 'bus|taxi') THEN 'BUS'
+    WHEN regexp_matches(lower(veh_type_text), 'straßenbahn|strassenbahn|tangobahn|variobahn') THEN 'TRAM'
+    WHEN regexp_matches(lower(veh_type_text), 'schwebebahn|u-bahn') THEN 'METRO'
+    WHEN regexp_matches(lower(veh_type_text), 'bahn|zug') THEN 'TRAIN'
+    WHEN regexp_matches(lower(veh_type_text), 'schiff') THEN 'BOAT' ELSE veh_type_text END"""
+
+CLASSIFY_VEHICLE_MODES = f"WITH {STAGED} SELECT *, {_MODE} AS mode FROM vehicles"
+
 BUILD_LINES = f"""
 WITH {STAGED},
 modes AS (
-    SELECT version, line_nr, max(CASE
-        WHEN veh_type_text IS NULL OR veh_type_text = 'SEV' OR regexp_matches(lower(veh_type_text), 'bus|taxi') THEN 'BUS'
-        WHEN regexp_matches(lower(veh_type_text), 'straßenbahn|strassenbahn|tangobahn|variobahn') THEN 'TRAM'
-        WHEN regexp_matches(lower(veh_type_text), 'schwebebahn|u-bahn') THEN 'METRO'
-        WHEN regexp_matches(lower(veh_type_text), 'bahn|zug') THEN 'TRAIN'
-        WHEN regexp_matches(lower(veh_type_text), 'schiff') THEN 'BOAT' ELSE veh_type_text END) AS greatest_mode
+    SELECT version, line_nr, max({_MODE}) AS greatest_mode
     FROM rec_trip LEFT JOIN vehicles USING (version, veh_type_nr) GROUP BY ALL)
 SELECT concat_ws(':', 'NET', version, line_nr) AS operator_id, branch_nr AS operatorref,
        coalesce(line_name, '') AS publiccode, coalesce(greatest_mode, 'BUS') AS transportmode
@@ -147,6 +156,10 @@ SELECT 'NET:' || stop_nr AS operator_id, stop_nr::VARCHAR AS privatecode, stop_n
 FROM ends WHERE origin = place
 UNION SELECT 'NET:P' || stop_nr, stop_nr::VARCHAR, full_name, place FROM ends WHERE origin != place"""
 
+BUILD_ROUTES = f"""
+SELECT DISTINCT concat_ws(':', 'NET', {ROUTE}) AS operator_id, concat_ws(':', 'NET', version, line_nr) AS lineref
+FROM lid_course"""
+
 BUILD_ROUTE_POINTS = f"""
 WITH {STAGED}, {ROUTE_POINTS}
 SELECT route_key AS routeref, concat_ws(':', 'NET', version, line_nr) AS lineref, line_consec_nr AS pointorder,

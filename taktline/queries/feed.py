@@ -55,6 +55,11 @@ def gtfs_calendar_dates(spark: SparkSession, folder: str) -> DataFrame:
     return _running(spark, folder).calendar_dates.selectExpr("service_id AS first_condition", "*")
 
 
+def select_detailed_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    """The routes, used or not, whose geometry has clearly more points than stops and so is worth drawing."""
+    return _running(spark, folder).detailed_routes
+
+
 def gtfs_shapes(spark: SparkSession, folder: str) -> DataFrame:
     """The geometry of routes that running trips use and that have clearly more points than stops."""
     return _running(spark, folder).shapes
@@ -100,11 +105,46 @@ def gtfs_stations(spark: SparkSession, folder: str) -> DataFrame:
     return _running(spark, folder).stations
 
 
+def gtfs_stops(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole stops file: the exported platforms and their stations."""
+    return _running(spark, folder, share=materialize).stops
+
+
 def gtfs_transfers(spark: SparkSession, folder: str) -> DataFrame:
     """The trip-to-trip transfers whose two trips and two stops are all in the feed."""
     return _running(spark, folder, share=materialize).transfers
 
 
+def full_feed_info(spark: SparkSession, folder: str) -> DataFrame:
+    """The dump's one-row description, valid from yesterday to the last stored day."""
+    return _full(spark, folder).feed_info
+
+
+def full_agency(spark: SparkSession, folder: str) -> DataFrame:
+    """Every revision of every company."""
+    return _full(spark, folder).agency
+
+
+def full_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line, used or not."""
+    return _full(spark, folder).routes
+
+
+def full_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    """The points of every route, detailed or not."""
+    return _full(spark, folder).shapes
+
+
+def full_calendar_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """All available days, neither clipped nor merged: each calendar is its own service."""
+    return _full(spark, folder).calendar_dates
+
+
+def full_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every transfer whose stops and journeys are stored, running or not."""
+    return _full(spark, folder).transfers
+
+
 def full_stops(spark: SparkSession, folder: str) -> DataFrame:
     """All scheduled stops and all areas, served or not."""
     return _full(spark, folder).stops

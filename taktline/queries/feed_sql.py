@@ -103,6 +103,8 @@ GTFS_CALENDAR_DATES = f"""{_FEED}
 SELECT service_id AS first_condition, service_id, strftime(unnest(days), '%Y%m%d') AS date, 1 AS exception_type
 FROM services WHERE service_id = condition_id"""
 
+SELECT_DETAILED_SHAPES = f"{_FEED} FROM detailed"
+
 GTFS_SHAPES = f"""{_FEED}
 SELECT id AS shape_id, p.pointorder AS shape_pt_sequence, p.latitude AS shape_pt_lat, p.longitude AS shape_pt_lon,
        p.distancefromstart AS shape_dist_traveled
@@ -123,15 +125,19 @@ SELECT lineref AS route_id, service_id, id AS trip_id, privatecode AS realtime_t
        CASE bicycleallowed WHEN true THEN 1 WHEN false THEN 2 END AS bikes_allowed
 FROM trips"""
 
+_ROUTE = """lineref AS route_id, operator_key AS agency_id, publiccode AS route_short_name,
+       line_name AS route_long_name, NULL::VARCHAR AS route_desc,
+       list_position(['TRAM', 'METRO', 'TRAIN', 'BUS', 'BOAT'], transportmode) - 1 AS route_type"""
+
 GTFS_ROUTES = f"""{_FEED}
-SELECT lineref AS route_id, operator_key AS agency_id, publiccode AS route_short_name, line_name AS route_long_name,
-       NULL::VARCHAR AS route_desc, list_position(['TRAM', 'METRO', 'TRAIN', 'BUS', 'BOAT'], transportmode) - 1 AS route_type,
-       color_shield AS route_color, color_text AS route_text_color, line_url AS route_url
+SELECT {_ROUTE}, color_shield AS route_color, color_text AS route_text_color, line_url AS route_url
 FROM exported_lines"""
 
+_AGENCY = """operator_key AS agency_id, operator_name AS agency_name, operator_url AS agency_url,
+       operator_timezone AS agency_timezone, operator_phone AS agency_phone"""
+
 GTFS_AGENCY = f"""{_FEED}
-SELECT operator_key AS agency_id, operator_name AS agency_name, operator_url AS agency_url,
-       operator_timezone AS agency_timezone, operator_phone AS agency_phone
+SELECT {_AGENCY}
 FROM line_route WHERE operator_key IN (SELECT operator_key FROM exported_lines)
 QUALIFY row_number() OVER (PARTITION BY operator_key ORDER BY operatorref DESC NULLS LAST, id) = 1"""
 
@@ -153,12 +159,40 @@ SELECT 'stoparea:' || id AS stop_id, {_PLACE}, 1 AS location_type, timezone AS s
        if(isfarestation, operator_id, NULL) AS zone_id
 FROM areas s WHERE id IN (SELECT stoparearef FROM exported WHERE name IS NOT NULL AND operator_id NOT LIKE 'PORT:%')"""
 
+GTFS_STOPS = f"({GTFS_PLATFORMS}) UNION ALL BY NAME ({GTFS_STATIONS})"
+
+_TRANSFER = """pointref AS from_stop_id, onwardpointref AS to_stop_id, NULL::VARCHAR AS from_route_id,
+       NULL::VARCHAR AS to_route_id, journeyref AS from_trip_id, onwardjourneyref AS to_trip_id,
+       MAP {0: 3, 1: 0, 2: 1}[transfer_type] AS transfer_type"""
+
 GTFS_TRANSFERS = f"""{_FEED}
-SELECT pointref AS from_stop_id, onwardpointref AS to_stop_id, NULL::VARCHAR AS from_route_id, NULL::VARCHAR AS to_route_id,
-       journeyref AS from_trip_id, onwardjourneyref AS to_trip_id, MAP {{0: 3, 1: 0, 2: 1}}[transfer_type] AS transfer_type
+SELECT {_TRANSFER}
 FROM resolved SEMI JOIN trips a ON a.id = journeyref SEMI JOIN trips b ON b.id = onwardjourneyref
 SEMI JOIN exported c ON c.id = pointref SEMI JOIN exported d ON d.id = onwardpointref"""
 
+FULL_FEED_INFO = f"""
+WITH {TIMETABLE}
+SELECT 'Example Transit Data' AS feed_publisher_name, 'http://www.example.com' AS feed_publisher_url, 'nl' AS feed_lang,
+       '20240314' AS feed_start_date, strftime(max(validdate), '%Y%m%d') AS feed_end_date, 1::BIGINT AS feed_version
+FROM stored_days"""
+
+FULL_AGENCY = f"""
+SELECT {_AGENCY} FROM line_route WHERE operatorref IS NOT NULL QUALIFY id = min(id) OVER (PARTITION BY operatorref)"""
+
+FULL_ROUTES = f"""
+SELECT {_ROUTE} FROM line_route WHERE lineref IS NOT NULL QUALIFY id = min(id) OVER (PARTITION BY lineref)"""
+
+FULL_SHAPES = """
+SELECT id AS shape_id, p.latitude AS shape_pt_lat, p.longitude AS shape_pt_lon, p.pointorder AS shape_pt_sequence,
+       p.distancefromstart AS shape_dist_traveled
+FROM (SELECT id, unnest(points) AS p FROM line_route)"""
+
+FULL_CALENDAR_DATES = f"""
+WITH {TIMETABLE}
+SELECT condition_id AS service_id, strftime(validdate, '%Y%m%d') AS date, 1 AS exception_type FROM available"""
+
+FULL_TRANSFERS = f"WITH {TIMETABLE} SELECT {_TRANSFER} FROM resolved"
+
 FULL_STOPS = f"""
 SELECT if(isarea, 'stoparea:', '') || id AS stop_id, {_PLACE}, isarea::INT AS location_type,
        if(isarea, NULL, 'stoparea:' || stoparearef) AS parent_station,

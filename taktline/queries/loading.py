@@ -74,6 +74,11 @@ def screen_versions(spark: SparkSession, folder: str) -> DataFrame:
     return screened.drop("datasource")
 
 
+def known_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The versions that each datasource has delivered so far, so that a fetch can skip them."""
+    return versions.known_versions(example.new_warehouse(spark, seed=folder).draft())
+
+
 def upsert_stop_areas(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the delivered areas: an unchanged one is reused even if it moved, any other is appended."""
     warehouse = example.new_warehouse(spark, seed=folder)

@@ -30,6 +30,10 @@ SELECT 'NET:' || version AS operator_id, version || ':' AS privatecode, period_d
        if(error IS NULL, if(seen, 'known', 'new'), 'rejected') AS status
 FROM set_version LEFT JOIN (SELECT DISTINCT version_key FROM availabilitycondition) ON version_key = 'NET:' || version"""
 
+KNOWN_VERSIONS = """
+SELECT DISTINCT datasource, version_key AS operator_id, true AS accepted
+FROM availabilitycondition WHERE version_key IS NOT NULL"""
+
 UPSERT_STOP_AREAS = f"""
 WITH {STAGED}, {TIMETABLE}
 SELECT 'NET:' || stop_nr AS operator_id, full_name AS name, place AS town,

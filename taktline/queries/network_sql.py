@@ -1,87 +1,32 @@
-"""DuckDB statements of the network queries. The searches go hop by hop, with recursive queries."""
+"""DuckDB statements of the network queries that need no search."""
 
 from taktline.queries.shared_sql import TIMETABLE
 
 
-def _neighbours(places: str, metres: int) -> str:
+def neighbours(places: str, metres: int) -> str:
     """The newest of each key among ``places`` as ``taken``, and their ordered pairs within ``metres`` as ``near``."""
-    band = metres / 100_000
     return f"""
 taken AS (FROM {places} WHERE operator_id IS NOT NULL QUALIFY id = max(id) OVER (PARTITION BY operator_id)),
-placed AS (FROM taken WHERE abs(latitude) <= 90 AND abs(longitude) <= 180),
+placed AS (SELECT *, floor(latitude * 100000 / {metres}) AS band FROM taken WHERE abs(latitude) <= 90 AND abs(longitude) <= 180),
 near AS (
     SELECT a.id AS a, b.id AS b, coalesce(a.stoparearef, a.id) != coalesce(b.stoparearef, b.id) AS apart,
            2 * 6371000 * asin(least(1, sqrt(sin(radians(a.latitude - b.latitude) / 2) ** 2
-               + cos(radians(a.latitude)) * cos(radians(b.latitude)) * sin(radians(a.longitude - b.longitude) / 2) ** 2))) AS metres
-    FROM placed a JOIN placed b ON b.latitude BETWEEN a.latitude - {band} AND a.latitude + {band} WHERE metres <= {metres})"""
-
-
-def _components(nodes: str, edges: str) -> str:
-    """Each node with the lowest node that reaches it."""
-    return f"""
-labels(node, label) USING KEY (node) AS (
-    SELECT node, node FROM ({nodes})
-    UNION ALL
-    SELECT e.b, min(l.label) FROM labels l JOIN {edges} e ON e.a = l.node JOIN recurring.labels known ON known.node = e.b
-    WHERE l.label < known.label GROUP BY 1)"""
+               + cos(radians(a.latitude)) * cos(radians(b.latitude))
+                 * sin(radians(a.longitude - b.longitude) / 2) ** 2))) AS metres
+    FROM (SELECT *, band + unnest([-1, 0, 1]) AS adjacent FROM placed) a JOIN placed b ON b.band = a.adjacent
+    WHERE metres <= {metres})"""
 
 
 NEARBY_STOPS = f"""
-WITH {TIMETABLE}, {_neighbours("scheduled", 150)}
+WITH {TIMETABLE}, {neighbours("scheduled", 150)}
 SELECT a AS from_stop, b AS to_stop, metres FROM near WHERE apart AND a < b"""
 
-CLUSTER_STOP_AREAS = f"""
-WITH RECURSIVE {TIMETABLE}, {_neighbours("areas", 100)}, {_components("SELECT id AS node FROM taken", "near")}
-SELECT node AS area_id, label AS cluster_id, count(*) OVER (PARTITION BY label) AS cluster_size FROM labels"""
-
 SIMILAR_PATTERNS = f"""
 WITH {TIMETABLE},
 members AS (
     SELECT p.id, lineref, station, count(*) OVER (PARTITION BY p.id) AS n
     FROM served JOIN journeypattern p ON p.id = journeypatternref JOIN line_route r ON r.id = routeref GROUP BY 1, 2, 3)
-SELECT a.id AS pattern_a, b.id AS pattern_b, count(*) AS shared_stations, count(*) / (a.n + b.n - count(*)) AS similarity
+SELECT a.id AS pattern_a, b.id AS pattern_b, count(*) AS shared_stations,
+       count(*) / (a.n + b.n - count(*)) AS similarity
 FROM members a JOIN members b USING (station) WHERE a.id < b.id AND a.lineref != b.lineref
 GROUP BY a.id, b.id, a.n, b.n HAVING 5 * count(*) >= 4 * (a.n + b.n - count(*))"""
-
-NETWORK_COMPONENTS = f"""
-WITH RECURSIVE {TIMETABLE},
-joined AS (SELECT DISTINCT a.station AS a, b.station AS b FROM served a JOIN served b USING (journeypatternref)),
-{_components("SELECT DISTINCT station AS node FROM scheduled", "joined")}
-SELECT node AS station, label AS component, count(*) OVER (PARTITION BY label) AS component_size FROM labels"""
-
-FEWEST_BOARDINGS = f"""
-WITH RECURSIVE {TIMETABLE},
-hub AS (SELECT station FROM served JOIN real_journeys USING (journeypatternref) GROUP BY 1 ORDER BY count(DISTINCT id) DESC, 1 LIMIT 1),
-rides AS (SELECT DISTINCT a.station AS a, b.station AS b FROM served a JOIN served b USING (journeypatternref)
-          WHERE a.forboarding AND b.foralighting AND a.pointorder < b.pointorder
-              AND journeypatternref IN (SELECT journeypatternref FROM real_journeys)),
-reached(station, boardings) USING KEY (station) AS (
-    SELECT station, 0 FROM hub
-    UNION ALL
-    SELECT DISTINCT b, boardings + 1 FROM reached JOIN rides ON a = station WHERE b NOT IN (SELECT station FROM recurring.reached))
-SELECT *, (FROM hub) AS origin FROM reached"""
-
-SHORTEST_RIDE_TIMES = f"""
-WITH RECURSIVE {TIMETABLE},
-links AS (SELECT from_station AS a, station AS b, greatest(min(run), 0) AS cost FROM hops JOIN real_journeys USING (id) GROUP BY ALL),
-best(station, seconds, origin) USING KEY (station) AS (
-    SELECT id, 0::BIGINT, id FROM areas WHERE isfarestation
-    UNION ALL
-    SELECT b, offer[1], offer[2]
-    FROM (SELECT b, min([seconds + cost, origin]) AS offer FROM best JOIN links ON a = station GROUP BY 1)
-    LEFT JOIN recurring.best known ON known.station = b WHERE known.station IS NULL OR offer < [known.seconds, known.origin])
-FROM best"""
-
-EARLIEST_ARRIVALS = f"""
-WITH RECURSIVE {TIMETABLE},
-timed AS MATERIALIZED (FROM calls SEMI JOIN today USING (id)),
-best(station, arrival_seconds, ready) USING KEY (station) AS (
-    SELECT id, 28800::BIGINT, 28800::BIGINT FROM areas WHERE isfarestation
-    UNION ALL
-    SELECT offers.station, offer, offer + 120
-    FROM (SELECT b.station, min(b.arrival) AS offer
-          FROM best JOIN timed a ON a.station = best.station AND a.forboarding AND a.departure >= best.ready
-          JOIN timed b ON b.id = a.id AND b.pointorder > a.pointorder AND b.foralighting AND b.arrival >= a.departure
-          GROUP BY 1) offers
-    LEFT JOIN recurring.best known USING (station) WHERE known.station IS NULL OR offer < known.arrival_seconds)
-SELECT station, arrival_seconds FROM best"""

@@ -9,8 +9,8 @@ ROUTE = "version, line_nr, line_dir_nr, str_line_var"
 # The nested delivery as flat tables.
 STAGED = f"""
 branches AS (SELECT version, unnest(branch, recursive := true) FROM set_version),
-vehicles AS (SELECT DISTINCT version, unnest(set_vehicle_type, recursive := true) FROM set_version),
-lines AS (SELECT DISTINCT version, unnest(rec_lin_ber, recursive := true) FROM set_version),
+vehicles AS (SELECT DISTINCT * FROM (SELECT version, unnest(set_vehicle_type, recursive := true) FROM set_version)),
+lines AS (SELECT DISTINCT * FROM (SELECT version, unnest(rec_lin_ber, recursive := true) FROM set_version)),
 attributes AS (SELECT version, unnest(set_day_attribute, recursive := true) FROM set_version),
 day_types AS (SELECT version, unnest(day_type_2_day_attribute, recursive := true) FROM set_version),
 company_days AS (SELECT version, unnest(calendar_of_the_company, recursive := true) FROM set_version),

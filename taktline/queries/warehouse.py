@@ -17,6 +17,21 @@ def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
     return constraints.count_violations(example.new_store(spark, "constraints").publish({"violations": found})["violations"])
 
 
+def scheduled_stop_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The stop points that passengers use, each with the station that it counts as."""
+    return views.scheduled_stops(read_timetable(spark, folder)).drop("isarea", "isscheduled", "isfarestation", "loaded_at")
+
+
+def service_journeys(spark: SparkSession, folder: str) -> DataFrame:
+    """The journeys known to be real, without their lists of notices and transfers."""
+    return views.service_journeys(read_timetable(spark, folder)).drop("isvirtual", "notices", "transfers", "loaded_at")
+
+
+def service_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Each calendar's available days as dated rows."""
+    return views.service_days(read_timetable(spark, folder))
+
+
 def active_availability(spark: SparkSession, folder: str) -> DataFrame:
     """The calendars that still have available days, with their true range overall and from yesterday on."""
     return views.active_availability(read_timetable(spark, folder), example.RETENTION.first_day)

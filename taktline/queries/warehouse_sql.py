@@ -37,6 +37,14 @@ CHECK_CONSTRAINTS = f"WITH {TIMETABLE} " + " UNION ALL ".join(
     for table, column, rule, broken in _RULES
 )
 
+SCHEDULED_STOP_POINTS = f"""
+WITH {TIMETABLE} SELECT * EXCLUDE (isarea, isscheduled, isfarestation, loaded_at) FROM scheduled"""
+
+SERVICE_JOURNEYS = "SELECT * EXCLUDE (isvirtual, notices, transfers, loaded_at) FROM journey WHERE isvirtual = false"
+
+SERVICE_DAYS = f"""
+WITH {TIMETABLE} SELECT condition_id AS availabilityconditionref, validdate AS service_date FROM available"""
+
 ACTIVE_AVAILABILITY = f"""
 WITH {TIMETABLE}
 SELECT condition_id AS id, operator_id, unitcode, version_key, min(validdate) AS startdate, max(validdate) AS todate,

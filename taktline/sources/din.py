@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from taktline.functions.literals import first_label, literal
-from taktline.operators.relational import aggregate, so_far
+from taktline.functions.text import lower_latin
+from taktline.operators.relational import aggregate, evaluated_once, so_far
 from taktline.sources.filesystem import SharedPath
 from taktline.sources.scratch import materialize
 
@@ -102,17 +103,13 @@ def typed_records(blocks: DataFrame, schema: StructType) -> DataFrame:
 
     ``bad_column`` names the first column that is unreadable, or mandatory and empty.
     """
-    typed = text_records(blocks, schema.names).selectExpr(
-        *FILE,
-        "file_line",
-        "raw_line",
-        *(f"{_typed(field)} AS {field.name}" for field in schema),
-        *(f"{field.name} IS NOT NULL AS {field.name}_given" for field in schema if field.nullable),
-    )
+    values = ", ".join(f"{_typed(field)} AS {field.name}" for field in schema)
+    typed = text_records(blocks, schema.names).selectExpr("*", f"{evaluated_once(f'struct({values})')} AS typed")
     faults = {
-        field.name: f"{field.name} IS NULL" + (f" AND {field.name}_given" if field.nullable else "") for field in schema
+        field.name: f"typed.{field.name} IS NULL" + (f" AND {field.name} IS NOT NULL" if field.nullable else "")
+        for field in schema
     }
-    return typed.selectExpr(*FILE, "file_line", *schema.names, f"{first_label(faults)} AS bad_column", "raw_line")
+    return typed.selectExpr(*FILE, "file_line", "typed.*", f"{first_label(faults)} AS bad_column", "raw_line")
 
 
 def untyped_records(blocks: DataFrame) -> DataFrame:
@@ -153,13 +150,13 @@ def _filled_lines(blocks: DataFrame, per_block: str) -> DataFrame:
             "*",
             "first_line + line_offset AS file_line",
             "first_line + line_offset > header_line AS is_record",
-            "split(raw_line, ';') AS fields",
+            evaluated_once("split(raw_line, ';')") + " AS fields",
         )
     )
 
 
 def _column_names(line: str) -> str:
-    return f"transform(split({line}, ';'), name -> lower(trim(name)))"
+    return f"transform(split({line}, ';'), name -> {lower_latin('trim(name)')})"
 
 
 def _field(place: str) -> str:

@@ -14,7 +14,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 # Quoted text may hold line breaks, so one file is read by one task. This keeps those tasks short.
-ROWS_PER_FILE = 5_000_000
+ROWS_PER_FILE = 2_000_000
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
