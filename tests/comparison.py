@@ -1,6 +1,8 @@
-"""Comparing Spark results with DuckDB statements."""
+"""Comparing Spark results with DuckDB statements, and looking at their plans."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -34,5 +36,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
             assert got == wanted or close, f"{actual.slice(index, 1).to_pylist()} != {expected.slice(index, 1).to_pylist()}"
 
 
+def plan_text(result: DataFrame) -> str:
+    """The physical plan, in its final form if the result has been computed."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
