@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taktline.functions.keys import LINE
+from taktline.functions.literals import is_in
 from taktline.functions.modes import DEFAULT_MODE, ROUTE_TYPES
 from taktline.operators.convert.lines import VEHICLE, vehicle_types
 from taktline.operators.convert.routes import POSITION, measure_course, route_course
@@ -17,10 +18,12 @@ from taktline.tables import Tables
 
 EXAMPLE = (*POSITION, "timing_group_nr")
 
-# The rule of thumb that the model corrects: a fixed time per stop, plus the way at 30 km/h.
-RULE_OF_THUMB = "(20 + hop_metres * 0.12)"
-# Distances in metres at which the learned curve of each mode may bend.
-BENDS = (50, 200, 500, 1000, 2000, 4000, 8000)
+# The rule of thumb that the model corrects: the way at 30 km/h, plus a second to keep it above zero.
+RULE_OF_THUMB = "(1 + hop_metres * 0.12)"
+# Hop lengths in metres at which the speed may change. Beyond the last, all modes are alike.
+SPEED_STEPS = (250, 500, 1000, 2000, 4000)
+# Shorter hops stay within one station and say nothing about speed.
+SHORTEST_EXAMPLE = 50
 TIMING_GROUP_SLOTS = 8
 
 
@@ -40,15 +43,18 @@ def run_time_examples(staging: Tables) -> DataFrame:
 def fit_run_times(examples: DataFrame) -> LinearRegressionModel:
     """Fit the logarithm of the factor by which run times differ from the rule of thumb.
 
-    It is piecewise linear in the logarithm of the distance, with one curve per mode and an offset per
-    timing group. The normal equations need a single pass over the examples. Without any example the
-    model is the rule of thumb itself.
+    It is a step function of the distance, plus smaller steps per mode and an offset per timing group. A
+    ridge penalty lets a mode or distance with few examples fall back on the common steps. The normal
+    equations take a single pass over the examples. Without any, the model is the rule of thumb itself.
     """
-    known = examples.where("tt_rel >= 0").selectExpr("*", f"ln((tt_rel + 1D) / {RULE_OF_THUMB}) AS label")
-    if known.isEmpty():
+    usable = examples.where(f"tt_rel >= 0 AND hop_metres >= {SHORTEST_EXAMPLE}")
+    known = usable.selectExpr("*", f"ln((tt_rel + 1D) / {RULE_OF_THUMB}) AS label")
+    count = known.count()
+    if not count:
         columns = ["hop_metres", "mode", "timing_group_nr", "label"]
         known = literal_table(examples.sparkSession, columns, [(0, DEFAULT_MODE, 0, 0)])
-    return LinearRegression(solver="normal", regParam=1e-4).fit(_with_features(known))
+    regression = LinearRegression(solver="normal", regParam=1 / max(count, 1), standardization=False)
+    return regression.fit(_with_features(known))
 
 
 def predict_run_times(model: LinearRegressionModel, examples: DataFrame) -> DataFrame:
@@ -68,9 +74,9 @@ def run_time_errors(training: DataFrame, predicted: DataFrame) -> DataFrame:
 
 
 def _with_features(examples: DataFrame) -> DataFrame:
-    curve = ["1D", *(f"greatest(ln((hop_metres + 1) / {bend}), 0D)" for bend in BENDS)]
-    per_mode = [f"if(mode = '{mode}', curve, array_repeat(0D, {len(curve)}))" for mode in ROUTE_TYPES]
-    groups = [f"if(pmod(timing_group_nr, {TIMING_GROUP_SLOTS}) = {slot}, 1D, 0D)" for slot in range(TIMING_GROUP_SLOTS)]
-    features = f"concat(curve, {', '.join(per_mode)}, array({', '.join(groups)}))"
-    curved = examples.selectExpr("*", f"array({', '.join(curve)}) AS curve")
-    return curved.withColumn("features", array_to_vector(F.expr(features))).drop("curve")
+    named = is_in("mode", ROUTE_TYPES)
+    vehicles = ["true", *(f"mode = '{mode}'" for mode in ROUTE_TYPES), f"NOT {named}"]
+    steps = [f"{vehicle} AND hop_metres < {step}" for vehicle in vehicles for step in SPEED_STEPS]
+    groups = [f"pmod(timing_group_nr, {TIMING_GROUP_SLOTS}) = {slot}" for slot in range(TIMING_GROUP_SLOTS)]
+    indicators = ", ".join(f"CAST({test} AS DOUBLE)" for test in steps + groups)
+    return examples.withColumn("features", array_to_vector(F.expr(f"array({indicators})")))

@@ -119,7 +119,8 @@ def upsert_timing_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the delivered patterns by key and ordered stops; any change makes a new revision."""
-    patterns = maintain.upsert_patterns(example.new_warehouse(spark, seed=folder), example.delivery(spark, folder))
+    warehouse = example.new_warehouse(spark, seed=folder)
+    patterns = maintain.upsert_patterns(warehouse, example.delivery(spark, folder), example.LOADED_AT)
     return patterns.selectExpr("operator_id", "point_count", "reused_id", "action")
 
 

@@ -79,7 +79,7 @@ def test_new_ids_lie_above_references_that_point_nowhere(spark):
         (lambda *given: maintain.upsert_stop_points(*given, NOON), ["stopplace"]),
         (maintain.upsert_routes, ["line_route"]),
         (maintain.upsert_timing_profiles, ["pointintimedemandgroup"]),
-        (maintain.upsert_patterns, ["journeypattern", "pointinjourneypattern", "stopplace"]),
+        (lambda *given: maintain.upsert_patterns(*given, NOON), ["journeypattern", "pointinjourneypattern", "stopplace"]),
     ],
     ids=["areas", "points", "routes", "profiles", "patterns"],
 )

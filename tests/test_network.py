@@ -35,14 +35,14 @@ class RandomNetwork:
                 for profile in (2 * number, 2 * number + 1):
                     if chance.random() < 0.95:
                         self.timings[profile, order] = (60 * order + chance.choice([0, 0, 60, 300]), chance.choice([0, 60]))
-            for _ in range(chance.randint(0, 12)):
+            for _ in range(chance.choice([0, 3, 20, 40, 40])):
                 self.journeys.append(
                     {
                         "id": len(self.journeys),
                         "journeypatternref": number,
                         "timedemandgroupref": 2 * number + chance.randrange(2),
                         "availabilityconditionref": chance.choice([1, 1, 1, 2]),
-                        "departuretime": chance.choice([None, *range(0, 9000, 60)]),
+                        "departuretime": chance.choice([None, *range(0, 15000, 60)]),
                         "isvirtual": chance.choice([False] * 8 + [True, None]),
                     }
                 )
