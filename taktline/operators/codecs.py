@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 
 from taktline.functions.clock import clock_seconds, clock_text, shift_seconds
 from taktline.functions.dates import days_to_bitmap
-from taktline.operators.relational import aggregate
 
 
 def pack_calendars(calendars: DataFrame) -> DataFrame:
-    """Replace ``days``, a sorted array of distinct dates, by ``validfrom``, ``bitmap`` and ``day_count``."""
+    """Add ``validfrom``, ``bitmap`` and ``day_count`` for ``days``, a sorted array of distinct dates."""
     return calendars.selectExpr(
-        "* EXCEPT (days)",
+        "*",
         "get(days, 0) AS validfrom",
         f"{days_to_bitmap('days')} AS bitmap",
         "CAST(size(days) AS BIGINT) AS day_count",
@@ -23,11 +22,11 @@ def expand_calendars(packed: DataFrame, start: str = "validfrom", bitmap: str =
     return bits.where("_bit = '1'").selectExpr(f"* EXCEPT ({start}, _offset, _bit)", f"date_add({start}, _offset) AS day")
 
 
-def packing_errors(calendars: DataFrame, packed: DataFrame, key: str) -> DataFrame:
-    """The days on which packed calendars, expanded again, differ from the calendars they came from."""
-    before = calendars.selectExpr(key, "explode(days) AS day", "-1 AS surplus")
-    after = expand_calendars(packed).selectExpr(key, "day", "1 AS surplus")
-    return aggregate(before.union(after), [key, "day"], "sum(surplus) AS surplus").where("surplus != 0")
+def packing_errors(packed: DataFrame, key: str) -> DataFrame:
+    """The keys of calendars whose bitmap expands to a day that they lack, or to too few. Needs no shuffle."""
+    foreign_days = expand_calendars(packed).where("NOT array_contains(days, day)")
+    miscounted = packed.where("length(replace(bitmap, '0', '')) != size(days)")
+    return foreign_days.select(key).union(miscounted.select(key))
 
 
 def normalize_clock(rows: DataFrame, clock: str, day_shift: str = "0") -> DataFrame:

@@ -6,9 +6,9 @@ from taktline import schemas
 from taktline.functions import keys
 from taktline.functions.modes import LOW_FLOOR_WORDS, ON_DEMAND_WORDS, mentions
 from taktline.operators.convert.lines import VEHICLE, vehicle_types
-from taktline.operators.convert.patterns import STRETCH, trip_stretches
+from taktline.operators.convert.patterns import STRETCH, within_stretch
 from taktline.operators.convert.timing import PROFILE
-from taktline.operators.relational import so_far
+from taktline.operators.relational import distinct, so_far
 from taktline.operators.skew import fan_out, lookup, running_total
 
 TRIP = (*keys.VERSION, "trip_id")
@@ -54,12 +54,15 @@ def delivery_stop_times(rec_trip: DataFrame, course: DataFrame, timing_points: D
     once per stretch and timing group, and the trips are multiplied only in the last join.
     """
     variant = [*STRETCH, "timing_group_nr"]
-    stops = course.selectExpr(*keys.ROUTE, "line_consec_nr AS pointorder", f"{keys.STOP_POINT_KEY} AS stop_key")
-    timed_stops = timing_points.join(stops, [*keys.ROUTE, "pointorder"])
+    positions = lookup(distinct(rec_trip, *variant), course.withColumnRenamed("line_consec_nr", "pointorder"), keys.ROUTE)
     calls = (
-        lookup(trip_stretches(rec_trip, course, "timing_group_nr"), timed_stops, PROFILE)
-        .where("pointorder BETWEEN first_position AND last_position")
-        .selectExpr("*", f"first(totaldrivetime) {so_far(variant, 'pointorder')} AS first_offset")
+        within_stretch(lookup(positions, timing_points, [*PROFILE, "pointorder"], "left"), variant)
+        .where("totaldrivetime IS NOT NULL")
+        .selectExpr(
+            "*",
+            f"{keys.STOP_POINT_KEY} AS stop_key",
+            f"first(totaldrivetime) {so_far(variant, 'pointorder')} AS first_offset",
+        )
     )
     # Copies of one row differ only in where they were read.
     return fan_out(rec_trip, calls, variant, spread_by="trip_id, departure_time, spark_partition_id()").selectExpr(

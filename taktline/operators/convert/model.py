@@ -108,7 +108,11 @@ class Conversion:
 
     @once
     def course(self) -> DataFrame:
-        return self._share(routes.route_course(self.staging["lid_course"]))
+        return routes.route_course(self.staging["lid_course"])
+
+    @once
+    def located_course(self) -> DataFrame:
+        return self._share(routes.locate_course(self.course, self.staging["rec_stopping_points"]))
 
     @once
     def route(self) -> DataFrame:
@@ -116,7 +120,7 @@ class Conversion:
 
     @once
     def pointinroute(self) -> DataFrame:
-        return self._share(routes.build_route_points(self.course, self.staging["rec_stopping_points"]))
+        return routes.build_route_points(self.located_course)
 
     @once
     def timing_points(self) -> DataFrame:
@@ -139,15 +143,14 @@ class Conversion:
     @once
     def served_points(self) -> DataFrame:
         """The points of every pattern that trips name, whether or not its end stops are known."""
-        points = patterns.build_pattern_points(self.staging["rec_trip"], self.course)
-        return patterns.locate_pattern_points(points, self.pointinroute).selectExpr(
+        return patterns.locate_pattern_points(self.staging["rec_trip"], self.located_course).selectExpr(
             "*", "true AS foralighting", "true AS forboarding", "0 AS fareunitspassed"
         )
 
     @once
     def pointinjourneypattern(self) -> DataFrame:
         known = self.journeypattern.selectExpr("operator_id AS journeypatternref")
-        return self.served_points.join(known, "journeypatternref").drop("routeref")
+        return self.served_points.join(known, "journeypatternref")
 
     @once
     def journey(self) -> DataFrame:

@@ -1,11 +1,13 @@
 """Journey patterns: the stretch of a route that trips serve."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from taktline.functions.keys import PATTERN_KEY, PLATFORM, ROUTE, ROUTE_KEY, STOP_POINT_KEY
 from taktline.operators.convert.routes import at_previous_position
 from taktline.operators.convert.stops import DESTINATION_KEY, with_end_stops
-from taktline.operators.relational import aggregate, distinct, so_far
+from taktline.operators.relational import aggregate, distinct, first_per_key, so_far
 from taktline.operators.skew import lookup
 
 DEPARTURE = tuple(f"dep_{column}" for column in PLATFORM)
@@ -25,54 +27,59 @@ def build_patterns(rec_trip: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def trip_stretches(rec_trip: DataFrame, course: DataFrame, variant: str) -> DataFrame:
-    """Per route, end platforms and ``variant`` column, the ``first_position`` and ``last_position`` served.
+def within_stretch(positions: DataFrame, stretch: Sequence[str]) -> DataFrame:
+    """Of a route's positions, set against a trip's end platforms, those that the trip covers.
 
-    A trip runs from the first visit of its departure platform to the last visit of its arrival
-    platform. If either is not on the route, or they are reversed, there is no row.
+    It runs from the first visit of its departure platform to the last visit of its arrival platform. If
+    either is not on the route, or they are reversed, it covers none. ``stretch`` names the columns that
+    tell one such pairing of a route with two ends from another.
     """
-    visits = aggregate(course, [*ROUTE, *PLATFORM], "min(line_consec_nr) AS first_position", "max(line_consec_nr) AS last_position")
-    starts = visits.drop("last_position").withColumnsRenamed(dict(zip(PLATFORM, DEPARTURE)))
-    ends = visits.drop("first_position").withColumnsRenamed(dict(zip(PLATFORM, ARRIVAL)))
-    started = lookup(distinct(rec_trip, *STRETCH, variant), starts, [*ROUTE, *DEPARTURE])
-    return lookup(started, ends, [*ROUTE, *ARRIVAL]).where("first_position <= last_position")
 
+    def visit(pick: str, end: Sequence[str]) -> str:
+        at_platform = " AND ".join(f"{column} = {wanted}" for column, wanted in zip(PLATFORM, end))
+        return f"{pick}(if({at_platform}, pointorder, NULL)) OVER (PARTITION BY {', '.join(stretch)})"
+
+    bounded = positions.selectExpr("*", f"{visit('min', DEPARTURE)} AS _first", f"{visit('max', ARRIVAL)} AS _last")
+    return bounded.where("pointorder BETWEEN _first AND _last").drop("_first", "_last")
 
-def build_pattern_points(rec_trip: DataFrame, course: DataFrame) -> DataFrame:
+
+def build_pattern_points(rec_trip: DataFrame, course: DataFrame, *carried: str) -> DataFrame:
     """The positions that any trip of a pattern covers, under their numbers on the route.
 
-    ``onwardpointref`` is the route's previous stop, even if that lies outside the pattern.
+    ``onwardpointref`` is the route's previous stop, even if that lies outside the pattern. ``carried``
+    names further columns of the course to keep.
     """
     stops = course.selectExpr(
         *ROUTE,
+        *PLATFORM,
+        *carried,
         "line_consec_nr AS pointorder",
-        f"{STOP_POINT_KEY} AS pointref",
         f"{at_previous_position(STOP_POINT_KEY)} AS onwardpointref",
     )
-    covered = lookup(trip_stretches(rec_trip, course, "notice"), stops, ROUTE)
-    return distinct(
-        covered.where("pointorder BETWEEN first_position AND last_position"),
-        f"{PATTERN_KEY} AS journeypatternref",
-        f"{ROUTE_KEY} AS routeref",
+    ends = distinct(rec_trip, *STRETCH, "notice").selectExpr("*", f"{PATTERN_KEY} AS journeypatternref")
+    by_pattern = lookup(ends, stops, ROUTE).repartition("journeypatternref")
+    covered = within_stretch(by_pattern, ["journeypatternref", *DEPARTURE, *ARRIVAL])
+    return first_per_key(covered, ["journeypatternref", "pointorder"], "stop_nr").selectExpr(
+        "journeypatternref",
         "pointorder",
-        "pointref",
+        f"{STOP_POINT_KEY} AS pointref",
         "onwardpointref",
         "datasource AS administrativezoneref",
+        *carried,
     )
 
 
-def locate_pattern_points(pattern_points: DataFrame, route_points: DataFrame) -> DataFrame:
-    """Add ``distancefromstartroute``: the route's first visit of each stop that is not behind the stop before.
+def locate_pattern_points(rec_trip: DataFrame, located_course: DataFrame) -> DataFrame:
+    """The pattern points with ``distancefromstartroute``: each stop's first visit that is not behind the stop before.
 
     Each point depends on the one before it, but a stop's first visit on the route always lies at its
     own distance. So the walk restarts at every such point, and only runs of revisited stops are folded.
     """
-    visits = route_points.selectExpr(
-        "routeref", "pointorder", f"collect_list(distancefromstart) {so_far(['routeref', 'privatecode'], 'pointorder')} AS visits"
-    )
+    same_stop = so_far([*ROUTE, "stop_nr", "stopping_point_nr"], "line_consec_nr")
+    visited = located_course.selectExpr("*", f"collect_list(distancefromstart) {same_stop} AS visits")
     step = "(reached, options) -> coalesce(array_min(filter(options, metres -> metres >= reached)), reached)"
     return (
-        lookup(pattern_points, visits, ["routeref", "pointorder"], "left")
+        build_pattern_points(rec_trip, visited, "visits")
         .selectExpr("*", f"count_if(size(visits) = 1) {so_far(['journeypatternref'], 'pointorder')} AS run")
         .selectExpr("*", f"collect_list(visits) {so_far(['journeypatternref', 'run'], 'pointorder')} AS walk")
         .selectExpr("* EXCEPT (visits, run, walk)", f"aggregate(walk, 0D, {step}) AS distancefromstartroute")

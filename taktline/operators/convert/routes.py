@@ -37,14 +37,20 @@ def measure_course(course: DataFrame, rec_stopping_points: DataFrame) -> DataFra
     )
 
 
-def build_route_points(course: DataFrame, rec_stopping_points: DataFrame) -> DataFrame:
-    """Every route's points with the running distance in metres. A hop of unknown length adds nothing."""
-    return measure_course(course, rec_stopping_points).selectExpr(
+def locate_course(course: DataFrame, rec_stopping_points: DataFrame) -> DataFrame:
+    """The measured course with the running ``distancefromstart`` in metres. A hop of unknown length adds nothing."""
+    distance = f"coalesce(sum(hop_metres) {so_far(ROUTE, 'line_consec_nr')}, 0D) AS distancefromstart"
+    return measure_course(course, rec_stopping_points).selectExpr("* EXCEPT (hop_metres)", distance)
+
+
+def build_route_points(located_course: DataFrame) -> DataFrame:
+    """Every route's points, positioned to five decimals."""
+    return located_course.selectExpr(
         f"{ROUTE_KEY} AS routeref",
         f"{LINE_KEY} AS lineref",
         "line_consec_nr AS pointorder",
         f"{STOP_POINT_KEY} AS privatecode",
         "CAST(latitude AS DECIMAL(9, 5)) AS latitude",
         "CAST(longitude AS DECIMAL(9, 5)) AS longitude",
-        f"coalesce(sum(hop_metres) {so_far(ROUTE, 'line_consec_nr')}, 0D) AS distancefromstart",
+        "distancefromstart",
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from taktline.operators import views
 from taktline.operators.relational import aggregate, distinct
 from taktline.operators.skew import lookup
-from taktline.sources.scratch import materialize
+from taktline.sources.scratch import advance, materialize
 from taktline.tables import Tables
 
 
@@ -25,7 +25,7 @@ def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         step = aggregate(edges, ["a AS node"], target)
         move = materialize(_chained(_chained(step, step), step))
         moved = lookup(lookup(edges.where("a < b"), move.toDF("a", "new_a"), ["a"]), move.toDF("b", "new_b"), ["b"])
-        edges = materialize(_both_ways(moved.selectExpr("new_a AS a", "new_b AS b")))
+        edges = advance(edges, _both_ways(moved.selectExpr("new_a AS a", "new_b AS b")))
         moves.append(move)
 
     # Follow the moves from the last, smallest pass back to the original nodes.

@@ -14,7 +14,7 @@ from taktline.operators import views
 from taktline.operators.relational import aggregate, distinct, over, so_far, union_all
 from taktline.operators.skew import lookup
 from taktline.operators.views import PATTERN, RUN
-from taktline.sources.scratch import materialize
+from taktline.sources.scratch import advance, materialize
 from taktline.tables import Tables
 
 
@@ -31,7 +31,8 @@ def improve_until_stable(origins: DataFrame, ride: Callable[[DataFrame], DataFra
     labels = materialize(aggregate(origins, ["station"], "min(label) AS label").selectExpr("*", "true AS improved"))
     while not (frontier := labels.where("improved").drop("improved")).isEmpty():
         offers = union_all([labels.selectExpr("station", "label", "label AS known"), ride(frontier)])
-        labels = materialize(aggregate(offers, ["station"], "min(label) AS label", "NOT (min(label) <=> min(known)) AS improved"))
+        best = aggregate(offers, ["station"], "min(label) AS label", "NOT (min(label) <=> min(known)) AS improved")
+        labels = advance(labels, best)
     return labels.drop("improved")
 
 

@@ -27,8 +27,8 @@ class Feed:
     def tables(self) -> Tables:
         return LazyTables(FEED_FILES, partial(getattr, self))
 
-    def _calls(self, runs: DataFrame) -> DataFrame:
-        calls = views.calls_of(self._warehouse, runs)
+    def _calls(self, journeys: DataFrame) -> DataFrame:
+        calls = views.calls_of(self._warehouse, views.runs_of(journeys))
         return trips.rebased(calls) if self._config.rebase_offsets else calls
 
     def _stored_transfers(self) -> DataFrame:
@@ -44,15 +44,12 @@ class RunningFeed(Feed):
 
     @once
     def journeys(self) -> DataFrame:
-        return lookup(views.service_journeys(self._warehouse), self.calendars, views.CONDITION, "left_semi")
-
-    @once
-    def runs(self) -> DataFrame:
-        return self._share(views.runs_of(self.journeys))
+        running = lookup(views.service_journeys(self._warehouse), self.calendars, views.CONDITION, "left_semi")
+        return self._share(running.selectExpr("id", *views.RUN, "departuretime", "ondemand"))
 
     @once
     def calls(self) -> DataFrame:
-        return self._share(self._calls(self.runs))
+        return self._share(self._calls(self.journeys))
 
     @once
     def detailed_routes(self) -> DataFrame:
@@ -65,7 +62,7 @@ class RunningFeed(Feed):
 
     @once
     def used_headers(self) -> DataFrame:
-        return self.headers.join(distinct(self.runs, *views.PATTERN), list(views.PATTERN), "left_semi")
+        return self.headers.join(distinct(self.journeys, *views.PATTERN), list(views.PATTERN), "left_semi")
 
     @once
     def exported_stops(self) -> DataFrame:
@@ -186,7 +183,7 @@ class FullFeed(Feed):
 
     @once
     def stop_times(self) -> DataFrame:
-        calls = trips.with_stop_headsigns(self._calls(views.runs_of(self.journeys)), self.headers)
+        calls = trips.with_stop_headsigns(self._calls(self.journeys), self.headers)
         timed = trips.stop_times(self.journeys, calls, headsign="stop_headsign", distance="distancefromstartroute")
         return timed.drop("fare_units_traveled")
 

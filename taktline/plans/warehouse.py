@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from taktline import schemas
+from taktline.operators.merge.ids import highest_ids
 from taktline.sources.parquet import table_path
 from taktline.sources.store import Draft, TableStore
 from taktline.tables import LazyTables, Tables
@@ -32,3 +33,15 @@ def stored_tables(draft: Draft) -> Tables:
     """The warehouse as a job found it. Each table is opened once, however often the job uses it."""
     before = draft.frozen()
     return LazyTables(before, before.__getitem__)
+
+
+def used_ids(draft: Draft, *entities: str) -> dict[str, int]:
+    """The highest id that each entity has had, above which new ids are safe.
+
+    The answer is noted in the release, so the next job scans only the folders written since.
+    """
+    notes = {entity: draft.marks.get(f"ids of {entity}", {"release": 0, "highest": 0}) for entity in entities}
+    found = highest_ids(draft.written_since(min(note["release"] for note in notes.values())), *entities)
+    highest = {entity: max(found[entity], note["highest"]) for entity, note in notes.items()}
+    draft.marks.update({f"ids of {entity}": {"release": draft.number, "highest": highest[entity]} for entity in entities})
+    return highest

@@ -59,9 +59,9 @@ def pack_calendars(spark: SparkSession, folder: str) -> DataFrame:
     """Each calendar as a start date and a bitmap, checked by expanding it again."""
     calendars = views.active_conditions(read_timetable(spark, folder)).selectExpr("id AS condition_id", "days")
     packed = materialize(codecs.pack_calendars(calendars))
-    if error := codecs.packing_errors(calendars, packed, "condition_id").first():
-        raise DataQualityError(f"the bitmap of calendar {error.condition_id} is wrong on {error.day}")
-    return packed
+    if error := codecs.packing_errors(packed, "condition_id").first():
+        raise DataQualityError(f"the bitmap of calendar {error.condition_id} does not expand to its days")
+    return packed.drop("days")
 
 
 def expire_journeys(spark: SparkSession, folder: str) -> DataFrame:

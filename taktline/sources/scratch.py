@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from taktline.errors import MissingInputError
 from taktline.sources.filesystem import SharedPath
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
@@ -38,12 +40,21 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     if made is not None:
         made.append(folder)
     rows.write.parquet(folder, partitionBy=list(partition_by) or None)
-    return spark.read.schema(rows.schema).parquet(folder)
+    written = spark.read.schema(rows.schema).parquet(folder)
+    _folders[written] = folder
+    return written
+
+
+def advance(state: DataFrame, successor: DataFrame) -> DataFrame:
+    """One step of a loop: materialize the successor, then remove the materialized state that it outlives."""
+    written = materialize(successor)
+    SharedPath(state.sparkSession, _folders.pop(state)).remove_tree()
+    return written
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables made inside the block when it ends. Nothing else is ever removed."""
+    """Remove the scratch tables made inside the block when it ends."""
     made: list[str] = []
     token = _made_in_scope.set(made)
     try:

@@ -27,6 +27,9 @@ from taktline.tables import Tables, for_each
 
 FileFormat = Literal["parquet", "csv"]
 
+# When appends have spread a table over more folders than this, the smaller half is merged into one.
+MAX_PARTS = 64
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -104,6 +107,15 @@ class Release(Mapping[str, DataFrame]):
         """The folders that hold a table's files."""
         return self._paths(self.stored[name])
 
+    def written_since(self, number: int) -> "Release":
+        """Just the folders that release ``number`` and later ones wrote. Adopted folders date from release 0."""
+        recent = {
+            name: replace(table, parts=parts)
+            for name, table in self.stored.items()
+            if (parts := tuple(part for part in table.parts if _release_of(part) >= number))
+        }
+        return Release(self.store, self.number, recent, self.marks)
+
     def _paths(self, table: StoredTable) -> list[str]:
         return [f"{self.store.root}/{part}" if _is_own(part) else part for part in table.parts]
 
@@ -148,7 +160,7 @@ class Draft(Release):
         """Add rows to a table and return them as written. Columns they lack are null; surplus ones are dropped."""
         table = self.stored.get(name) or StoredTable(rows.schema)
         part = self._write(name, conform(rows, table.schema), table.file_format)
-        self.stored[name] = replace(table, parts=(*table.parts, part))
+        self.stored[name] = self._compacted(name, replace(table, parts=(*table.parts, part)))
         return self._read(replace(table, parts=(part,)))
 
     def append_all(self, tables: Tables) -> None:
@@ -194,6 +206,14 @@ class Draft(Release):
             rows.write.parquet(f"{self.store.root}/{part}")
         return part
 
+    def _compacted(self, name: str, table: StoredTable) -> StoredTable:
+        if len(table.parts) <= MAX_PARTS:
+            return table
+        sizes = [SharedPath(self.store.spark, path).size() for path in self._paths(table)]
+        small = tuple(part for _, part in sorted(zip(sizes, table.parts))[: MAX_PARTS // 2 + 1])
+        merged = self._write(name, self._read(replace(table, parts=small)), table.file_format)
+        return replace(table, parts=(*(part for part in table.parts if part not in small), merged))
+
     def _parts_holding(self, table: StoredTable, keys: DataFrame) -> tuple[str, ...]:
         own = replace(table, parts=tuple(filter(_is_own, table.parts)))
         found = set()
@@ -207,3 +227,7 @@ class Draft(Release):
 
 def _is_own(part: str) -> bool:
     return part.startswith("data/")
+
+
+def _release_of(part: str) -> int:
+    return int(part.rsplit("/", 1)[1].split("-")[0]) if _is_own(part) else 0

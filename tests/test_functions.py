@@ -52,10 +52,12 @@ def test_packed_calendars_expand_to_their_days(spark):
     calendars = frame(spark, id=[1, 2], days=days)
     packed = codecs.pack_calendars(calendars)
     assert rows(packed, "id", "validfrom", "bitmap") == [(1, days[0][0], "1011"), (2, days[1][0], "1")]
-    assert codecs.packing_errors(calendars, packed, "id").isEmpty()
-    # A bitmap corrupted for this test.
-    wrong = packed.selectExpr("id", "validfrom", "replace(bitmap, '101', '110') AS bitmap")
-    assert rows(codecs.packing_errors(calendars, wrong, "id")) == [(1, date(2024, 2, 28), 1), (1, date(2024, 2, 29), -1)]
+    assert rows(codecs.expand_calendars(packed), "id", "day") == rows(calendars, "id", "explode(days)")
+    assert codecs.packing_errors(packed, "id").isEmpty()
+    # Bitmaps corrupted for this test: a day moved, and a day lost.
+    for wrong in ("110", "100"):
+        corrupted = packed.selectExpr("* EXCEPT (bitmap)", f"replace(bitmap, '101', '{wrong}') AS bitmap")
+        assert values(codecs.packing_errors(corrupted, "id"), "id") == [1]
 
 
 def test_empty_bitmaps_expand_to_nothing(spark):

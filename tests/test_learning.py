@@ -28,7 +28,8 @@ def test_held_out_run_times_are_not_learned_from(spark, tmp_path):
         rec_stopping_points=[{"stop_nr": stop, "stopping_point_pos_x": 8983 * stop, "stopping_point_pos_y": 0} for stop in (1, 2)],
     ).staging
     predictions = learn.learn_run_times(staging, TableStore(spark, str(tmp_path)))["predictions"]
-    assert values(predictions, "predicted_seconds") == [pytest.approx(139, abs=0.1)]
+    one_kilometre_at_30_km_per_hour = 120
+    assert values(predictions, "predicted_seconds") == [pytest.approx(one_kilometre_at_30_km_per_hour, abs=0.1)]
 
 
 def test_route_modes_beat_the_commonest_on_held_out_lines(spark, medium, tmp_path):

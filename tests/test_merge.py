@@ -10,7 +10,7 @@ from taktline.operators.analysis.service import datasource_daily_journeys
 from taktline.operators.merge import notices, versions
 from taktline.operators.merge.ids import highest_ids
 from taktline.plans import load, maintain
-from taktline.plans.warehouse import Warehouse
+from taktline.plans.warehouse import Warehouse, used_ids
 from taktline.queries import example
 from tests.builders import NOON, calendar, delivery, march, rows, staging, stored_warehouse, timetable, values
 
@@ -72,6 +72,15 @@ def test_new_ids_lie_above_references_that_point_nowhere(spark):
     assert highest_ids(stored, "availabilitycondition", "line") == {"availabilitycondition": 70, "line": 0}
 
 
+def test_ids_once_seen_are_not_handed_out_again(spark, tmp_path):
+    warehouse = stored_warehouse(spark, tmp_path, journey=[{"id": 9}])
+    for remaining, expected in ((3, 9), (12, 9), (1, 12)):
+        draft = warehouse.draft()
+        assert used_ids(draft, "journey") == {"journey": expected}
+        draft.overwrite("journey", timetable(spark, journey=[{"id": remaining}])["journey"])
+        draft.publish()
+
+
 @pytest.mark.parametrize(
     ("merge", "tables"),
     [

@@ -12,6 +12,7 @@ from taktline.operators.graph import components, reach
 from taktline.operators.skew import HOT_KEY_SETTING
 from tests.builders import calendar, frame, march, pattern, rows, timetable
 
+PATTERNS = 70
 START, CHANGE = 1000, 120
 
 
@@ -27,7 +28,7 @@ class RandomNetwork:
         self.origins = [1003, 1040, 1999]
         self.station = {stop["id"]: stop["stoparearef"] or stop["id"] for stop in stops if stop["isscheduled"]}
         self.points, self.timings, self.journeys = [], {}, []
-        for number in range(50):
+        for number in range(PATTERNS):
             centre = chance.randrange(160)
             for order in range(0, 2 * chance.randint(1, 8), 2):
                 allowed = {"forboarding": chance.random() < 0.9, "foralighting": chance.random() < 0.9}
@@ -106,7 +107,7 @@ def rides(calls: list[dict]) -> list[tuple[dict, dict]]:
 
 
 def test_components(spark, network):
-    pairs = [(one["station"], other["station"]) for number in range(50) for one, other in pairwise(network.served(number))]
+    pairs = [(one["station"], other["station"]) for number in range(PATTERNS) for one, other in pairwise(network.served(number))]
     assert rows(components.network_components(network.stored(spark))) == pieces(network.station.values(), pairs)
 
 

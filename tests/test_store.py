@@ -6,7 +6,7 @@ import pytest
 
 from taktline.errors import MissingInputError, PublishConflictError
 from taktline.sources.filesystem import SharedPath
-from taktline.sources.scratch import fresh_folder, materialize, scratch_scope
+from taktline.sources.scratch import advance, fresh_folder, materialize, scratch_scope
 from taktline.sources.store import TableStore
 from tests.builders import frame, rows, values
 
@@ -74,3 +74,21 @@ def test_a_cluster_must_name_a_shared_folder():
     assert fresh_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"}), "job").startswith("hdfs:///shared/")
     with pytest.raises(MissingInputError):
         fresh_folder(cluster({}), "job")
+
+
+def test_a_loop_keeps_only_its_newest_state(spark):
+    first = materialize(spark.range(1))
+    file = first.inputFiles()[0]
+    assert values(advance(first, first.selectExpr("id + 1 AS id")), "id") == [1]
+    assert not SharedPath(spark, file).exists()
+
+
+def test_many_appends_are_merged_without_touching_the_large_folder(spark, store, monkeypatch):
+    monkeypatch.setattr("taktline.sources.store.MAX_PARTS", 4)
+    draft = store.draft()
+    draft.append("table", spark.range(10, 5000))
+    (large,) = draft.folders("table")
+    for number in range(10):
+        draft.append("table", frame(spark, id=[number]))
+    assert large in draft.folders("table") and len(draft.folders("table")) <= 4
+    assert values(draft["table"], "id") == list(range(5000))
