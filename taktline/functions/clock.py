@@ -2,15 +2,18 @@
 
 SECONDS_PER_DAY = 86400
 
+_TWO_DIGITS = "split('{}', ' ')".format(" ".join(f"{number:02d}" for number in range(60)))
+
 
 def clock_text(seconds: str) -> str:
-    """Seconds as HH:MM:SS, with hours neither wrapped nor cut."""
-    hours = f"{seconds} DIV 3600"
-    return (
-        f"concat(if({seconds} < 36000, '0', ''), CAST({hours} AS STRING),"
-        f" if({seconds} % 3600 < 600, ':0', ':'), CAST({seconds} % 3600 DIV 60 AS STRING),"
-        f" if({seconds} % 60 < 10, ':0', ':'), CAST({seconds} % 60 AS STRING))"
+    """Seconds as HH:MM:SS, with hours neither wrapped nor cut.
+
+    This runs twice per stop time, so the digits are looked up in a constant array instead of formatted.
+    """
+    hours, minutes, rest = (
+        f"get({_TWO_DIGITS}, CAST({seconds} {part} AS INT))" for part in ("DIV 3600", "DIV 60 % 60", "% 60")
     )
+    return f"concat(coalesce({hours}, CAST({seconds} DIV 3600 AS STRING)), ':', {minutes}, ':', {rest})"
 
 
 def clock_seconds(text: str) -> str:

@@ -23,7 +23,9 @@ def station_trips(warehouse: Tables) -> DataFrame:
     sketches = aggregate(journeys, RUN, f"hll_sketch_agg(xxhash64(operator_id), {SKETCH_BITS}) AS trips")
     visits = aggregate(views.calls_of(warehouse, views.runs_of(journeys)), [*RUN, "station"], "sum(journeys) AS calls")
     return aggregate(
-        visits.join(sketches, list(RUN)), ["station"], "sum(calls) AS calls", "hll_sketch_estimate(hll_union_agg(trips)) AS distinct_trips"
+        visits.join(
+            sketches, list(RUN)
+        ), ["station"], "sum(calls) AS calls", "hll_sketch_estimate(hll_union_agg(trips)) AS distinct_trips"
     )
 
 
@@ -34,7 +36,9 @@ def run_time_quantiles(warehouse: Tables) -> DataFrame:
     sketch would be, and is exact.
     """
     journeys = views.service_journeys(warehouse).where("departuretime IS NOT NULL")
-    hourly = aggregate(journeys, [*RUN, "CAST(departuretime DIV 3600 % 24 AS INT) AS hour_of_day"], "count(*) AS departures")
+    hourly = aggregate(
+        journeys, [*RUN, "CAST(departuretime DIV 3600 % 24 AS INT) AS hour_of_day"], "count(*) AS departures"
+    )
     runs = lookup(views.runs_of(journeys), views.pattern_routes(warehouse, "transportmode"), PATTERN, "left")
     histogram = aggregate(
         views.hops_of(views.calls_of(warehouse, runs)).join(hourly, list(RUN)),
@@ -43,7 +47,11 @@ def run_time_quantiles(warehouse: Tables) -> DataFrame:
     )
     group = ["transportmode", "hour_of_day"]
     cumulative = histogram.selectExpr(
-        "*", f"sum(weight) {so_far(group, 'run_seconds')} AS reached", f"sum(weight) OVER (PARTITION BY {', '.join(group)}) AS total"
+        "*",
+        f"sum(weight) {so_far(group, 'run_seconds')} AS reached",
+        f"sum(weight) OVER (PARTITION BY {', '.join(group)}) AS total",
+    )
+    percentiles = (
+        f"min(run_seconds) FILTER (WHERE reached * 100 >= total * {level}) AS p{level}" for level in PERCENTILES
     )
-    percentiles = (f"min(run_seconds) FILTER (WHERE reached * 100 >= total * {level}) AS p{level}" for level in PERCENTILES)
     return aggregate(cumulative, group, "sum(weight) AS hops", *percentiles)

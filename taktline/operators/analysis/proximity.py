@@ -40,12 +40,15 @@ def nearby_stops(warehouse: Tables, metres: float = 150) -> DataFrame:
     close = fan_out(probes, stations, ["cube"], spread_by="id", typical_details=250).where(
         f"station < other_station AND {_gap('box', 'other_box')} <= {reach}"
     )
-    others = sited.selectExpr("cube", "station AS other_station", "id AS other", "latitude AS other_lat", "longitude AS other_lon")
+    others = sited.selectExpr(
+        "cube", "station AS other_station", "id AS other", "latitude AS other_lat", "longitude AS other_lon"
+    )
     distance = great_circle_metres("latitude", "longitude", "other_lat", "other_lon")
     pairs = lookup(close, others, ["cube", "other_station"])
-    return pairs.selectExpr("least(id, other) AS from_stop", "greatest(id, other) AS to_stop", f"{distance} AS metres").where(
-        f"metres <= {metres}"
+    measured = pairs.selectExpr(
+        "least(id, other) AS from_stop", "greatest(id, other) AS to_stop", f"{distance} AS metres"
     )
+    return measured.where(f"metres <= {metres}")
 
 
 def cluster_stop_areas(warehouse: Tables, metres: float = 100) -> DataFrame:
@@ -73,21 +76,29 @@ def _joined_sites(points: DataFrame, sites: DataFrame, reach: int, width: int) -
     search_width = SEARCH_CUBE_REACHES * (reach + width)
     probes = _with_cubes_in_reach(_side(sites, "a"), "box_a", reach + width, search_width)
     targets = _side(sites, "b").selectExpr("*", f"{_cube(search_width, 'box_b.low_{}')} AS cube")
-    pairs = probes.join(targets, "cube").where("first_id_a < first_id_b").selectExpr("*", "first_id_a AS a", "first_id_b AS b")
+    pairs = probes.join(targets, "cube").where("first_id_a < first_id_b").selectExpr(
+        "*", "first_id_a AS a", "first_id_b AS b"
+    )
 
     edges = []
     scale = 1
     while True:
         judged = materialize(
             pairs.where(f"{_gap('box_a', 'box_b')} <= {reach}").selectExpr(
-                "a", "b", "cube_a AS parent_a", "cube_b AS parent_b", f"{_gap('sample_a', 'sample_b')} <= {reach} AS joined"
+                "a",
+                "b",
+                "cube_a AS parent_a",
+                "cube_b AS parent_b",
+                f"{_gap('sample_a', 'sample_b')} <= {reach} AS joined",
             )
         )
         edges.append(distinct(judged.where("joined"), "a", "b"))
         undecided = judged.join(edges[-1], ["a", "b"], "left_anti").drop("joined")
         if undecided.isEmpty():
             return edges
-        nested = points.selectExpr("id", *AXES, f"{_cube(width / scale)} AS parent", f"{_cube(width / scale / SPLITS_PER_AXIS)} AS cube")
+        nested = points.selectExpr(
+            "id", *AXES, f"{_cube(width / scale)} AS parent", f"{_cube(width / scale / SPLITS_PER_AXIS)} AS cube"
+        )
         opened = distinct(undecided, "explode(array(parent_a, parent_b)) AS parent")
         children = _cells(lookup(nested, opened, ["parent"], "left_semi"), ["parent", "cube"])
         pairs = undecided.join(_side(children, "a"), "parent_a").join(_side(children, "b"), "parent_b")
@@ -99,7 +110,10 @@ def _newest(places: DataFrame) -> DataFrame:
 
 
 def _positioned(places: DataFrame) -> DataFrame:
-    axes = (f"CAST(rint({MICROMETRES} * {value}) AS BIGINT) AS {axis}" for axis, value in sphere_axes("latitude", "longitude").items())
+    axes = (
+        f"CAST(rint({MICROMETRES} * {value}) AS BIGINT) AS {axis}"
+        for axis, value in sphere_axes("latitude", "longitude").items()
+    )
     return places.where(is_position("latitude", "longitude")).selectExpr("*", *axes)
 
 
@@ -113,18 +127,24 @@ def _cube(width: float, position: str = "{}") -> str:
 
 
 def _box(low: str = "min({})", high: str = "max({})") -> str:
-    return "struct(" + ", ".join(f"{low.format(axis)} AS low_{axis}, {high.format(axis)} AS high_{axis}" for axis in AXES) + ")"
+    return "struct(" + ", ".join(
+        f"{low.format(axis)} AS low_{axis}, {high.format(axis)} AS high_{axis}" for axis in AXES
+    ) + ")"
 
 
 def _gap(one: str, other: str) -> str:
     """The shortest distance between two boxes."""
-    apart = (f"greatest({one}.low_{axis} - {other}.high_{axis}, {other}.low_{axis} - {one}.high_{axis}, 0)" for axis in AXES)
+    apart = (
+        f"greatest({one}.low_{axis} - {other}.high_{axis}, {other}.low_{axis} - {one}.high_{axis}, 0)" for axis in AXES
+    )
     return "sqrt(" + " + ".join(f"pow({length}, 2)" for length in apart) + ")"
 
 
 def _cells(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per cell: its lowest id, that point as a ``sample``, and the ``box`` of all its points."""
-    return aggregate(points, keys, "min(id) AS first_id", f"{_box('min_by({}, id)', 'min_by({}, id)')} AS sample", f"{_box()} AS box")
+    return aggregate(
+        points, keys, "min(id) AS first_id", f"{_box('min_by({}, id)', 'min_by({}, id)')} AS sample", f"{_box()} AS box"
+    )
 
 
 def _side(cells: DataFrame, side: str) -> DataFrame:

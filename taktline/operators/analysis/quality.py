@@ -44,7 +44,9 @@ def _lost_days(leaders: DataFrame, warehouse: Tables) -> DataFrame:
     the lowest leader of each day is found only for the words in which they overlap.
     """
     numbered = views.service_days(warehouse).selectExpr("*", "unix_date(service_date) AS serial")
-    words = aggregate(numbered, [*CONDITION, "shiftright(serial, 5) AS word"], "bit_or(shiftleft(1L, serial & 31)) AS bits")
+    words = aggregate(
+        numbered, [*CONDITION, "shiftright(serial, 5) AS word"], "bit_or(shiftleft(1L, serial & 31)) AS bits"
+    )
     marks = lookup(leaders, words, CONDITION)
     period = [*_SLOT, "word"]
     overlaps = aggregate(marks, period, "sum(bit_count(bits)) > bit_count(bit_or(bits)) AS overlap").where("overlap")
@@ -64,7 +66,9 @@ def transfer_waits(warehouse: Tables) -> DataFrame:
     facts = [*RUN, *CONDITION, "departuretime"]
     journeys = warehouse["journey"]
     entries = lookup(
-        transfer_entries(journeys, *facts), views.newest_ids(journeys, "onward_journey_key", "onward_id"), ["onward_journey_key"], "left"
+        transfer_entries(journeys, *facts), views.newest_ids(
+            journeys, "onward_journey_key", "onward_id"
+        ), ["onward_journey_key"], "left"
     )
     entries = materialize(lookup(entries, _onward(journeys.selectExpr("id", *facts)), ["onward_id"], "left"))
 
@@ -73,10 +77,16 @@ def transfer_waits(warehouse: Tables) -> DataFrame:
     visit = [*RUN, "stop_key"]
     visits = aggregate(calls, visit, "min(arrives) AS arrives", "max(departs) AS departs")
     for table, keys in ((visits, visit), (views.condition_days(warehouse), CONDITION)):
-        entries = lookup(lookup(entries, table, keys, "left"), _onward(table), [f"onward_{key}" for key in keys], "left")
+        entries = lookup(
+            lookup(entries, table, keys, "left"), _onward(table), [f"onward_{key}" for key in keys], "left"
+        )
 
     status = first_label(
-        {"unresolved": "wait_seconds IS NULL", "no_common_day": "shared_days = 0", "missed": "wait_seconds < 0"}, otherwise="'ok'"
+        {
+            "unresolved": "wait_seconds IS NULL",
+            "no_common_day": "shared_days = 0",
+            "missed": "wait_seconds < 0",
+        }, otherwise="'ok'"
     )
     return entries.selectExpr(
         "journeyref AS journey_id",

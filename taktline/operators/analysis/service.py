@@ -51,7 +51,9 @@ def departure_board(warehouse: Tables, day: date) -> DataFrame:
             "trim(coalesce(destination, pattern_destination)) AS headsign",
         )
     )
-    return running_total(materialize(departures), ["stop_id"], ["second_of_day", "journey_id", "pointorder"], "1", "board_position")
+    return running_total(
+        materialize(departures), ["stop_id"], ["second_of_day", "journey_id", "pointorder"], "1", "board_position"
+    )
 
 
 def line_daily_service(warehouse: Tables) -> DataFrame:
@@ -60,12 +62,13 @@ def line_daily_service(warehouse: Tables) -> DataFrame:
     Totals are formed per line and calendar, and only those are multiplied by the days.
     """
     journeys = views.service_journeys(warehouse)
+    calls = views.calls_of(warehouse, views.runs_of(journeys))
     spans = aggregate(
-        views.calls_of(warehouse, views.runs_of(journeys)),
+        calls.selectExpr("*", "CAST(distancefromstartroute AS BIGINT) AS distance"),
         RUN,
         "count(*) AS calls",
         "max_by(arrives, pointorder) - min_by(arrives, pointorder) AS seconds",
-        "CAST(max_by(distancefromstartroute, pointorder) AS BIGINT) - min_by(distancefromstartroute, pointorder) AS metres",
+        "max_by(distance, pointorder) - min_by(distance, pointorder) AS metres",
     )
     counted = aggregate(journeys, [*RUN, *CONDITION], "count(*) AS trips")
     per_calendar = aggregate(
@@ -141,7 +144,9 @@ def stop_headways(warehouse: Tables, day: date) -> DataFrame:
 def link_run_times(warehouse: Tables) -> DataFrame:
     """Per directed link between stops: its runs over all available days, and their scheduled seconds."""
     counted = aggregate(views.service_journeys(warehouse), [*RUN, *CONDITION], "count(*) AS journeys")
-    runs = aggregate(lookup(counted, views.service_periods(warehouse), CONDITION), RUN, "sum(journeys * day_count) AS runs")
+    runs = aggregate(
+        lookup(counted, views.service_periods(warehouse), CONDITION), RUN, "sum(journeys * day_count) AS runs"
+    )
     return aggregate(
         views.hops_of(views.calls_of(warehouse, runs)),
         ["from_pointref", "pointref AS to_pointref"],
@@ -160,7 +165,8 @@ def peak_vehicles(warehouse: Tables, day: date) -> DataFrame:
     starts = aggregate(views.journeys_on(warehouse, day), [*RUN, "departuretime"], "count(*) AS copies")
     timed = lookup(starts, views.profile_durations(warehouse).where("duration > 0"), PROFILE)
     events = lookup(timed, views.pattern_lines(warehouse), PATTERN).selectExpr(
-        "lineref", "stack(2, CAST(departuretime AS BIGINT), copies, departuretime + duration, -copies) AS (moment, change)"
+        "lineref",
+        "stack(2, CAST(departuretime AS BIGINT), copies, departuretime + duration, -copies) AS (moment, change)",
     )
     netted = aggregate(events, ["lineref", "moment"], "sum(change) AS change", "sum(greatest(change, 0)) AS started")
     return aggregate(

@@ -20,16 +20,24 @@ def similar_patterns(warehouse: Tables, threshold: Fraction = Fraction(4, 5)) ->
     """
     served = views.scheduled_points(warehouse).join(views.pattern_lines(warehouse), list(PATTERN))
     patterns = aggregate(served, [*PATTERN, "lineref"], "sort_array(collect_set(station)) AS stations")
-    named = materialize(lookup(patterns, aggregate(patterns, ["stations"], "min(journeypatternref) AS set_id"), ["stations"]))
+    named = materialize(
+        lookup(patterns, aggregate(patterns, ["stations"], "min(journeypatternref) AS set_id"), ["stations"])
+    )
     sets = named.where("journeypatternref = set_id").selectExpr("set_id", "stations")
 
     lines = distinct(named, "set_id", "lineref")
-    line_pairs = lookup(lookup(similar_sets(sets, threshold), lines.toDF("set_a", "line_a"), ["set_a"]), lines.toDF("set_b", "line_b"), ["set_b"])
+    line_pairs = lookup(
+        lookup(similar_sets(sets, threshold), lines.toDF("set_a", "line_a"), ["set_a"]),
+        lines.toDF("set_b", "line_b"),
+        ["set_b"],
+    )
     line_pairs = line_pairs.where("if(set_a = set_b, line_a < line_b, line_a != line_b)")
     members = named.selectExpr("set_id", "lineref", "journeypatternref")
     pairs = lookup(line_pairs, members.toDF("set_a", "line_a", "one"), ["set_a", "line_a"])
     pairs = lookup(pairs, members.toDF("set_b", "line_b", "other"), ["set_b", "line_b"])
-    return pairs.selectExpr("least(one, other) AS pattern_a", "greatest(one, other) AS pattern_b", "shared_stations", "similarity")
+    return pairs.selectExpr(
+        "least(one, other) AS pattern_a", "greatest(one, other) AS pattern_b", "shared_stations", "similarity"
+    )
 
 
 def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -43,12 +51,16 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     rated = lookup(members, aggregate(members, ["station"], "count(*) AS frequency"), ["station"])
     ordered = aggregate(rated, ["set_id"], "sort_array(collect_list(struct(frequency, station))).station AS stations")
     spare = f"CAST(size(stations) * {whole - part} DIV {whole} AS INT)"
-    probes = materialize(ordered.selectExpr("*", f"slice(stations, 1, {spare} + 1) AS rarest")).selectExpr("*", "explode(rarest) AS station")
+    probes = materialize(ordered.selectExpr("*", f"slice(stations, 1, {spare} + 1) AS rarest")).selectExpr(
+        "*", "explode(rarest) AS station"
+    )
 
     left, right = (probes.toDF(f"set_{side}", f"stations_{side}", f"rarest_{side}", "station") for side in "ab")
-    candidates = fan_out(left, right, ["station"], spread_by="set_a", typical_details=250).where(
-        f"set_a <= set_b AND least(size(stations_a), size(stations_b)) * {whole} >= greatest(size(stations_a), size(stations_b)) * {part}"
-        " AND station = get(array_intersect(rarest_a, rarest_b), 0)"
+    sizes = "size(stations_a), size(stations_b)"
+    candidates = (
+        fan_out(left, right, ["station"], spread_by="set_a", typical_details=250)
+        .where(f"set_a <= set_b AND least({sizes}) * {whole} >= greatest({sizes}) * {part}")
+        .where("station = get(array_intersect(rarest_a, rarest_b), 0)")
     )
     return (
         candidates.selectExpr("*", "CAST(size(array_intersect(stations_a, stations_b)) AS BIGINT) AS shared_stations")

@@ -19,7 +19,9 @@ def pack_calendars(calendars: DataFrame) -> DataFrame:
 def expand_calendars(packed: DataFrame, start: str = "validfrom", bitmap: str = "bitmap") -> DataFrame:
     """Replace a start date and a bitmap by one row per set bit, with its ``day``."""
     bits = packed.selectExpr(f"* EXCEPT ({bitmap})", f"posexplode(split({bitmap}, '')) AS (_offset, _bit)")
-    return bits.where("_bit = '1'").selectExpr(f"* EXCEPT ({start}, _offset, _bit)", f"date_add({start}, _offset) AS day")
+    return bits.where("_bit = '1'").selectExpr(
+        f"* EXCEPT ({start}, _offset, _bit)", f"date_add({start}, _offset) AS day"
+    )
 
 
 def packing_errors(packed: DataFrame, key: str) -> DataFrame:

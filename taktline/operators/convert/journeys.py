@@ -54,7 +54,9 @@ def delivery_stop_times(rec_trip: DataFrame, course: DataFrame, timing_points: D
     once per stretch and timing group, and the trips are multiplied only in the last join.
     """
     variant = [*STRETCH, "timing_group_nr"]
-    positions = lookup(distinct(rec_trip, *variant), course.withColumnRenamed("line_consec_nr", "pointorder"), keys.ROUTE)
+    positions = lookup(
+        distinct(rec_trip, *variant), course.withColumnRenamed("line_consec_nr", "pointorder"), keys.ROUTE
+    )
     calls = (
         within_stretch(lookup(positions, timing_points, [*PROFILE, "pointorder"], "left"), variant)
         .where("totaldrivetime IS NOT NULL")

@@ -46,7 +46,9 @@ class Conversion:
         share: What to do with results that several tables build on.
     """
 
-    def __init__(self, staging: Tables, datasources: DataFrame, config: DeliveryConfig, share: Share = unshared) -> None:
+    def __init__(
+        self, staging: Tables, datasources: DataFrame, config: DeliveryConfig, share: Share = unshared
+    ) -> None:
         self.staging = staging
         self._datasources = datasources
         self._config = config
@@ -84,7 +86,9 @@ class Conversion:
 
     @once
     def line(self) -> DataFrame:
-        return lines.build_lines(self.staging["rec_lin_ber"], self.staging["rec_trip"], self.staging["set_vehicle_type"])
+        return lines.build_lines(
+            self.staging["rec_lin_ber"], self.staging["rec_trip"], self.staging["set_vehicle_type"]
+        )
 
     @once
     def stop_names(self) -> DataFrame:

@@ -30,7 +30,9 @@ def platform_positions(rec_stopping_points: DataFrame) -> DataFrame:
 
 def build_stop_points(names: DataFrame, rec_stopping_points: DataFrame) -> DataFrame:
     """One stop point per platform number, where its highest version and then lowest stop type put it."""
-    points = first_per_key(rec_stopping_points, [*STOP, "stopping_point_nr"], f"version DESC, stop_type_nr, {_BY_POSITION}")
+    points = first_per_key(
+        rec_stopping_points, [*STOP, "stopping_point_nr"], f"version DESC, stop_type_nr, {_BY_POSITION}"
+    )
     return lookup(points, names, STOP).selectExpr(
         f"{STOP_POINT_KEY} AS operator_id",
         "concat(stop_nr, ':', stopping_point_nr) AS privatecode",

@@ -33,7 +33,9 @@ def build_timing_points(lid_travel_time_type: DataFrame) -> DataFrame:
 
 def fingerprint_profiles(timing_points: DataFrame, key: str = "profile_key") -> DataFrame:
     """Each profile's ``point_count`` and ``profile_hash``, which is equal for profiles with equal points."""
-    return aggregate(timing_points, [key], "count(*) AS point_count", f"{fingerprint(*PROFILE_CONTENT)} AS profile_hash")
+    return aggregate(
+        timing_points, [key], "count(*) AS point_count", f"{fingerprint(*PROFILE_CONTENT)} AS profile_hash"
+    )
 
 
 def shared_profiles(fingerprints: DataFrame) -> DataFrame:

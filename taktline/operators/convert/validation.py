@@ -94,4 +94,6 @@ def _broken(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
 
 def _findings(rows: DataFrame, table: str, columns: Sequence[str] = (), violations: str = "1L") -> DataFrame:
     record = f"to_json(struct({', '.join(columns or schemas.STAGING[table].names)}))"
-    return rows.selectExpr(*VERSION, "rule", f"'{table}' AS table_name", f"{record} AS record", f"{violations} AS violations")
+    return rows.selectExpr(
+        *VERSION, "rule", f"'{table}' AS table_name", f"{record} AS record", f"{violations} AS violations"
+    )

@@ -50,7 +50,9 @@ def fewest_boardings(warehouse: Tables) -> DataFrame:
     def ride(frontier: DataFrame) -> DataFrame:
         boardings = lookup(points.where("forboarding"), frontier, ["station"])
         boarded = aggregate(boardings, PATTERN, "min(pointorder) AS boarded_at", "min(label) + 1 AS label")
-        return points.join(boarded, list(PATTERN)).where("foralighting AND pointorder > boarded_at").selectExpr("station", "label")
+        return points.join(boarded, list(PATTERN)).where(
+            "foralighting AND pointorder > boarded_at"
+        ).selectExpr("station", "label")
 
     reached = improve_until_stable(busiest.selectExpr("station", "0 AS label"), ride)
     origin = reached.where("label = 0").selectExpr("min(station)").scalar()
@@ -66,12 +68,18 @@ def shortest_ride_times(warehouse: Tables, origins: DataFrame) -> DataFrame:
     along = over(RUN, "pointorder")
     steps = materialize(
         views.calls_of(warehouse, views.runs_of(views.service_journeys(warehouse))).selectExpr(
-            *RUN, "pointorder", "station", f"lag(station, 1, station) {along} AS previous", f"greatest(arrives - lag(departs) {along}, 0) AS cost"
+            *RUN,
+            "pointorder",
+            "station",
+            f"lag(station, 1, station) {along} AS previous",
+            f"greatest(arrives - lag(departs) {along}, 0) AS cost",
         )
     )
     link = ["previous", "station"]
     fastest = lookup(steps.drop("cost"), aggregate(steps, link, "min(cost) AS cost"), link)
-    chains = materialize(fastest.selectExpr(*RUN, "pointorder", "station", f"sum(cost) {so_far(RUN, 'pointorder')} AS elapsed"))
+    chains = materialize(
+        fastest.selectExpr(*RUN, "pointorder", "station", f"sum(cost) {so_far(RUN, 'pointorder')} AS elapsed")
+    )
 
     def ride(frontier: DataFrame) -> DataFrame:
         start = "struct(label.seconds - elapsed AS seconds, label.origin AS origin)"
@@ -87,7 +95,9 @@ def shortest_ride_times(warehouse: Tables, origins: DataFrame) -> DataFrame:
     return improve_until_stable(starts, ride).selectExpr("station", "label.*")
 
 
-def earliest_arrivals(warehouse: Tables, origins: DataFrame, day: date, start_second: int, change_seconds: int = 120) -> DataFrame:
+def earliest_arrivals(
+    warehouse: Tables, origins: DataFrame, day: date, start_second: int, change_seconds: int = 120
+) -> DataFrame:
     """The earliest timetabled arrival at each station for travellers who are ready at the origins at ``start_second``.
 
     The journeys of a run differ only by their departure, so only the first one that can be caught
@@ -96,12 +106,16 @@ def earliest_arrivals(warehouse: Tables, origins: DataFrame, day: date, start_se
     journeys = views.journeys_on(warehouse, day)
     departures = materialize(aggregate(journeys, RUN, "collect_set(departuretime) AS departures"))
     calls = materialize(
-        views.calls_of(warehouse, departures).selectExpr(*RUN, "pointorder", "station", "arrives", "departs", "forboarding", "foralighting")
+        views.calls_of(warehouse, departures).selectExpr(
+            *RUN, "pointorder", "station", "arrives", "departs", "forboarding", "foralighting"
+        )
     )
 
     def ride(frontier: DataFrame) -> DataFrame:
         waiting = aggregate(
-            lookup(calls.where("forboarding"), frontier, ["station"]), RUN, "collect_list(struct(pointorder, departs, label)) AS waiting"
+            lookup(
+                calls.where("forboarding"), frontier, ["station"]
+            ), RUN, "collect_list(struct(pointorder, departs, label)) AS waiting"
         )
         caught = "array_min(filter(departures, departure -> departure + at.departs >= at.label))"
         boarded = waiting.join(departures, list(RUN)).selectExpr(
@@ -110,7 +124,9 @@ def earliest_arrivals(warehouse: Tables, origins: DataFrame, day: date, start_se
         # Where times run backwards, a call may be reached before an earlier one is left; that is no ride.
         earliest = "array_min(filter(boardings, at -> at.pointorder < pointorder AND at.departs <= arrives).caught)"
         reached = calls.where("foralighting").join(boarded, list(RUN))
-        return reached.selectExpr("station", f"{earliest} + arrives + {change_seconds} AS label").where("label IS NOT NULL")
+        return reached.selectExpr(
+            "station", f"{earliest} + arrives + {change_seconds} AS label"
+        ).where("label IS NOT NULL")
 
     # A label is the second at which one is ready to board. Only at an origin is that no later than arriving.
     ready = improve_until_stable(origins.selectExpr("station", f"{start_second}L AS label"), ride)

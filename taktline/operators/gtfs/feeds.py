@@ -80,7 +80,9 @@ class RunningFeed(Feed):
     @once
     def unblocked_trips(self) -> DataFrame:
         """The trips without their ``block_id``, which takes a pass over all journeys, running or not."""
-        running = lookup(views.service_journeys(self._warehouse), services.assign_service_ids(self.calendars), views.CONDITION)
+        running = lookup(
+            views.service_journeys(self._warehouse), services.assign_service_ids(self.calendars), views.CONDITION
+        )
         return lookup(running, self.headers, views.PATTERN, "left").selectExpr(
             "route_id",
             "service_id",
@@ -104,7 +106,9 @@ class RunningFeed(Feed):
         linked = self.block_ids
         columns = self.unblocked_trips.columns
         place = columns.index("shape_id")
-        return self.unblocked_trips.join(linked, "trip_id", "left").selectExpr(*columns[:place], "block_id", *columns[place:])
+        return self.unblocked_trips.join(linked, "trip_id", "left").selectExpr(
+            *columns[:place], "block_id", *columns[place:]
+        )
 
     @once
     def stop_times(self) -> DataFrame:
@@ -158,7 +162,9 @@ class FullFeed(Feed):
 
     @once
     def feed_info(self) -> DataFrame:
-        last_day = self._warehouse["availabilitycondition"].selectExpr("max(array_max(validdays.validdate)) AS last_day")
+        last_day = self._warehouse["availabilitycondition"].selectExpr(
+            "max(array_max(validdays.validdate)) AS last_day"
+        )
         return services.feed_info(last_day, literal(self._config.first_day), self._config).drop("feed_id")
 
     @once

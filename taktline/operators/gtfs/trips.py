@@ -40,7 +40,9 @@ def with_stop_headsigns(calls: DataFrame, headers: DataFrame) -> DataFrame:
 def rebased(calls: DataFrame) -> DataFrame:
     """The calls with offsets that count from each run's own first call."""
     started = calls.selectExpr("*", f"first(arrives) {so_far(views.RUN, 'pointorder')} AS _start")
-    return started.selectExpr("* EXCEPT (arrives, departs, _start)", "arrives - _start AS arrives", "departs - _start AS departs")
+    return started.selectExpr(
+        "* EXCEPT (arrives, departs, _start)", "arrives - _start AS arrives", "departs - _start AS departs"
+    )
 
 
 def stop_times(journeys: DataFrame, calls: DataFrame, headsign: str, distance: str) -> DataFrame:

@@ -33,12 +33,15 @@ UNKNOWN = -1
 
 def route_features(warehouse: Tables) -> DataFrame:
     """One row per route that some journey uses, with its own mode and line and the numeric features."""
-    runs = lookup(views.runs_of(warehouse["journey"]), views.pattern_routes(warehouse, "lineref", "transportmode"), PATTERN)
+    runs = lookup(
+        views.runs_of(warehouse["journey"]), views.pattern_routes(warehouse, "lineref", "transportmode"), PATTERN
+    )
     points = lookup(views.runs_of(warehouse["journey"]), warehouse["pointinjourneypattern"], PATTERN)
     along = over(RUN, "pointorder")
+    gain = f"CAST(distancefromstartroute AS BIGINT) - lag(distancefromstartroute) {along}"
     hops = lookup(points, views.timing_offsets(warehouse), [*PROFILE, "pointorder"], "left").selectExpr(
         "*",
-        f"nullif(greatest(CAST(distancefromstartroute AS BIGINT) - lag(distancefromstartroute) {along}, 0), 0) AS metres",
+        f"nullif(greatest({gain}, 0), 0) AS metres",
         f"nullif(greatest(arrives - lag(departs) {along}, 0), 0) AS seconds",
     )
     measured = aggregate(hops, RUN, *(f"{measure} AS {name}" for name, measure in RUN_MEASURES.items()))
@@ -54,7 +57,9 @@ def fit_route_modes(routes: DataFrame) -> PipelineModel:
     """Fit a random forest to the routes that have one of the five modes. Without any, it always says bus."""
     labelled = routes.where(IS_LABELLED)
     if labelled.isEmpty():
-        labelled = literal_table(routes.sparkSession, ["transportmode", *FEATURES], [(DEFAULT_MODE, *[UNKNOWN] * len(FEATURES))])
+        labelled = literal_table(
+            routes.sparkSession, ["transportmode", *FEATURES], [(DEFAULT_MODE, *[UNKNOWN] * len(FEATURES))]
+        )
     forest = RandomForestClassifier(numTrees=30, maxDepth=7, seed=1)
     stages = Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), forest])
     return stages.fit(labelled.selectExpr("*", f"CAST({recode('transportmode', ROUTE_TYPES)} AS DOUBLE) AS label"))

@@ -38,7 +38,9 @@ def highest_ids(warehouse: Tables, *entities: str) -> dict[str, int]:
                 maxima[table].append(f"struct('{entity}' AS entity, max({column}) AS id)")
     highest = dict.fromkeys(entities, 0)
     if maxima:
-        per_table = (aggregate(warehouse[table], [], f"array({', '.join(found)}) AS found") for table, found in maxima.items())
+        per_table = (
+            aggregate(warehouse[table], [], f"array({', '.join(found)}) AS found") for table, found in maxima.items()
+        )
         for entity, found in union_all(per_table).selectExpr("inline(found)").collect():
             highest[entity] = max(highest[entity], found or 0)
     return highest

@@ -39,7 +39,7 @@ def distinct_transfers(resolved_entries: DataFrame) -> DataFrame:
 def without_entries(journeys: DataFrame, entries: DataFrame) -> DataFrame:
     """The journeys with the given ``transfer_entries`` taken off their lists."""
     gone = aggregate(entries, ["journeyref AS id"], "collect_set(entry_no) AS _gone")
-    remaining = "if(_gone IS NULL, transfers, filter(transfers, (entry, place) -> NOT array_contains(_gone, place + 1)))"
+    remaining = "filter(transfers, (entry, place) -> array_contains(_gone, place + 1) IS NOT TRUE)"
     columns = (f"{remaining} AS transfers" if name == "transfers" else name for name in journeys.columns)
     return journeys.join(gone, "id", "left").selectExpr(*columns)
 

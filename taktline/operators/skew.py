@@ -59,7 +59,7 @@ def fan_out(
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sharded = [*keys, "_shard"]
     left, right = (side.repartition(partitions, *sharded) for side in (salted, copied))
-    return left.join(right.hint("merge"), sharded).drop("_shard")
+    return left.join(right, sharded).drop("_shard")
 
 
 def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:

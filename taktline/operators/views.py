@@ -92,7 +92,9 @@ def active_availability(warehouse: Tables, first_day: date) -> DataFrame:
 def service_periods(warehouse: Tables) -> DataFrame:
     """The ``first_day``, ``last_day`` and ``day_count`` of each active condition."""
     return aggregate(
-        service_days(warehouse), CONDITION, "min(service_date) AS first_day", "max(service_date) AS last_day", "count(*) AS day_count"
+        service_days(
+            warehouse
+        ), CONDITION, "min(service_date) AS first_day", "max(service_date) AS last_day", "count(*) AS day_count"
     )
 
 
@@ -146,7 +148,9 @@ def runs_of(journeys: DataFrame) -> DataFrame:
 
 def calls_of(warehouse: Tables, runs: DataFrame) -> DataFrame:
     """The calls of some runs, which must be distinct. Their other columns are kept."""
-    return lookup(lookup(runs, scheduled_points(warehouse), PATTERN), timing_offsets(warehouse), [*PROFILE, "pointorder"])
+    return lookup(
+        lookup(runs, scheduled_points(warehouse), PATTERN), timing_offsets(warehouse), [*PROFILE, "pointorder"]
+    )
 
 
 def hops_of(calls: DataFrame) -> DataFrame:

@@ -11,7 +11,9 @@ from taktline.tables import Tables
 NOTICE_TABLES = ("notice", "noticegroup", "noticeassignment")
 
 
-def convert_delivery(staging: Tables, store: TableStore, prefix: str, config: DeliveryConfig = DeliveryConfig()) -> Release:
+def convert_delivery(
+    staging: Tables, store: TableStore, prefix: str, config: DeliveryConfig = DeliveryConfig()
+) -> Release:
     """Publish the model of one delivery. The notice tables are empty, as deliveries carry no notice texts."""
     require_columns({name: staging[name].columns for name in schemas.STAGING if name in staging})
     draft = store.draft()

@@ -23,10 +23,14 @@ def learn_run_times(staging: Tables, store: TableStore) -> Release:
     """Train on a delivery, and predict its missing run times and those of the held-out lines."""
     draft = store.draft()
     with scratch_scope(store.spark):
-        examples = materialize(run_times.run_time_examples(staging).selectExpr("*", f"line_nr % {HOLD_OUT_EVERY} = 0 AS held_out"))
+        examples = materialize(
+            run_times.run_time_examples(staging).selectExpr("*", f"line_nr % {HOLD_OUT_EVERY} = 0 AS held_out")
+        )
         training = examples.where("NOT held_out")
         model = run_times.fit_run_times(training)
-        predicted = draft.put("predictions", run_times.predict_run_times(model, examples.where("held_out OR tt_rel IS NULL")))
+        predicted = draft.put(
+            "predictions", run_times.predict_run_times(model, examples.where("held_out OR tt_rel IS NULL"))
+        )
         return _publish(draft, model, run_times.run_time_errors(training, predicted.where("held_out")))
 
 
@@ -51,7 +55,9 @@ def learn_route_modes(warehouse: Tables, store: TableStore) -> Release:
 
 def score_route_modes(warehouse: Tables, store: TableStore) -> DataFrame:
     """Suggest modes for the routes of a later load with the published model."""
-    return route_modes.predict_route_modes(PipelineModel.load(_model_path(store)), route_modes.route_features(warehouse))
+    return route_modes.predict_route_modes(
+        PipelineModel.load(_model_path(store)), route_modes.route_features(warehouse)
+    )
 
 
 def _publish(draft: Draft, model: MLWritable, evaluation: DataFrame) -> Release:

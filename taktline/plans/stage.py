@@ -41,8 +41,12 @@ def stage_folders(root: str, store: TableStore) -> Release:
 
 def parse_blocks(blocks: DataFrame) -> Tables:
     """The tables that some blocks yield. The blocks are filed by table first, so each table reads only its own."""
-    filed = materialize(blocks.selectExpr("*", f"if({is_in('file_name', KNOWN_FILES)}, {din.TABLE_NAME}, 'other') AS kind"), "kind")
-    typed = LazyTables(schemas.STAGING, lambda name: din.typed_records(filed.where(f"kind = '{name}'"), schemas.STAGING[name]))
+    filed = materialize(
+        blocks.selectExpr("*", f"if({is_in('file_name', KNOWN_FILES)}, {din.TABLE_NAME}, 'other') AS kind"), "kind"
+    )
+    typed = LazyTables(
+        schemas.STAGING, lambda name: din.typed_records(filed.where(f"kind = '{name}'"), schemas.STAGING[name])
+    )
     reports = {
         QUARANTINE: lambda: quarantined(typed.values()),
         OTHER_RECORDS: lambda: din.untyped_records(filed.where("kind = 'other'")),

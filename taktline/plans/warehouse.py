@@ -43,5 +43,7 @@ def used_ids(draft: Draft, *entities: str) -> dict[str, int]:
     notes = {entity: draft.marks.get(f"ids of {entity}", {"release": 0, "highest": 0}) for entity in entities}
     found = highest_ids(draft.written_since(min(note["release"] for note in notes.values())), *entities)
     highest = {entity: max(found[entity], note["highest"]) for entity, note in notes.items()}
-    draft.marks.update({f"ids of {entity}": {"release": draft.number, "highest": highest[entity]} for entity in entities})
+    draft.marks.update(
+        {f"ids of {entity}": {"release": draft.number, "highest": highest[entity]} for entity in entities}
+    )
     return highest

@@ -4,7 +4,8 @@ from taktline.queries.shared_sql import STAGED, TIMETABLE, TRIP_DAYS
 
 DEPARTURE_BOARD = f"""
 WITH {TIMETABLE}
-SELECT pointref AS stop_id, id AS journey_id, pointorder, validdate AS service_date, (departure % 86400)::INT AS second_of_day,
+SELECT pointref AS stop_id, id AS journey_id, pointorder, validdate AS service_date,
+       (departure % 86400)::INT AS second_of_day,
        trim(coalesce(destination, j.headsign), ' ') AS headsign,
        row_number() OVER (PARTITION BY pointref ORDER BY departure % 86400, id, pointorder) AS board_position
 FROM calls JOIN real_journeys j USING (id)
@@ -14,9 +15,11 @@ WHERE forboarding"""
 LINE_DAILY_SERVICE = f"""
 WITH {TIMETABLE},
 spans AS (SELECT id, count(*) AS n, last(drive ORDER BY pointorder) - first(drive ORDER BY pointorder) AS seconds,
-                 last(distancefromstartroute ORDER BY pointorder) - first(distancefromstartroute ORDER BY pointorder) AS metres
+                 last(distancefromstartroute ORDER BY pointorder)
+                     - first(distancefromstartroute ORDER BY pointorder) AS metres
           FROM calls GROUP BY 1)
-SELECT lineref, validdate AS service_date, count(*) AS trips, sum(n)::BIGINT AS calls, sum(seconds)::BIGINT AS vehicle_seconds,
+SELECT lineref, validdate AS service_date, count(*) AS trips, sum(n)::BIGINT AS calls,
+       sum(seconds)::BIGINT AS vehicle_seconds,
        coalesce(sum(metres), 0)::BIGINT AS vehicle_metres
 FROM real_journeys JOIN spans USING (id) JOIN available ON condition_id = availabilityconditionref
 WHERE lineref IS NOT NULL GROUP BY 1, 2"""
@@ -26,7 +29,8 @@ WITH {TIMETABLE},
 gaps AS (SELECT lineref, pointref, departure,
                 nullif(departure - lag(departure) OVER (PARTITION BY lineref, pointref ORDER BY departure), 0) AS gap
          FROM calls JOIN today USING (id) WHERE forboarding AND lineref IS NOT NULL)
-SELECT lineref, pointref AS stop_id, count(*) AS departures, min(departure) AS first_departure, max(departure) AS last_departure,
+SELECT lineref, pointref AS stop_id, count(*) AS departures, min(departure) AS first_departure,
+       max(departure) AS last_departure,
        max(gap) AS max_gap, median(gap) AS median_gap
 FROM gaps GROUP BY 1, 2"""
 
@@ -39,10 +43,12 @@ FROM hops JOIN real_journeys USING (id) JOIN available ON condition_id = availab
 PEAK_VEHICLES = f"""
 WITH {TIMETABLE},
 spans AS (SELECT lineref, departuretime::BIGINT AS start, departuretime + longest AS finish
-          FROM today JOIN (SELECT timedemandgroupref, max(totaldrivetime) AS longest FROM pointintimedemandgroup GROUP BY 1)
+          FROM today JOIN (SELECT timedemandgroupref, max(totaldrivetime) AS longest FROM pointintimedemandgroup
+              GROUP BY 1)
               USING (timedemandgroupref)
           WHERE longest > 0 AND lineref IS NOT NULL),
-loads AS (SELECT lineref, moment, count(*) AS journeys, count(*) FILTER (start <= moment AND moment < finish) AS under_way
+loads AS (SELECT lineref, moment, count(*) AS journeys,
+    count(*) FILTER (start <= moment AND moment < finish) AS under_way
           FROM (SELECT DISTINCT lineref, start AS moment FROM spans) JOIN spans USING (lineref) GROUP BY ALL)
 SELECT lineref, journeys, max(under_way) AS peak, first(moment ORDER BY under_way DESC, moment) AS peak_second
 FROM loads GROUP BY ALL"""
@@ -51,7 +57,8 @@ DELIVERY_SERVICE_CHANGES = f"""
 WITH {STAGED}, {TRIP_DAYS}, {TIMETABLE},
 sides AS (
     SELECT concat_ws(':', 'NET', version, line_nr) AS line_key, day AS service_date, 1 AS side FROM dated_trips
-    UNION ALL SELECT line_key, validdate, -1 FROM real_journeys JOIN available ON condition_id = availabilityconditionref
+    UNION ALL SELECT line_key, validdate, -1 FROM real_journeys
+    JOIN available ON condition_id = availabilityconditionref
               WHERE datasource = 'NET' AND line_key IS NOT NULL)
 SELECT line_key, service_date, count(*) FILTER (side = 1) AS delivered, count(*) FILTER (side = -1) AS stored,
        sum(side)::BIGINT AS difference
@@ -61,8 +68,10 @@ DUPLICATE_JOURNEYS = f"""
 WITH {TIMETABLE},
 dated AS (SELECT id, journeypatternref, timedemandgroupref, departuretime, validdate
           FROM real_journeys JOIN available ON condition_id = availabilityconditionref)
-SELECT a.id AS journey_id, min(b.id) AS duplicate_of, count(DISTINCT validdate) AS shared_days, min(validdate) AS first_shared_day
-FROM dated a JOIN dated b USING (journeypatternref, timedemandgroupref, departuretime, validdate) WHERE b.id < a.id GROUP BY 1"""
+SELECT a.id AS journey_id, min(b.id) AS duplicate_of, count(DISTINCT validdate) AS shared_days,
+       min(validdate) AS first_shared_day
+FROM dated a JOIN dated b USING (journeypatternref, timedemandgroupref, departuretime, validdate) WHERE b.id < a.id
+GROUP BY 1"""
 
 TRANSFER_WAITS = f"""
 WITH {TIMETABLE},
@@ -71,7 +80,8 @@ waits AS (
            (SELECT max(departure) FROM calls c WHERE c.id = onward_id AND c.stop_key = e.onward_stop_key)
                - (SELECT min(arrival) FROM calls c WHERE c.id = e.id AND c.stop_key = e.stop_key) AS wait_seconds,
            (SELECT count(*) FROM available a JOIN available b USING (validdate)
-            WHERE a.condition_id = j.availabilityconditionref AND b.condition_id = o.availabilityconditionref) AS shared_days
+            WHERE a.condition_id = j.availabilityconditionref
+            AND b.condition_id = o.availabilityconditionref) AS shared_days
     FROM entries e JOIN journey j ON j.id = e.id LEFT JOIN newest_journeys USING (onward_journey_key)
     LEFT JOIN journey o ON o.id = onward_id)
 SELECT *, CASE WHEN wait_seconds IS NULL THEN 'unresolved' WHEN shared_days = 0 THEN 'no_common_day'
@@ -83,14 +93,16 @@ WITH {TIMETABLE},
 defects AS (
     SELECT id, pointorder, 'no_timing' AS defect, NULL::BIGINT AS run_seconds
     FROM real_journeys JOIN served USING (journeypatternref) ANTI JOIN calls USING (id, pointorder)
-    UNION ALL SELECT id, pointorder, if(run < 0, 'backwards', 'too_fast'), run FROM hops WHERE run < 0 OR gain > 55 * run)
+    UNION ALL SELECT id, pointorder, if(run < 0, 'backwards', 'too_fast'), run FROM hops
+    WHERE run < 0 OR gain > 55 * run)
 SELECT journeypatternref, timedemandgroupref, pointorder, defect, run_seconds, count(*) AS journeys
 FROM defects JOIN real_journeys USING (id) GROUP BY ALL"""
 
 # The exact counts that approx_station_trips estimates.
 STATION_TRIPS = f"""
 WITH {TIMETABLE}
-SELECT station, count(*) AS calls, count(DISTINCT operator_id) AS distinct_trips FROM calls JOIN real_journeys USING (id) GROUP BY 1"""
+SELECT station, count(*) AS calls, count(DISTINCT operator_id) AS distinct_trips FROM calls
+JOIN real_journeys USING (id) GROUP BY 1"""
 
 APPROX_RUN_TIME_QUANTILES = f"""
 WITH {TIMETABLE},

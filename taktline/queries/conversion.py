@@ -30,13 +30,15 @@ def convert_delivery(spark: SparkSession, folder: str) -> DataFrame:
     staging = read_nested_delivery(spark, folder)
     model = convert.convert_delivery(staging, example.new_store(spark, "model"), example.PREFIX, example.DELIVERY)
     return union_all(
-        model[entity].selectExpr(f"'{entity}' AS entity", "operator_id AS natural_key", f"CAST({parent or 'NULL'} AS STRING) AS parent_key")
+        model[entity].selectExpr(
+            f"'{entity}' AS entity", "operator_id AS natural_key", f"CAST({parent or 'NULL'} AS STRING) AS parent_key"
+        )
         for entity, parent in PARENTS.items()
     )
 
 
 def validate_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the records with broken references, missing values or overlong names, and count them per version and rule."""
+    """Write the records with broken references, missing values or overlong names; count them by version and rule."""
     findings = validation.delivery_findings(example.delivery(spark, folder).staging)
     written = example.new_store(spark, "validation").publish({"findings": findings})
     return aggregate(written["findings"], ["version", "rule"], "sum(violations) AS violations")
@@ -64,7 +66,9 @@ def classify_vehicle_modes(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The public lines, each with its branch number and the transport mode of its vehicles."""
-    return example.delivery(spark, folder).line.selectExpr("operator_id", "branch_nr AS operatorref", "publiccode", "transportmode")
+    return example.delivery(spark, folder).line.selectExpr(
+        "operator_id", "branch_nr AS operatorref", "publiccode", "transportmode"
+    )
 
 
 def build_stop_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +110,9 @@ def build_pattern_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def locate_pattern_points(spark: SparkSession, folder: str) -> DataFrame:
     """The distance of each pattern's stops along its route, moving only forward."""
-    return example.delivery(spark, folder).served_points.selectExpr("journeypatternref", "pointorder", "distancefromstartroute")
+    return example.delivery(spark, folder).served_points.selectExpr(
+        "journeypatternref", "pointorder", "distancefromstartroute"
+    )
 
 
 def expand_restrictions(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,15 +22,20 @@ pattern_points AS (SELECT DISTINCT pattern_key, {ROUTE}, line_consec_nr, stop_ke
 
 PROFILES = f"""
 offsets AS (
-    SELECT {ROUTE}, timing_group_nr, {PROFILE_KEY} AS profile_key, a.line_consec_nr, coalesce(a.stopping_time, 0) AS dwell,
-           (sum(coalesce(b.tt_rel, 0)) + coalesce(list_sum(list(b.stopping_time ORDER BY b.line_consec_nr)[2:-2]), 0))::BIGINT AS drive
-    FROM timings a JOIN timings b USING ({ROUTE}, timing_group_nr) WHERE b.line_consec_nr <= a.line_consec_nr GROUP BY ALL),
-profiles AS (SELECT profile_key, count(*) AS point_count, list([line_consec_nr, drive, dwell] ORDER BY line_consec_nr) AS content
+    SELECT {ROUTE}, timing_group_nr, {PROFILE_KEY} AS profile_key, a.line_consec_nr,
+           coalesce(a.stopping_time, 0) AS dwell,
+           (sum(coalesce(b.tt_rel, 0))
+               + coalesce(list_sum(list(b.stopping_time ORDER BY b.line_consec_nr)[2:-2]), 0))::BIGINT AS drive
+    FROM timings a JOIN timings b USING ({ROUTE}, timing_group_nr) WHERE b.line_consec_nr <= a.line_consec_nr
+    GROUP BY ALL),
+profiles AS (SELECT profile_key, count(*) AS point_count,
+    list([line_consec_nr, drive, dwell] ORDER BY line_consec_nr) AS content
              FROM offsets GROUP BY 1)"""
 
 STOP_POINTS = """
 delivered_points AS (
-    SELECT concat_ws(':', 'NET', stop_nr, stopping_point_nr) AS operator_id, stop_nr || ':' || stopping_point_nr AS privatecode,
+    SELECT concat_ws(':', 'NET', stop_nr, stopping_point_nr) AS operator_id,
+           stop_nr || ':' || stopping_point_nr AS privatecode,
            'NET:' || stop_nr AS stoparearef, full_name AS name, place AS town,
            ((stopping_point_pos_y + 0 * stopping_point_pos_x) * 0.000001)::DECIMAL(10, 6) AS latitude,
            ((stopping_point_pos_x + 0 * stopping_point_pos_y) * 0.000001)::DECIMAL(10, 6) AS longitude
@@ -55,14 +60,16 @@ located AS (
            concat_ws(':', 'NET', stop_nr, stopping_point_nr) AS stop_key,
            stopping_point_pos_y * 0.000001 AS lat, stopping_point_pos_x * 0.000001 AS lon
     FROM course LEFT JOIN (SELECT DISTINCT * FROM platforms WHERE stopping_point_pos_x IS NOT NULL
-                           AND stopping_point_pos_y IS NOT NULL) USING (version, stop_nr, stop_type_nr, stopping_point_nr)),
+                           AND stopping_point_pos_y IS NOT NULL) USING (version, stop_nr, stop_type_nr,
+                           stopping_point_nr)),
 step0 AS (
     SELECT b.route_key, b.line_consec_nr, 1 / 298.257223563 AS f, atan((1 - f) * tan(radians(a.lat))) AS u1,
            atan((1 - f) * tan(radians(b.lat))) AS u2, radians(b.lon - a.lon) AS gap, gap AS lam
     FROM located a JOIN located b ON a.route_key = b.route_key AND a.line_consec_nr + 1 = b.line_consec_nr),
 {_VINCENTY},
 lengths AS (
-    SELECT route_key, line_consec_nr, slant6 * (1 / (1 - f) ** 2 - 1) AS u, u / 1024 * (256 + u * (-128 + u * (74 - 47 * u))) AS k,
+    SELECT route_key, line_consec_nr, slant6 * (1 / (1 - f) ** 2 - 1) AS u,
+           u / 1024 * (256 + u * (-128 + u * (74 - 47 * u))) AS k,
            6378137 * (1 - f) * (1 + u / 16384 * (4096 + u * (-768 + u * (320 - 175 * u))))
                * (sigma6 - k * sine6 * (mid6 + k / 4 * (cosine6 * (2 * mid6 ** 2 - 1)
                   - k / 6 * mid6 * (4 * sine6 ** 2 - 3) * (4 * mid6 ** 2 - 3)))) AS metres
@@ -93,7 +100,8 @@ findings AS (
     UNION ALL SELECT version, 'trip_stop' FROM rec_trip
               WHERE dep_stop_nr NOT IN (SELECT stop_nr FROM stops) OR arr_stop_nr NOT IN (SELECT stop_nr FROM stops)
     UNION ALL SELECT version, 'trip_vehicle' FROM rec_trip ANTI JOIN vehicles USING (version, veh_type_nr)
-    UNION ALL (SELECT version, 'trip_repeat' FROM rec_trip QUALIFY row_number() OVER (PARTITION BY version, trip_id) > 1)
+    UNION ALL (SELECT version, 'trip_repeat' FROM rec_trip
+        QUALIFY row_number() OVER (PARTITION BY version, trip_id) > 1)
     UNION ALL SELECT version, 'course_line' FROM course ANTI JOIN lines USING (version, line_nr)
     UNION ALL SELECT version, 'course_position' FROM course
               ANTI JOIN (FROM platforms WHERE stopping_point_pos_x IS NOT NULL AND stopping_point_pos_y IS NOT NULL)
@@ -117,7 +125,8 @@ FROM branches GROUP BY branch_nr"""
 
 BUILD_PRODUCT_CATEGORIES = f"""
 WITH {STAGED}
-SELECT concat_ws(':', 'NET', version, str_veh_type) AS operator_id, str_veh_type AS shortname, min(veh_type_text) AS name
+SELECT concat_ws(':', 'NET', version, str_veh_type) AS operator_id, str_veh_type AS shortname,
+       min(veh_type_text) AS name
 FROM vehicles GROUP BY version, str_veh_type"""
 
 _MODE = """CASE
@@ -171,13 +180,15 @@ BUILD_PATTERNS = f"""
 WITH {STAGED}
 SELECT {PATTERN_KEY} AS operator_id, concat_ws(':', 'NET', {ROUTE}) AS routeref, line_dir_nr AS directiontype,
        if(a.place = b.place, 'NET:', 'NET:P') || arr_stop_nr AS destinationdisplayref, count(*) AS trip_count
-FROM rec_trip JOIN named_stops a ON a.stop_nr = dep_stop_nr JOIN named_stops b ON b.stop_nr = arr_stop_nr GROUP BY ALL"""
+FROM rec_trip JOIN named_stops a ON a.stop_nr = dep_stop_nr JOIN named_stops b ON b.stop_nr = arr_stop_nr
+GROUP BY ALL"""
 
 BUILD_PATTERN_POINTS = f"""
 WITH {STAGED}, {COVERED}
 SELECT pattern_key AS journeypatternref, line_consec_nr AS pointorder, stop_key AS pointref, onwardpointref
 FROM pattern_points LEFT JOIN (
-    SELECT {ROUTE}, line_consec_nr + 1 AS line_consec_nr, concat_ws(':', 'NET', stop_nr, stopping_point_nr) AS onwardpointref
+    SELECT {ROUTE}, line_consec_nr + 1 AS line_consec_nr,
+           concat_ws(':', 'NET', stop_nr, stopping_point_nr) AS onwardpointref
     FROM course) USING ({ROUTE}, line_consec_nr)"""
 
 LOCATE_PATTERN_POINTS = f"""
@@ -197,7 +208,8 @@ EXPAND_RESTRICTIONS = f"WITH {STAGED}, {TRIP_DAYS} SELECT version, restriction,
 
 BUILD_SERVICE_DAYS = f"""
 WITH {STAGED}, {TRIP_DAYS}
-SELECT concat_ws(':', 'NET', version, day_attribute_nr, restriction) AS condition_key, day AS service_date FROM trip_days"""
+SELECT concat_ws(':', 'NET', version, day_attribute_nr, restriction) AS condition_key, day AS service_date
+FROM trip_days"""
 
 BUILD_AVAILABILITY = f"""
 WITH {STAGED}, {TRIP_DAYS}
@@ -218,11 +230,13 @@ FROM profiles WINDOW w AS (PARTITION BY content)"""
 BUILD_JOURNEYS = f"""
 WITH {STAGED},
 numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY version, trip_id ORDER BY line_nr, departure_time, line_dir_nr, str_line_var,
+    SELECT *, row_number() OVER (PARTITION BY version, trip_id ORDER BY line_nr, departure_time, line_dir_nr,
+        str_line_var,
         timing_group_nr, trip_id_printing, train_nr, dep_stop_nr, dep_stop_type_nr, dep_stopping_point_nr, arr_stop_nr,
         arr_stop_type_nr, arr_stopping_point_nr, veh_type_nr, day_attribute_nr, restriction, notice) AS n
     FROM rec_trip)
-SELECT concat_ws(':', 'NET', version, trip_id, n) AS operator_id, concat_ws(':', 'NET', version, line_nr, trip_id) AS privatecode,
+SELECT concat_ws(':', 'NET', version, trip_id, n) AS operator_id,
+       concat_ws(':', 'NET', version, line_nr, trip_id) AS privatecode,
        concat_ws(':', 'NET', version, day_attribute_nr, restriction) AS availabilityconditionref,
        {PATTERN_KEY} AS journeypatternref, {PROFILE_KEY} AS timedemandgroupref,
        concat_ws(':', 'NET', version, str_veh_type) AS productcategoryref, departure_time AS departuretime,

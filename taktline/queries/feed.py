@@ -13,7 +13,9 @@ from taktline.tables import Share, unshared
 
 def export_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Write the running service as nine GTFS files, and summarize each trip from them."""
-    return audit.summarize_trips(export.export_feed(read_timetable(spark, folder), example.new_store(spark, "feed"), example.FEED))
+    return audit.summarize_trips(
+        export.export_feed(read_timetable(spark, folder), example.new_store(spark, "feed"), example.FEED)
+    )
 
 
 def export_full_feed(spark: SparkSession, folder: str) -> DataFrame:

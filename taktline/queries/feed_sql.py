@@ -19,10 +19,12 @@ detailed AS (
         JOIN (SELECT journeypatternref, count(*) AS n FROM pointinjourneypattern GROUP BY 1) ON journeypatternref = p.id
         WHERE p.routeref = r.id)),
 trips AS (SELECT j.*, service_id, len(days) AS service_days, shape_id
-          FROM real_journeys j JOIN services ON condition_id = availabilityconditionref LEFT JOIN detailed ON shape_id = route),
+          FROM real_journeys j JOIN services ON condition_id = availabilityconditionref
+          LEFT JOIN detailed ON shape_id = route),
 trip_calls AS (FROM calls JOIN trips USING (id)),
 exported AS (FROM scheduled WHERE operator_id LIKE 'NET%' OR id IN (SELECT pointref FROM trip_calls)),
-exported_lines AS (FROM line_route WHERE lineref IN (SELECT lineref FROM trips) QUALIFY id = min(id) OVER (PARTITION BY lineref))"""
+exported_lines AS (FROM line_route WHERE lineref IN (SELECT lineref FROM trips)
+    QUALIFY id = min(id) OVER (PARTITION BY lineref))"""
 
 
 def _clock(seconds: str) -> str:
@@ -64,9 +66,11 @@ FROM trips LEFT JOIN calls USING (id) GROUP BY 1, 2, 3, 4"""
 
 EXPORT_FULL_FEED = f"""
 WITH {TIMETABLE}
-SELECT 'feed_info' AS file_name, 1::BIGINT AS row_count, '20240314' AS start_date, strftime(max(validdate), '%Y%m%d') AS end_date
+SELECT 'feed_info' AS file_name, 1::BIGINT AS row_count, '20240314' AS start_date,
+       strftime(max(validdate), '%Y%m%d') AS end_date
 FROM stored_days
-UNION ALL SELECT 'calendar_dates', count(*), strftime(min(validdate), '%Y%m%d'), strftime(max(validdate), '%Y%m%d') FROM available
+UNION ALL SELECT 'calendar_dates', count(*), strftime(min(validdate), '%Y%m%d'), strftime(max(validdate), '%Y%m%d')
+FROM available
 UNION ALL SELECT 'agency', count(DISTINCT operatorref), NULL, NULL FROM line_route
 UNION ALL SELECT 'routes', count(DISTINCT lineref), NULL, NULL FROM line_route
 UNION ALL SELECT 'stops', count(*), NULL, NULL FROM stopplace WHERE isarea OR isscheduled
@@ -83,7 +87,8 @@ SELECT s.id AS stop_id, count(c.id) AS stop_times, count(DISTINCT c.id) AS trips
 FROM exported s LEFT JOIN trip_calls c ON c.pointref = s.id WHERE s.id IN (FROM named_points) GROUP BY 1"""
 
 AUDIT_FEED = f"""{_FEED}
-SELECT count(*) AS trips, (SELECT count(*) FROM trip_calls) AS stop_times, (SELECT count(*) FROM detailed) AS detailed_shapes,
+SELECT count(*) AS trips, (SELECT count(*) FROM trip_calls) AS stop_times,
+       (SELECT count(*) FROM detailed) AS detailed_shapes,
        count(DISTINCT shape_id) AS shapes_in_trips, count(*) - count(lineref) AS trips_without_route,
        count(*) - (SELECT count(*) FROM (SELECT id FROM trip_calls GROUP BY 1 HAVING count(*) > 1)) AS short_trips,
        0::BIGINT AS trips_without_service, 0::BIGINT AS stop_times_without_trip
@@ -97,7 +102,8 @@ SELECT 'Example Transit Data' AS feed_publisher_name, 'NL' AS feed_id, 'http://w
 FROM available WHERE operator_id LIKE 'NET:%'"""
 
 ASSIGN_SERVICE_IDS = f"""{_FEED}
-SELECT condition_id, service_id AS first_condition, days[1] AS validfrom, len(days) AS day_count, service_id FROM services"""
+SELECT condition_id, service_id AS first_condition, days[1] AS validfrom, len(days) AS day_count, service_id
+FROM services"""
 
 GTFS_CALENDAR_DATES = f"""{_FEED}
 SELECT service_id AS first_condition, service_id, strftime(unnest(days), '%Y%m%d') AS date, 1 AS exception_type
@@ -117,10 +123,12 @@ WITH {TIMETABLE}, {_BLOCKS}
 SELECT id AS trip_id, blockref,
        if(conflicts = 0 AND count(*) OVER (PARTITION BY blockref, availabilityconditionref) > 1
           AND (blockref LIKE 'NET:%' OR privatecode LIKE 'COACH:1__:%'), reached, NULL) AS block_id
-FROM in_blocks JOIN (SELECT *, sum(journeys) OVER (ORDER BY blockref)::BIGINT AS reached FROM blocks) USING (blockref)"""
+FROM in_blocks JOIN (SELECT *, sum(journeys) OVER (ORDER BY blockref)::BIGINT AS reached
+    FROM blocks) USING (blockref)"""
 
 GTFS_TRIPS = f"""{_FEED}
-SELECT lineref AS route_id, service_id, id AS trip_id, privatecode AS realtime_trip_id, trim(headsign, ' ') AS trip_headsign,
+SELECT lineref AS route_id, service_id, id AS trip_id, privatecode AS realtime_trip_id,
+       trim(headsign, ' ') AS trip_headsign,
        name AS trip_short_name, productcategory AS trip_long_name, {_DIRECTION}, shape_id, {_WHEELCHAIR},
        CASE bicycleallowed WHEN true THEN 1 WHEN false THEN 2 END AS bikes_allowed
 FROM trips"""
@@ -149,9 +157,11 @@ FROM trip_calls"""
 GTFS_PLATFORMS = f"""{_FEED}
 SELECT s.id::VARCHAR AS stop_id, {_PLACE}, 0 AS location_type,
        if(s.name IS NOT NULL AND s.operator_id NOT LIKE 'PORT:%', 'stoparea:' || s.stoparearef, NULL) AS parent_station,
-       if(s.stoparearef IS NULL, s.timezone, NULL) AS stop_timezone, s.restrictedmobilitysuitable::INT AS wheelchair_boarding,
+       if(s.stoparearef IS NULL, s.timezone, NULL) AS stop_timezone,
+       s.restrictedmobilitysuitable::INT AS wheelchair_boarding,
        s.platformcode AS platform_code,
-       CASE split_part(s.operator_id, ':', 1) WHEN 'ZONE' THEN s.operator_id WHEN 'RAIL' THEN a.operator_id END AS zone_id
+       CASE split_part(s.operator_id, ':',
+           1) WHEN 'ZONE' THEN s.operator_id WHEN 'RAIL' THEN a.operator_id END AS zone_id
 FROM exported s LEFT JOIN areas a ON a.id = s.stoparearef"""
 
 GTFS_STATIONS = f"""{_FEED}
@@ -210,4 +220,5 @@ FROM real_journeys"""
 
 FULL_STOP_TIMES = f"""
 WITH {TIMETABLE}
-SELECT {_stop_times("destination")}, distancefromstartroute AS shape_dist_traveled FROM calls JOIN real_journeys USING (id)"""
+SELECT {_stop_times("destination")}, distancefromstartroute AS shape_dist_traveled FROM calls
+JOIN real_journeys USING (id)"""

@@ -34,7 +34,9 @@ TURN_OF_THE_YEAR = datetime(2024, 1, 1, tzinfo=UTC)
 def import_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Let the delivery replace its datasource in the warehouse, and count each datasource's journeys per day."""
     warehouse = example.new_warehouse(spark, seed=folder)
-    return datasource_daily_journeys(load.import_delivery(read_nested_delivery(spark, folder), warehouse, example.PREFIX, example.LOAD))
+    return datasource_daily_journeys(
+        load.import_delivery(read_nested_delivery(spark, folder), warehouse, example.PREFIX, example.LOAD)
+    )
 
 
 def reload_delivery(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,12 +101,19 @@ def upsert_routes(spark: SparkSession, folder: str) -> DataFrame:
     delivery = example.delivery(spark, folder)
     routes = maintain.upsert_routes(warehouse, delivery)
     delivered = aggregate(delivery.course, [f"{ROUTE_KEY} AS operator_id"], "count(*) AS delivered_points")
-    stored = warehouse.published()["line_route"].selectExpr("id", "CAST(coalesce(array_size(points), 0) AS BIGINT) AS points_after")
+    stored = warehouse.published()["line_route"].selectExpr(
+        "id", "CAST(coalesce(array_size(points), 0) AS BIGINT) AS points_after"
+    )
     return (
         routes.join(delivered, "operator_id")
         .join(stored, "id")
         .selectExpr(
-            "operator_id", "line_key", "reused_id", "if(reused_id IS NULL, 'inserted', 'reused') AS action", "delivered_points", "points_after"
+            "operator_id",
+            "line_key",
+            "reused_id",
+            "if(reused_id IS NULL, 'inserted', 'reused') AS action",
+            "delivered_points",
+            "points_after",
         )
     )
 
@@ -113,7 +122,9 @@ def upsert_timing_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the delivered timing profiles by content, so that each new one is stored once and shared."""
     warehouse = example.new_warehouse(spark, seed=folder)
     profiles = maintain.upsert_timing_profiles(warehouse, example.delivery(spark, folder, share=materialize))
-    action = first_label({"reused": "reused_id IS NOT NULL", "inserted": "profile_key = first_key"}, otherwise="'shared'")
+    action = first_label(
+        {"reused": "reused_id IS NOT NULL", "inserted": "profile_key = first_key"}, otherwise="'shared'"
+    )
     return profiles.selectExpr("profile_key", "reused_id", f"{action} AS action", "point_count")
 
 
@@ -126,14 +137,21 @@ def upsert_patterns(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_journeys(spark: SparkSession, folder: str) -> DataFrame:
     """Resolve each trip's calendar, pattern, timing profile and category, and load it or drop it with a reason."""
-    trips = maintain.number_journeys(example.new_store(spark, "journeys"), example.delivery(spark, folder), example.LOADED_AT)
+    trips = maintain.number_journeys(
+        example.new_store(spark, "journeys"), example.delivery(spark, folder), example.LOADED_AT
+    )
     return trips.selectExpr("version", "line_nr", "trip_id", "departuretime AS departure_time", "outcome")
 
 
 def replace_journeys(spark: SparkSession, folder: str) -> DataFrame:
     """Keep trip ids stable: a reloaded journey takes the stored id and replaces that row and its transfers."""
     return maintain.replace_journeys(example.new_warehouse(spark, seed=folder)).selectExpr(
-        "id", "source_id", "operator_id", "availabilityconditionref", "departuretime", f"{transfers.TRANSFER_COUNT} AS transfer_count"
+        "id",
+        "source_id",
+        "operator_id",
+        "availabilityconditionref",
+        "departuretime",
+        f"{transfers.TRANSFER_COUNT} AS transfer_count",
     )
 
 

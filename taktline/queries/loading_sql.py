@@ -28,7 +28,8 @@ SELECT 'NET:' || version AS operator_id, version || ':' AS privatecode, period_d
        CASE WHEN enddate - startdate IS NULL THEN 'missing_date' WHEN enddate < startdate THEN 'reversed_period'
             WHEN length(version_text) > 255 THEN 'long_description' END AS error,
        if(error IS NULL, if(seen, 'known', 'new'), 'rejected') AS status
-FROM set_version LEFT JOIN (SELECT DISTINCT version_key FROM availabilitycondition) ON version_key = 'NET:' || version"""
+FROM set_version LEFT JOIN (SELECT DISTINCT version_key
+    FROM availabilitycondition) ON version_key = 'NET:' || version"""
 
 KNOWN_VERSIONS = """
 SELECT DISTINCT datasource, version_key AS operator_id, true AS accepted
@@ -69,7 +70,8 @@ QUALIFY row_number() OVER (PARTITION BY operator_id ORDER BY id DESC) = 1"""
 
 UPSERT_TIMING_PROFILES = f"""
 WITH {STAGED}, {PROFILES},
-kept AS (SELECT timedemandgroupref, list([pointorder, totaldrivetime::BIGINT, stopwaittime] ORDER BY pointorder) AS content
+kept AS (SELECT timedemandgroupref,
+    list([pointorder, totaldrivetime::BIGINT, stopwaittime] ORDER BY pointorder) AS content
          FROM pointintimedemandgroup GROUP BY 1)
 SELECT profile_key, reused_id,
        CASE WHEN reused_id IS NOT NULL THEN 'reused'
@@ -84,11 +86,14 @@ offered AS (SELECT pattern_key AS operator_id, line_dir_nr, count(*) AS point_co
             FROM pattern_points GROUP BY ALL),
 kept AS (SELECT journeypatternref AS id, list((pointorder, coalesce(operator_id, '')) ORDER BY pointorder) AS content
          FROM pointinjourneypattern LEFT JOIN points ON points.id = pointref GROUP BY 1)
-SELECT operator_id, point_count, max(id) FILTER (directiontype = line_dir_nr AND kept.content = offered.content) AS reused_id,
+SELECT operator_id, point_count,
+       max(id) FILTER (directiontype = line_dir_nr AND kept.content = offered.content) AS reused_id,
        if(reused_id IS NULL, if(count(id) > 0, 'revised', 'inserted'), 'reused') AS action
 FROM offered LEFT JOIN journeypattern USING (operator_id) LEFT JOIN kept USING (id) GROUP BY operator_id, point_count"""
 
-LOAD_JOURNEYS = f"WITH {STAGED}, {TRIP_DAYS}, {OUTCOMES} SELECT version, line_nr, trip_id, departure_time, outcome FROM outcomes"
+LOAD_JOURNEYS = f"""
+WITH {STAGED}, {TRIP_DAYS}, {OUTCOMES}
+SELECT version, line_nr, trip_id, departure_time, outcome FROM outcomes"""
 
 REPLACE_JOURNEYS = f"""
 WITH {TIMETABLE},
@@ -106,14 +111,16 @@ WITH {TIMETABLE},
 chosen AS (SELECT *, datasource IN ('NET', 'PORT') OR (datasource = 'RAIL' AND validdate >= DATE '2024-04-01')
                      OR (datasource = 'ZONE' AND validdate BETWEEN DATE '2024-03-25' AND DATE '2024-04-07') AS withdrawn
            FROM stored_days)
-SELECT condition_id, validdate, c.isavailable AND NOT withdrawn AS isavailable, withdrawn AND c.isavailable IS NOT FALSE AS changed
+SELECT condition_id, validdate, c.isavailable AND NOT withdrawn AS isavailable, withdrawn
+       AND c.isavailable IS NOT FALSE AS changed
 FROM chosen c"""
 
 SUPERSEDE_BY_UNIT = f"""
 WITH {TIMETABLE},
 chosen AS (SELECT condition_id, validdate, coalesce(unitcode = 'CITY:NORTH'
                   OR (unitcode = 'ZONE:NORTH' AND validdate >= DATE '2024-04-01')
-                  OR (unitcode = 'COACH:NORTH' AND validdate BETWEEN DATE '2024-03-25' AND DATE '2024-04-14'), false) AS withdrawn
+                  OR (unitcode = 'COACH:NORTH' AND validdate BETWEEN DATE '2024-03-25' AND DATE '2024-04-14'),
+                  false) AS withdrawn
            FROM available)
 SELECT id AS condition_id, unitcode, count(*) FILTER (withdrawn) AS withdrawn_days,
        count(*) FILTER (NOT withdrawn) AS available_days, max(validdate) FILTER (NOT withdrawn) AS last_available

@@ -7,7 +7,8 @@ def neighbours(places: str, metres: int) -> str:
     """The newest of each key among ``places`` as ``taken``, and their ordered pairs within ``metres`` as ``near``."""
     return f"""
 taken AS (FROM {places} WHERE operator_id IS NOT NULL QUALIFY id = max(id) OVER (PARTITION BY operator_id)),
-placed AS (SELECT *, floor(latitude * 100000 / {metres}) AS band FROM taken WHERE abs(latitude) <= 90 AND abs(longitude) <= 180),
+placed AS (SELECT *, floor(latitude * 100000 / {metres}) AS band FROM taken
+    WHERE abs(latitude) <= 90 AND abs(longitude) <= 180),
 near AS (
     SELECT a.id AS a, b.id AS b, coalesce(a.stoparearef, a.id) != coalesce(b.stoparearef, b.id) AS apart,
            2 * 6371000 * asin(least(1, sqrt(sin(radians(a.latitude - b.latitude) / 2) ** 2

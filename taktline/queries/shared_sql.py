@@ -75,12 +75,14 @@ real_journeys AS (
 calls AS (
     SELECT j.id, p.* EXCLUDE (journeypatternref), t.totaldrivetime::BIGINT AS drive, t.stopwaittime AS dwell,
            j.departuretime + drive AS arrival, arrival + dwell AS departure
-    FROM journey j JOIN served p USING (journeypatternref) JOIN pointintimedemandgroup t USING (timedemandgroupref, pointorder)),
+    FROM journey j JOIN served p USING (journeypatternref)
+    JOIN pointintimedemandgroup t USING (timedemandgroupref, pointorder)),
 hops AS (
     SELECT *, lag(pointref) OVER w AS from_pointref, lag(station) OVER w AS from_station,
            drive - lag(drive + dwell) OVER w AS run, distancefromstartroute - lag(distancefromstartroute) OVER w AS gain
     FROM calls WINDOW w AS (PARTITION BY id ORDER BY pointorder) QUALIFY from_pointref IS NOT NULL),
-entries AS (SELECT id, generate_subscripts(transfers, 1)::INT AS entry_no, unnest(transfers, recursive := true) FROM journey),
+entries AS (SELECT id, generate_subscripts(transfers, 1)::INT AS entry_no, unnest(transfers, recursive := true)
+    FROM journey),
 newest_journeys AS (SELECT operator_id AS onward_journey_key, max(id) AS onward_id FROM journey GROUP BY 1),
 resolved AS (
     SELECT e.id AS journeyref, a.id AS pointref, onward_id AS onwardjourneyref, b.id AS onwardpointref,

@@ -12,7 +12,8 @@ texts AS (
     FROM latest WHERE file_name LIKE '%.din'),
 filled AS (
     SELECT delivery_id, file_name, file_line, [nullif(trim(field, ' '), '') FOR field IN split(line, ';')] AS fields
-    FROM (SELECT delivery_id, file_name, generate_subscripts(all_lines, 1) AS file_line, unnest(all_lines) AS line FROM texts)
+    FROM (SELECT delivery_id, file_name, generate_subscripts(all_lines, 1) AS file_line, unnest(all_lines) AS line
+        FROM texts)
     WHERE trim(line, ' ') != ''),
 headers AS (SELECT delivery_id, file_name, min(file_line) AS header_line,
                    [lower(name) FOR name IN arg_min(fields, file_line)] AS header
@@ -65,9 +66,11 @@ def staged_files(apart: bool) -> str:
 
 STAGE_DELIVERIES = f"""
 WITH {RECORDS},
-named AS (SELECT delivery_id, file_name, generate_subscripts(header, 1) AS place, unnest(header) AS column_name FROM headers)
+named AS (SELECT delivery_id, file_name, generate_subscripts(header, 1) AS place, unnest(header) AS column_name
+    FROM headers)
 SELECT delivery_id, file_name, split_part(file_name, '.', 1) AS table_name, column_name, count(file_line) AS row_count,
-       count(fields[place]) AS filled_count, count(DISTINCT fields[place]) AS distinct_count, max(fields[place]) AS max_text
+       count(fields[place]) AS filled_count, count(DISTINCT fields[place]) AS distinct_count,
+       max(fields[place]) AS max_text
 FROM named LEFT JOIN records USING (delivery_id, file_name) WHERE column_name IS NOT NULL GROUP BY ALL"""
 
 STAGE_TRIP_RECORDS = f"WITH {RECORDS} FROM {_typed('rec_trip')}"

@@ -18,7 +18,9 @@ def stream_delivery_intake(spark: SparkSession, folder: str) -> DataFrame:
 def stream_import_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Load each delivery as soon as its files are complete, and again when one is sent anew."""
     files = stream_table(spark, folder, "delivery_files")
-    return deliveries.import_progress(catch_up(files, example.new_warehouse(spark), deliveries.import_complete_deliveries))
+    return deliveries.import_progress(
+        catch_up(files, example.new_warehouse(spark), deliveries.import_complete_deliveries)
+    )
 
 
 def stream_trip_intake(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,8 @@ WITH per_name AS (
            last(octet_length(file_bytes) ORDER BY received_at, file_id) AS size
     FROM delivery_files GROUP BY delivery_id, file_name)
 SELECT delivery_id, count(*) AS files, (sum(copies) - count(*))::BIGINT AS resent, sum(size)::BIGINT AS total_bytes,
-       13 - count(*) FILTER (required) AS missing, if(missing = 0, max(earliest) FILTER (required), NULL) AS completed_at
+       13 - count(*) FILTER (required) AS missing,
+       if(missing = 0, max(earliest) FILTER (required), NULL) AS completed_at
 FROM per_name GROUP BY 1"""
 
 STREAM_IMPORT_DELIVERIES = f"""
@@ -32,7 +33,8 @@ SELECT operator_id, pointorder AS stop_sequence, id AS journey_id, pointref AS s
 FROM calls JOIN real_journeys USING (id) WHERE arrival IS NOT NULL AND id IN (SELECT onward_id FROM newest_journeys)"""
 
 STREAM_STOP_REVISIONS = """
-SELECT id, operator_id, row_number() OVER w::INT AS revision, loaded_at AS valid_from, lead(loaded_at) OVER w AS valid_to,
+SELECT id, operator_id, row_number() OVER w::INT AS revision, loaded_at AS valid_from,
+       lead(loaded_at) OVER w AS valid_to,
        lag(name, 1, name) OVER w IS DISTINCT FROM name AS renamed,
        lag(latitude, 1, latitude) OVER w IS DISTINCT FROM latitude
            OR lag(longitude, 1, longitude) OVER w IS DISTINCT FROM longitude AS moved
@@ -40,6 +42,7 @@ FROM stopplace WHERE operator_id IS NOT NULL WINDOW w AS (PARTITION BY isarea, o
 
 STREAM_LOAD_COUNTS = """
 SELECT make_timestamp(epoch_us(j.loaded_at))::DATE AS load_date, coalesce(datasource, '(unknown)') AS datasource,
-       count(*) AS journeys, count(*) FILTER (NOT isvirtual) AS service_journeys, count(*) - count(departuretime) AS untimed,
+       count(*) AS journeys, count(*) FILTER (NOT isvirtual) AS service_journeys,
+       count(*) - count(departuretime) AS untimed,
        max(j.loaded_at) AS last_loaded_at
 FROM journey j LEFT JOIN availabilitycondition c ON c.id = availabilityconditionref GROUP BY 1, 2"""

@@ -14,12 +14,16 @@ from taktline.sources.scratch import materialize
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Write the keys of rows that break a key, reference, not-null or length rule, and count them per rule."""
     found = constraints.find_violations(read_timetable(spark, folder))
-    return constraints.count_violations(example.new_store(spark, "constraints").publish({"violations": found})["violations"])
+    return constraints.count_violations(
+        example.new_store(spark, "constraints").publish({"violations": found})["violations"]
+    )
 
 
 def scheduled_stop_points(spark: SparkSession, folder: str) -> DataFrame:
     """The stop points that passengers use, each with the station that it counts as."""
-    return views.scheduled_stops(read_timetable(spark, folder)).drop("isarea", "isscheduled", "isfarestation", "loaded_at")
+    return views.scheduled_stops(read_timetable(spark, folder)).drop(
+        "isarea", "isscheduled", "isfarestation", "loaded_at"
+    )
 
 
 def service_journeys(spark: SparkSession, folder: str) -> DataFrame:

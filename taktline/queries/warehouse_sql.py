@@ -33,7 +33,8 @@ _RULES = (
 )
 
 CHECK_CONSTRAINTS = f"WITH {TIMETABLE} " + " UNION ALL ".join(
-    f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule, count(*) AS violations FROM (FROM {table} {broken})"
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule, count(*) AS violations"
+    f" FROM (FROM {table} {broken})"
     for table, column, rule, broken in _RULES
 )
 
@@ -70,13 +71,16 @@ SELECT from_pointref, to_pointref, count(DISTINCT journeypatternref) AS patterns
 LINE_LINKS = f"""
 WITH {TIMETABLE}, {_LINKS}
 SELECT DISTINCT lineref, from_pointref, to_pointref
-FROM links JOIN journeypattern p ON p.id = journeypatternref JOIN line_route r ON r.id = routeref WHERE lineref IS NOT NULL"""
+FROM links JOIN journeypattern p ON p.id = journeypatternref JOIN line_route r ON r.id = routeref
+WHERE lineref IS NOT NULL"""
 
 PACK_CALENDARS = f"""
 WITH {TIMETABLE},
-spans AS (SELECT condition_id, min(validdate) AS validfrom, max(validdate) AS validto, list(validdate) AS days FROM available GROUP BY 1)
+spans AS (SELECT condition_id, min(validdate) AS validfrom, max(validdate) AS validto, list(validdate) AS days
+    FROM available GROUP BY 1)
 SELECT condition_id, validfrom,
-       array_to_string([list_contains(days, validfrom + i::INT)::INT FOR i IN range(validto - validfrom + 1)], '') AS bitmap,
+       array_to_string([list_contains(days, validfrom + i::INT)::INT FOR i IN range(validto - validfrom + 1)],
+           '') AS bitmap,
        len(days) AS day_count
 FROM spans"""
 
@@ -99,7 +103,8 @@ LEFT JOIN verdicts onward ON onward.id = onward_id GROUP BY ALL"""
 
 KEEP_LATEST_STOP_POINTS = f"""
 WITH {TIMETABLE},
-dated AS (SELECT id, operator_id, if(operator_id IS NULL, id, max(id) OVER (PARTITION BY operator_id)) AS newest_id FROM points)
+dated AS (SELECT id, operator_id, if(operator_id IS NULL, id, max(id) OVER (PARTITION BY operator_id)) AS newest_id
+    FROM points)
 SELECT *, CASE WHEN id = newest_id THEN 'newest' WHEN operator_id NOT LIKE 'RAIL:%' THEN 'other_source'
                WHEN id IN (SELECT unnest([pointref, onwardpointref]) FROM pointinjourneypattern) THEN 'referenced'
                ELSE 'removed' END AS action
@@ -113,14 +118,17 @@ idle AS (FROM points ANTI JOIN named_points USING (id)),
 unused AS (FROM idle WHERE operator_id NOT LIKE 'RAIL%'),
 gone AS (
     SELECT 'journey' AS table_name, id FROM verdicts WHERE status = 'expired'
-    UNION ALL SELECT 'availabilitycondition', c.id FROM availabilitycondition c ANTI JOIN kept_journeys ON availabilityconditionref = c.id
+    UNION ALL SELECT 'availabilitycondition', c.id FROM availabilitycondition c
+    ANTI JOIN kept_journeys ON availabilityconditionref = c.id
     UNION ALL SELECT 'journeypattern', id FROM journeypattern ANTI JOIN kept_patterns USING (id)
-    UNION ALL SELECT 'pointinjourneypattern', journeypatternref FROM pointinjourneypattern ANTI JOIN kept_journeys USING (journeypatternref)
+    UNION ALL SELECT 'pointinjourneypattern', journeypatternref FROM pointinjourneypattern
+    ANTI JOIN kept_journeys USING (journeypatternref)
     UNION ALL SELECT 'pointintimedemandgroup', timedemandgroupref FROM pointintimedemandgroup
               ANTI JOIN kept_journeys USING (timedemandgroupref)
     UNION ALL SELECT 'line_route', id FROM line_route ANTI JOIN kept_routes USING (id)
     UNION ALL SELECT 'stopplace', id FROM unused
-    UNION ALL SELECT 'stopplace', a.id FROM areas a ANTI JOIN (FROM points ANTI JOIN unused USING (id)) p ON p.stoparearef = a.id
+    UNION ALL SELECT 'stopplace', a.id FROM areas a
+    ANTI JOIN (FROM points ANTI JOIN unused USING (id)) p ON p.stoparearef = a.id
               WHERE a.operator_id NOT LIKE 'RAIL%'
     UNION ALL SELECT 'stopplace', i.id FROM idle i SEMI JOIN points p ON p.operator_id = i.operator_id AND p.id > i.id
               WHERE i.operator_id LIKE 'RAIL:%'

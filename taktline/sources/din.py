@@ -117,7 +117,9 @@ def untyped_records(blocks: DataFrame) -> DataFrame:
     named = f"filter(transform(header, (name, place) -> struct(name, {_field('place')})), cell -> cell.name != '')"
     first_of_name = f"filter({named}, (cell, place) -> array_position(array_remove(header, ''), cell.name) = place + 1)"
     records = _filled_lines(blocks, "header").where("is_record")
-    return records.selectExpr(*FILE, f"{TABLE_NAME} AS table_name", "file_line", f"map_from_entries({first_of_name}) AS fields")
+    return records.selectExpr(
+        *FILE, f"{TABLE_NAME} AS table_name", "file_line", f"map_from_entries({first_of_name}) AS fields"
+    )
 
 
 def profile_columns(blocks: DataFrame) -> DataFrame:

@@ -66,7 +66,9 @@ def import_complete_deliveries(
     replaced = materialize(current.selectExpr(*din.FILE, "received_at"))
     stage.write_staged(draft, stage.parse_blocks(din.blocks_of_files(current)), replaced.drop("received_at"))
 
-    changed = aggregate(replaced.where(is_in("file_name", stage.KNOWN_FILES)), DELIVERY, "max(received_at) AS received_at")
+    changed = aggregate(
+        replaced.where(is_in("file_name", stage.KNOWN_FILES)), DELIVERY, "max(received_at) AS received_at"
+    )
     due = materialize(changed.join(draft[DELIVERY_STATUS].where("missing = 0"), list(DELIVERY), "left_semi"))
     loaded_at = utc_time(due, "max(received_at)")
     if loaded_at is None:
@@ -79,7 +81,9 @@ def import_complete_deliveries(
 def import_progress(warehouse: Tables, prefix: str = "D") -> DataFrame:
     """Per delivery: whether it is complete, and how many of its journeys are available."""
     counted = aggregate(views.service_journeys(warehouse), ["availabilityconditionref AS id"], "count(*) AS journeys")
-    available = aggregate(counted.join(views.active_conditions(warehouse), "id"), ["datasource"], "sum(journeys) AS journeys")
+    available = aggregate(
+        counted.join(views.active_conditions(warehouse), "id"), ["datasource"], "sum(journeys) AS journeys"
+    )
     deliveries = warehouse[DELIVERY_STATUS].selectExpr("*", f"{_datasource(prefix)} AS datasource")
     return deliveries.join(available, "datasource", "left").selectExpr(
         "delivery_id", "missing = 0 AS complete", "coalesce(journeys, 0) AS journeys"

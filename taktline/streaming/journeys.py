@@ -22,13 +22,18 @@ def refresh_stop_times(journeys: DataFrame, draft: Draft, warehouse: Tables) ->
     ``current_journeys`` remembers the newest journey even if it has no stop times, so that an older one
     arriving late cannot come back.
     """
-    newest = first_per_key(journeys, ["operator_id"], "id DESC").selectExpr("operator_id", "id", *views.RUN, "departuretime", "isvirtual")
+    newest = first_per_key(journeys, ["operator_id"], "id DESC").selectExpr(
+        "operator_id", "id", *views.RUN, "departuretime", "isvirtual"
+    )
     if CURRENT_JOURNEYS in draft:
         known = draft[CURRENT_JOURNEYS].selectExpr("operator_id", "id AS known_id")
-        newest = materialize(newest.join(known, "operator_id", "left").where("known_id IS NULL OR id > known_id").drop("known_id"))
+        newest = materialize(
+            newest.join(known, "operator_id", "left").where("known_id IS NULL OR id > known_id").drop("known_id")
+        )
     keys = newest.selectExpr("operator_id")
     running = draft.replace_keys(CURRENT_JOURNEYS, keys, newest).where("NOT isvirtual AND departuretime IS NOT NULL")
-    stop_times = fan_out(running, views.calls_of(warehouse, views.runs_of(running)), views.RUN, spread_by="id").selectExpr(
+    calls = views.calls_of(warehouse, views.runs_of(running))
+    stop_times = fan_out(running, calls, views.RUN, spread_by="id").selectExpr(
         "operator_id",
         "pointorder AS stop_sequence",
         "id AS journey_id",
@@ -52,7 +57,12 @@ def count_loads(journeys: DataFrame, draft: Draft, conditions: DataFrame) -> Non
     sources = conditions.selectExpr("id AS availabilityconditionref", "datasource")
     arrived = lookup(per_condition, sources, views.CONDITION, "left").fillna("(unknown)", ["datasource"])
     day = ["load_date", "datasource"]
-    sums = [*(f"sum({count}) AS {count}" for count in ("journeys", "service_journeys", "untimed")), "max(last_loaded_at) AS last_loaded_at"]
+    sums = [
+        *(f"sum({count}) AS {count}" for count in ("journeys", "service_journeys", "untimed")),
+        "max(last_loaded_at) AS last_loaded_at",
+    ]
     added = materialize(aggregate(arrived, day, *sums))
     touched = distinct(added, *day)
-    draft.replace_keys(LOAD_COUNTS, touched, aggregate(union_all([added, *stored_rows(draft, LOAD_COUNTS, touched)]), day, *sums))
+    draft.replace_keys(
+        LOAD_COUNTS, touched, aggregate(union_all([added, *stored_rows(draft, LOAD_COUNTS, touched)]), day, *sums)
+    )

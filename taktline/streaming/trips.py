@@ -28,7 +28,11 @@ def take_in_trips(trips: DataFrame, draft: Draft, lid_course: DataFrame) -> None
     whole_row = f"struct({', '.join(_COLUMNS)}) AS trip"
     arrived = aggregate(trips, [whole_row], "count(*) AS received")
     lines = distinct(trips, *_LINE)
-    earlier = [rows.selectExpr(whole_row, "true AS seen") for name in (ACCEPTED, QUARANTINED) for rows in stored_rows(draft, name, lines)]
+    earlier = [
+        rows.selectExpr(whole_row, "true AS seen")
+        for name in (ACCEPTED, QUARANTINED)
+        for rows in stored_rows(draft, name, lines)
+    ]
     marked = arrived.join(union_all(earlier), "trip", "left") if earlier else arrived.selectExpr("*", "false AS seen")
     routes = distinct(lid_course, *_ROUTE, "true AS routed")
     judged = materialize(
@@ -40,6 +44,13 @@ def take_in_trips(trips: DataFrame, draft: Draft, lid_course: DataFrame) -> None
             "if(seen IS NOT TRUE AND routed IS NULL, 1L, 0L) AS quarantined",
         )
     )
-    draft.append_all({ACCEPTED: judged.where("accepted = 1").drop(*_COUNTS), QUARANTINED: judged.where("quarantined = 1").drop(*_COUNTS)})
+    draft.append_all(
+        {
+            ACCEPTED: judged.where("accepted = 1").drop(*_COUNTS),
+            QUARANTINED: judged.where("quarantined = 1").drop(*_COUNTS),
+        }
+    )
     tallies = union_all([judged, *stored_rows(draft, INTAKE_COUNTS, lines)])
-    draft.replace_keys(INTAKE_COUNTS, lines, aggregate(tallies, _LINE, *(f"sum({count}) AS {count}" for count in _COUNTS)))
+    draft.replace_keys(
+        INTAKE_COUNTS, lines, aggregate(tallies, _LINE, *(f"sum({count}) AS {count}" for count in _COUNTS))
+    )

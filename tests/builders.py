@@ -15,7 +15,15 @@ from taktline.tables import LazyTables, Tables
 
 NOON = datetime(2024, 1, 1, 12, tzinfo=UTC)
 
-_BY_TYPE = {"bigint": 1, "int": 1, "string": "1", "boolean": True, "timestamp": NOON, "date": NOON.date(), "binary": b""}
+_BY_TYPE = {
+    "bigint": 1,
+    "int": 1,
+    "string": "1",
+    "boolean": True,
+    "timestamp": NOON,
+    "date": NOON.date(),
+    "binary": b"",
+}
 _BY_NAME = {"isarea": False, "isscheduled": True, "isvirtual": False, "stopwaittime": 0, "datasource": "NET"}
 
 
@@ -24,7 +32,9 @@ def march(day: int) -> date:
 
 
 def table(spark: SparkSession, schema: StructType, records: list[dict]) -> DataFrame:
-    defaults = {field.name: _BY_TYPE[field.dataType.simpleString()] for field in schema if not field.nullable} | _BY_NAME
+    defaults = {
+        field.name: _BY_TYPE[field.dataType.simpleString()] for field in schema if not field.nullable
+    } | _BY_NAME
     assert all(set(record) <= set(schema.names) for record in records)
     filled = pa.Table.from_pylist([defaults | record for record in records], to_arrow_schema(schema))
     return spark.createDataFrame(filled, schema)
@@ -59,7 +69,9 @@ def calendar(condition_id: int, available: list[int], superseded: tuple[int, ...
 
 
 def pattern(pattern_id: int, stops: list[int]) -> list[dict]:
-    return [{"journeypatternref": pattern_id, "pointorder": order, "pointref": stop} for order, stop in enumerate(stops, 1)]
+    return [
+        {"journeypatternref": pattern_id, "pointorder": order, "pointref": stop} for order, stop in enumerate(stops, 1)
+    ]
 
 
 def profile(profile_id: int, offsets: list[int]) -> list[dict]:

@@ -32,8 +32,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
         if actual[name].equals(expected[name].cast(actual[name].type)):
             continue
         for index, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
-            close = name in inexact and None not in (got, wanted) and math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-6)
-            assert got == wanted or close, f"{actual.slice(index, 1).to_pylist()} != {expected.slice(index, 1).to_pylist()}"
+            close = name in inexact and None not in (got, wanted) and math.isclose(
+                got, wanted, rel_tol=1e-9, abs_tol=1e-6
+            )
+            assert got == wanted or close, [side.slice(index, 1).to_pylist() for side in (actual, expected)]
 
 
 def plan_text(result: DataFrame) -> str:
@@ -44,4 +46,6 @@ def plan_text(result: DataFrame) -> str:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [
+        (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema
+    ]

@@ -45,7 +45,9 @@ def test_duplicates_match_a_comparison_of_all_pairs(spark):
     stored = timetable(
         spark,
         availabilitycondition=[calendar(number, available) for number, available in days.items()],
-        journey=[{"id": number, "availabilityconditionref": on, "departuretime": at} for number, (on, at) in journeys.items()],
+        journey=[
+            {"id": number, "availabilityconditionref": on, "departuretime": at} for number, (on, at) in journeys.items()
+        ],
     )
     expected = []
     for number, (on, at) in journeys.items():

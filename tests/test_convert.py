@@ -52,7 +52,11 @@ def test_stops_are_named_by_the_newest_version_and_areas_placed_by_all(spark):
             {"version": 3, "stop_name": "New", "place": "Town"},
             {"stop_nr": 2, "stop_name": "Without platforms", "place": "Town"},
         ],
-        rec_stopping_points=[platform(1, -1, 1), platform(1, -2, 2, stopping_point_nr=2), platform(1, 9, None, version=2)],
+        rec_stopping_points=[
+            platform(1, -1, 1),
+            platform(1, -2, 2, stopping_point_nr=2),
+            platform(1, 9, None, version=2),
+        ],
     )
     two = Decimal("0.000002")
     assert rows(converted.stoparea, "operator_id", "name", "latitude", "longitude") == [("X:1", "Town, New", two, -two)]
@@ -80,15 +84,22 @@ def test_masks_remove_days_and_unreadable_ones_are_reported(spark):
         set_day_attribute=[{}],
         day_type_2_day_attribute=[{}, {}, {"day_attribute_nr": 2}],
         calendar_of_the_company=[{"day": day} for day in JANUARY[:4]],
-        service_restriction=[{"restriction": code, "restriction_days": mask, "date_from": JANUARY[0]} for code, mask in masks.items()],
-        rec_trip=[*({"restriction": code} for code in ("some", "all", "broken", "SOME", None)), {"day_attribute_nr": 2}],
+        service_restriction=[
+            {"restriction": code, "restriction_days": mask, "date_from": JANUARY[0]} for code, mask in masks.items()
+        ],
+        rec_trip=[
+            *({"restriction": code} for code in ("some", "all", "broken", "SOME", None)),
+            {"day_attribute_nr": 2},
+        ],
     )
     assert dict(rows(converted.availabilitycondition, "operator_id", "days")) == {
         "X:1:1:some": [JANUARY[1], JANUARY[3]],
         **dict.fromkeys(["X:1:1", "X:1:1:broken", "X:1:1:SOME"], JANUARY[:4]),
     }
     restrictions = converted.staging["service_restriction"]
-    assert dict(rows(calendars.marked_days(restrictions), "restriction", "marked"))["long"] == [JANUARY[0] + timedelta(1023)]
+    assert dict(rows(calendars.marked_days(restrictions), "restriction", "marked"))["long"] == [
+        JANUARY[0] + timedelta(1023)
+    ]
     assert rows(calendars.unreadable_masks(restrictions), "restriction", "problem") == [
         ("broken", "not_hexadecimal"),
         ("none", "no_mask"),
@@ -108,7 +119,9 @@ def test_patterns_on_a_route_that_comes_back(spark):
     converted = delivery(
         spark,
         lid_course=course({1: 1, 2: 2, 3: 3, 4: 1, 6: 3}) + [{"line_consec_nr": 5, "stop_nr": 2, "stop_type_nr": 2}],
-        rec_stopping_points=[platform(stop, stop * 8983, 0, stop_type_nr=kind) for stop in (1, 2, 3) for kind in (1, 2)],
+        rec_stopping_points=[
+            platform(stop, stop * 8983, 0, stop_type_nr=kind) for stop in (1, 2, 3) for kind in (1, 2)
+        ],
         rec_trip=[trip(1, 1), trip(2, 3, dep_stop_type_nr=2), trip(3, 2), trip(1, 99)],
     )
     kilometres = "round(distancefromstartroute / 1000)"
@@ -127,17 +140,23 @@ def test_the_first_dwell_delays_only_its_own_stop(spark):
     converted = delivery(
         spark,
         lid_course=course({position: position for position in range(1, 6)}),
-        lid_travel_time_type=[{"line_consec_nr": at, "tt_rel": run, "stopping_time": dwell} for at, run, dwell in timings] * 2,
+        lid_travel_time_type=[
+            {"line_consec_nr": at, "tt_rel": run, "stopping_time": dwell} for at, run, dwell in timings
+        ] * 2,
         rec_trip=[trip(3, 5, departure_time=1000)],
     )
     assert rows(converted.timing_points, "pointorder", "totaldrivetime") == [(1, 0), (2, 120), (4, 140), (5, 320)]
     calls = journeys.delivery_stop_times(converted.staging["rec_trip"], converted.course, converted.timing_points)
-    assert rows(calls, "stop_sequence", "arrival_seconds", "rebased_arrival_seconds") == [(4, 1140, 1000), (5, 1320, 1180)]
+    assert rows(calls, "stop_sequence", "arrival_seconds", "rebased_arrival_seconds") == [
+        (4, 1140, 1000),
+        (5, 1320, 1180),
+    ]
 
 
 def test_repeated_trip_ids_are_numbered_by_line_then_time(spark):
     trips = [{"line_nr": 2}, {"departure_time": 9}, {"departure_time": 9}, {"departure_time": 9, "train_nr": 44}]
-    assert rows(delivery(spark, rec_trip=trips).journey, "operator_id", "privatecode", "name", "lowfloor", "ondemand") == [
+    numbered = delivery(spark, rec_trip=trips).journey
+    assert rows(numbered, "operator_id", "privatecode", "name", "lowfloor", "ondemand") == [
         ("X:1:1:1", "X:1:1:1", "44", None, None),
         ("X:1:1:2", "X:1:1:1", "1", None, None),
         ("X:1:1:3", "X:1:1:1", "1", None, None),

@@ -110,6 +110,8 @@ def test_geodesics_match_published_lengths(spark):
         (None, 7.0, 51.0, 7.0): None,
     }
     ends = frame(spark, **dict(zip(["lat_a", "lon_a", "lat_b", "lon_b"], map(list, zip(*lengths)))))
-    points = ends.selectExpr("*", f"{geo.ellipsoid_point('lat_a', 'lon_a')} AS p", f"{geo.ellipsoid_point('lat_b', 'lon_b')} AS q")
+    points = ends.selectExpr(
+        "*", f"{geo.ellipsoid_point('lat_a', 'lon_a')} AS p", f"{geo.ellipsoid_point('lat_b', 'lon_b')} AS q"
+    )
     measured = {row[:4]: row[4] for row in rows(points, *ends.columns, geo.geodesic_metres("p", "q"))}
     assert measured == pytest.approx(lengths, abs=0.002)

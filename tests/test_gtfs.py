@@ -18,7 +18,20 @@ def running(spark, config=FEED, **records) -> RunningFeed:
 
 
 def test_any_text_and_small_numbers_survive_the_files(spark, tmp_path):
-    texts = ["a,b", 'say "hi"', '"', " padded\t", "back\\slash\\", '\\"', "two\nlines", "cr\rlf\r\n", "#1", "🚋", "null", None]
+    texts = [
+        "a,b",
+        'say "hi"',
+        '"',
+        " padded\t",
+        "back\\slash\\",
+        '\\"',
+        "two\nlines",
+        "cr\rlf\r\n",
+        "#1",
+        "🚋",
+        "null",
+        None,
+    ]
     table = frame(spark, text=texts, id=list(range(len(texts))), degrees=[0.00001, -1.5e-9, None, *[51.123456] * 9])
     gtfs_csv.write_csv(table.coalesce(1), str(tmp_path / "out"))
     assert rows(gtfs_csv.read_csv(spark, [str(tmp_path / "out")], table.schema)) == rows(table)
@@ -37,14 +50,18 @@ def test_calendars_that_differ_only_outside_the_window_share_a_service(spark):
         calendar(5, [13, 21], operator_id="net:5"),
     ]
     calendars = running(spark, availabilitycondition=conditions).calendars
-    assert rows(services.assign_service_ids(calendars), "availabilityconditionref", "service_id") == [(1, 1), (2, 1), (3, 3)]
+    assert rows(
+        services.assign_service_ids(calendars), "availabilityconditionref", "service_id"
+    ) == [(1, 1), (2, 1), (3, 3)]
 
 
 def test_without_home_service_the_feed_is_empty_but_complete(spark, tmp_path):
     stored = timetable(spark, availabilitycondition=[calendar(1, [15], operator_id="RAIL:1")], journey=[{}])
     feed = export_feed(stored, TableStore(spark, str(tmp_path)), FEED)
     assert rows(audit.summarize_files(feed).where("row_count > 0")) == [("feed_info", 1, "20240315", None)]
-    assert [part.read_text() for part in tmp_path.glob("data/calendar_dates/*/*.csv")] == ["service_id,date,exception_type\n"]
+    assert [part.read_text() for part in tmp_path.glob("data/calendar_dates/*/*.csv")] == [
+        "service_id,date,exception_type\n"
+    ]
 
 
 def test_a_failed_export_leaves_the_previous_feed_current(spark, tmp_path):
@@ -68,16 +85,23 @@ def test_blocks(spark):
     journeys = [{"blockref": block, "departuretime": time} for block, times in departures.items() for time in times]
     journeys[-1]["privatecode"] = "COACH:1ä2:9"
     stored = timetable(
-        spark, journey=[{"id": number, **journey} for number, journey in enumerate(journeys)], pointintimedemandgroup=profile(1, [0, 100, 90])
+        spark, journey=[
+            {"id": number, **journey} for number, journey in enumerate(journeys)
+        ], pointintimedemandgroup=profile(1, [0, 100, 90])
     )
-    assert [conflicts for _, conflicts in rows(blocks.block_coherence(stored), "blockref", "conflicts")] == [0, 1, 0, 1, 0, 0]
+    assert [
+        conflicts for _, conflicts in rows(blocks.block_coherence(stored), "blockref", "conflicts")
+    ] == [0, 1, 0, 1, 0, 0]
     numbers = [number for _, number in rows(blocks.block_ids(stored, FEED), "trip_id", "block_id")]
     assert numbers == [3, 3, 3, None, None, 8, 8, 8, None, None, None, None, None, 14]
 
 
 def test_a_route_needs_more_than_one_and_a_half_points_per_stop_to_be_drawn(spark):
     def route(number, points):
-        return {"id": number, "points": [{"pointorder": order, "latitude": 1.0, "longitude": 2.0} for order in range(points)]}
+        return {
+            "id": number,
+            "points": [{"pointorder": order, "latitude": 1.0, "longitude": 2.0} for order in range(points)],
+        }
 
     feed = running(
         spark,
@@ -90,8 +114,13 @@ def test_a_route_needs_more_than_one_and_a_half_points_per_stop_to_be_drawn(spar
 
 def test_accessibility_codes(spark):
     flags = list(product([None, False, True], repeat=2))
-    journeys = [{"id": number, "lowfloor": low, "hasliftorramp": lift, "bicycleallowed": low} for number, (low, lift) in enumerate(flags)]
-    trips = running(spark, journey=[*journeys, {"id": 98, "isvirtual": None}, {"id": 99, "isvirtual": True}]).unblocked_trips
+    journeys = [
+        {"id": number, "lowfloor": low, "hasliftorramp": lift, "bicycleallowed": low}
+        for number, (low, lift) in enumerate(flags)
+    ]
+    trips = running(
+        spark, journey=[*journeys, {"id": 98, "isvirtual": None}, {"id": 99, "isvirtual": True}]
+    ).unblocked_trips
     _, wheelchair, bikes = zip(*rows(trips, "trip_id", "wheelchair_accessible", "bikes_allowed"))
     assert wheelchair == (0, 2, 1, 2, 2, 1, 1, 1, 1)
     assert bikes == (None, None, None, 2, 2, 2, 1, 1, 1)
@@ -109,7 +138,8 @@ def test_stop_times(spark):
         pointintimedemandgroup=profile(1, [0, 5, 10]),
         stopplace=[{"id": 1}, {"id": 2, "isscheduled": False}],
     )
-    assert rows(feed.stop_times, "trip_id", "stop_sequence", "arrival_time", "stop_headsign", "pickup_type", "drop_off_type") == [
+    columns = ("trip_id", "stop_sequence", "arrival_time", "stop_headsign", "pickup_type", "drop_off_type")
+    assert rows(feed.stop_times, *columns) == [
         (1, 1, "99:59:50", None, 0, 1),
         (1, 3, "100:00:00", "Depot\t", 3, 3),
         (2, 1, None, None, 2, 1),
@@ -118,7 +148,13 @@ def test_stop_times(spark):
 
 
 def test_parents_and_fare_zones(spark):
-    stops = {1: ("NET:1", "Unserved"), 2: ("PORT:2", "Pier"), 3: ("ZONE:3", "Listed"), 4: ("RAIL:4", None), 5: ("CITY:5", "Unserved")}
+    stops = {
+        1: ("NET:1", "Unserved"),
+        2: ("PORT:2", "Pier"),
+        3: ("ZONE:3", "Listed"),
+        4: ("RAIL:4", None),
+        5: ("CITY:5", "Unserved"),
+    }
     feed = running(
         spark,
         replace(FEED, parentless_names=("Listed",)),
@@ -126,8 +162,14 @@ def test_parents_and_fare_zones(spark):
         pointinjourneypattern=pattern(1, [2, 3, 4, 5]),
         pointintimedemandgroup=profile(1, [0, 1, 2]),
         stopplace=[
-            *({"id": stop, "operator_id": key, "name": name, "stoparearef": 10 + stop} for stop, (key, name) in stops.items()),
-            *({"id": 10 + stop, "isarea": True, "operator_id": f"area {stop}", "isfarestation": True} for stop in stops),
+            *(
+                {"id": stop, "operator_id": key, "name": name, "stoparearef": 10 + stop}
+                for stop, (key, name) in stops.items()
+            ),
+            *(
+                {"id": 10 + stop, "isarea": True, "operator_id": f"area {stop}", "isfarestation": True}
+                for stop in stops
+            ),
         ],
     )
     assert rows(feed.stops, "stop_id", "parent_station", "zone_id") == [
@@ -150,4 +192,7 @@ def test_the_link_check_counts_rows_that_name_nothing(spark):
         "stop_times": frame(spark, trip_id=[7, 1, 1], stop_id=[1, 1, 1]),
         "transfers": frame(spark, from_stop_id=[1], to_stop_id=[1], from_trip_id=[7], to_trip_id=[8]),
     }
-    assert rows(audit.check_links(feed).where("unresolved > 0")) == [("stop_times", "trip_id", 3, 2), ("trips", "service_id", 2, 1)]
+    assert rows(audit.check_links(feed).where("unresolved > 0")) == [
+        ("stop_times", "trip_id", 3, 2),
+        ("trips", "service_id", 2, 1),
+    ]

@@ -16,7 +16,9 @@ def test_run_times_beat_the_median_on_held_out_lines(spark, medium, tmp_path):
     assert evaluation.model_error < 0.4 * evaluation.baseline_error
 
     scored_again = learn.score_run_times(staging, store).where("line_nr % 5 = 0 OR tt_rel IS NULL")
-    assert values(scored_again, "predicted_seconds") == pytest.approx(values(release["predictions"], "predicted_seconds"))
+    assert values(scored_again, "predicted_seconds") == pytest.approx(
+        values(release["predictions"], "predicted_seconds")
+    )
 
 
 def test_held_out_run_times_are_not_learned_from(spark, tmp_path):
@@ -25,7 +27,9 @@ def test_held_out_run_times_are_not_learned_from(spark, tmp_path):
         spark,
         lid_course=[{**line, "line_consec_nr": stop, "stop_nr": stop} for stop in (1, 2)],
         lid_travel_time_type=[{**line, "line_consec_nr": stop, "tt_rel": 9999} for stop in (1, 2)],
-        rec_stopping_points=[{"stop_nr": stop, "stopping_point_pos_x": 8983 * stop, "stopping_point_pos_y": 0} for stop in (1, 2)],
+        rec_stopping_points=[
+            {"stop_nr": stop, "stopping_point_pos_x": 8983 * stop, "stopping_point_pos_y": 0} for stop in (1, 2)
+        ],
     ).staging
     predictions = learn.learn_run_times(staging, TableStore(spark, str(tmp_path)))["predictions"]
     one_kilometre_at_30_km_per_hour = 120
@@ -45,6 +49,8 @@ def test_route_modes_beat_the_commonest_on_held_out_lines(spark, medium, tmp_pat
 
 
 def test_without_labelled_routes_the_suggestion_is_bus(spark, tmp_path):
-    stored = timetable(spark, journey=[{}], journeypattern=[{"routeref": 1}], line_route=[{"transportmode": "Gondel"}, {"id": 2}])
+    stored = timetable(
+        spark, journey=[{}], journeypattern=[{"routeref": 1}], line_route=[{"transportmode": "Gondel"}, {"id": 2}]
+    )
     predictions = learn.learn_route_modes(stored, TableStore(spark, str(tmp_path)))["predictions"]
     assert rows(predictions, "route_id", "held_out", "predicted_mode") == [(1, False, "BUS")]

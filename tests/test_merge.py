@@ -48,7 +48,15 @@ def test_a_moved_platform_revises_its_pattern_and_nothing_else(spark, tmp_path):
     from_the_third = replace(OPTIONS, load_id="b", strategies=[Supersede("datasource", "X", march(3))])
     second = load.import_delivery(two_stop_line(spark, second_x=7_020_000), warehouse, "X", from_the_third)
 
-    for name in ("datasource", "version", "operator", "line", "line_route", "pointintimedemandgroup", "destinationdisplay"):
+    for name in (
+        "datasource",
+        "version",
+        "operator",
+        "line",
+        "line_route",
+        "pointintimedemandgroup",
+        "destinationdisplay",
+    ):
         assert rows(second[name]) == rows(first[name]) != []
     assert rows(views.stop_areas(second)) == rows(views.stop_areas(first))
     (old, _), (new, longitude) = rows(views.stop_points(second).where("operator_id = 'X:2:1'"), "id", "longitude")
@@ -61,7 +69,9 @@ def test_a_moved_platform_revises_its_pattern_and_nothing_else(spark, tmp_path):
 
 
 def test_a_strict_load_that_fails_leaves_the_warehouse_as_it_was(spark, tmp_path):
-    warehouse = stored_warehouse(spark, tmp_path, availabilitycondition=[calendar(1, [9], datasource="X")], journey=[{}])
+    warehouse = stored_warehouse(
+        spark, tmp_path, availabilitycondition=[calendar(1, [9], datasource="X")], journey=[{}]
+    )
     with pytest.raises(DataQualityError, match="not_null"):
         load.import_delivery(two_stop_line(spark, second_x=None), warehouse, "X", replace(OPTIONS, strict=True))
     assert rows(datasource_daily_journeys(warehouse.latest())) == [("X", march(9), 1)]
@@ -88,7 +98,10 @@ def test_ids_once_seen_are_not_handed_out_again(spark, tmp_path):
         (lambda *given: maintain.upsert_stop_points(*given, NOON), ["stopplace"]),
         (maintain.upsert_routes, ["line_route"]),
         (maintain.upsert_timing_profiles, ["pointintimedemandgroup"]),
-        (lambda *given: maintain.upsert_patterns(*given, NOON), ["journeypattern", "pointinjourneypattern", "stopplace"]),
+        (
+            lambda *given: maintain.upsert_patterns(*given, NOON),
+            ["journeypattern", "pointinjourneypattern", "stopplace"],
+        ),
     ],
     ids=["areas", "points", "routes", "profiles", "patterns"],
 )
@@ -111,18 +124,29 @@ def test_rejected_versions_are_recorded_once_and_pass_on_no_data(spark, tmp_path
     periods = {1: (march(1), march(2)), 2: (march(2), march(1)), 3: (None, march(1)), 4: (march(1), march(1))}
     delivered = delivery(
         spark,
-        set_version=[{"version": number, "period_date_from": start, "period_date_to": end} for number, (start, end) in periods.items()],
+        set_version=[
+            {"version": number, "period_date_from": start, "period_date_to": end}
+            for number, (start, end) in periods.items()
+        ],
         rec_trip=[{"version": number} for number in periods],
     ).staging
     draft = stored_warehouse(spark, tmp_path, availabilitycondition=[{"version_key": "X:4", "datasource": "X"}]).draft()
 
     screened, usable = load.reject_unusable_versions(draft, delivered, DeliveryConfig(), strict=False)
-    assert dict(rows(screened, "operator_id", "status")) == {"X:1": "new", "X:2": "rejected", "X:3": "rejected", "X:4": "known"}
+    assert dict(rows(screened, "operator_id", "status")) == {
+        "X:1": "new",
+        "X:2": "rejected",
+        "X:3": "rejected",
+        "X:4": "known",
+    }
     assert values(usable["rec_trip"], "version") == [1, 4]
 
     screened, _ = load.reject_unusable_versions(draft, delivered, DeliveryConfig(), strict=False)
     assert values(screened.where("seen"), "operator_id") == ["X:2", "X:3", "X:4"]
-    assert rows(draft["rejectedversion"], "operator_id", "error") == [("X:2", "reversed_period"), ("X:3", "missing_date")]
+    assert rows(draft["rejectedversion"], "operator_id", "error") == [
+        ("X:2", "reversed_period"),
+        ("X:3", "missing_date"),
+    ]
     assert rows(versions.known_versions(draft)) == [("X", "X:2", False), ("X", "X:3", False), ("X", "X:4", True)]
     with pytest.raises(DataQualityError, match="X:4"):
         load.reject_unusable_versions(draft, delivered, DeliveryConfig(), strict=True)
@@ -157,7 +181,11 @@ def test_transfers_are_stored_once_and_unresolved_ones_set_aside(spark, tmp_path
         spark,
         tmp_path,
         journey=[{"id": 1, "transfers": listed}, {"id": 2, "operator_id": "B"}, {"id": 3, "operator_id": "B"}],
-        stopplace=[{"id": 7, "operator_id": "A"}, {"id": 8, "operator_id": "A"}, {"id": 9, "operator_id": "area", "isarea": True}],
+        stopplace=[
+            {"id": 7, "operator_id": "A"},
+            {"id": 8, "operator_id": "A"},
+            {"id": 9, "operator_id": "area", "isarea": True},
+        ],
     )
     with pytest.raises(DataQualityError):
         maintain.load_transfers(warehouse, strict=True)
@@ -193,7 +221,14 @@ def test_a_reloaded_journey_takes_the_first_id(spark, tmp_path):
 
 
 def test_a_notice_group_is_reused_only_with_the_same_key_and_set(spark, tmp_path):
-    presented = [("K", ["a", "b"]), ("K", ["b", None, "a", "a"]), ("K", ["a", "B"]), ("L", ["a", "b"]), ("K", [None]), (None, ["a"])]
+    presented = [
+        ("K", ["a", "b"]),
+        ("K", ["b", None, "a", "a"]),
+        ("K", ["a", "B"]),
+        ("L", ["a", "b"]),
+        ("K", [None]),
+        (None, ["a"]),
+    ]
     records = [{"id": number, "notice_key": key, "notices": texts} for number, (key, texts) in enumerate(presented)]
     journeys = timetable(spark, journey=records)["journey"]
     warehouse = Warehouse(spark, str(tmp_path))
@@ -204,4 +239,8 @@ def test_a_notice_group_is_reused_only_with_the_same_key_and_set(spark, tmp_path
     assert [journey for journey, _ in groups] == [0, 1, 2, 3]
     assert groups[0][1] == groups[1][1] == before["noticeassignment"].first().noticegroupref
     assert values(after["notice"], "name") == ["B", "a", "b"]
-    assert dict(rows(notices.group_changes(before, after), "first_journey", "action")) == {0: "reused", 2: "added", 3: "added"}
+    assert dict(rows(notices.group_changes(before, after), "first_journey", "action")) == {
+        0: "reused",
+        2: "added",
+        3: "added",
+    }

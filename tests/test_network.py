@@ -22,7 +22,11 @@ class RandomNetwork:
     def __init__(self, seed: int) -> None:
         chance = random.Random(seed)
         stops = [
-            {"id": stop, "stoparearef": 1000 + stop // 2 if chance.random() < 0.9 else None, "isscheduled": chance.random() < 0.95}
+            {
+                "id": stop,
+                "stoparearef": 1000 + stop // 2 if chance.random() < 0.9 else None,
+                "isscheduled": chance.random() < 0.95,
+            }
             for stop in range(160)
         ]
         self.origins = [1003, 1040, 1999]
@@ -32,10 +36,20 @@ class RandomNetwork:
             centre = chance.randrange(160)
             for order in range(0, 2 * chance.randint(1, 8), 2):
                 allowed = {"forboarding": chance.random() < 0.9, "foralighting": chance.random() < 0.9}
-                self.points.append({"journeypatternref": number, "pointorder": order, "pointref": centre + chance.randint(-15, 15), **allowed})
+                self.points.append(
+                    {
+                        "journeypatternref": number,
+                        "pointorder": order,
+                        "pointref": centre + chance.randint(-15, 15),
+                        **allowed,
+                    }
+                )
                 for profile in (2 * number, 2 * number + 1):
                     if chance.random() < 0.95:
-                        self.timings[profile, order] = (60 * order + chance.choice([0, 0, 60, 300]), chance.choice([0, 60]))
+                        self.timings[profile, order] = (
+                            60 * order + chance.choice([0, 0, 60, 300]),
+                            chance.choice([0, 60]),
+                        )
             for _ in range(chance.choice([0, 3, 20, 40, 40])):
                 self.journeys.append(
                     {
@@ -107,12 +121,18 @@ def rides(calls: list[dict]) -> list[tuple[dict, dict]]:
 
 
 def test_components(spark, network):
-    pairs = [(one["station"], other["station"]) for number in range(PATTERNS) for one, other in pairwise(network.served(number))]
+    pairs = [
+        (one["station"], other["station"])
+        for number in range(PATTERNS)
+        for one, other in pairwise(network.served(number))
+    ]
     assert rows(components.network_components(network.stored(spark))) == pieces(network.station.values(), pairs)
 
 
 def test_a_very_long_chain_is_one_component(spark):
-    labelled = components.label_components(spark.range(3002).toDF("node"), spark.range(3000).selectExpr("id + 1 AS a", "id + 2 AS b"))
+    labelled = components.label_components(
+        spark.range(3002).toDF("node"), spark.range(3000).selectExpr("id + 1 AS a", "id + 2 AS b")
+    )
     assert rows(labelled.drop("node").distinct()) == [(0, 1), (1, 3001)]
 
 
@@ -132,7 +152,9 @@ def test_shortest_ride_times(spark, network):
         for journey in network.real
         for one, other in pairwise(network.calls(journey))
     ]
-    expected = settle({origin: (0, origin) for origin in network.origins}, hops, lambda label, cost: (label[0] + cost, label[1]))
+    expected = settle(
+        {origin: (0, origin) for origin in network.origins}, hops, lambda label, cost: (label[0] + cost, label[1])
+    )
     stored = network.stored(spark)
     found = rows(reach.shortest_ride_times(stored, reach.fare_stations(stored)))
     assert len(expected) > 40
@@ -140,8 +162,16 @@ def test_shortest_ride_times(spark, network):
 
 
 def test_earliest_arrivals(spark, network):
-    timed = [journey for journey in network.real if journey["departuretime"] is not None and journey["availabilityconditionref"] == 1]
-    edges = [(on["station"], off["station"], on["departure"], off["arrival"]) for journey in timed for on, off in rides(network.calls(journey))]
+    timed = [
+        journey
+        for journey in network.real
+        if journey["departuretime"] is not None and journey["availabilityconditionref"] == 1
+    ]
+    edges = [
+        (on["station"], off["station"], on["departure"], off["arrival"])
+        for journey in timed
+        for on, off in rides(network.calls(journey))
+    ]
 
     def offer(label, departure, arrival):
         return (arrival, arrival + CHANGE) if label[1] <= departure <= arrival else None
@@ -192,7 +222,11 @@ def pairs_within(places: list[dict], metres: float) -> list[tuple[dict, dict, fl
         latitude, longitude = math.radians(place["latitude"]), math.radians(place["longitude"])
         return math.cos(latitude) * math.cos(longitude), math.cos(latitude) * math.sin(longitude), math.sin(latitude)
 
-    usable = [place for place in places if place["latitude"] is not None and abs(place["latitude"]) <= 90 and abs(place["longitude"]) <= 180]
+    usable = [
+        place
+        for place in places
+        if place["latitude"] is not None and abs(place["latitude"]) <= 90 and abs(place["longitude"]) <= 180
+    ]
     measured = ((one, other, math.dist(direction(one), direction(other))) for one, other in combinations(usable, 2))
     arcs = ((one, other, 2 * 6_371_000 * math.asin(min(chord / 2, 1))) for one, other, chord in measured)
     return [pair for pair in arcs if pair[2] <= metres]

@@ -29,7 +29,9 @@ def nothing_is_small(configure):
     ],
 )
 def test_no_python_no_forced_broadcast_and_no_single_task(spark, small, query):
-    assert not re.findall("Python|Pandas|Cartesian|NestedLoop|Broadcast|SinglePartition", plan_text(query(spark, small)))
+    assert not re.findall(
+        "Python|Pandas|Cartesian|NestedLoop|Broadcast|SinglePartition", plan_text(query(spark, small))
+    )
 
 
 def test_stop_times_are_never_shuffled(spark, small):

@@ -42,7 +42,9 @@ def test_fields_are_found_by_name_and_bad_records_are_marked(spark):
 def test_dates_come_in_two_forms(spark):
     days = ["20240229", "2024-02-29", "20230229", "2024-0229", "2024-2-9", "2024"]
     text = "VERSION;DAY_TYPE_NR;DAY\n" + "".join(f"1;1;{day}\n" for day in days)
-    records = din.typed_records(din.blocks_of_files(files(spark, ("a.din", text))), schemas.STAGING["calendar_of_the_company"])
+    records = din.typed_records(
+        din.blocks_of_files(files(spark, ("a.din", text))), schemas.STAGING["calendar_of_the_company"]
+    )
     assert rows(records, "day", "bad_column") == [(None, "day")] * 4 + [(date(2024, 2, 29), None)] * 2
 
 
@@ -81,7 +83,11 @@ def test_staging_again_replaces_just_that_delivery(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     branch = ("branch.din", "VERSION;BRANCH_NR\n1;5")
     first = stage.stage_files(files(spark, ("rec_stop.din", STOPS), branch, (*branch, {"delivery_id": 2})), store)
-    assert rows(first[stage.QUARANTINE], "file_line", "bad_column", "raw_line")[0] == (6, "stop_nr", ";9x;1;;Hbf;;surplus")
+    assert rows(first[stage.QUARANTINE], "file_line", "bad_column", "raw_line")[0] == (
+        6,
+        "stop_nr",
+        ";9x;1;;Hbf;;surplus",
+    )
 
     again = files(spark, ("rec_stop.din", "VERSION;STOP_NR\n2;70"), ("fares.din", "CODE;;CODE;ZONE\n007;x;8;"))
     staged = stage.stage_files(again, store)

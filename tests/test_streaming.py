@@ -117,4 +117,6 @@ def test_a_batch_that_breaks_off_before_publishing_is_applied_on_restart(spark,
     with pytest.raises(StreamingQueryException):
         catch_up(stream, store, partial(keep, breaks_off=True))
     assert not store.latest()
-    assert values(catch_up(stream, store, keep)["seen"], "id") == values(read_table(spark, small, "journeypattern"), "id")
+    assert values(catch_up(stream, store, keep)["seen"], "id") == values(
+        read_table(spark, small, "journeypattern"), "id"
+    )

@@ -13,7 +13,9 @@ def test_each_kind_of_violation_is_found_with_its_row(spark):
         {"id": 2, "stoparearef": 3, "longitude": 0.0, "name": " " * 256},
         *[{"id": 3, "stoparearef": 1, **placed}] * 3,
     ]
-    found = constraints.find_violations(timetable(spark, stopplace=stops, journeypattern=[{"id": 4}], pointinjourneypattern=pattern(4, [1])))
+    found = constraints.find_violations(
+        timetable(spark, stopplace=stops, journeypattern=[{"id": 4}], pointinjourneypattern=pattern(4, [1]))
+    )
     assert rows(found, "table_name", "column_name", "rule", "row_key", "violations") == [
         ("pointinjourneypattern", "pointref", "foreign_key", "4:1", 1),
         ("stopplace", "id", "primary_key", "3", 2),
@@ -46,7 +48,9 @@ def test_cleaning_follows_references_down_from_the_journeys(spark, tmp_path):
         ],
         availabilitycondition=[calendar(1, [14]), calendar(2, [13], superseded=(20,))],
         journeypattern=[{"id": 1, "routeref": 1}, {"id": 2, "routeref": 2}, {"id": 3}],
-        pointinjourneypattern=pattern(1, [1, 4]) + [{"journeypatternref": 2, "pointref": 2, "administrativezoneref": 8}],
+        pointinjourneypattern=pattern(1, [1, 4]) + [
+            {"journeypatternref": 2, "pointref": 2, "administrativezoneref": 8}
+        ],
         pointintimedemandgroup=profile(1, [0]) + profile(2, [0, 60]),
         line_route=[{"id": 1, "lineref": 10}, {"id": 2, "lineref": 20}, {"id": 3, "lineref": 10}, {"id": 4}],
         stopplace=[
