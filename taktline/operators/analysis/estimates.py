@@ -23,9 +23,10 @@ def station_trips(warehouse: Tables) -> DataFrame:
     sketches = aggregate(journeys, RUN, f"hll_sketch_agg(xxhash64(operator_id), {SKETCH_BITS}) AS trips")
     visits = aggregate(views.calls_of(warehouse, views.runs_of(journeys)), [*RUN, "station"], "sum(journeys) AS calls")
     return aggregate(
-        visits.join(
-            sketches, list(RUN)
-        ), ["station"], "sum(calls) AS calls", "hll_sketch_estimate(hll_union_agg(trips)) AS distinct_trips"
+        visits.join(sketches, list(RUN)),
+        ["station"],
+        "sum(calls) AS calls",
+        "hll_sketch_estimate(hll_union_agg(trips)) AS distinct_trips",
     )
 
 

@@ -123,13 +123,15 @@ def _chord(metres: float) -> int:
 
 
 def _cube(width: float, position: str = "{}") -> str:
-    return "struct(" + ", ".join(f"floor({position.format(axis)} / {float(width)!r}D) AS {axis}" for axis in AXES) + ")"
+    """The grid cube of a point. ``position`` is its coordinate, with a place for the axis."""
+    steps = (f"floor({position.format(axis)} / {float(width)!r}D) AS {axis}" for axis in AXES)
+    return f"struct({', '.join(steps)})"
 
 
 def _box(low: str = "min({})", high: str = "max({})") -> str:
-    return "struct(" + ", ".join(
-        f"{low.format(axis)} AS low_{axis}, {high.format(axis)} AS high_{axis}" for axis in AXES
-    ) + ")"
+    """A box from the expressions of its corners, each with a place for the axis; by default, a group's box."""
+    corners = (f"{low.format(axis)} AS low_{axis}, {high.format(axis)} AS high_{axis}" for axis in AXES)
+    return f"struct({', '.join(corners)})"
 
 
 def _gap(one: str, other: str) -> str:

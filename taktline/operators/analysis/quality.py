@@ -66,9 +66,10 @@ def transfer_waits(warehouse: Tables) -> DataFrame:
     facts = [*RUN, *CONDITION, "departuretime"]
     journeys = warehouse["journey"]
     entries = lookup(
-        transfer_entries(journeys, *facts), views.newest_ids(
-            journeys, "onward_journey_key", "onward_id"
-        ), ["onward_journey_key"], "left"
+        transfer_entries(journeys, *facts),
+        views.newest_ids(journeys, "onward_journey_key", "onward_id"),
+        ["onward_journey_key"],
+        "left",
     )
     entries = materialize(lookup(entries, _onward(journeys.selectExpr("id", *facts)), ["onward_id"], "left"))
 
@@ -82,11 +83,8 @@ def transfer_waits(warehouse: Tables) -> DataFrame:
         )
 
     status = first_label(
-        {
-            "unresolved": "wait_seconds IS NULL",
-            "no_common_day": "shared_days = 0",
-            "missed": "wait_seconds < 0",
-        }, otherwise="'ok'"
+        {"unresolved": "wait_seconds IS NULL", "no_common_day": "shared_days = 0", "missed": "wait_seconds < 0"},
+        otherwise="'ok'",
     )
     return entries.selectExpr(
         "journeyref AS journey_id",

@@ -113,9 +113,9 @@ def earliest_arrivals(
 
     def ride(frontier: DataFrame) -> DataFrame:
         waiting = aggregate(
-            lookup(
-                calls.where("forboarding"), frontier, ["station"]
-            ), RUN, "collect_list(struct(pointorder, departs, label)) AS waiting"
+            lookup(calls.where("forboarding"), frontier, ["station"]),
+            RUN,
+            "collect_list(struct(pointorder, departs, label)) AS waiting",
         )
         caught = "array_min(filter(departures, departure -> departure + at.departs >= at.label))"
         boarded = waiting.join(departures, list(RUN)).selectExpr(

@@ -92,9 +92,11 @@ def active_availability(warehouse: Tables, first_day: date) -> DataFrame:
 def service_periods(warehouse: Tables) -> DataFrame:
     """The ``first_day``, ``last_day`` and ``day_count`` of each active condition."""
     return aggregate(
-        service_days(
-            warehouse
-        ), CONDITION, "min(service_date) AS first_day", "max(service_date) AS last_day", "count(*) AS day_count"
+        service_days(warehouse),
+        CONDITION,
+        "min(service_date) AS first_day",
+        "max(service_date) AS last_day",
+        "count(*) AS day_count",
     )
 
 

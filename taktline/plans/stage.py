@@ -1,6 +1,13 @@
-"""Staging: delivered files become typed tables, and what does not fit is quarantined."""
+"""Staging: delivered files become tables, and what does not fit is quarantined.
 
+A release holds a typed table for each of the 13 known files and a table ``text_<name>`` for each other
+kind of file. Files whose names or headers cannot name a table go to ``other_records``, as maps. Beside
+these stand ``quarantine`` and ``column_profile``. Every row keeps its delivery, file and line.
+"""
+
+from collections import defaultdict
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,17 +20,20 @@ from taktline.sources.store import Draft, Release, TableStore
 from taktline.tables import LazyTables, Tables, for_each
 
 KNOWN_FILES = tuple(name + din.SUFFIX for name in schemas.STAGING)
+TEXT_PREFIX = "text_"
 QUARANTINE = "quarantine"
 OTHER_RECORDS = "other_records"
 COLUMN_PROFILE = "column_profile"
+# If the unknown files of one run have more columns than this between them, all go to other_records.
+MAX_TEXT_COLUMNS = 1000
 
+_PLAIN = r"RLIKE r'\A[a-z][a-z0-9_]{0,99}\z'"
+_USABLE_COLUMN = f"name {_PLAIN} AND NOT {is_in('name', (*din.FILE, 'file_line', 'raw_line'))}"
+_CAN_BE_TABLE = f"{din.TABLE_NAME} {_PLAIN} AND forall(header, name -> name = '' OR {_USABLE_COLUMN})"
 
-def stage_files(files: DataFrame, store: TableStore) -> Release:
-    """Stage a table of received files, in place of all that was staged for their deliveries before.
 
-    The release has one table per known file, ``other_records`` with the text of all other files,
-    ``quarantine`` and ``column_profile``. Running the job again leaves the same tables.
-    """
+def stage_files(files: DataFrame, store: TableStore) -> Release:
+    """Stage a table of received files, in place of all that was staged for their deliveries before."""
     draft = store.draft()
     with scratch_scope(store.spark):
         write_staged(draft, parse_blocks(din.blocks_of_files(files)), distinct(files, "delivery_id"))
@@ -41,27 +51,44 @@ def stage_folders(root: str, store: TableStore) -> Release:
 
 def parse_blocks(blocks: DataFrame) -> Tables:
     """The tables that some blocks yield. The blocks are filed by table first, so each table reads only its own."""
-    filed = materialize(
-        blocks.selectExpr("*", f"if({is_in('file_name', KNOWN_FILES)}, {din.TABLE_NAME}, 'other') AS kind"), "kind"
-    )
-    typed = LazyTables(
-        schemas.STAGING, lambda name: din.typed_records(filed.where(f"kind = '{name}'"), schemas.STAGING[name])
-    )
-    reports = {
+    kind = f"if({is_in('file_name', KNOWN_FILES)}, {din.TABLE_NAME}, 'other') AS kind"
+    filed = materialize(blocks.selectExpr("*", kind), "kind")
+    others = filed.where("kind = 'other'")
+    layouts = _text_layouts(others.where(_CAN_BE_TABLE))
+
+    def parsed(name: str) -> DataFrame:
+        return din.typed_records(filed.where(f"kind = '{name}'"), schemas.STAGING[name])
+
+    def is_table(*names: str) -> str:
+        return f"({_CAN_BE_TABLE} AND {is_in(din.TABLE_NAME, names)})"
+
+    def text_table(name: str) -> DataFrame:
+        return din.text_records(others.where(is_table(name)), layouts[name]).drop("raw_line")
+
+    typed = LazyTables(schemas.STAGING, parsed)
+    untyped = {
+        **{TEXT_PREFIX + name: partial(text_table, name) for name in layouts},
+        OTHER_RECORDS: lambda: din.untyped_records(others.where(f"NOT {is_table(*layouts)}")),
         QUARANTINE: lambda: quarantined(typed.values()),
-        OTHER_RECORDS: lambda: din.untyped_records(filed.where("kind = 'other'")),
         COLUMN_PROFILE: lambda: din.profile_columns(filed),
     }
-    return LazyTables([*typed, *reports], lambda name: reports[name]() if name in reports else accepted(typed[name]))
+    return LazyTables([*typed, *untyped], lambda name: accepted(typed[name]) if name in typed else untyped[name]())
 
 
 def write_staged(draft: Draft, tables: Tables, replaced: DataFrame) -> None:
-    """Put the tables' rows in place of the stored rows with the keys in ``replaced``."""
-    for_each(draft.store.spark, tables, lambda name: draft.replace_keys(name, replaced, tables[name]))
+    """Put the tables' rows in place of all staged rows with the keys in ``replaced``."""
+
+    def write(name: str) -> None:
+        draft.remove_keys(name, replaced)
+        if name in tables:
+            draft.declare(name, tables[name].schema)
+            draft.append(name, tables[name])
+
+    for_each(draft.store.spark, {*tables, *(name for name in draft if name.startswith(TEXT_PREFIX))}, write)
 
 
 def accepted(typed: DataFrame) -> DataFrame:
-    """The typed records that fit their schema, each still with its file and line."""
+    """The typed records that fit their schema."""
     return typed.where("bad_column IS NULL").drop("bad_column", "raw_line")
 
 
@@ -71,8 +98,10 @@ def quarantined(typed: Iterable[DataFrame]) -> DataFrame:
     return union_all(records.where("bad_column IS NOT NULL").selectExpr(*columns) for records in typed)
 
 
-def other_table(staged: Tables, table_name: str, columns: Iterable[str]) -> DataFrame:
-    """The staged records of a file without a declared schema, with the named text columns."""
-    records = staged[OTHER_RECORDS]
-    fields = (records["fields"].getItem(name).alias(name) for name in columns)
-    return records.where(records["table_name"] == table_name).select(*din.FILE, "file_line", *fields)
+def _text_layouts(blocks: DataFrame) -> dict[str, list[str]]:
+    named = distinct(blocks, din.TABLE_NAME, "explode(array_remove(header, ''))").take(MAX_TEXT_COLUMNS + 1)
+    layouts = defaultdict(list)
+    if len(named) <= MAX_TEXT_COLUMNS:
+        for table, column in sorted(named):
+            layouts[table].append(column)
+    return layouts

@@ -38,9 +38,11 @@ def delivery_service_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Preview the delivery: the dates on which each line gains or loses trips against the stored timetable."""
     delivery = example.delivery(spark, folder)
     return service.delivery_service_changes(
-        read_timetable(
-            spark, folder
-        ), delivery.staging["rec_trip"], delivery.availabilitycondition, example.PREFIX, example.TODAY
+        read_timetable(spark, folder),
+        delivery.staging["rec_trip"],
+        delivery.availabilitycondition,
+        example.PREFIX,
+        example.TODAY,
     )
 
 

@@ -137,7 +137,7 @@ def upsert_patterns(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_journeys(spark: SparkSession, folder: str) -> DataFrame:
     """Resolve each trip's calendar, pattern, timing profile and category, and load it or drop it with a reason."""
-    trips = maintain.number_journeys(
+    trips = maintain.load_journeys(
         example.new_store(spark, "journeys"), example.delivery(spark, folder), example.LOADED_AT
     )
     return trips.selectExpr("version", "line_nr", "trip_id", "departuretime AS departure_time", "outcome")

@@ -94,7 +94,7 @@ def text_records(blocks: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per record with its ``file_line``, ``raw_line`` and the named fields as text or null."""
     places = ", ".join(f"CAST(array_position(header, {literal(name)}) AS INT) - 1" for name in names)
     records = _filled_lines(blocks, f"array({places}) AS places").where("is_record")
-    fields = (f"{_field(f'places[{index}]')} AS {name}" for index, name in enumerate(names))
+    fields = (f"{_field(f'places[{index}]')} AS `{name}`" for index, name in enumerate(names))
     return records.selectExpr(*FILE, "file_line", "raw_line", *fields)
 
 

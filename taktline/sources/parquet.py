@@ -19,6 +19,9 @@ NESTED_IN = {
     "lid_travel_time_type": "lid_course",
 }
 
+# A stream works off a backlog in batches of this size, so that a stop loses little.
+BYTES_PER_BATCH = 256 * 1024**3
+
 _DECLARED = {"delivery_files": schemas.DELIVERY_FILES, **schemas.STAGING, **schemas.WAREHOUSE}
 
 
@@ -33,9 +36,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """One table as a stream of its files, by its declared schema."""
-    reader = spark.readStream.schema(_DECLARED[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    reader = spark.readStream.schema(_DECLARED[name]).options(**limit)
     # The file source refuses the path of a single file, but follows a glob that matches one.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 

@@ -132,8 +132,10 @@ class Draft(Release):
     """A release being written. It reads its own writes; nobody else does before ``publish``."""
 
     def declare(self, name: str, schema: StructType) -> None:
-        """Add an empty table, unless there is one of that name."""
-        self.stored.setdefault(name, StoredTable(schema))
+        """Make sure that a table exists and has these columns. A new column is null in the stored rows."""
+        table = self.stored.get(name) or StoredTable(schema)
+        added = [field for field in schema if field.name not in table.schema.names]
+        self.stored[name] = replace(table, schema=StructType([*table.schema, *added]))
 
     def adopt(self, name: str, schema: StructType, path: str) -> None:
         """Let a table start with Parquet data that lies elsewhere. That data is only ever read."""

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 Tables = Mapping[str, DataFrame]
 Share = Callable[[DataFrame], DataFrame]
 
+MAX_CONCURRENT_ACTIONS = 20
+
 
 class LazyTables(Mapping[str, DataFrame]):
     """Tables that are opened on first use, so a job lists only the folders it reads."""
@@ -66,8 +68,7 @@ def for_each(spark: SparkSession, names: Iterable[str], action: Callable[[str],
 
     The threads inherit the caller's job group, which keeps the whole job cancellable.
     """
-    names = list(names)
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max_workers=max(len(names), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_ACTIONS) as pool:
         running = {name: pool.submit(contextvars.copy_context().run, inherit(action), name) for name in names}
         return {name: future.result() for name, future in running.items()}

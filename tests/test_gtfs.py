@@ -85,9 +85,9 @@ def test_blocks(spark):
     journeys = [{"blockref": block, "departuretime": time} for block, times in departures.items() for time in times]
     journeys[-1]["privatecode"] = "COACH:1ä2:9"
     stored = timetable(
-        spark, journey=[
-            {"id": number, **journey} for number, journey in enumerate(journeys)
-        ], pointintimedemandgroup=profile(1, [0, 100, 90])
+        spark,
+        journey=[{"id": number, **journey} for number, journey in enumerate(journeys)],
+        pointintimedemandgroup=profile(1, [0, 100, 90]),
     )
     assert [
         conflicts for _, conflicts in rows(blocks.block_coherence(stored), "blockref", "conflicts")

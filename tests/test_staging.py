@@ -89,9 +89,20 @@ def test_staging_again_replaces_just_that_delivery(spark, tmp_path):
         ";9x;1;;Hbf;;surplus",
     )
 
-    again = files(spark, ("rec_stop.din", "VERSION;STOP_NR\n2;70"), ("fares.din", "CODE;;CODE;ZONE\n007;x;8;"))
-    staged = stage.stage_files(again, store)
+    staged = stage.stage_files(files(spark, ("rec_stop.din", "VERSION;STOP_NR\n2;70")), store)
     assert rows(staged["rec_stop"], "delivery_id", "stop_nr") == [(1, 70)]
     assert rows(staged["branch"], "delivery_id", "branch_nr") == [(2, 5)]
     assert staged[stage.QUARANTINE].isEmpty()
-    assert rows(stage.other_table(staged, "fares", ["code", "zone"]), "code", "zone") == [("007", None)]
+
+
+def test_unknown_files_are_staged_as_text(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    stage.stage_files(files(spark, ("fares.v2.din", "CODE;\n007;", {"delivery_id": 2}), ("notes.din", "A\n1")), store)
+    odd = [("../odd name.din", "A\n1"), ("twice.din", "FILE_LINE;;FILE_LINE;Ä\n01;x;2;")]
+    staged = stage.stage_files(files(spark, ("fares.din", "FROM;CODE\nSüd;08"), *odd), store)
+    assert rows(staged["text_fares"], "delivery_id", "code", "`from`") == [(1, "08", "Süd"), (2, "007", None)]
+    assert staged["text_notes"].isEmpty()
+    assert dict(rows(staged[stage.OTHER_RECORDS], "file_name", "fields")) == {
+        "../odd name.din": {"a": "1"},
+        "twice.din": {"file_line": "01", "ä": None},
+    }
