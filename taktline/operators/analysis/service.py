@@ -35,8 +35,8 @@ def departure_board(warehouse: Tables, day: date) -> DataFrame:
             f"departuretime - days_back * {SECONDS_PER_DAY} AS start",
         )
     )
-    available = views.service_days(warehouse).where(f"service_date <= {literal(day)}")
-    dated = materialize(lookup(candidates, available, [*CONDITION, "service_date"], "left_semi"))
+    with_days = lookup(candidates, views.condition_days(warehouse), CONDITION)
+    dated = materialize(with_days.where("array_contains(days, service_date)").drop("days"))
     calls = views.calls_of(warehouse, views.runs_of(dated)).where("forboarding")
     patterns = warehouse["journeypattern"].selectExpr("id AS journeypatternref", "destination AS pattern_destination")
     departures = (

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from taktline.functions.literals import recode
 from taktline.functions.modes import ROUTE_TYPES
 from taktline.operators import views
-from taktline.operators.merge.network import lines_of_routes
 from taktline.operators.relational import aggregate, first_per_key
 from taktline.tables import Tables
 
@@ -32,7 +31,7 @@ def agency_revisions(warehouse: Tables) -> DataFrame:
 
 def all_routes(warehouse: Tables) -> DataFrame:
     """One GTFS route per line. A mode that GTFS does not know leaves ``route_type`` empty."""
-    return lines_of_routes(warehouse["line_route"]).selectExpr(
+    return views.lines_of_routes(warehouse["line_route"]).selectExpr(
         "id AS route_id",
         "operator_key AS agency_id",
         "publiccode AS route_short_name",

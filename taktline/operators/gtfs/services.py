@@ -28,7 +28,7 @@ def feed_info(last_day: DataFrame, start: str, config: FeedConfig) -> DataFrame:
         f"{literal(config.feed_language)} AS feed_lang",
         f"{gtfs_date(start)} AS feed_start_date",
         f"{gtfs_date('last_day')} AS feed_end_date",
-        f"CAST({config.feed_version} AS BIGINT) AS feed_version",
+        f"CAST({literal(config.feed_version)} AS BIGINT) AS feed_version",
     )
 
 

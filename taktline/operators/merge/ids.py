@@ -46,13 +46,16 @@ def highest_ids(warehouse: Tables, *entities: str) -> dict[str, int]:
     return highest
 
 
-def with_new_ids(rows: DataFrame, key: str, highest_id: int, existing: str = "NULL") -> DataFrame:
+def with_new_ids(
+    rows: DataFrame, key: str, highest_id: int, existing: str = "NULL", neighbourhood: str | None = None
+) -> DataFrame:
     """Add a unique ``id`` above ``highest_id``, except where the column ``existing`` has one.
 
-    Rows are hashed into buckets by the columns ``key``, which identify a row, and each bucket hands out
-    every 65,536th id. So ids stay nearly dense, and a retried task hands out the same ones again.
+    Rows are hashed into buckets by ``key``, which identifies a row, and each bucket hands out every
+    65,536th id in key order. So no task waits for another, and a retried one hands out the same ids again.
+    Rows that are equal in the expression ``neighbourhood`` share a bucket, and so end up side by side.
     """
     turn = f"row_number() OVER (PARTITION BY _bucket ORDER BY {existing} IS NOT NULL, {key}) - 1L"
-    return rows.selectExpr("*", f"pmod(xxhash64({key}), {ID_BUCKETS}) AS _bucket").selectExpr(
+    return rows.selectExpr("*", f"pmod(xxhash64({neighbourhood or key}), {ID_BUCKETS}) AS _bucket").selectExpr(
         "* EXCEPT (_bucket)", f"coalesce({existing}, {highest_id + 1} + ({turn}) * {ID_BUCKETS} + _bucket) AS id"
     )

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from taktline.functions.literals import literal
-from taktline.operators.relational import aggregate, distinct, over
+from taktline.operators.relational import aggregate, distinct, first_per_key, over
 from taktline.operators.skew import lookup
 from taktline.tables import Tables
 
@@ -91,12 +91,11 @@ def active_availability(warehouse: Tables, first_day: date) -> DataFrame:
 
 def service_periods(warehouse: Tables) -> DataFrame:
     """The ``first_day``, ``last_day`` and ``day_count`` of each active condition."""
-    return aggregate(
-        service_days(warehouse),
-        CONDITION,
-        "min(service_date) AS first_day",
-        "max(service_date) AS last_day",
-        "count(*) AS day_count",
+    return condition_days(warehouse).selectExpr(
+        *CONDITION,
+        "array_min(days) AS first_day",
+        "array_max(days) AS last_day",
+        "CAST(size(days) AS BIGINT) AS day_count",
     )
 
 
@@ -107,10 +106,39 @@ def active_journeys(warehouse: Tables) -> DataFrame:
 
 def journeys_on(warehouse: Tables, day: date) -> DataFrame:
     """The real journeys with a departure time that run on one service day."""
-    running = service_days(warehouse).where(f"service_date = {literal(day)}").drop("service_date")
+    available = with_available_days(warehouse["availabilitycondition"], f"= {literal(day)}")
+    running = available.selectExpr("id AS availabilityconditionref")
     return lookup(service_journeys(warehouse).where("departuretime IS NOT NULL"), running, CONDITION, "left_semi")
 
 
+def operators_of_routes(line_route: DataFrame) -> DataFrame:
+    """The company revisions that stored routes name, each as its lowest route has it."""
+    return first_per_key(line_route.where("operatorref IS NOT NULL"), ["operatorref"], "id").selectExpr(
+        "operatorref AS id",
+        "operator_key AS operator_id",
+        "operator_name AS name",
+        "operator_url AS url",
+        "operator_timezone AS timezone",
+        "operator_phone AS phone",
+    )
+
+
+def lines_of_routes(line_route: DataFrame) -> DataFrame:
+    """The lines that stored routes name, each as its lowest route has it."""
+    return first_per_key(line_route.where("lineref IS NOT NULL"), ["lineref"], "id").selectExpr(
+        "lineref AS id",
+        "line_key AS operator_id",
+        "operatorref",
+        "operator_key",
+        "publiccode",
+        "line_name AS name",
+        "transportmode",
+        "color_shield",
+        "color_text",
+        "line_url AS url",
+    )
+
+
 def pattern_routes(warehouse: Tables, *route_columns: str) -> DataFrame:
     """Each pattern that has a stored route, with ``routeref`` and the given columns of that route."""
     patterns = warehouse["journeypattern"].selectExpr("id AS journeypatternref", "routeref")

@@ -2,7 +2,8 @@
 
 A release holds a typed table for each of the 13 known files and a table ``text_<name>`` for each other
 kind of file. Files whose names or headers cannot name a table go to ``other_records``, as maps. Beside
-these stand ``quarantine`` and ``column_profile``. Every row keeps its delivery, file and line.
+these stand ``quarantine`` and, unless ``profile`` is off, ``column_profile``, which costs a shuffle of all
+distinct values. Every record keeps its delivery, file and line.
 """
 
 from collections import defaultdict
@@ -32,24 +33,24 @@ _USABLE_COLUMN = f"name {_PLAIN} AND NOT {is_in('name', (*din.FILE, 'file_line',
 _CAN_BE_TABLE = f"{din.TABLE_NAME} {_PLAIN} AND forall(header, name -> name = '' OR {_USABLE_COLUMN})"
 
 
-def stage_files(files: DataFrame, store: TableStore) -> Release:
+def stage_files(files: DataFrame, store: TableStore, profile: bool = True) -> Release:
     """Stage a table of received files, in place of all that was staged for their deliveries before."""
     draft = store.draft()
     with scratch_scope(store.spark):
-        write_staged(draft, parse_blocks(din.blocks_of_files(files)), distinct(files, "delivery_id"))
+        write_staged(draft, parse_blocks(din.blocks_of_files(files), profile), distinct(files, "delivery_id"))
     return draft.publish()
 
 
-def stage_folders(root: str, store: TableStore) -> Release:
+def stage_folders(root: str, store: TableStore, profile: bool = True) -> Release:
     """Like ``stage_files``, for a delivery folder or a folder of them."""
     draft = store.draft()
     with scratch_scope(store.spark):
         blocks = din.blocks_of_folders(store.spark, root)
-        write_staged(draft, parse_blocks(blocks), distinct(blocks, "delivery_id"))
+        write_staged(draft, parse_blocks(blocks, profile), distinct(blocks, "delivery_id"))
     return draft.publish()
 
 
-def parse_blocks(blocks: DataFrame) -> Tables:
+def parse_blocks(blocks: DataFrame, profile: bool) -> Tables:
     """The tables that some blocks yield. The blocks are filed by table first, so each table reads only its own."""
     kind = f"if({is_in('file_name', KNOWN_FILES)}, {din.TABLE_NAME}, 'other') AS kind"
     filed = materialize(blocks.selectExpr("*", kind), "kind")
@@ -70,8 +71,9 @@ def parse_blocks(blocks: DataFrame) -> Tables:
         **{TEXT_PREFIX + name: partial(text_table, name) for name in layouts},
         OTHER_RECORDS: lambda: din.untyped_records(others.where(f"NOT {is_table(*layouts)}")),
         QUARANTINE: lambda: quarantined(typed.values()),
-        COLUMN_PROFILE: lambda: din.profile_columns(filed),
     }
+    if profile:
+        untyped[COLUMN_PROFILE] = lambda: din.profile_columns(filed)
     return LazyTables([*typed, *untyped], lambda name: accepted(typed[name]) if name in typed else untyped[name]())
 
 
@@ -84,7 +86,8 @@ def write_staged(draft: Draft, tables: Tables, replaced: DataFrame) -> None:
             draft.declare(name, tables[name].schema)
             draft.append(name, tables[name])
 
-    for_each(draft.store.spark, {*tables, *(name for name in draft if name.startswith(TEXT_PREFIX))}, write)
+    optional = (name for name in draft if name.startswith(TEXT_PREFIX) or name == COLUMN_PROFILE)
+    for_each(draft.store.spark, {*tables, *optional}, write)
 
 
 def accepted(typed: DataFrame) -> DataFrame:

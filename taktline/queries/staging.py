@@ -1,5 +1,7 @@
 """Queries on the raw delivered files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from taktline import schemas
@@ -37,9 +39,8 @@ def normalize_clock_times(spark: SparkSession, folder: str) -> DataFrame:
 
 def files_to_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Go from raw files through staging and a new warehouse to a written feed, and list its trips' days."""
-    files = read_table(spark, folder, "delivery_files")
-    run = fresh_folder(spark, "files-to-feed")
-    feed = batch.files_to_feed(spark, lambda store: stage.stage_files(files, store), run, example.LOAD, example.FEED)
+    stage_into = partial(stage.stage_files, read_table(spark, folder, "delivery_files"), profile=False)
+    feed = batch.files_to_feed(spark, stage_into, fresh_folder(spark, "files-to-feed"), example.LOAD, example.FEED)
     return summarize_realtime_ids(feed)
 
 

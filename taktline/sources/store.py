@@ -165,9 +165,9 @@ class Draft(Release):
         self.stored[name] = self._compacted(name, replace(table, parts=(*table.parts, part)))
         return self._read(replace(table, parts=(part,)))
 
-    def append_all(self, tables: Tables) -> None:
+    def append_all(self, tables: Tables) -> Tables:
         """``append`` to several tables, side by side."""
-        for_each(self.store.spark, tables, lambda name: self.append(name, tables[name]))
+        return for_each(self.store.spark, tables, lambda name: self.append(name, tables[name]))
 
     def rewrite(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Pass the folders that hold one of the keys through ``change``, and keep the others as they are."""

@@ -64,7 +64,8 @@ def import_complete_deliveries(
     track_deliveries(files, draft)
     current = files.join(draft[RECEIVED_FILES].selectExpr("latest.file_id"), "file_id", "left_semi")
     replaced = materialize(current.selectExpr(*din.FILE, "received_at"))
-    stage.write_staged(draft, stage.parse_blocks(din.blocks_of_files(current)), replaced.drop("received_at"))
+    parsed = stage.parse_blocks(din.blocks_of_files(current), profile=False)
+    stage.write_staged(draft, parsed, replaced.drop("received_at"))
 
     changed = aggregate(
         replaced.where(is_in("file_name", stage.KNOWN_FILES)), DELIVERY, "max(received_at) AS received_at"

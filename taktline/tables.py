@@ -4,6 +4,7 @@ import contextvars
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -23,6 +24,11 @@ class LazyTables(Mapping[str, DataFrame]):
         self._load = load
         self._loaded: dict[str, DataFrame] = {}
 
+    @classmethod
+    def of(cls, builders: Mapping[str, Callable[[], DataFrame]]) -> "LazyTables":
+        """Tables that each have a function of their own."""
+        return cls(builders, lambda name: builders[name]())
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._names:
             raise KeyError(name)
@@ -63,12 +69,18 @@ def unshared(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def for_each(spark: SparkSession, names: Iterable[str], action: Callable[[str], Any]) -> dict[str, Any]:
-    """Run one Spark action per name at the same time, so small tables do not leave the cluster idle.
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at the same time, so that small tables do not leave the cluster idle.
 
     The threads inherit the caller's job group, which keeps the whole job cancellable.
     """
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_ACTIONS) as pool:
-        running = {name: pool.submit(contextvars.copy_context().run, inherit(action), name) for name in names}
-        return {name: future.result() for name, future in running.items()}
+        running = [pool.submit(contextvars.copy_context().run, inherit(action)) for action in actions]
+        return [future.result() for future in running]
+
+
+def for_each(spark: SparkSession, names: Iterable[str], action: Callable[[str], Any]) -> dict[str, Any]:
+    """Run an action for all names ``together``, and return its results by name."""
+    names = list(names)
+    return dict(zip(names, together(spark, *(partial(action, name) for name in names))))

@@ -1,6 +1,8 @@
 import random
 
-from taktline.operators.analysis import quality, service
+import pytest
+
+from taktline.operators.analysis import estimates, quality, service
 from tests.builders import calendar, march, pattern, profile, rows, timetable
 
 
@@ -61,3 +63,19 @@ def test_duplicates_match_a_comparison_of_all_pairs(spark):
             shared = {day for _, day in clashes}
             expected.append((number, min(clashes)[0], len(shared), march(min(shared))))
     assert rows(quality.duplicate_journeys(stored)) == expected
+
+
+def test_reloads_and_second_visits_are_calls_but_not_further_trips(spark):
+    keys = ["", "a", "A", *map(str, range(20_000))]
+    journeys = [{"id": number, "operator_id": key} for number, key in enumerate(keys)]
+    reloads = [
+        {"id": -number, "operator_id": key, "journeypatternref": 2} for number, key in enumerate(keys[:3] * 2, 1)
+    ]
+    stored = timetable(
+        spark,
+        journey=[*journeys, *reloads, {"id": -99, "operator_id": "virtual", "journeypatternref": 2, "isvirtual": None}],
+        pointinjourneypattern=pattern(1, [1, 2]) + pattern(2, [1, 3, 4]),
+        pointintimedemandgroup=profile(1, [0, 60]),
+        stopplace=[{"id": 1, "stoparearef": 9}, {"id": 2, "stoparearef": 9}, {"id": 3}, {"id": 4}],
+    )
+    assert rows(estimates.station_trips(stored)) == [(3, 6, 3), (9, 40_012, pytest.approx(20_003, rel=0.04))]

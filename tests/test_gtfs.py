@@ -27,7 +27,7 @@ def test_any_text_and_small_numbers_survive_the_files(spark, tmp_path):
         '\\"',
         "two\nlines",
         "cr\rlf\r\n",
-        "#1",
+        '#\0"',
         "🚋",
         "null",
         None,

@@ -9,9 +9,10 @@ from taktline.operators import views
 from taktline.operators.analysis.service import datasource_daily_journeys
 from taktline.operators.merge import notices, versions
 from taktline.operators.merge.ids import highest_ids
-from taktline.plans import load, maintain
+from taktline.plans import convert, load, maintain
 from taktline.plans.warehouse import Warehouse, used_ids
 from taktline.queries import example
+from taktline.sources.store import TableStore
 from tests.builders import NOON, calendar, delivery, march, rows, staging, stored_warehouse, timetable, values
 
 OPTIONS = load.LoadOptions(NOON)
@@ -77,6 +78,27 @@ def test_a_strict_load_that_fails_leaves_the_warehouse_as_it_was(spark, tmp_path
     assert rows(datasource_daily_journeys(warehouse.latest())) == [("X", march(9), 1)]
 
 
+def test_a_written_model_loads_and_shows_only_once_published(spark, tmp_path):
+    model = convert.convert_delivery(two_stop_line(spark), TableStore(spark, str(tmp_path / "model")), "X")
+    assert model["notice"].isEmpty() and values(model["administrativezone"], "operator_id") == ["X"]
+    old = [calendar(1, [9], datasource="X")]
+    warehouse = stored_warehouse(spark, tmp_path / "warehouse", availabilitycondition=old, journey=[{}])
+    draft = warehouse.draft()
+    load.load_model(draft, {**model, "operator": model["operator"].limit(0)}, OPTIONS)
+    assert values(datasource_daily_journeys(warehouse.latest()), "service_date") == [march(9)]
+    assert values(datasource_daily_journeys(draft.publish()), "service_date") == [march(1), march(2), march(3)]
+    assert rows(draft[load.UNRESOLVED_REFERENCES]) == [("line", "X:1:1", "operatorref", "X:1")]
+
+
+def test_a_rejected_version_stays_in_force_as_it_was_stored(spark, tmp_path):
+    stored = [calendar(number, [9], datasource="X", version_key=f"X:{number}") for number in (1, 2)]
+    warehouse = stored_warehouse(spark, tmp_path, availabilitycondition=stored)
+    undated = {**two_stop_line(spark), "set_version": staging(spark, set_version=[{}])["set_version"]}
+    loaded = load.import_delivery(undated, warehouse, "X", replace(OPTIONS, screen=True))
+    assert values(views.active_conditions(loaded), "id") == [1]
+    assert loaded["journey"].isEmpty()
+
+
 def test_new_ids_lie_above_references_that_point_nowhere(spark):
     stored = timetable(spark, availabilitycondition=[{"id": 5}], journey=[{"availabilityconditionref": 70}])
     assert highest_ids(stored, "availabilitycondition", "line") == {"availabilitycondition": 70, "line": 0}
