@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from taktline.functions.clock import clock_text
 from taktline.functions.literals import recode
 from taktline.operators import views
-from taktline.operators.relational import so_far
+from taktline.operators.relational import aggregate, so_far
 from taktline.operators.skew import fan_out, lookup
 from taktline.tables import Tables
 
@@ -48,11 +48,10 @@ def rebased(calls: DataFrame) -> DataFrame:
 def stop_times(journeys: DataFrame, calls: DataFrame, headsign: str, distance: str) -> DataFrame:
     """One row per journey and call of its run; ``headsign`` and ``distance`` are expressions on the calls.
 
-    This is the largest table by far. It comes out of one join of the journeys with finished calls and
-    is never shuffled itself.
+    This is the largest table by far, and it is neither shuffled nor sorted: each journey is joined to
+    its run's finished list of calls, so a trip's rows come out together and in order.
     """
-    finished = calls.selectExpr(
-        *views.RUN,
+    call = (
         "pointorder",
         "pointref",
         "arrives",
@@ -65,7 +64,9 @@ def stop_times(journeys: DataFrame, calls: DataFrame, headsign: str, distance: s
         f"{distance} AS shape_dist_traveled",
         "fareunitspassed AS fare_units_traveled",
     )
-    return fan_out(journeys, finished, views.RUN, spread_by="id").selectExpr(
+    lists = aggregate(calls, views.RUN, f"sort_array(collect_list(struct({', '.join(call)}))) AS calls")
+    joined = fan_out(journeys, lists, views.RUN, spread_by="id")
+    return joined.selectExpr("id", "departuretime", "ondemand", "inline(calls)").selectExpr(
         "id AS trip_id",
         "pointorder AS stop_sequence",
         "pointref AS stop_id",

@@ -35,7 +35,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 def fan_out(
     rows: DataFrame, details: DataFrame, keys: Sequence[str], spread_by: str, typical_details: int = 25
 ) -> DataFrame:
-    """Inner-join each row to its many details, salting hot keys by the columns ``spread_by``.
+    """Inner-join each row to its many details, or to a list of them, salting hot keys by ``spread_by``.
 
     Adaptive execution measures what goes into a join, not what comes out, so it misses a key that
     only becomes heavy by multiplying, and it merges partitions that are about to grow. So the number of

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -18,5 +20,9 @@ SETTINGS = {
 
 
 def build_session(app_name: str = "taktline", overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or fetch a session. Master, memory and checkpoint folder come from the cluster."""
-    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+    """Start or fetch a session. Master, memory, partitions and checkpoint folder come from the cluster."""
+    spark = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        spark.conf.set(PARTITIONS_SETTING, context.defaultParallelism)
+    return spark

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from taktline.errors import MissingInputError
 from taktline.functions.literals import first_label, literal
 from taktline.functions.text import lower_latin
 from taktline.operators.relational import aggregate, evaluated_once, so_far
@@ -21,16 +22,21 @@ from taktline.sources.scratch import materialize
 
 FILE = ("delivery_id", "file_name")
 SUFFIX = ".din"
-BLOCK_LINES = 10_000
+# Small enough that a reader's batch of a few thousand blocks fits in memory.
+BLOCK_LINES = 500
 TABLE_NAME = "substring_index(file_name, '.', 1)"
 
 _FIRST_FILLED = "CAST(array_position(transform(lines, line -> trim(line) != ''), true) AS INT)"
 
 
 def latest_copies(files: DataFrame) -> DataFrame:
-    """Of files sent several times, the copy received last. The choice does not read the contents."""
+    """Of files sent several times, the copy received last.
+
+    The choice does not read the contents. It is written down first, so that Spark knows its size and
+    leaves the contents unshuffled if it is small.
+    """
     newest = aggregate(files, FILE, "max_by(file_id, struct(received_at, file_id)) AS file_id")
-    return files.join(newest.select("file_id"), "file_id", "left_semi")
+    return files.join(materialize(newest.select("file_id")), "file_id", "left_semi")
 
 
 def blocks_of_files(files: DataFrame) -> DataFrame:
@@ -54,8 +60,11 @@ def blocks_of_folders(spark: SparkSession, root: str) -> DataFrame:
 
     A folder is a delivery. Its name is the ``delivery_id`` if it is a number, and is hashed otherwise.
     """
-    is_one_delivery = any(name.endswith(SUFFIX) for name in SharedPath(spark, root).child_names())
-    text = spark.read.text(root if is_one_delivery else f"{root}/*", lineSep="\n", pathGlobFilter=f"*{SUFFIX}")
+    names = SharedPath(spark, root).child_names()
+    if not names:
+        raise MissingInputError(f"there are no deliveries in {root}")
+    folders = [root] if any(name.endswith(SUFFIX) for name in names) else [f"{root}/{name}" for name in names]
+    text = spark.read.text(folders, lineSep="\n", pathGlobFilter=f"*{SUFFIX}")
     lines = text.selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS split_start",

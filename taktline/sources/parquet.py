@@ -1,6 +1,7 @@
 """Folders that hold one ``<table>.parquet`` file or dataset per table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from taktline import schemas
@@ -34,12 +35,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(_DECLARED[name]).parquet(table_path(folder, name))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """One table as a stream of its files, by its declared schema."""
+def stream_reader(spark: SparkSession, name: str, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader for a stream of a table's files, by its declared schema."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
-    reader = spark.readStream.schema(_DECLARED[name]).options(**limit)
+    return spark.readStream.schema(_DECLARED[name]).options(**limit)
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """One table as a stream of its files."""
     # The file source refuses the path of a single file, but follows a glob that matches one.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return stream_reader(spark, name, files_per_batch).parquet(f"{folder}/{{{name}.parquet}}")
 
 
 def read_timetable(spark: SparkSession, folder: str) -> Tables:

@@ -146,6 +146,16 @@ def test_fewest_boardings(spark, network):
     assert rows(reach.fewest_boardings(network.stored(spark))) == sorted((*found, origin) for found in expected.items())
 
 
+def test_a_search_takes_as_many_rides_as_it_needs(spark):
+    stored = timetable(
+        spark,
+        stopplace=[{"id": stop} for stop in range(27)],
+        pointinjourneypattern=[point for number in range(26) for point in pattern(number, [number, number + 1])],
+        journey=[{"id": number, "journeypatternref": number} for number in range(26)],
+    )
+    assert rows(reach.fewest_boardings(stored)) == [(stop, stop - 1, 1) for stop in range(1, 27)]
+
+
 def test_shortest_ride_times(spark, network):
     hops = [
         (one["station"], other["station"], max(other["arrival"] - one["departure"], 0))

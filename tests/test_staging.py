@@ -67,7 +67,7 @@ def test_only_the_latest_copy_of_a_din_file_is_profiled(spark):
 
 def test_a_long_file_reads_alike_from_a_table_and_from_many_splits(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "30000"})
-    count = 2 * din.BLOCK_LINES + 17
+    count = 40 * din.BLOCK_LINES + 17
     text = " \r\n" * 11_000 + "NAME;NUMBER;\r\n" + "".join(f"Tür;{number};\r\n" for number in range(count))
     (tmp_path / "42").mkdir()
     (tmp_path / "42" / "long list.din").write_bytes(text.encode("latin-1"))
