@@ -8,7 +8,7 @@ from taktline.functions.clock import SECONDS_PER_DAY
 from taktline.functions.keys import CONDITION_KEY, LINE_KEY
 from taktline.functions.literals import literal
 from taktline.operators import views
-from taktline.operators.relational import aggregate, over, so_far, union_all
+from taktline.operators.relational import aggregate, so_far, union_all
 from taktline.operators.skew import fan_out, lookup, running_total
 from taktline.operators.views import CONDITION, PATTERN, PROFILE, RUN
 from taktline.sources.scratch import materialize
@@ -110,34 +110,25 @@ def delivery_service_changes(
 def stop_headways(warehouse: Tables, day: date) -> DataFrame:
     """Per line and stop on one service day: its departures, and the longest and median gap between them.
 
-    Equal times are merged before the window, which therefore holds one row per second at most.
+    Departures are shuffled as sets of times, which hold one entry per second at most, whatever the line.
     """
     journeys = views.journeys_on(warehouse, day)
     starts = aggregate(journeys, [*RUN, "departuretime"], "count(*) AS copies")
     runs = lookup(views.runs_of(journeys), views.pattern_lines(warehouse), PATTERN)
     calls = views.calls_of(warehouse, runs).where("forboarding")
-    served = ["lineref", "stop_id"]
-    times = aggregate(
+    served = aggregate(
         fan_out(starts, calls, RUN, spread_by="departuretime"),
-        ["lineref", "pointref AS stop_id", "departuretime + departs AS departure"],
-        "sum(copies) AS copies",
-    )
-    gaps = aggregate(
-        times.selectExpr("*", f"departure - lag(departure) {over(served, 'departure')} AS gap"),
-        [*served, "gap"],
-        "count(*) AS occurrences",
+        ["lineref", "pointref AS stop_id"],
         "sum(copies) AS departures",
-        "min(departure) AS first_departure",
-        "max(departure) AS last_departure",
+        "sort_array(collect_set(departuretime + departs)) AS times",
     )
-    return aggregate(
-        gaps,
-        served,
-        "sum(departures) AS departures",
-        "min(first_departure) AS first_departure",
-        "max(last_departure) AS last_departure",
-        "max(gap) AS max_gap",
-        "percentile(gap, 0.5, occurrences) AS median_gap",
+    gaps = "sort_array(transform(slice(times, 2, size(times)), (later, place) -> later - times[place])) AS gaps"
+    return served.selectExpr("*", gaps).selectExpr(
+        "* EXCEPT (times, gaps)",
+        "array_min(times) AS first_departure",
+        "array_max(times) AS last_departure",
+        "array_max(gaps) AS max_gap",
+        "(get(gaps, shiftright(size(gaps) - 1, 1)) + get(gaps, shiftright(size(gaps), 1))) / 2 AS median_gap",
     )
 
 
