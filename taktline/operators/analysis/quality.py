@@ -29,12 +29,16 @@ def duplicate_journeys(warehouse: Tables) -> DataFrame:
     leaders = aggregate(suspects, _GROUP, "min(id) AS leader")
     dated = lookup(leaders, views.service_periods(warehouse), CONDITION)
     verdicts = dated.join(_lost_days(leaders, warehouse), "leader", "left")
-    return lookup(suspects, verdicts, _GROUP).selectExpr(
-        "id AS journey_id",
-        "least(leader, lost_to) AS duplicate_of",
-        "if(id = leader, lost_days, day_count) AS shared_days",
-        "if(id = leader, first_lost_day, first_day) AS first_shared_day",
-    ).where("duplicate_of < journey_id")
+    return (
+        lookup(suspects, verdicts, _GROUP)
+        .selectExpr(
+            "id AS journey_id",
+            "least(leader, lost_to) AS duplicate_of",
+            "if(id = leader, lost_days, day_count) AS shared_days",
+            "if(id = leader, first_lost_day, first_day) AS first_shared_day",
+        )
+        .where("duplicate_of < journey_id")
+    )
 
 
 def _lost_days(leaders: DataFrame, warehouse: Tables) -> DataFrame:
@@ -86,13 +90,16 @@ def transfer_waits(warehouse: Tables) -> DataFrame:
         {"unresolved": "wait_seconds IS NULL", "no_common_day": "shared_days = 0", "missed": "wait_seconds < 0"},
         otherwise="'ok'",
     )
-    return entries.selectExpr(
-        "journeyref AS journey_id",
-        "entry_no",
-        "onward_id",
-        "(onward_departuretime + onward_departs) - (departuretime + arrives) AS wait_seconds",
-        "CAST(coalesce(array_size(array_intersect(days, onward_days)), 0) AS BIGINT) AS shared_days",
-    ).selectExpr("*", f"{status} AS status")
+    return (
+        entries.selectExpr(
+            "journeyref AS journey_id",
+            "entry_no",
+            "onward_id",
+            "(onward_departuretime + onward_departs) - (departuretime + arrives) AS wait_seconds",
+            "CAST(coalesce(array_size(array_intersect(days, onward_days)), 0) AS BIGINT) AS shared_days",
+        )
+        .selectExpr("*", f"{status} AS status")
+    )
 
 
 def timetable_defects(warehouse: Tables, max_speed: float = MAX_METRES_PER_SECOND) -> DataFrame:

@@ -15,55 +15,56 @@ from taktline.tables import Tables
 def similar_patterns(warehouse: Tables, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
     """Every pair of patterns of different lines whose station sets have at least this Jaccard similarity.
 
-    Equal sets are searched once. Similar sets are paired by line before they are paired by pattern, so
-    any number of copies within one line costs nothing.
+    Equal sets are searched once, and at every step a pattern meets another *line* before it meets that
+    line's patterns. So any number of copies and variants within one line are never paired with each other.
     """
     served = views.scheduled_points(warehouse).join(views.pattern_lines(warehouse), list(PATTERN))
     patterns = aggregate(served, [*PATTERN, "lineref"], "sort_array(collect_set(station)) AS stations")
-    named = materialize(
-        lookup(patterns, aggregate(patterns, ["stations"], "min(journeypatternref) AS set_id"), ["stations"])
+    sets = aggregate(
+        patterns, ["stations"], "min(journeypatternref) AS set_id", "min(lineref) < max(lineref) AS on_many_lines"
     )
-    sets = named.where("journeypatternref = set_id").selectExpr("set_id", "stations")
-
-    lines = distinct(named, "set_id", "lineref")
-    line_pairs = lookup(
-        lookup(similar_sets(sets, threshold), lines.toDF("set_a", "line_a"), ["set_a"]),
-        lines.toDF("set_b", "line_b"),
-        ["set_b"],
+    named = materialize(lookup(patterns, sets, ["stations"]))
+    owner = "struct(on_many_lines, if(on_many_lines, set_id, lineref) AS id) AS owner"
+    similar = _similar_sets(
+        named.where("journeypatternref = set_id").selectExpr("set_id", owner, "stations"), threshold
     )
-    line_pairs = line_pairs.where("if(set_a = set_b, line_a < line_b, line_a != line_b)")
+
     members = named.selectExpr("set_id", "lineref", "journeypatternref")
-    pairs = lookup(line_pairs, members.toDF("set_a", "line_a", "one"), ["set_a", "line_a"])
-    pairs = lookup(pairs, members.toDF("set_b", "line_b", "other"), ["set_b", "line_b"])
-    return pairs.selectExpr(
+    offers = materialize(lookup(members.toDF("set_a", "line_a", "one"), similar, ["set_a"]))
+    lines = distinct(named, "set_id AS set_b", "lineref AS line_b")
+    other_lines = fan_out(offers, lines, ["set_b"], spread_by="one")
+    wanted = other_lines.where("if(set_a = set_b, line_a < line_b, line_a != line_b)")
+    return lookup(wanted, members.toDF("set_b", "line_b", "other"), ["set_b", "line_b"]).selectExpr(
         "least(one, other) AS pattern_a", "greatest(one, other) AS pattern_b", "shared_stations", "similarity"
     )
 
 
-def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """All pairs ``set_a <= set_b`` that reach the threshold, by prefix filtering (Chaudhuri et al. 2006).
+def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each pair of sets that reaches the threshold, once, by prefix filtering (Chaudhuri et al. 2006).
 
     With every set ordered from its rarest station on, two sets can only be similar enough if they share
-    one of their first few. So busy stations, which come last, never make candidates, and none is missed.
+    one of their first few. So busy stations, which come last, make no candidates, and none is missed.
+    Sets with one ``owner`` are not paired, except that a set on many lines is paired with itself.
     """
     part, whole = threshold.numerator, threshold.denominator
-    members = sets.selectExpr("set_id", "explode(stations) AS station")
+    members = sets.selectExpr("set_id", "owner", "explode(stations) AS station")
     rated = lookup(members, aggregate(members, ["station"], "count(*) AS frequency"), ["station"])
-    ordered = aggregate(rated, ["set_id"], "sort_array(collect_list(struct(frequency, station))).station AS stations")
-    spare = f"CAST(size(stations) * {whole - part} DIV {whole} AS INT)"
-    probes = materialize(ordered.selectExpr("*", f"slice(stations, 1, {spare} + 1) AS rarest")).selectExpr(
-        "*", "explode(rarest) AS station"
-    )
+    by_rarity = "sort_array(collect_list(struct(frequency, station))).station AS stations"
+    ordered = materialize(aggregate(rated, ["set_id", "owner"], by_rarity))
+    rarest = f"slice(stations, 1, CAST(size(stations) * {whole - part} DIV {whole} AS INT) + 1)"
+    probes = ordered.selectExpr("*", f"{rarest} AS rarest", f"explode({rarest}) AS station")
 
-    left, right = (probes.toDF(f"set_{side}", f"stations_{side}", f"rarest_{side}", "station") for side in "ab")
-    sizes = "size(stations_a), size(stations_b)"
-    candidates = (
-        fan_out(left, right, ["station"], spread_by="set_a", typical_details=250)
-        .where(f"set_a <= set_b AND least({sizes}) * {whole} >= greatest({sizes}) * {part}")
-        .where("station = get(array_intersect(rarest_a, rarest_b), 0)")
+    left, right = (
+        probes.toDF(f"set_{side}", f"owner_{side}", f"stations_{side}", f"rarest_{side}", "station") for side in "ab"
     )
+    owners = fan_out(left, distinct(right, "station", "owner_b"), ["station"], spread_by="set_a", typical_details=250)
+    foreign = owners.where("owner_a < owner_b OR owner_a = owner_b AND owner_a.on_many_lines")
+    sizes = "size(stations_a), size(stations_b)"
     return (
-        candidates.selectExpr("*", "CAST(size(array_intersect(stations_a, stations_b)) AS BIGINT) AS shared_stations")
+        lookup(foreign, right, ["station", "owner_b"])
+        .where(f"least({sizes}) * {whole} >= greatest({sizes}) * {part}")
+        .where("station = get(array_intersect(rarest_a, rarest_b), 0)")
+        .selectExpr("*", "CAST(size(array_intersect(stations_a, stations_b)) AS BIGINT) AS shared_stations")
         .selectExpr("*", "size(stations_a) + size(stations_b) - shared_stations AS all_stations")
         .where(f"shared_stations * {whole} >= all_stations * {part}")
         .selectExpr("set_a", "set_b", "shared_stations", "shared_stations / all_stations AS similarity")

@@ -41,9 +41,10 @@ def network_components(warehouse: Tables) -> DataFrame:
     """The pieces into which the stations fall when patterns connect them, in either direction."""
     hub = "min(station) OVER (PARTITION BY journeypatternref) AS b"
     edges = views.scheduled_points(warehouse).selectExpr("station AS a", hub)
-    return label_components(
-        distinct(views.scheduled_stops(warehouse), "station AS node"), edges
-    ).withColumnRenamed("node", "station")
+    return (
+        label_components(distinct(views.scheduled_stops(warehouse), "station AS node"), edges)
+        .withColumnRenamed("node", "station")
+    )
 
 
 def _chained(first: DataFrame, then: DataFrame) -> DataFrame:

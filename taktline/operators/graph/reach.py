@@ -50,9 +50,11 @@ def fewest_boardings(warehouse: Tables) -> DataFrame:
     def ride(frontier: DataFrame) -> DataFrame:
         boardings = lookup(points.where("forboarding"), frontier, ["station"])
         boarded = aggregate(boardings, PATTERN, "min(pointorder) AS boarded_at", "min(label) + 1 AS label")
-        return points.join(boarded, list(PATTERN)).where(
-            "foralighting AND pointorder > boarded_at"
-        ).selectExpr("station", "label")
+        return (
+            points.join(boarded, list(PATTERN))
+            .where("foralighting AND pointorder > boarded_at")
+            .selectExpr("station", "label")
+        )
 
     reached = improve_until_stable(busiest.selectExpr("station", "0 AS label"), ride)
     origin = reached.where("label = 0").selectExpr("min(station)").scalar()
@@ -83,10 +85,9 @@ def shortest_ride_times(warehouse: Tables, origins: DataFrame) -> DataFrame:
 
     def ride(frontier: DataFrame) -> DataFrame:
         start = "struct(label.seconds - elapsed AS seconds, label.origin AS origin)"
-        boardings = lookup(chains, frontier, ["station"]).selectExpr(*RUN, "pointorder", f"{start} AS start")
-        boarded = chains.join(boardings, list(RUN), "left_semi").join(boardings, [*RUN, "pointorder"], "left")
         return (
-            boarded.selectExpr("*", f"min(start) {so_far(RUN, 'pointorder')} AS best")
+            lookup(chains, frontier, ["station"], "left")
+            .selectExpr("*", f"min(if(label IS NULL, NULL, {start})) {so_far(RUN, 'pointorder')} AS best")
             .where("best IS NOT NULL")
             .selectExpr("station", "struct(best.seconds + elapsed AS seconds, best.origin AS origin) AS label")
         )
@@ -124,9 +125,10 @@ def earliest_arrivals(
         # Where times run backwards, a call may be reached before an earlier one is left; that is no ride.
         earliest = "array_min(filter(boardings, at -> at.pointorder < pointorder AND at.departs <= arrives).caught)"
         reached = calls.where("foralighting").join(boarded, list(RUN))
-        return reached.selectExpr(
-            "station", f"{earliest} + arrives + {change_seconds} AS label"
-        ).where("label IS NOT NULL")
+        return (
+            reached.selectExpr("station", f"{earliest} + arrives + {change_seconds} AS label")
+            .where("label IS NOT NULL")
+        )
 
     # A label is the second at which one is ready to board. Only at an origin is that no later than arriving.
     ready = improve_until_stable(origins.selectExpr("station", f"{start_second}L AS label"), ride)

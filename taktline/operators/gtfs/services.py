@@ -13,9 +13,10 @@ from taktline.tables import Tables
 
 def last_available_day(warehouse: Tables, prefix: str) -> DataFrame:
     """One row: the ``last_day`` on which any condition whose key starts with the prefix is available."""
-    entries = warehouse["availabilitycondition"].where(
-        starts_with("operator_id", prefix)
-    ).selectExpr("inline(validdays)")
+    entries = (
+        warehouse["availabilitycondition"].where(starts_with("operator_id", prefix))
+        .selectExpr("inline(validdays)")
+    )
     return entries.where("isavailable").selectExpr("max(validdate) AS last_day")
 
 

@@ -29,9 +29,10 @@ TIMING_GROUP_SLOTS = 8
 
 def run_time_examples(staging: Tables) -> DataFrame:
     """One row per timing entry whose hop has a known length, with the commonest ``mode`` of its line's trips."""
-    hops = measure_course(
-        route_course(staging["lid_course"]), staging["rec_stopping_points"]
-    ).where("hop_metres IS NOT NULL")
+    hops = (
+        measure_course(route_course(staging["lid_course"]), staging["rec_stopping_points"])
+        .where("hop_metres IS NOT NULL")
+    )
     entries = aggregate(staging["lid_travel_time_type"], EXAMPLE, "max(tt_rel) AS tt_rel")
     described = vehicle_types(staging["set_vehicle_type"]).where("veh_type_text IS NOT NULL")
     vehicles = lookup(aggregate(staging["rec_trip"], [*LINE, "veh_type_nr"], "count(*) AS trips"), described, VEHICLE)

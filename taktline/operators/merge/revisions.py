@@ -53,8 +53,11 @@ def resolve(rows: DataFrame, column: str, target: DataFrame, *carried: str) -> D
 def unresolved(resolved: DataFrame, entity: str, columns: Sequence[str], key: str = "operator_id") -> DataFrame:
     """The references in ``columns`` that named a key for which ``resolve`` found no id."""
     misses = ", ".join(f"'{column}', if({column} IS NULL, {column}_key, NULL)" for column in columns)
-    return resolved.selectExpr(
-        f"'{entity}' AS entity",
-        f"{key} AS natural_key",
-        f"stack({len(columns)}, {misses}) AS (column_name, missing_key)",
-    ).where("missing_key IS NOT NULL")
+    return (
+        resolved.selectExpr(
+            f"'{entity}' AS entity",
+            f"{key} AS natural_key",
+            f"stack({len(columns)}, {misses}) AS (column_name, missing_key)",
+        )
+        .where("missing_key IS NOT NULL")
+    )

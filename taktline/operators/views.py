@@ -186,13 +186,16 @@ def calls_of(warehouse: Tables, runs: DataFrame) -> DataFrame:
 def hops_of(calls: DataFrame) -> DataFrame:
     """Each call but a run's first, with where it comes from and the ``run_seconds`` and ``run_metres`` since."""
     along = over(RUN, "pointorder")
-    return calls.selectExpr(
-        "*",
-        f"lag(pointref) {along} AS from_pointref",
-        f"lag(station) {along} AS from_station",
-        f"arrives - lag(departs) {along} AS run_seconds",
-        f"CAST(distancefromstartroute AS BIGINT) - lag(distancefromstartroute) {along} AS run_metres",
-    ).where("from_pointref IS NOT NULL")
+    return (
+        calls.selectExpr(
+            "*",
+            f"lag(pointref) {along} AS from_pointref",
+            f"lag(station) {along} AS from_station",
+            f"arrives - lag(departs) {along} AS run_seconds",
+            f"CAST(distancefromstartroute AS BIGINT) - lag(distancefromstartroute) {along} AS run_metres",
+        )
+        .where("from_pointref IS NOT NULL")
+    )
 
 
 def scheduled_links(warehouse: Tables) -> DataFrame:

@@ -32,11 +32,9 @@ def march(day: int) -> date:
 
 
 def table(spark: SparkSession, schema: StructType, records: list[dict]) -> DataFrame:
-    defaults = {
-        field.name: _BY_TYPE[field.dataType.simpleString()] for field in schema if not field.nullable
-    } | _BY_NAME
+    defaults = {field.name: _BY_TYPE[field.dataType.simpleString()] for field in schema if not field.nullable}
     assert all(set(record) <= set(schema.names) for record in records)
-    filled = pa.Table.from_pylist([defaults | record for record in records], to_arrow_schema(schema))
+    filled = pa.Table.from_pylist([defaults | _BY_NAME | record for record in records], to_arrow_schema(schema))
     return spark.createDataFrame(filled, schema)
 
 

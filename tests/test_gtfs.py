@@ -49,10 +49,8 @@ def test_calendars_that_differ_only_outside_the_window_share_a_service(spark):
         calendar(4, [14, 20], datasource="EXT"),
         calendar(5, [13, 21], operator_id="net:5"),
     ]
-    calendars = running(spark, availabilitycondition=conditions).calendars
-    assert rows(
-        services.assign_service_ids(calendars), "availabilityconditionref", "service_id"
-    ) == [(1, 1), (2, 1), (3, 3)]
+    assigned = services.assign_service_ids(running(spark, availabilitycondition=conditions).calendars)
+    assert rows(assigned, "availabilityconditionref", "service_id") == [(1, 1), (2, 1), (3, 3)]
 
 
 def test_without_home_service_the_feed_is_empty_but_complete(spark, tmp_path):
@@ -89,9 +87,8 @@ def test_blocks(spark):
         journey=[{"id": number, **journey} for number, journey in enumerate(journeys)],
         pointintimedemandgroup=profile(1, [0, 100, 90]),
     )
-    assert [
-        conflicts for _, conflicts in rows(blocks.block_coherence(stored), "blockref", "conflicts")
-    ] == [0, 1, 0, 1, 0, 0]
+    conflicts = [count for _, count in rows(blocks.block_coherence(stored), "blockref", "conflicts")]
+    assert conflicts == [0, 1, 0, 1, 0, 0]
     numbers = [number for _, number in rows(blocks.block_ids(stored, FEED), "trip_id", "block_id")]
     assert numbers == [3, 3, 3, None, None, 8, 8, 8, None, None, None, None, None, 14]
 
@@ -118,9 +115,8 @@ def test_accessibility_codes(spark):
         {"id": number, "lowfloor": low, "hasliftorramp": lift, "bicycleallowed": low}
         for number, (low, lift) in enumerate(flags)
     ]
-    trips = running(
-        spark, journey=[*journeys, {"id": 98, "isvirtual": None}, {"id": 99, "isvirtual": True}]
-    ).unblocked_trips
+    journeys += [{"id": 98, "isvirtual": None}, {"id": 99, "isvirtual": True}]
+    trips = running(spark, journey=journeys).unblocked_trips
     _, wheelchair, bikes = zip(*rows(trips, "trip_id", "wheelchair_accessible", "bikes_allowed"))
     assert wheelchair == (0, 2, 1, 2, 2, 1, 1, 1, 1)
     assert bikes == (None, None, None, 2, 2, 2, 1, 1, 1)
