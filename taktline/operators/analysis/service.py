@@ -112,9 +112,8 @@ def stop_headways(warehouse: Tables, day: date) -> DataFrame:
 
     Departures are shuffled as sets of times, which hold one entry per second at most, whatever the line.
     """
-    journeys = views.journeys_on(warehouse, day)
-    starts = aggregate(journeys, [*RUN, "departuretime"], "count(*) AS copies")
-    runs = lookup(views.runs_of(journeys), views.pattern_lines(warehouse), PATTERN)
+    starts = materialize(aggregate(views.journeys_on(warehouse, day), [*RUN, "departuretime"], "count(*) AS copies"))
+    runs = lookup(views.runs_of(starts), views.pattern_lines(warehouse), PATTERN)
     calls = views.calls_of(warehouse, runs).where("forboarding")
     served = aggregate(
         fan_out(starts, calls, RUN, spread_by="departuretime"),

@@ -22,7 +22,7 @@ def build_journeys(rec_trip: DataFrame, set_vehicle_type: DataFrame) -> DataFram
     """
     leading = ["line_nr", "departure_time"]
     order = leading + [name for name in schemas.STAGING["rec_trip"].names if name not in (*TRIP, *leading)]
-    numbered = running_total(rec_trip, TRIP, order, "1", "occurrence")
+    numbered = running_total(rec_trip, TRIP, order, "1", "occurrence", has_ties=True)
     vehicles = vehicle_types(set_vehicle_type).selectExpr(
         *VEHICLE,
         "str_veh_type",

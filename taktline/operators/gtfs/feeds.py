@@ -49,7 +49,7 @@ class RunningFeed(Feed):
 
     @once
     def calls(self) -> DataFrame:
-        return self._share(self._calls(self.journeys))
+        return self._calls(self.journeys)
 
     @once
     def detailed_routes(self) -> DataFrame:

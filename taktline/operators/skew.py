@@ -10,7 +10,7 @@ from taktline.sources.scratch import materialize
 
 HOT_KEY_SETTING = "spark.taktline.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
-MAX_SALTED_KEYS = 10_000
+MAX_BROADCAST_KEYS = 10_000
 MAX_SHARDS = 4096
 
 
@@ -48,7 +48,7 @@ def fan_out(
         aggregate(rows, keys, f"CAST(least(ceil(count(*) / {shard_rows}), {MAX_SHARDS}) AS INT) AS _shards")
         .where("_shards > 1")
         .orderBy(*map(F.expr, ["-_shards", *keys]))
-        .limit(MAX_SALTED_KEYS)
+        .limit(MAX_BROADCAST_KEYS)
     )
     salted = rows.join(hot, list(keys), "left").selectExpr(
         "* EXCEPT (_shards)", f"pmod(hash({spread_by}), coalesce(_shards, 1)) AS _shard"
@@ -62,11 +62,14 @@ def fan_out(
     return left.join(right, sharded).drop("_shard")
 
 
-def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+def running_total(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str, has_ties: bool = False
+) -> DataFrame:
     """Add each row's sum of ``value`` so far within its key, ascending by ``order`` with nulls last.
 
     A value of ``1`` numbers the rows. Ordinary keys take a window. Hot keys, and the whole table if
     there are no keys, are summed in ranges. Finding the hot keys reads the key columns once more.
+    Set ``has_ties`` if very many rows of a key may be equal in ``order``.
     """
     if not keys:
         whole = rows.selectExpr("*", "0 AS _whole")
@@ -80,9 +83,14 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], va
     if hot.isEmpty():
         return windowed(rows)
     hot = materialize(hot)
-    # Copies of one row have no order to cut ranges by, except for where they were read.
-    hot_rows = lookup(rows.selectExpr("*", "spark_partition_id() AS _tie"), hot, keys, "left_semi")
-    in_ranges = _running_total_in_ranges(hot_rows, keys, [*order, "_tie"], value, name).drop("_tie")
+    if hot.count() <= MAX_BROADCAST_KEYS:
+        hot = F.broadcast(hot)
+    hot_rows, cut_by = lookup(rows, hot, keys, "left_semi"), list(order)
+    if has_ties:
+        # No range can end among equal rows, so they get an order, which is fixed by writing it down.
+        hot_rows = materialize(hot_rows.selectExpr("*", "monotonically_increasing_id() AS _tie"))
+        cut_by.append("_tie")
+    in_ranges = _running_total_in_ranges(hot_rows, keys, cut_by, value, name).drop("_tie")
     return windowed(lookup(rows, hot, keys, "left_anti")).unionByName(in_ranges)
 
 

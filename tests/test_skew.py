@@ -17,12 +17,13 @@ def small_limits(configure):
     configure({HOT_KEY_SETTING: "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
-def test_rows_are_numbered_alike_in_hot_and_ordinary_groups(spark):
+@pytest.mark.parametrize("has_ties", [False, True])
+def test_rows_are_numbered_alike_in_hot_and_ordinary_groups(spark, has_ties):
     chance = random.Random(1)
     keys = ["hot"] * 400 + ["warm"] * 60 + [None] * 70 + [f"cold {n % 30}" for n in range(100)]
     times = [chance.choice([None, 5, 5, 5, chance.randrange(100)]) for _ in keys]
     table = frame(spark, key=keys, time=times)
-    numbered = running_total(table.repartition(4), ["key"], ["time"], "1", "place")
+    numbered = running_total(table.repartition(4), ["key"], ["time"], "1", "place", has_ties)
     assert rows(numbered, "key", "time") == rows(table)
     for _, group in groupby(rows(numbered, "key", "place", "time"), key=lambda row: row[0]):
         _, places, ordered = zip(*group)
