@@ -72,15 +72,19 @@ def build_pattern_points(rec_trip: DataFrame, course: DataFrame, *carried: str)
 def locate_pattern_points(rec_trip: DataFrame, located_course: DataFrame) -> DataFrame:
     """The pattern points with ``distancefromstartroute``: each stop's first visit that is not behind the stop before.
 
-    Each point depends on the one before it, but a stop's first visit on the route always lies at its
-    own distance. So the walk restarts at every such point, and only runs of revisited stops are folded.
+    Each point depends on the one before it, which no window can express, so the points of one pattern
+    are folded as a list. A point brings along only the ``visits`` of its own stop, mostly just one.
     """
     same_stop = so_far([*ROUTE, "stop_nr", "stopping_point_nr"], "line_consec_nr")
     visited = located_course.selectExpr("*", f"collect_list(distancefromstart) {same_stop} AS visits")
-    step = "(reached, options) -> coalesce(array_min(filter(options, metres -> metres >= reached)), reached)"
+    points = build_pattern_points(rec_trip, visited, "visits")
+    in_order = "sort_array(collect_list(struct(pointorder, * EXCEPT (journeypatternref, pointorder)))) AS points"
+    ahead = "array_min(filter(options, metres -> metres >= element_at(reached, -1)))"
+    walk = f"aggregate(points.visits, array(0D), (reached, options) -> array_append(reached, {ahead})) AS walk"
     return (
-        build_pattern_points(rec_trip, visited, "visits")
-        .selectExpr("*", f"count_if(size(visits) = 1) {so_far(['journeypatternref'], 'pointorder')} AS run")
-        .selectExpr("*", f"collect_list(visits) {so_far(['journeypatternref', 'run'], 'pointorder')} AS walk")
-        .selectExpr("* EXCEPT (visits, run, walk)", f"aggregate(walk, 0D, {step}) AS distancefromstartroute")
+        aggregate(points, ["journeypatternref"], in_order)
+        .selectExpr("*", walk)
+        .selectExpr("journeypatternref", "walk", "posexplode(points) AS (place, point)")
+        .selectExpr("journeypatternref", "point.*", "walk[place + 1] AS distancefromstartroute")
+        .drop("visits")
     )

@@ -40,10 +40,12 @@ class RunningFeed(Feed):
 
     @once
     def calendars(self) -> DataFrame:
+        """The conditions that have days in the feed's period, with those days."""
         return self._share(services.clipped_calendars(self._warehouse, self._config))
 
     @once
     def journeys(self) -> DataFrame:
+        """What stop times need of the journeys that become trips."""
         running = lookup(views.service_journeys(self._warehouse), self.calendars, views.CONDITION, "left_semi")
         return self._share(running.selectExpr("id", *views.RUN, "departuretime", "ondemand"))
 
@@ -57,6 +59,7 @@ class RunningFeed(Feed):
 
     @once
     def headers(self) -> DataFrame:
+        """Each pattern's line, headsign and direction, and its ``shape_id`` if its route is worth drawing."""
         shaped = self.detailed_routes.selectExpr("shape_id AS stored_route", "shape_id")
         return self._share(lookup(trips.pattern_headers(self._warehouse), shaped, ["stored_route"], "left"))
 
@@ -94,21 +97,15 @@ class RunningFeed(Feed):
             "direction_id",
             "shape_id",
             trips.WHEELCHAIR_ACCESSIBLE,
-            "2 - CAST(bicycleallowed AS INT) AS bikes_allowed",
+            "CASE bicycleallowed WHEN true THEN 1 WHEN false THEN 2 END AS bikes_allowed",
         )
 
-    @once
-    def block_ids(self) -> DataFrame:
-        return blocks.block_ids(self._warehouse, self._config).where("block_id IS NOT NULL")
-
     @once
     def trips(self) -> DataFrame:
-        linked = self.block_ids
+        linked = blocks.block_ids(self._warehouse, self._config).where("block_id IS NOT NULL")
         columns = self.unblocked_trips.columns
-        place = columns.index("shape_id")
-        return self.unblocked_trips.join(linked, "trip_id", "left").selectExpr(
-            *columns[:place], "block_id", *columns[place:]
-        )
+        columns.insert(columns.index("shape_id"), "block_id")
+        return self.unblocked_trips.join(linked, "trip_id", "left").selectExpr(*columns)
 
     @once
     def stop_times(self) -> DataFrame:

@@ -26,8 +26,6 @@ SUFFIX = ".din"
 BLOCK_LINES = 500
 TABLE_NAME = "substring_index(file_name, '.', 1)"
 
-_FIRST_FILLED = "CAST(array_position(transform(lines, line -> trim(line) != ''), true) AS INT)"
-
 
 def latest_copies(files: DataFrame) -> DataFrame:
     """Of files sent several times, the copy received last.
@@ -40,19 +38,28 @@ def latest_copies(files: DataFrame) -> DataFrame:
 
 
 def blocks_of_files(files: DataFrame) -> DataFrame:
-    """The blocks of the latest ``.din`` files in a table of received files."""
+    """The blocks of the latest ``.din`` files in a table of received files.
+
+    A file is one value there, so the task that reads it only cuts it up; the lines are split afterwards.
+    """
     texts = latest_copies(files.where(f"endswith(file_name, '{SUFFIX}')")).selectExpr(
-        *FILE, r"split(decode(file_bytes, 'ISO-8859-1'), r'\r?\n|\r\z') AS lines"
-    )
-    headed = texts.selectExpr("*", f"{_FIRST_FILLED} AS header_line").selectExpr(
-        "*", f"{_column_names('get(lines, header_line - 1)')} AS header"
+        *FILE, r"decode(file_bytes, 'ISO-8859-1') || '\n' AS text"
     )
-    cuts = (
-        f"transform(sequence(1, size(lines), {BLOCK_LINES}),"
-        f" start -> struct(CAST(start AS BIGINT) AS first_line, slice(lines, start, {BLOCK_LINES}) AS lines))"
+    through_header = r"split(regexp_extract(text, r'\A((?: *\r?\n)*+[^\n]*?)\r?\n', 1), r'\n') AS opening"
+    pieces = rf"regexp_extract_all(text, r'(?:[^\n]*+\n){{1,{BLOCK_LINES}}}+', 0)"
+    return (
+        texts.selectExpr("*", through_header)
+        .selectExpr(*FILE, "text", "size(opening) AS header_line", "element_at(opening, -1) AS names")
+        .selectExpr("* EXCEPT (text)", f"posexplode({pieces}) AS (number, piece)")
+        .repartition(*FILE, "number")
+        .selectExpr(
+            *FILE,
+            f"{_column_names('names')} AS header",
+            "CAST(header_line AS BIGINT) AS header_line",
+            f"number * {BLOCK_LINES}L + 1 AS first_line",
+            r"split(piece, r'\r?\n') AS lines",
+        )
     )
-    blocks = headed.selectExpr(*FILE, "header", "CAST(header_line AS BIGINT) AS header_line", f"inline({cuts})")
-    return blocks.repartition(*FILE, "first_line")
 
 
 def blocks_of_folders(spark: SparkSession, root: str) -> DataFrame:
@@ -77,8 +84,9 @@ def blocks_of_folders(spark: SparkSession, root: str) -> DataFrame:
 
     # Only one short row per block meets in a file's window; the lines stay where they are.
     in_file = so_far(["path"], "split_start, batch")
+    first_filled = "CAST(array_position(transform(lines, line -> trim(line) != ''), true) AS INT)"
     places = (
-        blocks.selectExpr("*", f"nullif({_FIRST_FILLED}, 0) AS filled")
+        blocks.selectExpr("*", f"nullif({first_filled}, 0) AS filled")
         .selectExpr(*block, "filled", "size(lines) AS length", "get(lines, filled - 1) AS opening")
         .selectExpr("*", f"sum(length) {in_file} - length + 1 AS first_line")
         .selectExpr(

@@ -15,8 +15,8 @@ Update = Callable[[DataFrame, Draft], None]
 def follow(stream: DataFrame, store: TableStore, update: Update, every: str | None = None) -> StreamingQuery:
     """Apply ``update`` to each micro-batch: at an interval such as '1 minute', or until the input is used up.
 
-    The stream's checkpoint lies in the store. If Spark repeats a batch after a stop, the batch number
-    in the newest release shows whether it was published already.
+    The stream's checkpoint lies in the store, so a store takes one stream. If Spark repeats a batch after
+    a stop, the batch number in the newest release shows whether it was published already.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
