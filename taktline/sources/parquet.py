@@ -27,6 +27,7 @@ _DECLARED = {"delivery_files": schemas.DELIVERY_FILES, **schemas.STAGING, **sche
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where a table lies in such a folder."""
     return f"{folder}/{name}.parquet"
 
 

@@ -1,10 +1,11 @@
 import pytest
 
 from taktline.plans import learn
-from taktline.queries import example
+from taktline.queries import example, learning, learning_sql
 from taktline.sources.parquet import read_timetable
 from taktline.sources.store import TableStore
 from tests.builders import delivery, rows, timetable, values
+from tests.comparison import assert_same_rows, run_sql
 
 
 def test_run_times_beat_the_median_on_held_out_lines(spark, medium, tmp_path):
@@ -21,6 +22,21 @@ def test_run_times_beat_the_median_on_held_out_lines(spark, medium, tmp_path):
     )
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (learning.learn_run_times, learning_sql.PREDICTED_TIMINGS),
+        (learning.learn_route_modes, learning_sql.PREDICTED_ROUTES),
+    ],
+    ids=["run times", "route modes"],
+)
+def test_every_missing_or_held_out_value_gets_a_prediction(spark, small, query, statement):
+    result = query(spark, small).toArrow()
+    *known, prediction = result.column_names
+    assert result[prediction].null_count == 0
+    assert_same_rows(result.select(known), run_sql(small, statement))
+
+
 def test_held_out_run_times_are_not_learned_from(spark, tmp_path):
     line = {"line_nr": 5}
     staging = delivery(
