@@ -1,5 +1,7 @@
 """Connected components."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from taktline.operators import views
@@ -8,46 +10,53 @@ from taktline.operators.skew import lookup
 from taktline.sources.scratch import advance, materialize
 from taktline.tables import Tables
 
+STEPS_PER_PASS = 4
+
 
 def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` with the lowest node of its ``component`` and the ``component_size``; edges are ``a``, ``b``.
 
-    This is randomised contraction (Bögeholz, Brand and Todor 2020). In each pass every node takes three
-    steps towards the neighbour with the least hash and merges with those that end up in the same place.
-    A constant share of the nodes disappears each time, so even a long chain needs only logarithmically
+    The graph is contracted until no edge is left, as in Borůvka's algorithm with random weights. A
+    constant share of the nodes disappears in each pass, so even a long chain needs only logarithmically
     many passes, each on fewer edges than the last.
     """
     moves = []
     edges = materialize(_both_ways(edges))
     while not edges.isEmpty():
-        own, neighbours = (f"xxhash64({len(moves)}, {end})" for end in "ab")
-        target = f"if(min({neighbours}) < min({own}), min_by(b, {neighbours}), min(a)) AS target"
-        step = aggregate(edges, ["a AS node"], target)
-        move = materialize(_chained(_chained(step, step), step))
+        move = materialize(_merge_targets(edges, seed=len(moves)))
         moved = lookup(lookup(edges.where("a < b"), move.toDF("a", "new_a"), ["a"]), move.toDF("b", "new_b"), ["b"])
         edges = advance(edges, _both_ways(moved.selectExpr("new_a AS a", "new_b AS b")))
         moves.append(move)
 
-    # Follow the moves from the last, smallest pass back to the original nodes.
-    roots = None
-    for move in reversed([nodes.selectExpr("node", "node AS target"), *moves]):
-        roots = move if roots is None else _chained(move, roots)
-    roots = materialize(roots)
+    # The moves are combined from the last, smallest pass back to the original nodes.
+    chain = [*reversed(moves), nodes.selectExpr("node", "node AS target")]
+    roots = materialize(reduce(lambda later, earlier: _followed_by(earlier, later), chain))
     components = aggregate(roots, ["target"], "min(node) AS component", "count(*) AS component_size")
-    return lookup(roots, components, ["target"]).drop("target")
+    return lookup(roots, components, ["target"]).selectExpr("node", "component", "component_size")
 
 
 def network_components(warehouse: Tables) -> DataFrame:
     """The pieces into which the stations fall when patterns connect them, in either direction."""
     hub = "min(station) OVER (PARTITION BY journeypatternref) AS b"
     edges = views.scheduled_points(warehouse).selectExpr("station AS a", hub)
-    return (
-        label_components(distinct(views.scheduled_stops(warehouse), "station AS node"), edges)
-        .withColumnRenamed("node", "station")
-    )
+    stations = distinct(views.scheduled_stops(warehouse), "station AS node")
+    return label_components(stations, edges).withColumnRenamed("node", "station")
+
+
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """The ``target`` into which each ``node`` merges.
+
+    A node steps again and again to the neighbour with the least hash. Such walks run together and soon
+    swing between two nodes, of which the one with the lesser hash is the target.
+    """
+    step = aggregate(edges, ["a AS here"], f"min_by(b, xxhash64({seed}, b)) AS ahead")
+    walk = step.selectExpr("here AS node", "here AS behind", "ahead AS here")
+    for _ in range(STEPS_PER_PASS - 1):
+        walk = lookup(walk, step, ["here"]).selectExpr("node", "here AS behind", "ahead AS here")
+    return walk.selectExpr("node", f"if(xxhash64({seed}, behind) < xxhash64({seed}, here), behind, here) AS target")
 
 
-def _chained(first: DataFrame, then: DataFrame) -> DataFrame:
+def _followed_by(first: DataFrame, then: DataFrame) -> DataFrame:
     """Two moves from ``node`` to ``target`` as one. A node that the second does not know stays put."""
     followed = lookup(first, then.toDF("target", "further"), ["target"], "left")
     return followed.selectExpr("node", "coalesce(further, target) AS target")

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from taktline.operators.relational import aggregate, so_far
 from taktline.sources.scratch import materialize
@@ -25,11 +26,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     Adaptive execution broadcasts the table if it turns out small and otherwise splits oversized
     partitions, but it can split only a join that sits directly on two shuffles. A table that was
     just grouped by the same keys is not shuffled again, and the hot key would stay in one task.
-    Joining on a hash of the keys as well gives the join shuffles of its own. The key columns must
-    have the same types on both sides.
+    So the join gets an equivalent key that nothing is partitioned by yet: the complement of a whole-number
+    key, or else the keys and their hash.
     """
-    tag = f"hash({', '.join(keys)}) AS _tag"
-    return rows.selectExpr("*", tag).join(table.selectExpr("*", tag), [*keys, "_tag"], how).drop("_tag")
+    number = next((key for key in keys if isinstance(table.schema[key].dataType, IntegralType)), None)
+    tag = f"~{number} AS _tag" if number else f"hash({', '.join(keys)}) AS _tag"
+    tagged = table.selectExpr(f"* EXCEPT ({number})" if number else "*", tag)
+    on = [key for key in (*keys, "_tag") if key != number]
+    return rows.selectExpr("*", tag).join(tagged, on, how).drop("_tag")
 
 
 def fan_out(
