@@ -1,5 +1,7 @@
 """Every query that has a DuckDB statement returns what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from taktline.queries import (
@@ -42,9 +44,19 @@ STATED = [
 ARBITRARY = {"profile_hash": "first_key", "group_id": "first_journey"}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, small):
+    """The selected queries, run several at a time: on tables this small they mostly wait for planning."""
+    selected = [item for item in request.session.items if item.function is test_query_matches_its_statement]
+    queries = [item.callspec.params["query"] for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {query: pool.submit(lambda run: run(spark, small).toArrow(), query) for query in queries}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "statement"), STATED)
-def test_query_matches_its_statement(spark, small, query, statement):
-    result = query(spark, small).toArrow()
+def test_query_matches_its_statement(results, small, query, statement):
+    result = results[query].result()
     for column in ARBITRARY.keys() & result.column_names:
         labels, groups = result[column].to_pylist(), result[ARBITRARY[column]].to_pylist()
         assert len(set(labels)) == len(set(groups)) == len(set(zip(labels, groups)))
