@@ -36,6 +36,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.selectExpr("*", tag).join(tagged, on, how).drop("_tag")
 
 
+def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large stored table that have one of some keys.
+
+    The keys' range is filtered first, so the scan skips the row groups that lie outside it.
+    """
+    bounds = keys.selectExpr(*(f"array(min({column}), max({column})) AS {column}" for column in keys.columns)).first()
+    for column, (lowest, highest) in bounds.asDict().items():
+        table = table.where((F.col(column) >= lowest) & (F.col(column) <= highest))
+    return lookup(table, keys, keys.columns, "left_semi")
+
+
 def fan_out(
     rows: DataFrame, details: DataFrame, keys: Sequence[str], spread_by: str, typical_details: int = 25
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from taktline.errors import MissingInputError, PublishConflictError
 from taktline.operators.relational import conform, empty_table
-from taktline.operators.skew import lookup
+from taktline.operators.skew import lookup, rows_with_keys
 from taktline.sources import gtfs_csv
 from taktline.sources.filesystem import SharedPath
 from taktline.tables import Tables, for_each
@@ -222,7 +222,7 @@ class Draft(Release):
         if own.parts:
             folder = "element_at(split(_metadata.file_path, '/'), -2) AS folder"
             stored_keys = self._read(own).selectExpr(*keys.columns, folder)
-            holding = lookup(stored_keys, keys, keys.columns, "left_semi").select("folder").distinct()
+            holding = rows_with_keys(stored_keys, keys).select("folder").distinct()
             found = {row.folder for row in holding.collect()}
         return tuple(part for part in table.parts if not _is_own(part) or part.rsplit("/", 1)[1] in found)
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from taktline.functions.dates import utc_date
 from taktline.operators import views
 from taktline.operators.relational import aggregate, distinct, first_per_key, union_all
-from taktline.operators.skew import fan_out, lookup
+from taktline.operators.skew import fan_out, lookup, rows_with_keys
 from taktline.sources.scratch import materialize
 from taktline.sources.store import Draft
 from taktline.streaming.state import stored_rows
@@ -26,10 +26,9 @@ def refresh_stop_times(journeys: DataFrame, draft: Draft, warehouse: Tables) ->
         "operator_id", "id", *views.RUN, "departuretime", "isvirtual"
     )
     if CURRENT_JOURNEYS in draft:
-        known = draft[CURRENT_JOURNEYS].selectExpr("operator_id", "id AS known_id")
-        newest = materialize(
-            newest.join(known, "operator_id", "left").where("known_id IS NULL OR id > known_id").drop("known_id")
-        )
+        current = rows_with_keys(draft[CURRENT_JOURNEYS], distinct(journeys, "operator_id"))
+        compared = newest.join(current.selectExpr("operator_id", "id AS known_id"), "operator_id", "left")
+        newest = materialize(compared.where("known_id IS NULL OR id > known_id").drop("known_id"))
     keys = newest.selectExpr("operator_id")
     running = draft.replace_keys(CURRENT_JOURNEYS, keys, newest).where("NOT isvirtual AND departuretime IS NOT NULL")
     calls = views.calls_of(warehouse, views.runs_of(running))

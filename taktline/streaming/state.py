@@ -4,13 +4,13 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from taktline.operators.skew import lookup
+from taktline.operators.skew import rows_with_keys
 from taktline.tables import Tables
 
 
 def stored_rows(tables: Tables, name: str, keys: DataFrame) -> list[DataFrame]:
     """A table's rows with these keys, as a list to add to a union. It is empty before the first batch."""
-    return [lookup(tables[name], keys, keys.columns, "left_semi")] if name in tables else []
+    return [rows_with_keys(tables[name], keys)] if name in tables else []
 
 
 def utc_time(rows: DataFrame, measure: str) -> datetime | None:

@@ -7,7 +7,8 @@ import pytest
 
 from taktline.operators.merge.ids import with_new_ids
 from taktline.operators.relational import aggregate, first_per_key
-from taktline.operators.skew import HOT_KEY_SETTING, fan_out, lookup, running_total
+from taktline.operators.skew import HOT_KEY_SETTING, fan_out, lookup, rows_with_keys, running_total
+from taktline.sources.scratch import materialize
 from tests.builders import frame, rows, values
 from tests.comparison import plan_text
 
@@ -63,6 +64,15 @@ def test_lookup_in_an_aggregate_lets_spark_split_the_hot_partition(spark, config
     assert "skew=true" in plan_text(joined)
 
 
+def test_fetching_some_keys_pushes_their_range_into_the_scan(spark):
+    stored = materialize(spark.range(100).selectExpr("id", "id % 2 = 0 AS even"))
+    keys = frame(spark, id=[40, 43, 44], even=[True, True, True])
+    found = rows_with_keys(stored, keys)
+    assert values(found, "id") == [40, 44]
+    assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,44)" in plan_text(found)
+    assert rows_with_keys(stored, keys.limit(0)).isEmpty()
+
+
 def test_first_per_key_limits_before_the_shuffle(spark):
     newest = first_per_key(spark.range(100).selectExpr("id", "id % 2 AS key"), ["key"], "id DESC")
     assert "Partial" in plan_text(newest)
