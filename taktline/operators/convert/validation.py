@@ -37,6 +37,7 @@ def delivery_findings(staging: Tables) -> DataFrame:
 
 def _trips(staging: Tables) -> DataFrame:
     """Broken references are looked up per distinct combination; only the offenders return to the trips."""
+    # Inside a struct, a null vehicle joins with a null vehicle.
     trips = staging["rec_trip"].selectExpr("*", "struct(veh_type_nr) AS vehicle")
     combination = [*PROFILE, "dep_stop_nr", "arr_stop_nr", "vehicle"]
     stops = staging["rec_stop"]

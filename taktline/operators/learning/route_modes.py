@@ -33,10 +33,9 @@ UNKNOWN = -1
 
 def route_features(warehouse: Tables) -> DataFrame:
     """One row per route that some journey uses, with its own mode and line and the numeric features."""
-    runs = lookup(
-        views.runs_of(warehouse["journey"]), views.pattern_routes(warehouse, "lineref", "transportmode"), PATTERN
-    )
-    points = lookup(views.runs_of(warehouse["journey"]), warehouse["pointinjourneypattern"], PATTERN)
+    runs = views.runs_of(warehouse["journey"])
+    routed = lookup(runs, views.pattern_routes(warehouse, "lineref", "transportmode"), PATTERN)
+    points = lookup(runs, warehouse["pointinjourneypattern"], PATTERN)
     along = over(RUN, "pointorder")
     gain = f"CAST(distancefromstartroute AS BIGINT) - lag(distancefromstartroute) {along}"
     hops = lookup(points, views.timing_offsets(warehouse), [*PROFILE, "pointorder"], "left").selectExpr(
@@ -46,7 +45,7 @@ def route_features(warehouse: Tables) -> DataFrame:
     )
     measured = aggregate(hops, RUN, *(f"{measure} AS {name}" for name, measure in RUN_MEASURES.items()))
     return aggregate(
-        runs.join(measured, list(RUN), "left"),
+        routed.join(measured, list(RUN), "left"),
         ["routeref AS route_id", "lineref", "transportmode"],
         *(f"coalesce(avg({name}), {UNKNOWN}) AS {name}" for name in RUN_MEASURES),
         "sum(journeys) AS journeys",
