@@ -7,12 +7,13 @@ distinct values. Every record keeps its delivery, file and line.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from taktline import schemas
+from taktline.errors import MissingInputError
 from taktline.functions.literals import is_in
 from taktline.operators.relational import distinct, union_all
 from taktline.sources import din
@@ -50,6 +51,15 @@ def stage_folders(root: str, store: TableStore, profile: bool = True) -> Release
     return draft.publish()
 
 
+def only_deliveries(staged: Tables, delivery_ids: Sequence[int]) -> Tables:
+    """The 13 typed tables, cut down to some deliveries. Each must have trips, so a mistyped id empties nothing."""
+    chosen = LazyTables(schemas.STAGING, lambda name: staged[name].where(is_in("delivery_id", delivery_ids)))
+    found = {row.delivery_id for row in distinct(chosen["rec_trip"], "delivery_id").collect()}
+    if missing := sorted(set(delivery_ids) - found):
+        raise MissingInputError(f"no trips are staged for the deliveries {missing}")
+    return chosen
+
+
 def parse_blocks(blocks: DataFrame, profile: bool) -> Tables:
     """The tables that some blocks yield. The blocks are filed by table first, so each table reads only its own."""
     kind = f"if({is_in('file_name', KNOWN_FILES)}, {din.TABLE_NAME}, 'other') AS kind"
