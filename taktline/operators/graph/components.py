@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from taktline.operators import views
 from taktline.operators.relational import aggregate, distinct
 from taktline.operators.skew import lookup
-from taktline.sources.scratch import advance, materialize
+from taktline.sources.scratch import advance, keeps_only_result, materialize
 from taktline.tables import Tables
 
 STEPS_PER_PASS = 4
 
 
+@keeps_only_result
 def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` with the lowest node of its ``component`` and the ``component_size``; edges are ``a``, ``b``.
 

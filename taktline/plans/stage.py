@@ -37,7 +37,7 @@ _CAN_BE_TABLE = f"{din.TABLE_NAME} {_PLAIN} AND forall(header, name -> name = ''
 def stage_files(files: DataFrame, store: TableStore, profile: bool = True) -> Release:
     """Stage a table of received files, in place of all that was staged for their deliveries before."""
     draft = store.draft()
-    with scratch_scope(store.spark):
+    with scratch_scope():
         write_staged(draft, parse_blocks(din.blocks_of_files(files), profile), distinct(files, "delivery_id"))
     return draft.publish()
 
@@ -45,7 +45,7 @@ def stage_files(files: DataFrame, store: TableStore, profile: bool = True) -> Re
 def stage_folders(root: str, store: TableStore, profile: bool = True) -> Release:
     """Like ``stage_files``, for a delivery folder or a folder of them."""
     draft = store.draft()
-    with scratch_scope(store.spark):
+    with scratch_scope():
         blocks = din.blocks_of_folders(store.spark, root)
         write_staged(draft, parse_blocks(blocks, profile), distinct(blocks, "delivery_id"))
     return draft.publish()

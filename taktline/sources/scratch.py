@@ -6,9 +6,10 @@ there, and the next join is planned from real sizes.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from taktline.errors import MissingInputError
 from taktline.sources.filesystem import SharedPath
 
-_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
-_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_in_scope: ContextVar[list[SharedPath] | None] = ContextVar("made_in_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, SharedPath] = WeakKeyDictionary()
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
@@ -25,7 +26,7 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise MissingInputError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="taktline-"))
         root = context.getCheckpointDir()
@@ -36,30 +37,56 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute the rows once, into a scratch table, and return a scan of it."""
     spark = rows.sparkSession
     folder = fresh_folder(spark, "scratch")
-    made = _made_in_scope.get()
-    if made is not None:
-        made.append(folder)
+    path = SharedPath(spark, folder)
+    _hand_to_scope(path)
     rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     written = spark.read.schema(rows.schema).parquet(folder)
-    _folders[written] = folder
+    _folders[written] = path
     return written
 
 
+def discard(table: DataFrame) -> None:
+    """Remove a scratch table that nothing will read again."""
+    _folders.pop(table).remove_tree()
+
+
 def advance(state: DataFrame, successor: DataFrame) -> DataFrame:
     """One step of a loop: materialize the successor, then remove the materialized state that it outlives."""
     written = materialize(successor)
-    SharedPath(state.sparkSession, _folders.pop(state)).remove_tree()
+    discard(state)
     return written
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope() -> Iterator[list[SharedPath]]:
     """Remove the scratch tables made inside the block when it ends."""
-    made: list[str] = []
+    made: list[SharedPath] = []
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield made
     finally:
         _made_in_scope.reset(token)
-        for folder in made:
-            SharedPath(spark, folder).remove_tree()
+        for path in made:
+            path.remove_tree()
+
+
+def keeps_only_result[**Arguments](compute: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Decorate a computation so that its result is written down and its other scratch tables are removed."""
+
+    @wraps(compute)
+    def run(*arguments: Arguments.args, **options: Arguments.kwargs) -> DataFrame:
+        with scratch_scope() as made:
+            result = compute(*arguments, **options)
+            if _folders.get(result) not in made:
+                result = materialize(result)
+            made.remove(_folders[result])
+        _hand_to_scope(_folders[result])
+        return result
+
+    return run
+
+
+def _hand_to_scope(path: SharedPath) -> None:
+    made = _made_in_scope.get()
+    if made is not None:
+        made.append(path)

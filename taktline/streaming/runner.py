@@ -40,6 +40,6 @@ def apply_batch(batch: DataFrame, number: int, store: TableStore, update: Update
     draft = store.draft()
     if "batch" in draft.marks and draft.marks["batch"] >= number:
         return
-    with scratch_scope(store.spark):
+    with scratch_scope():
         update(batch, draft)
     draft.publish(batch=number)

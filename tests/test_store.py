@@ -59,7 +59,7 @@ def test_a_store_can_be_copied_elsewhere(spark, store, tmp_path):
 
 def test_a_scope_removes_only_its_own_scratch_tables(spark):
     outside = materialize(spark.range(3))
-    with scratch_scope(spark):
+    with scratch_scope():
         inside = materialize(outside).inputFiles()[0]
         assert SharedPath(spark, inside).exists()
     assert not SharedPath(spark, inside).exists()
