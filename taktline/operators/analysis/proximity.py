@@ -14,7 +14,7 @@ from taktline.operators import views
 from taktline.operators.graph.components import label_components
 from taktline.operators.relational import aggregate, distinct, first_per_key, union_all
 from taktline.operators.skew import fan_out, lookup
-from taktline.sources.scratch import materialize
+from taktline.sources.scratch import keeps_only_result, materialize
 from taktline.tables import Tables
 
 AXES = ("x", "y", "z")
@@ -37,20 +37,22 @@ def nearby_stops(warehouse: Tables, metres: float = 150) -> DataFrame:
     sited = stops.selectExpr("*", f"{_cube(width)} AS cube")
     stations = aggregate(sited, ["cube", "station AS other_station"], f"{_box()} AS other_box")
     probes = _with_cubes_in_reach(stops.selectExpr("*", f"{_box('{}', '{}')} AS box"), "box", reach, width)
-    close = fan_out(probes, stations, ["cube"], spread_by="id", typical_details=250).where(
+    close = fan_out(probes, stations, ["cube"], spread_by="id").where(
         f"station < other_station AND {_gap('box', 'other_box')} <= {reach}"
     )
     others = sited.selectExpr(
         "cube", "station AS other_station", "id AS other", "latitude AS other_lat", "longitude AS other_lon"
     )
     distance = great_circle_metres("latitude", "longitude", "other_lat", "other_lon")
-    pairs = lookup(close, others, ["cube", "other_station"])
+    visits = materialize(close.select("id", "latitude", "longitude", "cube", "other_station"))
+    pairs = fan_out(visits, others, ["cube", "other_station"], spread_by="id")
     measured = pairs.selectExpr(
         "least(id, other) AS from_stop", "greatest(id, other) AS to_stop", f"{distance} AS metres"
     )
     return measured.where(f"metres <= {metres}")
 
 
+@keeps_only_result
 def cluster_stop_areas(warehouse: Tables, metres: float = 100) -> DataFrame:
     """Group the current areas that chains of neighbours at most ``metres`` apart connect.
 

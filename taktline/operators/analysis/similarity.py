@@ -30,11 +30,11 @@ def similar_patterns(warehouse: Tables, threshold: Fraction = Fraction(4, 5)) ->
     )
 
     members = named.selectExpr("set_id", "lineref", "journeypatternref")
-    offers = materialize(lookup(members.toDF("set_a", "line_a", "one"), similar, ["set_a"]))
+    offers = materialize(fan_out(members.toDF("set_a", "line_a", "one"), similar, ["set_a"], spread_by="one"))
     lines = distinct(named, "set_id AS set_b", "lineref AS line_b")
     other_lines = fan_out(offers, lines, ["set_b"], spread_by="one")
-    wanted = other_lines.where("if(set_a = set_b, line_a < line_b, line_a != line_b)")
-    return lookup(wanted, members.toDF("set_b", "line_b", "other"), ["set_b", "line_b"]).selectExpr(
+    wanted = materialize(other_lines.where("if(set_a = set_b, line_a < line_b, line_a != line_b)"))
+    return fan_out(wanted, members.toDF("set_b", "line_b", "other"), ["set_b", "line_b"], spread_by="one").selectExpr(
         "least(one, other) AS pattern_a", "greatest(one, other) AS pattern_b", "shared_stations", "similarity"
     )
 
@@ -57,11 +57,11 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     left, right = (
         probes.toDF(f"set_{side}", f"owner_{side}", f"stations_{side}", f"rarest_{side}", "station") for side in "ab"
     )
-    owners = fan_out(left, distinct(right, "station", "owner_b"), ["station"], spread_by="set_a", typical_details=250)
+    owners = fan_out(left, distinct(right, "station", "owner_b"), ["station"], spread_by="set_a")
     foreign = owners.where("owner_a < owner_b OR owner_a = owner_b AND owner_a.on_many_lines")
     sizes = "size(stations_a), size(stations_b)"
     return (
-        lookup(foreign, right, ["station", "owner_b"])
+        fan_out(foreign, right, ["station", "owner_b"], spread_by="set_a")
         .where(f"least({sizes}) * {whole} >= greatest({sizes}) * {part}")
         .where("station = get(array_intersect(rarest_a, rarest_b), 0)")
         .selectExpr("*", "CAST(size(array_intersect(stations_a, stations_b)) AS BIGINT) AS shared_stations")

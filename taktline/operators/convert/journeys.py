@@ -8,7 +8,7 @@ from taktline.functions.modes import LOW_FLOOR_WORDS, ON_DEMAND_WORDS, mentions
 from taktline.operators.convert.lines import VEHICLE, vehicle_types
 from taktline.operators.convert.patterns import STRETCH, within_stretch
 from taktline.operators.convert.timing import PROFILE
-from taktline.operators.relational import distinct, so_far
+from taktline.operators.relational import aggregate, so_far
 from taktline.operators.skew import fan_out, lookup, running_total
 
 TRIP = (*keys.VERSION, "trip_id")
@@ -54,20 +54,24 @@ def delivery_stop_times(rec_trip: DataFrame, course: DataFrame, timing_points: D
     once per stretch and timing group, and the trips are multiplied only in the last join.
     """
     variant = [*STRETCH, "timing_group_nr"]
-    positions = lookup(
-        distinct(rec_trip, *variant), course.withColumnRenamed("line_consec_nr", "pointorder"), keys.ROUTE
-    )
+    variants = aggregate(rec_trip, variant, "count(*) AS trips")
+    positions = lookup(variants, course.withColumnRenamed("line_consec_nr", "pointorder"), keys.ROUTE)
     calls = (
         within_stretch(lookup(positions, timing_points, [*PROFILE, "pointorder"], "left"), variant)
         .where("totaldrivetime IS NOT NULL")
         .selectExpr(
-            "*",
+            *variant,
+            "trips",
+            "pointorder",
+            "totaldrivetime",
+            "stopwaittime",
             f"{keys.STOP_POINT_KEY} AS stop_key",
             f"first(totaldrivetime) {so_far(variant, 'pointorder')} AS first_offset",
         )
     )
     # Copies of one row differ only in where they were read.
-    return fan_out(rec_trip, calls, variant, spread_by="trip_id, departure_time, spark_partition_id()").selectExpr(
+    spread_by = "trip_id, departure_time, spark_partition_id()"
+    return fan_out(rec_trip, calls, variant, spread_by, row_count="trips").selectExpr(
         "version",
         "line_nr",
         "trip_id",

@@ -14,7 +14,7 @@ from taktline.operators import views
 from taktline.operators.relational import aggregate, distinct, over, so_far, union_all
 from taktline.operators.skew import lookup
 from taktline.operators.views import PATTERN, RUN
-from taktline.sources.scratch import advance, materialize
+from taktline.sources.scratch import advance, keeps_only_result, materialize
 from taktline.tables import Tables
 
 
@@ -36,6 +36,7 @@ def improve_until_stable(origins: DataFrame, ride: Callable[[DataFrame], DataFra
     return labels.drop("improved")
 
 
+@keeps_only_result
 def fewest_boardings(warehouse: Tables) -> DataFrame:
     """The fewest rides from the station with the most journeys to every station, whatever the times."""
     used = aggregate(views.service_journeys(warehouse), PATTERN, "count(*) AS journeys")
@@ -61,6 +62,7 @@ def fewest_boardings(warehouse: Tables) -> DataFrame:
     return reached.selectExpr("station", "label AS boardings").withColumn("origin", origin)
 
 
+@keeps_only_result
 def shortest_ride_times(warehouse: Tables, origins: DataFrame) -> DataFrame:
     """The least time in vehicles from any of the origin stations, and the lowest origin that achieves it.
 
@@ -96,6 +98,7 @@ def shortest_ride_times(warehouse: Tables, origins: DataFrame) -> DataFrame:
     return improve_until_stable(starts, ride).selectExpr("station", "label.*")
 
 
+@keeps_only_result
 def earliest_arrivals(
     warehouse: Tables, origins: DataFrame, day: date, start_second: int, change_seconds: int = 120
 ) -> DataFrame:

@@ -64,8 +64,8 @@ def stop_times(journeys: DataFrame, calls: DataFrame, headsign: str, distance: s
         f"{distance} AS shape_dist_traveled",
         "fareunitspassed AS fare_units_traveled",
     )
-    lists = aggregate(calls, views.RUN, f"sort_array(collect_list(struct({', '.join(call)}))) AS calls")
-    joined = fan_out(journeys, lists, views.RUN, spread_by="id")
+    lists = aggregate(calls, [*views.RUN, "journeys"], f"sort_array(collect_list(struct({', '.join(call)}))) AS calls")
+    joined = fan_out(journeys, lists, views.RUN, spread_by="id", row_count="journeys", detail_size="size(calls)")
     return joined.selectExpr("id", "departuretime", "ondemand", "inline(calls)").selectExpr(
         "id AS trip_id",
         "pointorder AS stop_sequence",

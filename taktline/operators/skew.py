@@ -1,5 +1,6 @@
 """Joins and running totals that stay parallel when one key holds a large share of all rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from taktline.sources.scratch import materialize
 HOT_KEY_SETTING = "spark.taktline.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_BROADCAST_KEYS = 10_000
-MAX_SHARDS = 4096
+SHARDS_PER_TASK = 40
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -48,32 +49,42 @@ def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def fan_out(
-    rows: DataFrame, details: DataFrame, keys: Sequence[str], spread_by: str, typical_details: int = 25
+    rows: DataFrame,
+    details: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    row_count: str | None = None,
+    detail_size: str = "1",
 ) -> DataFrame:
-    """Inner-join each row to its many details, or to a list of them, salting hot keys by ``spread_by``.
+    """Inner-join each row to its many details, or to a list of ``detail_size`` of them, salting by ``spread_by``.
 
     Adaptive execution measures what goes into a join, not what comes out, so it misses a key that
-    only becomes heavy by multiplying, and it merges partitions that are about to grow. So the number of
-    partitions is fixed, each of the hottest keys is cut into shards, the smaller the more
-    ``typical_details`` a row has, and its details are copied to every shard. That list of keys has a
-    fixed maximum length and is broadcast; all other keys are joined unsalted.
+    only becomes heavy by multiplying, and it merges partitions that are about to grow. So each key's output
+    is worked out first. The total sets the number of tasks and the size of a shard, and every key that
+    yields more is cut into shards that each get its details. A shard is never less than one
+    ``MAX_BROADCAST_KEYS``-th of the total, so there cannot be more such keys than may be broadcast.
+
+    If the details know their key's number of rows, name that column as ``row_count``; it saves a pass over the rows.
     """
-    shard_rows = max(hot_key_rows(rows.sparkSession) // typical_details, 1)
-    hot = F.broadcast(
-        aggregate(rows, keys, f"CAST(least(ceil(count(*) / {shard_rows}), {MAX_SHARDS}) AS INT) AS _shards")
-        .where("_shards > 1")
-        .orderBy(*map(F.expr, ["-_shards", *keys]))
-        .limit(MAX_BROADCAST_KEYS)
-    )
+    spark = rows.sparkSession
+    if row_count:
+        details = materialize(details.selectExpr("*", f"{row_count} AS _rows"))
+    else:
+        details = materialize(lookup(details, aggregate(rows, keys, "count(*) AS _rows"), keys))
+    output = f"sum(double(_rows) * {detail_size})"
+    total = details.selectExpr(output).first()[0] or 0
+    shard_rows = max(hot_key_rows(spark), total / MAX_BROADCAST_KEYS)
+    sized = aggregate(details, keys, f"CAST(least(ceil({output} / {shard_rows}D), max(_rows)) AS INT) AS _shards")
+    hot = F.broadcast(sized.where("_shards > 1"))
     salted = rows.join(hot, list(keys), "left").selectExpr(
         "* EXCEPT (_shards)", f"pmod(hash({spread_by}), coalesce(_shards, 1)) AS _shard"
     )
     copied = details.join(hot, list(keys), "left").selectExpr(
-        "* EXCEPT (_shards)", "explode(sequence(0, coalesce(_shards, 1) - 1)) AS _shard"
+        "* EXCEPT (_rows, _shards)", "explode(sequence(0, coalesce(_shards, 1) - 1)) AS _shard"
     )
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(math.ceil(total / (SHARDS_PER_TASK * hot_key_rows(spark))), spark.sparkContext.defaultParallelism)
     sharded = [*keys, "_shard"]
-    left, right = (side.repartition(partitions, *sharded) for side in (salted, copied))
+    left, right = (side.repartition(tasks, *sharded) for side in (salted, copied))
     return left.join(right, sharded).drop("_shard")
 
 

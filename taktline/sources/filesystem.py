@@ -49,3 +49,7 @@ class SharedPath:
 
     def remove_tree(self) -> None:
         self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._files.deleteOnExit(self._path)

@@ -1,7 +1,8 @@
 """Intermediate results in the cluster's shared checkpoint folder.
 
 They are written as Parquet rather than cached: a lost executor costs nothing, the lineage ends
-there, and the next join is planned from real sizes.
+there, and the next join is planned from real sizes. A scratch table lasts until the end of its
+``scratch_scope`` or, outside any, until the application ends, since a lazy result may still read it.
 """
 
 import tempfile
@@ -38,8 +39,10 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     spark = rows.sparkSession
     folder = fresh_folder(spark, "scratch")
     path = SharedPath(spark, folder)
-    _hand_to_scope(path)
-    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+    try:
+        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+    finally:
+        _hand_to_scope(path)
     written = spark.read.schema(rows.schema).parquet(folder)
     _folders[written] = path
     return written
@@ -88,5 +91,7 @@ def keeps_only_result[**Arguments](compute: Callable[Arguments, DataFrame]) -> C
 
 def _hand_to_scope(path: SharedPath) -> None:
     made = _made_in_scope.get()
-    if made is not None:
+    if made is None:
+        path.remove_at_exit()
+    else:
         made.append(path)

@@ -279,3 +279,21 @@ def test_similar_patterns(spark):
         if lines[one] != lines[other] and 5 * shared >= 4 * either:
             expected.append((one, other, shared, shared / either))
     assert rows(similarity.similar_patterns(stored)) == expected
+
+
+def test_the_pairs_of_a_dense_spot_are_spread_over_tasks(spark, configure):
+    configure({HOT_KEY_SETTING: "100"})
+    two_stations = [
+        {"id": n, "operator_id": str(n), "stoparearef": 1000 + n % 2, "latitude": 51.0, "longitude": 7.0}
+        for n in range(300)
+    ]
+    two_lines = timetable(
+        spark,
+        stopplace=two_stations,
+        line_route=[{"id": line, "lineref": line} for line in (0, 1)],
+        journeypattern=[{"id": n, "routeref": n % 2} for n in range(300)],
+        pointinjourneypattern=[point for n in range(300) for point in pattern(n, [0, 1])],
+    )
+    for pairs in (proximity.nearby_stops(two_lines), similarity.similar_patterns(two_lines)):
+        per_task = Counter(rows(pairs, "spark_partition_id()"))
+        assert per_task.total() == 150 * 150 and max(per_task.values()) < per_task.total() / 3

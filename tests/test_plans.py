@@ -39,6 +39,13 @@ def test_stop_times_are_never_shuffled(spark, small):
     assert "Exchange" not in above_the_last_join
 
 
+@pytest.mark.parametrize("query", [feed.gtfs_stop_times, feed.full_stop_times])
+def test_the_join_that_makes_stop_times_scans_journeys_once_and_shuffles_little(spark, small, query):
+    plan = plan_text(query(spark, small))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) <= 8
+    assert len(re.findall(r"Location: .*/journey\.parquet", plan)) == 1
+
+
 def test_stop_times_read_only_what_they_need(spark, small):
     plan = plan_text(feed.gtfs_stop_times(spark, small))
     read = " ".join(re.findall("ReadSchema: .*", plan))

@@ -49,6 +49,15 @@ def test_fan_out_spreads_a_hot_key_and_loses_nothing(spark):
     assert max(per_task) < sum(per_task) / 4
 
 
+def test_fan_out_widens_with_its_output_and_leaves_no_key_too_heavy(spark, monkeypatch):
+    monkeypatch.setattr("taktline.operators.skew.MAX_BROADCAST_KEYS", 400)
+    details = spark.range(60).selectExpr("id % 3 AS key", "id AS detail")
+    for count, tasks in ((3000, 30), (9000, 90)):
+        joined = fan_out(spark.range(count).selectExpr("id", "id % 3 AS key"), details, ["key"], spread_by="id")
+        per_task = values(aggregate(joined.selectExpr("spark_partition_id() AS task"), ["task"], "count(*) AS n"), "n")
+        assert sum(per_task) == 20 * count and len(per_task) > 0.9 * tasks and max(per_task) < 6000
+
+
 def test_lookup_in_an_aggregate_lets_spark_split_the_hot_partition(spark, configure):
     configure(
         {
