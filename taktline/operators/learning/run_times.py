@@ -2,8 +2,10 @@
 
 import math
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +23,10 @@ EXAMPLE = (*POSITION, "timing_group_nr")
 # The rule of thumb that the model corrects: the way at 30 km/h, plus a second to keep it above zero.
 RULE_OF_THUMB = "(1 + hop_metres * 0.12)"
 # Hop lengths in metres at which the speed may change. Beyond the last, all modes are alike.
-SPEED_STEPS = (250, 500, 1000, 2000, 4000)
-# Shorter hops stay within one station and say nothing about speed.
-SHORTEST_EXAMPLE = 50
-TIMING_GROUP_SLOTS = 8
+SPEED_STEPS = (5, 50, 250, 500, 1000, 2000, 4000)
+
+_VEHICLES = ("true", *(f"mode = '{mode}'" for mode in ROUTE_TYPES), f"NOT {is_in('mode', ROUTE_TYPES)}")
+_STEPS = [f"double({vehicle} AND hop_metres < {step})" for vehicle in _VEHICLES for step in SPEED_STEPS]
 
 
 def run_time_examples(staging: Tables) -> DataFrame:
@@ -43,28 +45,34 @@ def run_time_examples(staging: Tables) -> DataFrame:
     )
 
 
-def fit_run_times(examples: DataFrame) -> LinearRegressionModel:
+def fit_run_times(examples: DataFrame) -> PipelineModel:
     """Fit the logarithm of the factor by which run times differ from the rule of thumb.
 
     It is a step function of the distance, plus smaller steps per mode and an offset per timing group. A
     ridge penalty lets a mode or distance with few examples fall back on the common steps. The normal
     equations take a single pass over the examples. Without any, the model is the rule of thumb itself.
     """
-    usable = examples.where(f"tt_rel >= 0 AND hop_metres >= {SHORTEST_EXAMPLE}")
-    known = usable.selectExpr("*", f"ln((tt_rel + 1D) / {RULE_OF_THUMB}) AS label")
+    label = f"ln((greatest(tt_rel, 0) + 1D) / {RULE_OF_THUMB}) AS label"
+    known = examples.where("tt_rel IS NOT NULL").selectExpr("*", label)
     count = known.count()
     if not count:
         columns = ["hop_metres", "mode", "timing_group_nr", "label"]
         known = literal_table(examples.sparkSession, columns, [(0, DEFAULT_MODE, 0, 0)])
-    regression = LinearRegression(solver="normal", regParam=1 / max(count, 1), standardization=False)
-    return regression.fit(_with_features(known))
+    stages = [
+        StringIndexer(inputCol="timing_group_nr", outputCol="group", handleInvalid="keep"),
+        OneHotEncoder(inputCol="group", outputCol="groups"),
+        VectorSizeHint(inputCol="steps", size=len(_STEPS)),
+        VectorAssembler(inputCols=["steps", "groups"], outputCol="features"),
+        LinearRegression(regParam=1 / max(count, 1), standardization=False),
+    ]
+    return Pipeline(stages=stages).fit(_with_steps(known))
 
 
-def predict_run_times(model: LinearRegressionModel, examples: DataFrame) -> DataFrame:
+def predict_run_times(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Add ``predicted_seconds``, which stays within a factor of 20 of the rule of thumb."""
     factor = f"exp(least(greatest(prediction, {-math.log(20)}D), {math.log(20)}D))"
-    return model.transform(_with_features(examples)).selectExpr(
-        "* EXCEPT (features, prediction)", f"greatest({RULE_OF_THUMB} * {factor} - 1, 0D) AS predicted_seconds"
+    return model.transform(_with_steps(examples)).selectExpr(
+        *examples.columns, f"greatest({RULE_OF_THUMB} * {factor} - 1, 0D) AS predicted_seconds"
     )
 
 
@@ -78,10 +86,5 @@ def run_time_errors(training: DataFrame, predicted: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(examples: DataFrame) -> DataFrame:
-    named = is_in("mode", ROUTE_TYPES)
-    vehicles = ["true", *(f"mode = '{mode}'" for mode in ROUTE_TYPES), f"NOT {named}"]
-    steps = [f"{vehicle} AND hop_metres < {step}" for vehicle in vehicles for step in SPEED_STEPS]
-    groups = [f"pmod(timing_group_nr, {TIMING_GROUP_SLOTS}) = {slot}" for slot in range(TIMING_GROUP_SLOTS)]
-    indicators = ", ".join(f"CAST({test} AS DOUBLE)" for test in steps + groups)
-    return examples.withColumn("features", array_to_vector(F.expr(f"array({indicators})")))
+def _with_steps(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("steps", array_to_vector(F.expr(f"array({', '.join(_STEPS)})")))

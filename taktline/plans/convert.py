@@ -16,9 +16,8 @@ def convert_delivery(
 ) -> Release:
     """Publish the model of one delivery. The notice tables are empty, as deliveries carry no notice texts."""
     require_columns({name: staging[name].columns for name in schemas.STAGING if name in staging})
-    draft = store.draft()
-    with scratch_scope():
+    with store.draft() as draft, scratch_scope():
         draft.put_all(Conversion.of_one(staging, prefix, config, share=materialize).tables())
-    for name in NOTICE_TABLES:
-        draft.declare(name, schemas.REGISTRIES[name])
-    return draft.publish()
+        for name in NOTICE_TABLES:
+            draft.declare(name, schemas.REGISTRIES[name])
+        return draft.publish()

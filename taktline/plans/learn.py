@@ -4,7 +4,6 @@ import logging
 import uuid
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame
 
@@ -21,8 +20,7 @@ log = logging.getLogger(__name__)
 
 def learn_run_times(staging: Tables, store: TableStore) -> Release:
     """Train on a delivery, and predict its missing run times and those of the held-out lines."""
-    draft = store.draft()
-    with scratch_scope():
+    with store.draft() as draft, scratch_scope():
         examples = materialize(
             run_times.run_time_examples(staging).selectExpr("*", f"line_nr % {HOLD_OUT_EVERY} = 0 AS held_out")
         )
@@ -36,15 +34,14 @@ def learn_run_times(staging: Tables, store: TableStore) -> Release:
 
 def score_run_times(staging: Tables, store: TableStore) -> DataFrame:
     """Predict the run times of a later delivery with the published model."""
-    model = LinearRegressionModel.load(_model_path(store))
+    model = PipelineModel.load(_model_path(store))
     return run_times.predict_run_times(model, run_times.run_time_examples(staging))
 
 
 def learn_route_modes(warehouse: Tables, store: TableStore) -> Release:
     """Train on the warehouse, and suggest modes for routes with a free-text mode and for the held-out lines."""
-    draft = store.draft()
     held_out = f"{route_modes.IS_LABELLED} AND coalesce(lineref % {HOLD_OUT_EVERY} = 0, false) AS held_out"
-    with scratch_scope():
+    with store.draft() as draft, scratch_scope():
         routes = materialize(route_modes.route_features(warehouse).selectExpr("*", held_out))
         training = routes.where("NOT held_out")
         model = route_modes.fit_route_modes(training)

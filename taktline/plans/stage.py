@@ -1,54 +1,52 @@
 """Staging: delivered files become tables, and what does not fit is quarantined.
 
-A release holds a typed table for each of the 13 known files and a table ``text_<name>`` for each other
-kind of file. Files whose names or headers cannot name a table go to ``other_records``, as maps. Beside
-these stand ``quarantine`` and, unless ``profile`` is off, ``column_profile``, which costs a shuffle of all
-distinct values. Every record keeps its delivery, file and line.
+A release holds a typed table for each of the 13 known files. Every other kind of file, whatever its name
+and header, has a partition of its own in ``other_records``, which ``text_table`` opens. Beside these stand
+``quarantine`` and, unless ``profile`` is off, ``column_profile``, which costs a shuffle of all distinct
+values. Every record keeps its delivery, file and line.
 """
 
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from taktline import schemas
 from taktline.errors import MissingInputError
 from taktline.functions.literals import is_in
-from taktline.operators.relational import distinct, union_all
+from taktline.operators.relational import distinct, literal_table, union_all
 from taktline.sources import din
 from taktline.sources.scratch import materialize, scratch_scope
-from taktline.sources.store import Draft, Release, TableStore
+from taktline.sources.store import Draft, Partitioning, Release, TableStore
 from taktline.tables import LazyTables, Tables, for_each
 
 KNOWN_FILES = tuple(name + din.SUFFIX for name in schemas.STAGING)
-TEXT_PREFIX = "text_"
 QUARANTINE = "quarantine"
 OTHER_RECORDS = "other_records"
 COLUMN_PROFILE = "column_profile"
-# If the unknown files of one run have more columns than this between them, all go to other_records.
-MAX_TEXT_COLUMNS = 1000
-
-_PLAIN = r"RLIKE r'\A[a-z][a-z0-9_]{0,99}\z'"
-_USABLE_COLUMN = f"name {_PLAIN} AND NOT {is_in('name', (*din.FILE, 'file_line', 'raw_line'))}"
-_CAN_BE_TABLE = f"{din.TABLE_NAME} {_PLAIN} AND forall(header, name -> name = '' OR {_USABLE_COLUMN})"
 
 
 def stage_files(files: DataFrame, store: TableStore, profile: bool = True) -> Release:
     """Stage a table of received files, in place of all that was staged for their deliveries before."""
-    draft = store.draft()
-    with scratch_scope():
+    with store.draft() as draft, scratch_scope():
         write_staged(draft, parse_blocks(din.blocks_of_files(files), profile), distinct(files, "delivery_id"))
-    return draft.publish()
+        return draft.publish()
 
 
 def stage_folders(root: str, store: TableStore, profile: bool = True) -> Release:
     """Like ``stage_files``, for a delivery folder or a folder of them."""
-    draft = store.draft()
-    with scratch_scope():
+    with store.draft() as draft, scratch_scope():
         blocks = din.blocks_of_folders(store.spark, root)
         write_staged(draft, parse_blocks(blocks, profile), distinct(blocks, "delivery_id"))
-    return draft.publish()
+        return draft.publish()
+
+
+def text_table(staged: Release, name: str) -> DataFrame:
+    """The records of one kind of unknown file. ``fields`` has a text for each column that any of its headers names."""
+    records = staged.rows_with(OTHER_RECORDS, literal_table(staged.store.spark, ["table_name"], [[name]]))
+    columns = sorted(column for (column,) in distinct(records, "explode(map_keys(fields))").collect())
+    fields = F.struct(*(F.col("fields")[column].alias(column) for column in columns))
+    return records.select(*din.FILE, "file_line", fields.alias("fields"))
 
 
 def only_deliveries(staged: Tables, delivery_ids: Sequence[int]) -> Tables:
@@ -64,22 +62,13 @@ def parse_blocks(blocks: DataFrame, profile: bool) -> Tables:
     """The tables that some blocks yield. The blocks are filed by table first, so each table reads only its own."""
     kind = f"if({is_in('file_name', KNOWN_FILES)}, {din.TABLE_NAME}, 'other') AS kind"
     filed = materialize(blocks.selectExpr("*", kind), "kind")
-    others = filed.where("kind = 'other'")
-    layouts = _text_layouts(others.where(_CAN_BE_TABLE))
 
     def parsed(name: str) -> DataFrame:
-        return din.typed_records(filed.where(f"kind = '{name}'"), schemas.STAGING[name])
-
-    def is_table(*names: str) -> str:
-        return f"({_CAN_BE_TABLE} AND {is_in(din.TABLE_NAME, names)})"
-
-    def text_table(name: str) -> DataFrame:
-        return din.text_records(others.where(is_table(name)), layouts[name]).drop("raw_line")
+        return materialize(din.typed_records(filed.where(f"kind = '{name}'"), schemas.STAGING[name]))
 
     typed = LazyTables(schemas.STAGING, parsed)
     untyped = {
-        **{TEXT_PREFIX + name: partial(text_table, name) for name in layouts},
-        OTHER_RECORDS: lambda: din.untyped_records(others.where(f"NOT {is_table(*layouts)}")),
+        OTHER_RECORDS: lambda: din.untyped_records(filed.where("kind = 'other'")),
         QUARANTINE: lambda: quarantined(typed.values()),
     }
     if profile:
@@ -87,17 +76,17 @@ def parse_blocks(blocks: DataFrame, profile: bool) -> Tables:
     return LazyTables([*typed, *untyped], lambda name: accepted(typed[name]) if name in typed else untyped[name]())
 
 
-def write_staged(draft: Draft, tables: Tables, replaced: DataFrame) -> None:
+def write_staged(draft: Draft, tables: Tables, replaced: DataFrame, partitioning: Partitioning | None = None) -> None:
     """Put the tables' rows in place of all staged rows with the keys in ``replaced``."""
 
     def write(name: str) -> None:
         draft.remove_keys(name, replaced)
         if name in tables:
-            draft.declare(name, tables[name].schema)
+            by_kind = Partitioning.by_value("table_name")
+            draft.declare(name, tables[name].schema, by_kind if name == OTHER_RECORDS else partitioning)
             draft.append(name, tables[name])
 
-    optional = (name for name in draft if name.startswith(TEXT_PREFIX) or name == COLUMN_PROFILE)
-    for_each(draft.store.spark, {*tables, *optional}, write)
+    for_each(draft.store.spark, {*tables, COLUMN_PROFILE}, write)
 
 
 def accepted(typed: DataFrame) -> DataFrame:
@@ -109,12 +98,3 @@ def quarantined(typed: Iterable[DataFrame]) -> DataFrame:
     """The typed records that do not fit, as they were delivered."""
     columns = (*din.FILE, "file_line", "bad_column", "raw_line")
     return union_all(records.where("bad_column IS NOT NULL").selectExpr(*columns) for records in typed)
-
-
-def _text_layouts(blocks: DataFrame) -> dict[str, list[str]]:
-    named = distinct(blocks, din.TABLE_NAME, "explode(array_remove(header, ''))").take(MAX_TEXT_COLUMNS + 1)
-    layouts = defaultdict(list)
-    if len(named) <= MAX_TEXT_COLUMNS:
-        for table, column in sorted(named):
-            layouts[table].append(column)
-    return layouts

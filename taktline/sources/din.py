@@ -131,12 +131,11 @@ def typed_records(blocks: DataFrame, schema: StructType) -> DataFrame:
 
 def untyped_records(blocks: DataFrame) -> DataFrame:
     """Records of files without a declared schema, as a map ``fields`` from column name to text."""
-    named = f"filter(transform(header, (name, place) -> struct(name, {_field('place')})), cell -> cell.name != '')"
-    first_of_name = f"filter({named}, (cell, place) -> array_position(array_remove(header, ''), cell.name) = place + 1)"
-    records = _filled_lines(blocks, "header").where("is_record")
-    return records.selectExpr(
-        *FILE, f"{TABLE_NAME} AS table_name", "file_line", f"map_from_entries({first_of_name}) AS fields"
-    )
+    column = "(name, int(array_position(header, name)) - 1 AS place)"
+    columns = f"transform(array_distinct(array_remove(header, '')), name -> {column})"
+    fields = f"map_from_arrays(columns.name, transform(columns.place, place -> {_field('place')}))"
+    records = _filled_lines(blocks, f"{columns} AS columns").where("is_record")
+    return records.selectExpr(*FILE, f"{TABLE_NAME} AS table_name", "file_line", f"{fields} AS fields")
 
 
 def profile_columns(blocks: DataFrame) -> DataFrame:

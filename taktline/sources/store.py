@@ -4,22 +4,24 @@ A job writes new folders beside the old ones and then adds one small manifest th
 of every table. Readers follow the newest manifest, so they see all of a job's work or none of it.
 Nothing is overwritten, and a folder that a job does not change is listed again, not copied::
 
-    <root>/data/<table>/<part>/...     written by Spark
-    <root>/releases/<number>.json      the manifest of one release
+    <root>/data/<table>/<write>/                    written by Spark
+    <root>/data/<table>/<write>/part=<label>/       the same for a table with a partitioning
+    <root>/releases/<number>.json                   the manifest of one release
 """
 
 import json
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, replace
-from typing import Any, Literal
+from dataclasses import astuple, dataclass, replace
+from typing import Any, Literal, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from taktline.errors import MissingInputError, PublishConflictError
-from taktline.operators.relational import conform, empty_table
+from taktline.operators.relational import conform, distinct, empty_table
 from taktline.operators.skew import lookup, rows_with_keys
 from taktline.sources import gtfs_csv
 from taktline.sources.filesystem import SharedPath
@@ -27,8 +29,34 @@ from taktline.tables import Tables, for_each
 
 FileFormat = Literal["parquet", "csv"]
 
-# When appends have spread a table over more folders than this, the smaller half is merged into one.
+# When appends have spread a table or one partition over more folders than this, the smaller half is merged.
 MAX_PARTS = 64
+BUCKETS_SETTING = "spark.taktline.buckets"
+DEFAULT_BUCKETS = 32
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """Spreads a table over folders by the SQL expression ``label`` of its ``columns``.
+
+    Reading or replacing some keys then costs only their folders. A table keeps the partitioning it was made with.
+    """
+
+    columns: tuple[str, ...]
+    label: str
+
+    @classmethod
+    def by_hash(cls, spark: SparkSession, *columns: str) -> Self:
+        buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        texts = ", ".join(f"string({column})" for column in columns)
+        return cls(columns, f"pmod(xxhash64({texts}), {buckets})")
+
+    @classmethod
+    def by_value(cls, column: str) -> Self:
+        """One folder per text, named after it. What a path cannot hold is replaced, and made up for by a hash."""
+        plain = f"left(regexp_replace({column}, '[^A-Za-z0-9_]', '_'), 100)"
+        hashed = f"concat_ws('-', {plain}, hex(xxhash64({column})))"
+        return cls((column,), f"if({plain} = {column} AND {column} != '', {column}, {hashed})")
 
 
 @dataclass(frozen=True)
@@ -38,6 +66,7 @@ class StoredTable:
     schema: StructType
     parts: tuple[str, ...] = ()
     file_format: FileFormat = "parquet"
+    partitioning: Partitioning | None = None
 
 
 class TableStore:
@@ -47,19 +76,31 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def latest(self) -> "Release":
-        """The newest release; number 0, without tables, if there is none yet."""
+    def release_numbers(self) -> list[int]:
+        """The numbers of all releases, ascending."""
         names = SharedPath(self.spark, f"{self.root}/releases").child_names()
-        number = max((int(name[:-5]) for name in names if re.fullmatch(r"\d+\.json", name)), default=0)
+        return sorted(int(name[:-5]) for name in names if re.fullmatch(r"\d+\.json", name))
+
+    def release(self, number: int) -> "Release":
+        """One release. Number 0 is the state before the first, without tables."""
         if not number:
             return Release(self, 0, {}, {})
         manifest = json.loads(self.manifest(number).read_text())
         tables = {
-            name: StoredTable(StructType.fromJson(table["schema"]), tuple(table["parts"]), table["format"])
+            name: StoredTable(
+                StructType.fromJson(table["schema"]),
+                tuple(table["parts"]),
+                table["format"],
+                Partitioning(*table["partitioning"]) if table.get("partitioning") else None,
+            )
             for name, table in manifest["tables"].items()
         }
         return Release(self, number, tables, manifest["marks"])
 
+    def latest(self) -> "Release":
+        """The newest release; number 0 if there is none yet."""
+        return self.release(max(self.release_numbers(), default=0))
+
     def published(self) -> "Release":
         """The newest release, which must exist."""
         release = self.latest()
@@ -74,9 +115,29 @@ class TableStore:
 
     def publish(self, tables: Tables) -> "Release":
         """Write some tables and publish them together."""
-        draft = self.draft()
-        draft.put_all(tables)
-        return draft.publish()
+        with self.draft() as draft:
+            draft.put_all(tables)
+            return draft.publish()
+
+    def unused_folders(self, kept_releases: int) -> list[str]:
+        """The store's own folders that none of its newest releases lists, and that may therefore be removed.
+
+        Adopted data is never among them, nor is anything that a job still at work may go on to publish.
+        """
+        if kept_releases < 1:
+            raise ValueError("the newest release is always kept")
+        kept = [self.release(number) for number in self.release_numbers()[-kept_releases:]]
+        listed = {part for release in kept for table in release.stored.values() for part in table.parts}
+        partly_listed = {part.rpartition("/")[0] for part in listed}
+
+        def children(folder: str) -> list[str]:
+            names = SharedPath(self.spark, f"{self.root}/{folder}").child_names()
+            return [f"{folder}/{name}" for name in sorted(names) if not name.startswith(("_", "."))]
+
+        writes = [write for table in children("data") for write in children(table)] if kept else []
+        settled = (write for write in writes if _release_of(write) <= kept[-1].number)
+        parts = (part for write in settled for part in (children(write) if write in partly_listed else [write]))
+        return [f"{self.root}/{part}" for part in parts if part not in listed]
 
     def manifest(self, number: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/releases/{number:08d}.json")
@@ -107,11 +168,15 @@ class Release(Mapping[str, DataFrame]):
         """The folders that hold a table's files."""
         return self._paths(self.stored[name])
 
+    def rows_with(self, name: str, keys: DataFrame) -> DataFrame:
+        """A table's rows with one of the keys. Only the partitions in which they can lie are read."""
+        return rows_with_keys(self._read(_partitions_of(self.stored[name], keys)), keys)
+
     def written_since(self, number: int) -> "Release":
         """Just the folders that release ``number`` and later ones wrote. Adopted folders date from release 0."""
         recent = {
             name: replace(table, parts=parts)
-            for name, table in self.stored.items()
+            for name, table in dict(self.stored).items()
             if (parts := tuple(part for part in table.parts if _release_of(part) >= number))
         }
         return Release(self.store, self.number, recent, self.marks)
@@ -129,13 +194,31 @@ class Release(Mapping[str, DataFrame]):
 
 
 class Draft(Release):
-    """A release being written. It reads its own writes; nobody else does before ``publish``."""
+    """A release being written. It reads its own writes; nobody else does before ``publish``.
 
-    def declare(self, name: str, schema: StructType) -> None:
+    Used as a context manager, it removes what it wrote if the block ends without having published.
+    """
+
+    def __init__(self, store: TableStore, number: int, stored: dict[str, StoredTable], marks: dict[str, Any]) -> None:
+        super().__init__(store, number, stored, marks)
+        self._unpublished: list[str] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.discard()
+
+    def discard(self) -> None:
+        """Remove the folders that this draft wrote and did not publish."""
+        while self._unpublished:
+            SharedPath(self.store.spark, self._unpublished.pop()).remove_tree()
+
+    def declare(self, name: str, schema: StructType, partitioning: Partitioning | None = None) -> None:
         """Make sure that a table exists and has these columns. A new column is null in the stored rows."""
         table = self.stored.get(name) or StoredTable(schema)
-        added = [field for field in schema if field.name not in table.schema.names]
-        self.stored[name] = replace(table, schema=StructType([*table.schema, *added]))
+        columns = StructType([*table.schema, *(field for field in schema if field.name not in table.schema.names)])
+        self.stored[name] = replace(table, schema=columns, partitioning=table.partitioning or partitioning)
 
     def adopt(self, name: str, schema: StructType, path: str) -> None:
         """Let a table start with Parquet data that lies elsewhere. That data is only ever read."""
@@ -147,23 +230,24 @@ class Draft(Release):
 
     def put(self, name: str, rows: DataFrame, file_format: FileFormat = "parquet") -> DataFrame:
         """Make the rows a table, in place of any of that name. Returns them as written."""
-        self.stored[name] = StoredTable(rows.schema, (self._write(name, rows, file_format),), file_format)
+        self.stored[name] = self._write(name, StoredTable(rows.schema, file_format=file_format), rows)
         return self[name]
 
-    def put_all(self, tables: Tables) -> None:
+    def put_all(self, tables: Tables, file_format: FileFormat = "parquet") -> None:
         """``put`` several tables, side by side."""
-        for_each(self.store.spark, tables, lambda name: self.put(name, tables[name]))
+        for_each(self.store.spark, tables, lambda name: self.put(name, tables[name], file_format))
 
     def overwrite(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table's rows and keep its columns. Returns them as written."""
-        return self.put(name, conform(rows, self.stored[name].schema))
+        self.stored[name] = self._write(name, self.stored[name], rows)
+        return self[name]
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as written. Columns they lack are null; surplus ones are dropped."""
         table = self.stored.get(name) or StoredTable(rows.schema)
-        part = self._write(name, conform(rows, table.schema), table.file_format)
-        self.stored[name] = self._compacted(name, replace(table, parts=(*table.parts, part)))
-        return self._read(replace(table, parts=(part,)))
+        written = self._write(name, table, rows)
+        self.stored[name] = self._compacted(name, replace(table, parts=table.parts + written.parts))
+        return self._read(written)
 
     def append_all(self, tables: Tables) -> Tables:
         """``append`` to several tables, side by side."""
@@ -172,10 +256,9 @@ class Draft(Release):
     def rewrite(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Pass the folders that hold one of the keys through ``change``, and keep the others as they are."""
         table = self.stored[name]
-        touched = self._parts_holding(table, keys)
+        touched = self._parts_holding(_partitions_of(table, keys), keys)
         if touched:
-            changed = conform(change(self._read(replace(table, parts=touched))), table.schema)
-            written = replace(table, parts=(self._write(name, changed, table.file_format),))
+            written = self._write(name, table, change(self._read(replace(table, parts=touched))))
             kept = tuple(part for part in table.parts if part not in touched)
             self.stored[name] = replace(table, parts=kept + (() if self._read(written).isEmpty() else written.parts))
 
@@ -193,43 +276,77 @@ class Draft(Release):
         """Show all tables to readers at once."""
         self.marks.update(marks)
         tables = {
-            name: {"format": table.file_format, "parts": table.parts, "schema": table.schema.jsonValue()}
+            name: {
+                "format": table.file_format,
+                "parts": table.parts,
+                "partitioning": table.partitioning and astuple(table.partitioning),
+                "schema": table.schema.jsonValue(),
+            }
             for name, table in sorted(self.stored.items())
         }
+        # If writing the manifest breaks off, it may exist all the same, so only a clear refusal frees the folders.
+        written, self._unpublished = self._unpublished, []
         if not self.store.manifest(self.number).create_text(json.dumps({"marks": self.marks, "tables": tables})):
+            self._unpublished = written
             raise PublishConflictError(f"release {self.number} of {self.store.root} was published by another job")
         return self.frozen()
 
-    def _write(self, name: str, rows: DataFrame, file_format: FileFormat) -> str:
-        part = f"data/{name}/{self.number:08d}-{uuid.uuid4().hex[:12]}"
-        if file_format == "csv":
-            gtfs_csv.write_csv(rows, f"{self.store.root}/{part}")
+    def _write(self, name: str, table: StoredTable, rows: DataFrame) -> StoredTable:
+        """A table like the given one that holds just these rows."""
+        write = f"data/{name}/{self.number:08d}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.store.root}/{write}"
+        self._unpublished.append(folder)
+        rows = rows if rows.schema == table.schema else conform(rows, table.schema)
+        if table.partitioning:
+            labelled = rows.selectExpr("*", f"{table.partitioning.label} AS part").hint("rebalance", "part")
+            labelled.sortWithinPartitions("part", *table.partitioning.columns).write.partitionBy("part").parquet(folder)
+            names = sorted(SharedPath(self.store.spark, folder).child_names())
+            return replace(table, parts=tuple(f"{write}/{name}" for name in names if name.startswith("part=")))
+        if table.file_format == "csv":
+            gtfs_csv.write_csv(rows, folder)
         else:
-            rows.write.parquet(f"{self.store.root}/{part}")
-        return part
+            rows.write.parquet(folder)
+        return replace(table, parts=(write,))
 
     def _compacted(self, name: str, table: StoredTable) -> StoredTable:
-        if len(table.parts) <= MAX_PARTS:
+        partitions = defaultdict(list)
+        for part, path in zip(table.parts, self._paths(table)):
+            partitions[_label_of(part)].append((part, path))
+        small = ()
+        for folders in partitions.values():
+            if len(folders) > MAX_PARTS:
+                by_size = sorted((SharedPath(self.store.spark, path).size(), part) for part, path in folders)
+                small += tuple(part for _, part in by_size[: MAX_PARTS // 2 + 1])
+        if not small:
             return table
-        sizes = [SharedPath(self.store.spark, path).size() for path in self._paths(table)]
-        small = tuple(part for _, part in sorted(zip(sizes, table.parts))[: MAX_PARTS // 2 + 1])
-        merged = self._write(name, self._read(replace(table, parts=small)), table.file_format)
-        return replace(table, parts=(*(part for part in table.parts if part not in small), merged))
+        merged = self._write(name, table, self._read(replace(table, parts=small)))
+        return replace(table, parts=(*(part for part in table.parts if part not in small), *merged.parts))
 
     def _parts_holding(self, table: StoredTable, keys: DataFrame) -> tuple[str, ...]:
         own = replace(table, parts=tuple(filter(_is_own, table.parts)))
         found = set()
         if own.parts:
-            folder = "element_at(split(_metadata.file_path, '/'), -2) AS folder"
+            folder = "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 2) AS folder"
             stored_keys = self._read(own).selectExpr(*keys.columns, folder)
-            holding = rows_with_keys(stored_keys, keys).select("folder").distinct()
-            found = {row.folder for row in holding.collect()}
-        return tuple(part for part in table.parts if not _is_own(part) or part.rsplit("/", 1)[1] in found)
+            found = {row.folder for row in distinct(rows_with_keys(stored_keys, keys), "folder").collect()}
+        return tuple(part for part in table.parts if not _is_own(part) or "/".join(part.split("/")[-2:]) in found)
+
+
+def _partitions_of(table: StoredTable, keys: DataFrame) -> StoredTable:
+    """The table without the partitions that none of the keys belongs to."""
+    if not any(map(_label_of, table.parts)) or not set(table.partitioning.columns) <= set(keys.columns):
+        return table
+    labels = {None, *(str(label) for (label,) in distinct(keys, table.partitioning.label).collect())}
+    return replace(table, parts=tuple(part for part in table.parts if _label_of(part) in labels))
 
 
 def _is_own(part: str) -> bool:
     return part.startswith("data/")
 
 
+def _label_of(part: str) -> str | None:
+    return part.partition("/part=")[2] or None if _is_own(part) else None
+
+
 def _release_of(part: str) -> int:
-    return int(part.rsplit("/", 1)[1].split("-")[0]) if _is_own(part) else 0
+    return int(part.split("/")[2].split("-")[0]) if _is_own(part) else 0

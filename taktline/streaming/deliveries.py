@@ -12,8 +12,8 @@ from taktline.plans import stage
 from taktline.plans.load import LoadOptions, load_deliveries
 from taktline.sources import din
 from taktline.sources.scratch import materialize
-from taktline.sources.store import Draft
-from taktline.streaming.state import stored_rows, utc_time
+from taktline.sources.store import Draft, Partitioning
+from taktline.streaming.state import replace_state, stored_rows, utc_time
 from taktline.tables import LazyTables, Tables
 
 RECEIVED_FILES = "received_files"
@@ -42,7 +42,7 @@ def track_deliveries(files: DataFrame, draft: Draft) -> None:
     required = is_in("file_name", stage.KNOWN_FILES)
     missing = f"{len(stage.KNOWN_FILES)} - count_if({required})"
     status = aggregate(
-        draft.replace_keys(RECEIVED_FILES, touched, received),
+        replace_state(draft, RECEIVED_FILES, touched, received),
         DELIVERY,
         "count(*) AS files",
         "sum(copies - 1) AS resent",
@@ -50,7 +50,7 @@ def track_deliveries(files: DataFrame, draft: Draft) -> None:
         f"{missing} AS missing",
         f"if({missing} = 0, max(first_received_at) FILTER (WHERE {required}), NULL) AS completed_at",
     )
-    draft.replace_keys(DELIVERY_STATUS, touched, status)
+    replace_state(draft, DELIVERY_STATUS, touched, status)
 
 
 def import_complete_deliveries(
@@ -62,20 +62,23 @@ def import_complete_deliveries(
     All deliveries due in a batch are converted and loaded together. A stale copy of a file is ignored.
     """
     track_deliveries(files, draft)
-    current = files.join(draft[RECEIVED_FILES].selectExpr("latest.file_id"), "file_id", "left_semi")
+    touched = materialize(distinct(files, *DELIVERY))
+    current = files.join(draft.rows_with(RECEIVED_FILES, touched).selectExpr("latest.file_id"), "file_id", "left_semi")
     replaced = materialize(current.selectExpr(*din.FILE, "received_at"))
     parsed = stage.parse_blocks(din.blocks_of_files(current), profile=False)
-    stage.write_staged(draft, parsed, replaced.drop("received_at"))
+    stage.write_staged(draft, parsed, replaced.drop("received_at"), Partitioning.by_hash(files.sparkSession, *DELIVERY))
 
     changed = aggregate(
         replaced.where(is_in("file_name", stage.KNOWN_FILES)), DELIVERY, "max(received_at) AS received_at"
     )
-    due = materialize(changed.join(draft[DELIVERY_STATUS].where("missing = 0"), list(DELIVERY), "left_semi"))
+    complete = draft.rows_with(DELIVERY_STATUS, touched).where("missing = 0")
+    due = materialize(changed.join(complete, list(DELIVERY), "left_semi"))
     loaded_at = utc_time(due, "max(received_at)")
     if loaded_at is None:
         return
     named = due.selectExpr(*DELIVERY, f"{_datasource(prefix)} AS datasource")
-    staging = LazyTables(schemas.STAGING, lambda name: lookup(draft[name], named, DELIVERY))
+    keys = due.select(*DELIVERY)
+    staging = LazyTables(schemas.STAGING, lambda name: lookup(draft.rows_with(name, keys), named, DELIVERY))
     load_deliveries(draft, staging, named.drop(*DELIVERY), LoadOptions(loaded_at, delivery=config))
 
 

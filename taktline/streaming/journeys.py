@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame
 from taktline.functions.dates import utc_date
 from taktline.operators import views
 from taktline.operators.relational import aggregate, distinct, first_per_key, union_all
-from taktline.operators.skew import fan_out, lookup, rows_with_keys
+from taktline.operators.skew import fan_out, lookup
 from taktline.sources.scratch import materialize
 from taktline.sources.store import Draft
-from taktline.streaming.state import stored_rows
+from taktline.streaming.state import replace_state, stored_rows
 from taktline.tables import Tables
 
 CURRENT_JOURNEYS = "current_journeys"
@@ -26,13 +26,14 @@ def refresh_stop_times(journeys: DataFrame, draft: Draft, warehouse: Tables) ->
         "operator_id", "id", *views.RUN, "departuretime", "isvirtual"
     )
     if CURRENT_JOURNEYS in draft:
-        current = rows_with_keys(draft[CURRENT_JOURNEYS], distinct(journeys, "operator_id"))
+        current = draft.rows_with(CURRENT_JOURNEYS, distinct(journeys, "operator_id"))
         compared = newest.join(current.selectExpr("operator_id", "id AS known_id"), "operator_id", "left")
         newest = materialize(compared.where("known_id IS NULL OR id > known_id").drop("known_id"))
     keys = newest.selectExpr("operator_id")
-    running = draft.replace_keys(CURRENT_JOURNEYS, keys, newest).where("NOT isvirtual AND departuretime IS NOT NULL")
+    running = replace_state(draft, CURRENT_JOURNEYS, keys, newest).where("NOT isvirtual AND departuretime IS NOT NULL")
     calls = views.calls_of(warehouse, views.runs_of(running))
-    stop_times = fan_out(running, calls, views.RUN, spread_by="id").selectExpr(
+    timed = calls.select(*views.RUN, "journeys", "pointorder", "pointref", "arrives", "departs")
+    stop_times = fan_out(running, timed, views.RUN, spread_by="id", row_count="journeys").selectExpr(
         "operator_id",
         "pointorder AS stop_sequence",
         "id AS journey_id",
@@ -40,7 +41,7 @@ def refresh_stop_times(journeys: DataFrame, draft: Draft, warehouse: Tables) ->
         "departuretime + arrives AS arrival_seconds",
         "departuretime + departs AS departure_seconds",
     )
-    draft.replace_keys(STOP_TIMES, keys, stop_times)
+    replace_state(draft, STOP_TIMES, keys, stop_times)
 
 
 def count_loads(journeys: DataFrame, draft: Draft, conditions: DataFrame) -> None:
@@ -62,6 +63,5 @@ def count_loads(journeys: DataFrame, draft: Draft, conditions: DataFrame) -> Non
     ]
     added = materialize(aggregate(arrived, day, *sums))
     touched = distinct(added, *day)
-    draft.replace_keys(
-        LOAD_COUNTS, touched, aggregate(union_all([added, *stored_rows(draft, LOAD_COUNTS, touched)]), day, *sums)
-    )
+    totals = aggregate(union_all([added, *stored_rows(draft, LOAD_COUNTS, touched)]), day, *sums)
+    replace_state(draft, LOAD_COUNTS, touched, totals)

@@ -37,9 +37,7 @@ def catch_up(stream: DataFrame, store: TableStore, update: Update) -> Release:
 
 def apply_batch(batch: DataFrame, number: int, store: TableStore, update: Update) -> None:
     """Publish the effect of one micro-batch, unless that has been done."""
-    draft = store.draft()
-    if "batch" in draft.marks and draft.marks["batch"] >= number:
-        return
-    with scratch_scope():
-        update(batch, draft)
-    draft.publish(batch=number)
+    with store.draft() as draft, scratch_scope():
+        if "batch" not in draft.marks or draft.marks["batch"] < number:
+            update(batch, draft)
+            draft.publish(batch=number)

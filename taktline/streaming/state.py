@@ -1,16 +1,21 @@
-"""Reading what earlier micro-batches have left."""
+"""What earlier micro-batches have left, kept in hash partitions so that a batch costs only those that it touches."""
 
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from taktline.operators.skew import rows_with_keys
-from taktline.tables import Tables
+from taktline.sources.store import Draft, Partitioning
 
 
-def stored_rows(tables: Tables, name: str, keys: DataFrame) -> list[DataFrame]:
+def stored_rows(draft: Draft, name: str, keys: DataFrame) -> list[DataFrame]:
     """A table's rows with these keys, as a list to add to a union. It is empty before the first batch."""
-    return [rows_with_keys(tables[name], keys)] if name in tables else []
+    return [draft.rows_with(name, keys)] if name in draft else []
+
+
+def replace_state(draft: Draft, name: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """Put ``rows`` in place of those of these keys, in a table that is partitioned by them. Returns them as written."""
+    draft.declare(name, rows.schema, Partitioning.by_hash(rows.sparkSession, *keys.columns))
+    return draft.replace_keys(name, keys, rows)
 
 
 def utc_time(rows: DataFrame, measure: str) -> datetime | None:

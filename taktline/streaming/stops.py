@@ -6,7 +6,7 @@ from taktline.operators.relational import distinct, union_all
 from taktline.operators.skew import running_total
 from taktline.sources.scratch import materialize
 from taktline.sources.store import Draft
-from taktline.streaming.state import stored_rows
+from taktline.streaming.state import replace_state, stored_rows
 
 STOP_HISTORY = "stop_history"
 
@@ -39,4 +39,4 @@ def extend_stop_history(places: DataFrame, draft: Draft) -> None:
             "revision > 1 AND NOT (latitude <=> previous.latitude AND longitude <=> previous.longitude) AS moved",
         )
     )
-    draft.replace_keys(STOP_HISTORY, touched, history)
+    replace_state(draft, STOP_HISTORY, touched, history)

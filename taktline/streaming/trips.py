@@ -7,8 +7,8 @@ from taktline.functions.keys import ROUTE
 from taktline.operators.relational import aggregate, distinct, union_all
 from taktline.operators.skew import lookup
 from taktline.sources.scratch import materialize
-from taktline.sources.store import Draft
-from taktline.streaming.state import stored_rows
+from taktline.sources.store import Draft, Partitioning
+from taktline.streaming.state import replace_state, stored_rows
 
 ACCEPTED = "rec_trip"
 QUARANTINED = "quarantined_trips"
@@ -16,6 +16,7 @@ INTAKE_COUNTS = "intake_counts"
 
 _COLUMNS = schemas.STAGING["rec_trip"].names
 _LINE = ("version", "line_nr")
+_TRIP = ("version", "trip_id")
 _ROUTE = ROUTE[1:]
 _COUNTS = ("received", "repeats", "accepted", "quarantined")
 
@@ -27,13 +28,11 @@ def take_in_trips(trips: DataFrame, draft: Draft, lid_course: DataFrame) -> None
     """
     whole_row = f"struct({', '.join(_COLUMNS)}) AS trip"
     arrived = aggregate(trips, [whole_row], "count(*) AS received")
-    lines = distinct(trips, *_LINE)
-    earlier = [
-        rows.selectExpr(whole_row, "true AS seen")
-        for name in (ACCEPTED, QUARANTINED)
-        for rows in stored_rows(draft, name, lines)
-    ]
-    marked = arrived.join(union_all(earlier), "trip", "left") if earlier else arrived.selectExpr("*", "false AS seen")
+    earlier = []
+    for name in (ACCEPTED, QUARANTINED):
+        draft.declare(name, schemas.STAGING["rec_trip"], Partitioning.by_hash(trips.sparkSession, *_TRIP))
+        earlier.append(draft.rows_with(name, distinct(trips, *_TRIP)).selectExpr(whole_row, "true AS seen"))
+    marked = arrived.join(union_all(earlier), "trip", "left")
     routes = distinct(lid_course, *_ROUTE, "true AS routed")
     judged = materialize(
         lookup(marked.selectExpr("trip.*", "received", "seen"), routes, _ROUTE, "left").selectExpr(
@@ -50,7 +49,7 @@ def take_in_trips(trips: DataFrame, draft: Draft, lid_course: DataFrame) -> None
             QUARANTINED: judged.where("quarantined = 1").drop(*_COUNTS),
         }
     )
+    lines = distinct(trips, *_LINE)
     tallies = union_all([judged, *stored_rows(draft, INTAKE_COUNTS, lines)])
-    draft.replace_keys(
-        INTAKE_COUNTS, lines, aggregate(tallies, _LINE, *(f"sum({count}) AS {count}" for count in _COUNTS))
-    )
+    sums = (f"sum({count}) AS {count}" for count in _COUNTS)
+    replace_state(draft, INTAKE_COUNTS, lines, aggregate(tallies, _LINE, *sums))

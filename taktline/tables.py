@@ -17,12 +17,13 @@ MAX_CONCURRENT_ACTIONS = 20
 
 
 class LazyTables(Mapping[str, DataFrame]):
-    """Tables that are opened on first use, so a job lists only the folders it reads."""
+    """Tables that are opened once, on first use by any thread, so a job lists only the folders it reads."""
 
     def __init__(self, names: Iterable[str], load: Callable[[str], DataFrame]) -> None:
         self._names = tuple(names)
         self._load = load
         self._loaded: dict[str, DataFrame] = {}
+        self._locks = {name: threading.Lock() for name in self._names}
 
     @classmethod
     def of(cls, builders: Mapping[str, Callable[[], DataFrame]]) -> "LazyTables":
@@ -30,10 +31,9 @@ class LazyTables(Mapping[str, DataFrame]):
         return cls(builders, lambda name: builders[name]())
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._names:
-            raise KeyError(name)
-        if name not in self._loaded:
-            self._loaded[name] = self._load(name)
+        with self._locks[name]:
+            if name not in self._loaded:
+                self._loaded[name] = self._load(name)
         return self._loaded[name]
 
     def __contains__(self, name: object) -> bool:

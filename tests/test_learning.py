@@ -1,10 +1,11 @@
 import pytest
 
+from taktline.operators.learning import run_times
 from taktline.plans import learn
 from taktline.queries import example, learning, learning_sql
 from taktline.sources.parquet import read_timetable
 from taktline.sources.store import TableStore
-from tests.builders import delivery, rows, timetable, values
+from tests.builders import delivery, frame, rows, timetable, values
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -37,6 +38,17 @@ def test_every_missing_or_held_out_value_gets_a_prediction(spark, small, query,
     assert_same_rows(result.select(known), run_sql(small, statement))
 
 
+def test_every_example_is_learned_from_and_every_timing_group_told_apart(spark):
+    seconds = {(30.0, 1): 40, (30.0, 9): 80, (800.0, 1): 100, (800.0, 9): 200}
+    metres, groups = map(list, zip(*seconds))
+    examples = frame(spark, hop_metres=metres * 99, timing_group_nr=groups * 99, tt_rel=[*seconds.values()] * 99)
+    examples = examples.selectExpr("*", "'BUS' AS mode")
+    model = run_times.fit_run_times(examples)
+    assert model.stages[-1].summary.numInstances == 396
+    predicted = run_times.predict_run_times(model, examples.distinct())
+    assert {row[:2]: row.predicted_seconds for row in predicted.collect()} == pytest.approx(seconds, rel=0.03)
+
+
 def test_held_out_run_times_are_not_learned_from(spark, tmp_path):
     line = {"line_nr": 5}
     staging = delivery(

@@ -100,9 +100,16 @@ def test_unknown_files_are_staged_as_text(spark, tmp_path):
     stage.stage_files(files(spark, ("fares.v2.din", "CODE;\n007;", {"delivery_id": 2}), ("notes.din", "A\n1")), store)
     odd = [("../odd name.din", "A\n1"), ("twice.din", "FILE_LINE;;FILE_LINE;Ä\n01;x;2;")]
     staged = stage.stage_files(files(spark, ("fares.din", "FROM;CODE\nSüd;08"), *odd), store)
-    assert rows(staged["text_fares"], "delivery_id", "code", "`from`") == [(1, "08", "Süd"), (2, "007", None)]
-    assert staged["text_notes"].isEmpty()
-    assert dict(rows(staged[stage.OTHER_RECORDS], "file_name", "fields")) == {
-        "../odd name.din": {"a": "1"},
-        "twice.din": {"file_line": "01", "ä": None},
-    }
+    assert rows(stage.text_table(staged, "fares"), "delivery_id", "fields.*") == [(1, "08", "Süd"), (2, "007", None)]
+    assert stage.text_table(staged, "notes").isEmpty()
+    assert stage.text_table(staged, "").first().fields.asDict() == {"a": "1"}
+    assert stage.text_table(staged, "twice").first().fields.asDict() == {"file_line": "01", "ä": None}
+
+
+def test_a_file_gets_its_own_table_whatever_its_header_and_its_neighbours(spark, tmp_path):
+    wide = ("Übergänge.din", ";".join(f"C{number}" for number in range(1200)) + "\n" + "x;" * 1200)
+    staged = stage.stage_files(files(spark, ("zonen.din", "GRÖSSE\n01"), wide), TableStore(spark, str(tmp_path)))
+    zones = stage.text_table(staged, "zonen")
+    assert rows(zones, "fields.`grösse`") == [("01",)]
+    assert [path.split("/")[-2] for path in zones.inputFiles()] == ["part=zonen"]
+    assert stage.text_table(staged, "Übergänge").first().fields == ("x",) * 1200

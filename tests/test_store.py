@@ -6,8 +6,8 @@ import pytest
 
 from taktline.errors import MissingInputError, PublishConflictError
 from taktline.sources.filesystem import SharedPath
-from taktline.sources.scratch import advance, fresh_folder, materialize, scratch_scope
-from taktline.sources.store import TableStore
+from taktline.sources.scratch import advance, fresh_folder, keeps_only_result, materialize, scratch_scope
+from taktline.sources.store import Partitioning, TableStore
 from tests.builders import frame, rows, values
 
 
@@ -50,6 +50,52 @@ def test_replacing_keys_rewrites_only_the_folders_that_hold_them(spark, store):
     assert all(Path(folder).exists() for folder in before)
 
 
+def test_a_partitioned_table_reads_and_rewrites_only_the_partitions_of_the_keys(spark, store):
+    draft, numbers = store.draft(), spark.range(3200).selectExpr("id AS key", "'old' AS state")
+    draft.declare("table", numbers.schema, Partitioning.by_hash(spark, "key"))
+    draft.append("table", numbers)
+    before = draft.publish().folders("table")
+
+    draft, key = store.draft(), frame(spark, key=[7]).selectExpr("int(key) AS key")
+    assert len(draft.rows_with("table", key).inputFiles()) == 1
+    draft.replace_keys("table", key, frame(spark, key=[7], state=["new"]))
+    assert (len(before), len(set(before) - set(draft.folders("table")))) == (32, 1)
+    assert rows(draft["table"]) == [(number, "new" if number == 7 else "old") for number in range(3200)]
+
+
+def test_any_text_can_name_a_partition(spark, store):
+    names = ["plain", "a/b", "a b", "", "Ä" * 300, "..", "%2F"]
+    draft, table = store.draft(), frame(spark, name=[*names, None])
+    draft.declare("table", table.schema, Partitioning.by_value("name"))
+    draft.append("table", table)
+    assert len(draft.folders("table")) == len(names) + 1
+    draft.remove_keys("table", frame(spark, name=names[1:]))
+    assert values(draft["table"], "name") == [None, "plain"]
+
+
+def test_a_draft_that_is_not_published_removes_what_it_wrote_and_nothing_else(spark, store):
+    (live,) = store.publish({"table": frame(spark, id=[1])}).folders("table")
+    with pytest.raises(InterruptedError), store.draft() as draft:
+        draft.overwrite("table", frame(spark, id=[2]))
+        raise InterruptedError
+    assert [str(path) for path in Path(store.root).glob("data/*/*")] == [live]
+
+
+def test_unused_folders_are_neither_live_nor_adopted_nor_pending(spark, store, tmp_path):
+    frame(spark, id=[0]).write.parquet(str(tmp_path / "seed"))
+    draft, table = store.draft(), frame(spark, name=["a", "b"])
+    draft.adopt("seeded", frame(spark, id=[0]).schema, str(tmp_path / "seed"))
+    draft.declare("table", table.schema, Partitioning.by_value("name"))
+    draft.append("table", table)
+    outdated, _ = draft.publish().folders("table")
+    draft = store.draft()
+    draft.overwrite("seeded", frame(spark, id=[1]))
+    draft.rewrite("table", frame(spark, name=["a"]), lambda stored: stored)
+    draft.publish()
+    store.draft().put("pending", table)
+    assert (store.unused_folders(2), store.unused_folders(1)) == ([], [outdated])
+
+
 def test_a_store_can_be_copied_elsewhere(spark, store, tmp_path):
     store.publish({"table": frame(spark, id=[1])})
     copy = TableStore(spark, str(shutil.copytree(store.root, tmp_path / "copy"))).latest()
@@ -83,6 +129,21 @@ def test_a_loop_keeps_only_its_newest_state(spark):
     assert not SharedPath(spark, file).exists()
 
 
+def test_a_computation_can_keep_only_its_result(spark):
+    made = []
+
+    @keeps_only_result
+    def compute():
+        step = materialize(spark.range(3))
+        made.extend(step.inputFiles())
+        return step.where("id > 0")
+
+    with scratch_scope():
+        result = compute()
+        assert values(result, "id") == [1, 2] and not SharedPath(spark, made[0]).exists()
+    assert not SharedPath(spark, result.inputFiles()[0]).exists()
+
+
 def test_many_appends_are_merged_without_touching_the_large_folder(spark, store, monkeypatch):
     monkeypatch.setattr("taktline.sources.store.MAX_PARTS", 4)
     draft = store.draft()

@@ -58,6 +58,21 @@ def test_stop_times(spark, shuffled, medium):
     assert_holds(release[journeys.STOP_TIMES], medium, streams_sql.STREAM_STOP_TIMES)
 
 
+def test_a_batch_of_one_journey_rewrites_a_small_share_of_the_stop_times(spark, medium, tmp_path):
+    store, loaded = TableStore(spark, str(tmp_path)), read_table(spark, medium, "journey")
+    update = partial(journeys.refresh_stop_times, warehouse=read_timetable(spark, medium))
+    apply_batch(loaded, 0, store, update)
+    before = store.latest()[journeys.STOP_TIMES]
+    reloaded = loaded.where(f"id = {before.first().journey_id}").selectExpr("id + 1000000000 AS id", "* EXCEPT (id)")
+    apply_batch(reloaded, 1, store, update)
+
+    after = store.latest()
+    assert after[journeys.STOP_TIMES].count() == before.count()
+    assert after.written_since(2)[journeys.STOP_TIMES].count() < before.count() / 20
+    read = after.rows_with(journeys.STOP_TIMES, frame(spark, operator_id=values(reloaded, "operator_id"))).inputFiles()
+    assert len({Path(file).parent.name for file in read}) == 1
+
+
 def test_load_counts(spark, shuffled, medium):
     conditions = read_table(spark, medium, "availabilitycondition")
     release = shuffled("journey", partial(journeys.count_loads, conditions=conditions))
