@@ -10,8 +10,8 @@ class DeliveryConfig:
     """What the timetable model needs and a delivery does not say."""
 
     website: str = "http://www.example.com"
-    language: str = "de"
-    timezone: str = "Europe/Amsterdam"
+    language: str = "mul"
+    timezone: str = "Etc/UTC"
     filename: str = ""
 
 
@@ -82,8 +82,8 @@ class FeedConfig(DatedConfig):
     home_prefix: str
     publisher_name: str
     publisher_url: str
-    feed_id: str = "NL"
-    feed_language: str = "nl"
+    feed_id: str = ""
+    feed_language: str = "mul"
     feed_version: int = 1
     excluded_datasources: tuple[str, ...] = ()
     block_journey_patterns: tuple[str, ...] = ()

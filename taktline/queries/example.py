@@ -17,7 +17,7 @@ PREFIX = "NET"
 TODAY = date(2024, 3, 15)
 LOADED_AT = datetime(2024, 3, 15, tzinfo=UTC)
 
-DELIVERY = DeliveryConfig()
+DELIVERY = DeliveryConfig(language="de", timezone="Europe/Amsterdam")
 LOAD = LoadOptions(LOADED_AT, delivery=DELIVERY)
 RETENTION = RetentionConfig(
     as_of=TODAY,
@@ -30,6 +30,8 @@ FEED = FeedConfig(
     home_prefix=PREFIX,
     publisher_name="Example Transit Data",
     publisher_url="http://www.example.com",
+    feed_id="NL",
+    feed_language="nl",
     excluded_datasources=("EXT",),
     block_journey_patterns=("COACH:1__:%",),
     parentless_prefixes=("PORT:",),
