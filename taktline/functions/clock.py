@@ -6,14 +6,15 @@ _TWO_DIGITS = "split('{}', ' ')".format(" ".join(f"{number:02d}" for number in r
 
 
 def clock_text(seconds: str) -> str:
-    """Seconds as HH:MM:SS, with hours neither wrapped nor cut.
+    """Seconds as HH:MM:SS, with hours neither wrapped nor cut; null if they are negative.
 
     This runs twice per stop time, so the digits are looked up in a constant array instead of formatted.
     """
     hours, minutes, rest = (
         f"get({_TWO_DIGITS}, CAST({seconds} {part} AS INT))" for part in ("DIV 3600", "DIV 60 % 60", "% 60")
     )
-    return f"concat(coalesce({hours}, CAST({seconds} DIV 3600 AS STRING)), ':', {minutes}, ':', {rest})"
+    many_hours = f"if({seconds} >= 0, CAST({seconds} DIV 3600 AS STRING), NULL)"
+    return f"concat(coalesce({hours}, {many_hours}), ':', {minutes}, ':', {rest})"
 
 
 def clock_seconds(text: str) -> str:

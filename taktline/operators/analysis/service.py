@@ -8,13 +8,15 @@ from taktline.functions.clock import SECONDS_PER_DAY
 from taktline.functions.keys import CONDITION_KEY, LINE_KEY
 from taktline.functions.literals import literal
 from taktline.operators import views
+from taktline.operators.merge.notices import group_members
 from taktline.operators.relational import aggregate, so_far, union_all
 from taktline.operators.skew import fan_out, lookup, running_total
 from taktline.operators.views import CONDITION, PATTERN, PROFILE, RUN
-from taktline.sources.scratch import materialize
+from taktline.sources.scratch import keeps_only_result, materialize
 from taktline.tables import Tables
 
 
+@keeps_only_result
 def departure_board(warehouse: Tables, day: date) -> DataFrame:
     """Every stop's numbered departures on one calendar date, including trips of earlier service days.
 
@@ -39,8 +41,11 @@ def departure_board(warehouse: Tables, day: date) -> DataFrame:
     dated = materialize(with_days.where("array_contains(days, service_date)").drop("days"))
     calls = views.calls_of(warehouse, views.runs_of(dated)).where("forboarding")
     patterns = warehouse["journeypattern"].selectExpr("id AS journeypatternref", "destination AS pattern_destination")
+    signed = lookup(calls, patterns, PATTERN, "left").selectExpr(
+        *RUN, "journeys", "pointorder", "pointref", "departs", "coalesce(destination, pattern_destination) AS sign"
+    )
     departures = (
-        fan_out(dated, lookup(calls, patterns, PATTERN, "left"), RUN, spread_by="id")
+        fan_out(dated, signed, RUN, spread_by="id", row_count="journeys")
         .where(f"start + departs BETWEEN 0 AND {SECONDS_PER_DAY - 1}")
         .selectExpr(
             "pointref AS stop_id",
@@ -48,7 +53,7 @@ def departure_board(warehouse: Tables, day: date) -> DataFrame:
             "pointorder",
             "service_date",
             "CAST(start + departs AS INT) AS second_of_day",
-            "trim(coalesce(destination, pattern_destination)) AS headsign",
+            "trim(sign) AS headsign",
         )
     )
     return running_total(
@@ -89,6 +94,43 @@ def datasource_daily_journeys(warehouse: Tables) -> DataFrame:
     return _sum_by_day(counted.join(views.active_conditions(warehouse), "id"), "datasource", ["journeys"])
 
 
+def daily_load_effects(before: Tables, after: Tables) -> DataFrame:
+    """Per datasource and day with service: the journeys that a load has ``kept``, ``withdrawn`` and ``added``."""
+    old_ids = before["availabilitycondition"].select("id")
+
+    def running(how: str) -> DataFrame:
+        conditions = after["availabilitycondition"].join(old_ids, "id", how)
+        return datasource_daily_journeys({"journey": after["journey"], "availabilitycondition": conditions})
+
+    counts = {"earlier": datasource_daily_journeys(before), "kept": running("left_semi"), "added": running("left_anti")}
+    pooled = union_all(rows.withColumnRenamed("journeys", name) for name, rows in counts.items()).fillna(0)
+    measures = ("sum(kept) AS kept", "sum(earlier - kept) AS withdrawn", "sum(added) AS added")
+    return aggregate(pooled, ["datasource", "service_date"], *measures)
+
+
+def journey_digests(warehouse: Tables) -> DataFrame:
+    """Per stored journey: its pattern's key, its number of days, its notices, and its transfers each way."""
+    patterns = warehouse["journeypattern"].selectExpr("id AS journeypatternref", "operator_id AS pattern_key")
+    joined_texts = "array_join(sort_array(collect_list(name)), '|') AS notice_texts"
+    texts = aggregate(group_members(warehouse), ["id AS noticegroupref"], joined_texts)
+    assigned = warehouse["noticeassignment"].selectExpr("journeyref AS id", "noticegroupref")
+    noticed = lookup(assigned, texts, ["noticegroupref"])
+    both_ends = "stack(2, journeyref, true, onwardjourneyref, false) AS (id, outward)"
+    ends = warehouse["journeytransfers"].selectExpr(both_ends)
+    changes = aggregate(ends, ["id"], "count_if(outward) AS outward", "count_if(NOT outward) AS inward")
+    keyed = lookup(warehouse["journey"], patterns, PATTERN, "left")
+    dated = lookup(keyed, views.service_periods(warehouse), CONDITION, "left")
+    return dated.join(noticed, "id", "left").join(changes, "id", "left").selectExpr(
+        "operator_id",
+        "departuretime",
+        "pattern_key",
+        "coalesce(day_count, 0) AS service_days",
+        "notice_texts",
+        "coalesce(outward, 0) AS transfers_out",
+        "coalesce(inward, 0) AS transfers_in",
+    )
+
+
 def delivery_service_changes(
     warehouse: Tables, rec_trip: DataFrame, calendars: DataFrame, datasource: str, since: date
 ) -> DataFrame:
@@ -114,9 +156,9 @@ def stop_headways(warehouse: Tables, day: date) -> DataFrame:
     """
     starts = materialize(aggregate(views.journeys_on(warehouse, day), [*RUN, "departuretime"], "count(*) AS copies"))
     runs = lookup(views.runs_of(starts), views.pattern_lines(warehouse), PATTERN)
-    calls = views.calls_of(warehouse, runs).where("forboarding")
+    calls = views.calls_of(warehouse, runs).where("forboarding").select(*runs.columns, "pointref", "departs")
     served = aggregate(
-        fan_out(starts, calls, RUN, spread_by="departuretime"),
+        fan_out(starts, calls, RUN, spread_by="departuretime", row_count="journeys"),
         ["lineref", "pointref AS stop_id"],
         "sum(copies) AS departures",
         "sort_array(collect_set(departuretime + departs)) AS times",

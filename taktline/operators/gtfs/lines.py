@@ -49,22 +49,18 @@ def detailed_routes(warehouse: Tables, ratio: float) -> DataFrame:
 
     Any other route is little more than straight lines between its stops and is not worth drawing.
     """
-    lengths = aggregate(warehouse["pointinjourneypattern"], views.PATTERN, "count(*) AS stops")
-    sized = lengths.join(views.pattern_routes(warehouse, "array_size(points) AS points"), list(views.PATTERN))
-    compared = aggregate(sized, ["routeref AS shape_id"], f"max(points) > {ratio} * max(stops) AS detailed")
-    return compared.where("detailed").drop("detailed")
+    lengths = aggregate(warehouse["pointinjourneypattern"], ["journeypatternref AS id"], "count(*) AS stops")
+    longest = aggregate(lengths.join(warehouse["journeypattern"], "id"), ["routeref AS id"], "max(stops) AS stops")
+    routes = warehouse["line_route"].selectExpr("id", "array_size(points.pointorder) AS points")
+    return routes.join(longest, "id").where(f"points > {ratio} * stops").selectExpr("id AS shape_id")
 
 
 def shape_points(line_route: DataFrame) -> DataFrame:
-    """The positioned points of some routes."""
-    return (
-        line_route.selectExpr("id", "inline(points)")
-        .where("latitude IS NOT NULL AND longitude IS NOT NULL")
-        .selectExpr(
-            "id AS shape_id",
-            "pointorder AS shape_pt_sequence",
-            "latitude AS shape_pt_lat",
-            "longitude AS shape_pt_lon",
-            "distancefromstart AS shape_dist_traveled",
-        )
+    """All points of some routes. A load stores none without a position."""
+    return line_route.selectExpr("id", "inline(points)").selectExpr(
+        "id AS shape_id",
+        "pointorder AS shape_pt_sequence",
+        "latitude AS shape_pt_lat",
+        "longitude AS shape_pt_lon",
+        "distancefromstart AS shape_dist_traveled",
     )

@@ -10,6 +10,10 @@ from taktline.operators.relational import aggregate
 from taktline.operators.skew import lookup
 from taktline.tables import Tables
 
+WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
+# GTFS exception_type.
+ADDED, REMOVED = 1, 2
+
 
 def last_available_day(warehouse: Tables, prefix: str) -> DataFrame:
     """One row: the ``last_day`` on which any condition whose key starts with the prefix is available."""
@@ -54,5 +58,34 @@ def assign_service_ids(calendars: DataFrame) -> DataFrame:
 def calendar_dates(services: DataFrame) -> DataFrame:
     """One row per service and day. Every day is listed as an addition, so there is no weekly calendar."""
     return services.selectExpr("service_id", "explode(days) AS served").selectExpr(
-        "service_id", f"{gtfs_date('served')} AS date", "1 AS exception_type"
+        "service_id", f"{gtfs_date('served')} AS date", f"{ADDED} AS exception_type"
+    )
+
+
+def with_weekdays(services: DataFrame) -> DataFrame:
+    """Add the ``idle`` dates between a service's first and last day, and the ``weekdays`` on most of which it runs."""
+    runs, rests = (f"size(filter({dates}, served -> weekday(served) = number))" for dates in ("days", "idle"))
+    idle = "array_except(sequence(array_min(days), array_max(days)), days) AS idle"
+    weekdays = f"filter(sequence(0, 6), number -> {runs} > {rests}) AS weekdays"
+    return services.selectExpr("*", idle).selectExpr("*", weekdays)
+
+
+def weekly_rules(services: DataFrame) -> DataFrame:
+    """The GTFS calendar of services ``with_weekdays``."""
+    return services.selectExpr(
+        "service_id",
+        *(f"int(array_contains(weekdays, {number})) AS {name}" for number, name in enumerate(WEEKDAYS)),
+        f"{gtfs_date('array_min(days)')} AS start_date",
+        f"{gtfs_date('array_max(days)')} AS end_date",
+    )
+
+
+def exceptions(services: DataFrame) -> DataFrame:
+    """The dates on which services ``with_weekdays`` differ from their weekly rule."""
+    by_rule = "array_contains(weekdays, weekday(served))"
+    kinds = f"stack(2, {ADDED}, filter(days, served -> NOT {by_rule}), {REMOVED}, filter(idle, served -> {by_rule}))"
+    return (
+        services.selectExpr("service_id", f"{kinds} AS (exception_type, dates)")
+        .selectExpr("service_id", "exception_type", "explode(dates) AS served")
+        .selectExpr("service_id", f"{gtfs_date('served')} AS date", "exception_type")
     )

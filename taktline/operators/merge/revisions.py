@@ -1,4 +1,8 @@
-"""The rule for all master data: reuse a stored row if nothing changed, else append a revision."""
+"""The rule for all master data: reuse a stored row if nothing changed, else append a revision.
+
+Delivered rows name each other by natural key. A table whose keys may be null or repeated has a column ``link``
+instead, by which it is named and which rises with each revision.
+"""
 
 from collections.abc import Sequence
 
@@ -6,9 +10,11 @@ from pyspark.sql import DataFrame
 
 from taktline.functions.literals import first_label
 from taktline.operators.merge.ids import with_new_ids
-from taktline.operators.relational import aggregate
+from taktline.operators.relational import aggregate, first_per_key
 from taktline.operators.skew import lookup
 
+LINK = "link"
+
 
 def match_revisions(
     incoming: DataFrame, stored: DataFrame, compare: Sequence[str], highest_id: int, key: str = "operator_id"
@@ -16,14 +22,27 @@ def match_revisions(
     """Decide for each incoming row which id it gets.
 
     A row matches a stored one with the same key and the same values of the ``compare`` expressions,
-    where null equals null. Incoming rows must differ from each other in these. The result adds
-    ``reused_id``, the newest match or null, and ``id``, which is that or else a new id.
+    where null equals null. The result adds ``reused_id``, the newest match or null, and ``id``, which is
+    that or else a new id. Incoming rows must differ from each other, unless they have a ``link``: then the last
+    of equal ones is stored and the others reuse it.
     """
     fields = ", ".join(f"{value} AS field_{index}" for index, value in enumerate([key, *compare]))
     content = f"struct({fields}) AS _content"
     newest = aggregate(stored, [content], "max(id) AS reused_id")
-    matched = incoming.selectExpr("*", content).join(newest, "_content", "left")
-    return with_new_ids(matched, "_content", highest_id, existing="reused_id").drop("_content")
+    offered = incoming.selectExpr("*", content)
+    if LINK not in incoming.columns:
+        matched = offered.join(newest, "_content", "left")
+        return with_new_ids(matched, "_content", highest_id, "reused_id").drop("_content")
+    different = first_per_key(offered.select("_content", key, LINK), ["_content"], f"{LINK} DESC")
+    decided = with_new_ids(different.join(newest, "_content", "left"), LINK, highest_id, "reused_id", neighbourhood=key)
+    decisions = decided.selectExpr("_content", "id", "reused_id AS _stored", f"{LINK} AS _last")
+    reused = f"if({LINK} = _last, _stored, id) AS reused_id"
+    return lookup(offered, decisions, ["_content"]).selectExpr("* EXCEPT (_content, _stored, _last)", reused)
+
+
+def link_column(delivered: DataFrame) -> str:
+    """The column by which other delivered rows name these."""
+    return LINK if LINK in delivered.columns else "operator_id"
 
 
 def describe_matches(matched: DataFrame, stored: DataFrame) -> DataFrame:
@@ -46,17 +65,17 @@ def resolve(rows: DataFrame, column: str, target: DataFrame, *carried: str) -> D
     The key is kept as ``<column>_key``. ``carried`` are further expressions to take from the target.
     """
     key = f"{column}_key"
-    ids = target.selectExpr(f"operator_id AS {key}", f"id AS {column}", *carried)
+    ids = target.selectExpr(f"{link_column(target)} AS {key}", f"id AS {column}", *carried)
     return lookup(rows.withColumnRenamed(column, key), ids, [key], "left")
 
 
 def unresolved(resolved: DataFrame, entity: str, columns: Sequence[str], key: str = "operator_id") -> DataFrame:
     """The references in ``columns`` that named a key for which ``resolve`` found no id."""
-    misses = ", ".join(f"'{column}', if({column} IS NULL, {column}_key, NULL)" for column in columns)
+    misses = ", ".join(f"'{column}', if({column} IS NULL, string({column}_key), NULL)" for column in columns)
     return (
         resolved.selectExpr(
             f"'{entity}' AS entity",
-            f"{key} AS natural_key",
+            f"string({key}) AS natural_key",
             f"stack({len(columns)}, {misses}) AS (column_name, missing_key)",
         )
         .where("missing_key IS NOT NULL")

@@ -8,6 +8,7 @@ from taktline.operators.skew import lookup
 from taktline.tables import Tables
 
 TRANSFER = ("journeyref", "pointref", "onwardjourneyref", "onwardpointref")
+NAMED_BY = {"pointref": "stop_key", "onwardpointref": "onward_stop_key", "onwardjourneyref": "onward_journey_key"}
 IS_RESOLVED = "pointref IS NOT NULL AND onwardjourneyref IS NOT NULL AND onwardpointref IS NOT NULL"
 TRANSFER_COUNT = "CAST(coalesce(array_size(transfers), 0) AS BIGINT)"
 
@@ -22,15 +23,21 @@ def resolve_entries(warehouse: Tables) -> DataFrame:
     """Every listed transfer with the newest ids of the stops and the journey it names; null where unknown."""
     entries = transfer_entries(warehouse["journey"])
     stops = views.stop_points(warehouse)
-    for revisions, key, ref in (
-        (stops, "stop_key", "pointref"),
-        (stops, "onward_stop_key", "onwardpointref"),
-        (warehouse["journey"], "onward_journey_key", "onwardjourneyref"),
-    ):
+    for (ref, key), revisions in zip(NAMED_BY.items(), (stops, stops, warehouse["journey"])):
         entries = lookup(entries, views.newest_ids(revisions, key, ref), [key], "left")
     return entries
 
 
+def unresolved_entries(resolved_entries: DataFrame) -> DataFrame:
+    """Each key that a listed transfer lacks or names in vain, in the columns of ``revisions.unresolved``."""
+    ends = ", ".join(f"'{ref}', {ref}, {key}" for ref, key in NAMED_BY.items())
+    return resolved_entries.selectExpr(
+        "'journeytransfer' AS entity",
+        "concat_ws(':', journeyref, entry_no) AS natural_key",
+        f"stack({len(NAMED_BY)}, {ends}) AS (column_name, id, missing_key)",
+    ).where("id IS NULL").drop("id")
+
+
 def distinct_transfers(resolved_entries: DataFrame) -> DataFrame:
     """Each resolved transfer once, with the type of its first entry."""
     return aggregate(resolved_entries.where(IS_RESOLVED), TRANSFER, "min_by(transfer_type, entry_no) AS transfer_type")

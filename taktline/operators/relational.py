@@ -65,6 +65,12 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def with_defaults(rows: DataFrame, **defaults: str) -> DataFrame:
+    """The rows with a value, given as SQL, for each of these columns that they lack."""
+    present = set(rows.columns)
+    return rows.selectExpr("*", *(f"{value} AS {name}" for name, value in defaults.items() if name not in present))
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins with it disappear."""
     return conform(spark.range(0).drop("id").limit(0), schema)

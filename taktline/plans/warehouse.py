@@ -3,10 +3,22 @@
 from pyspark.sql import SparkSession
 
 from taktline import schemas
+from taktline.operators import views
+from taktline.operators.merge import network
 from taktline.operators.merge.ids import highest_ids
 from taktline.sources.parquet import table_path
-from taktline.sources.store import Draft, TableStore
-from taktline.tables import LazyTables, Tables
+from taktline.sources.store import Draft, Partitioning, TableStore
+from taktline.tables import LazyTables, Tables, for_each
+
+# A load withdraws the days of its own datasources, and so rewrites no other's calendars.
+PARTITIONINGS = {"availabilitycondition": Partitioning.by_value("datasource")}
+# The registries that can be derived from a timetable table, with that table and the derivation.
+DERIVED_REGISTRIES = {
+    "operator": ("line_route", views.operators_of_routes),
+    "line": ("line_route", views.lines_of_routes),
+    "timedemandgroup": ("pointintimedemandgroup", network.profile_hashes),
+    "patterncontent": ("pointinjourneypattern", network.pattern_hashes),
+}
 
 
 class Warehouse(TableStore):
@@ -25,25 +37,36 @@ class Warehouse(TableStore):
             for name, schema in schemas.TIMETABLE.items():
                 draft.adopt(name, schema, table_path(self._seed, name))
         for name, schema in schemas.WAREHOUSE.items():
-            draft.declare(name, schema)
+            draft.declare(name, schema, PARTITIONINGS.get(name))
         return draft
 
 
+def fill_registries(draft: Draft, *names: str) -> None:
+    """Derive these registries if the warehouse was seeded without them. From then on, each job keeps them current."""
+
+    def fill(name: str) -> None:
+        table, derive = DERIVED_REGISTRIES[name]
+        if draft.folders(table) and not draft.folders(name):
+            draft.append(name, derive(draft[table]))
+
+    for_each(draft.store.spark, names, fill)
+
+
 def stored_tables(draft: Draft) -> Tables:
     """The warehouse as a job found it. Each table is opened once, however often the job uses it."""
     before = draft.frozen()
     return LazyTables(before, before.__getitem__)
 
 
-def used_ids(draft: Draft, *entities: str) -> dict[str, int]:
+def used_ids(draft: Draft, *entities: str, finished: bool = False) -> dict[str, int]:
     """The highest id that each entity has had, above which new ids are safe.
 
-    The answer is noted in the release, so the next job scans only the folders written since.
+    The answer is noted in the release, so the next job scans only the folders written since. If the draft
+    is ``finished``, not even its own are among those.
     """
     notes = {entity: draft.marks.get(f"ids of {entity}", {"release": 0, "highest": 0}) for entity in entities}
     found = highest_ids(draft.written_since(min(note["release"] for note in notes.values())), *entities)
     highest = {entity: max(found[entity], note["highest"]) for entity, note in notes.items()}
-    draft.marks.update(
-        {f"ids of {entity}": {"release": draft.number, "highest": highest[entity]} for entity in entities}
-    )
+    unscanned = draft.number + finished
+    draft.marks.update({f"ids of {entity}": {"release": unscanned, "highest": highest[entity]} for entity in entities})
     return highest

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taktline.operators.analysis import estimates, quality, service
+from taktline.operators.analysis import connections, estimates, quality, service
 from taktline.queries import example
 from taktline.sources.parquet import read_timetable
 
@@ -56,6 +56,11 @@ def transfer_waits(spark: SparkSession, folder: str) -> DataFrame:
     return quality.transfer_waits(read_timetable(spark, folder))
 
 
+def line_connections(spark: SparkSession, folder: str) -> DataFrame:
+    """How long passengers wait today when they change between any two lines at each station."""
+    return connections.line_connections(read_timetable(spark, folder), example.TODAY)
+
+
 def timetable_defects(spark: SparkSession, folder: str) -> DataFrame:
     """Missing timings, times that run backwards and impossible speeds."""
     return quality.timetable_defects(read_timetable(spark, folder))

@@ -88,6 +88,20 @@ SELECT *, CASE WHEN wait_seconds IS NULL THEN 'unresolved' WHEN shared_days = 0
                WHEN wait_seconds < 0 THEN 'missed' ELSE 'ok' END AS status
 FROM waits"""
 
+LINE_CONNECTIONS = f"""
+WITH {TIMETABLE},
+visits AS (SELECT station, lineref, arrival, departure, foralighting AND pointorder > min(pointorder) OVER w AS alights,
+                  forboarding AND pointorder < max(pointorder) OVER w AS boards
+           FROM calls JOIN today USING (id) WHERE lineref IS NOT NULL WINDOW w AS (PARTITION BY id)),
+leaving AS (SELECT station, lineref AS to_line, departure FROM visits WHERE boards),
+wishes AS (SELECT station, lineref AS from_line, to_line, arrival, arrival + 120 AS ready
+           FROM visits JOIN (SELECT DISTINCT station, to_line FROM leaving) USING (station)
+           WHERE alights AND lineref != to_line)
+SELECT w.station, from_line, w.to_line, count(*) AS arrivals, count(departure) AS connected,
+       min(departure - arrival) AS min_wait, max(departure - arrival) AS max_wait, avg(departure - arrival) AS mean_wait
+FROM wishes w ASOF LEFT JOIN leaving l ON w.station = l.station AND w.to_line = l.to_line AND ready <= departure
+GROUP BY ALL"""
+
 TIMETABLE_DEFECTS = f"""
 WITH {TIMETABLE},
 defects AS (

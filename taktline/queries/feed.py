@@ -1,12 +1,18 @@
 """Queries that export the stored warehouse as GTFS: table by table, or as whole written feeds."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from taktline.functions.literals import literal
 from taktline.operators.gtfs import audit, blocks, services
 from taktline.operators.gtfs.feeds import FullFeed, RunningFeed
-from taktline.plans import batch, export
+from taktline.operators.relational import aggregate
+from taktline.operators.skew import lookup
+from taktline.operators.views import CONDITION
+from taktline.plans import batch, export, load
 from taktline.queries import example
-from taktline.sources.parquet import read_timetable
+from taktline.sources.parquet import read_nested_delivery, read_timetable
 from taktline.sources.scratch import materialize
 from taktline.tables import Share, unshared
 
@@ -31,6 +37,31 @@ def clean_and_export(spark: SparkSession, folder: str) -> DataFrame:
     return audit.summarize_platforms(feed)
 
 
+def republish_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Import the delivery, clean and export, and list the home network's exported trips with the ids that they kept."""
+    staging, warehouse = read_nested_delivery(spark, folder), example.new_warehouse(spark, seed=folder)
+    store, options = example.new_store(spark, "feed"), replace(example.LOAD, load_id="next feed")
+    feed = batch.republish(staging, warehouse, store, options, example.RETENTION, example.FEED)
+
+    stored = warehouse.published()
+    home = stored["availabilitycondition"].where(f"datasource = {literal(example.PREFIX)}")
+    journeys = lookup(stored["journey"], home.selectExpr("id AS availabilityconditionref"), CONDITION, "left_semi")
+    days = aggregate(feed["calendar_dates"], ["service_id"], "count(*) AS service_days")
+    return (
+        lookup(feed["trips"], days, ["service_id"])
+        .join(journeys.selectExpr("id AS trip_id", "operator_id"), "trip_id")
+        .join(stored[load.KEPT_IDS].selectExpr("id AS trip_id", "id AS kept_id"), "trip_id", "left")
+        .selectExpr("operator_id", "realtime_trip_id", "service_days", "kept_id", "trip_id AS feed_trip_id")
+    )
+
+
+def weekly_calendars(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each service as a weekly rule with exceptions, and count those from the written files."""
+    store = example.new_store(spark, "calendars")
+    written = export.export_weekly_calendars(read_timetable(spark, folder), store, example.FEED)
+    return audit.summarize_weekly_calendars(written).withColumnRenamed("service_id", "first_condition")
+
+
 def audit_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Count the signs of an inconsistent export."""
     return audit.audit_feed(_running(spark, folder, share=materialize))
@@ -97,6 +128,11 @@ def gtfs_stop_times(spark: SparkSession, folder: str) -> DataFrame:
     return _running(spark, folder).stop_times
 
 
+def rebased_stop_times(spark: SparkSession, folder: str) -> DataFrame:
+    """The stop times with offsets counted from each trip's own first call, so that one starting midway is not late."""
+    return RunningFeed(read_timetable(spark, folder), replace(example.FEED, rebase_offsets=True)).stop_times
+
+
 def gtfs_platforms(spark: SparkSession, folder: str) -> DataFrame:
     """The platform rows of the stops file: served or home stops, with parent station and fare zone."""
     return _running(spark, folder).platforms

@@ -1,6 +1,6 @@
 """DuckDB statements of the GTFS queries. A service's id is its lowest condition id."""
 
-from taktline.queries.shared_sql import TIMETABLE
+from taktline.queries.shared_sql import OUTCOMES, STAGED, TIMETABLE, TRIP_DAYS
 from taktline.queries.warehouse_sql import SURVIVORS
 
 
@@ -154,6 +154,45 @@ SELECT {_stop_times("trim(destination, ' ')")},
        if(shape_id IS NULL, NULL, distancefromstartroute) AS shape_dist_traveled, fareunitspassed AS fare_units_traveled
 FROM trip_calls"""
 
+REBASED_STOP_TIMES = f"""{_FEED},
+started AS (SELECT *, first(drive) OVER (PARTITION BY id ORDER BY pointorder) AS head_start FROM trip_calls),
+rebased AS (SELECT * REPLACE (if(arrival >= head_start, arrival - head_start, NULL) AS arrival,
+                              if(departure >= head_start, departure - head_start, NULL) AS departure) FROM started)
+SELECT {_stop_times("trim(destination, ' ')")},
+       if(shape_id IS NULL, NULL, distancefromstartroute) AS shape_dist_traveled, fareunitspassed AS fare_units_traveled
+FROM rebased"""
+
+_WEEKDAYS = ", ".join(
+    f"count(*) FILTER (weekday = '{name}' AND by_rule)::INT AS {name.lower()}"
+    for name in ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+)
+WEEKLY_CALENDARS = f"""{_FEED},
+spans AS (SELECT service_id, days, unnest(generate_series(days[1], days[-1], INTERVAL 1 DAY))::DATE AS day
+          FROM services WHERE service_id = condition_id),
+weekdays AS (SELECT service_id, days, dayname(day) AS weekday, count(*) AS dates,
+                    count(*) FILTER (list_contains(days, day)) AS runs, 2 * runs > dates AS by_rule
+             FROM spans GROUP BY 1, 2, 3)
+SELECT service_id AS first_condition, {_WEEKDAYS},
+       strftime(days[1], '%Y%m%d') AS start_date, strftime(days[-1], '%Y%m%d') AS end_date,
+       sum(if(by_rule, 0, runs))::BIGINT AS added_days, sum(if(by_rule, dates - runs, 0))::BIGINT AS removed_days
+FROM weekdays GROUP BY service_id, days"""
+
+# Without feed_trip_id, which is arbitrary for a new trip.
+REPUBLISH_FEED = f"""
+WITH {STAGED}, {TRIP_DAYS}, {OUTCOMES},
+keyed AS (
+    SELECT trip_row, concat_ws(':', 'NET', version, line_nr, trip_id) AS realtime_trip_id,
+           concat_ws(':', 'NET', version, trip_id, row_number() OVER (
+               PARTITION BY version, trip_id ORDER BY line_nr, departure_time, line_dir_nr, str_line_var,
+               timing_group_nr, trip_id_printing, train_nr, dep_stop_nr, dep_stop_type_nr, dep_stopping_point_nr,
+               arr_stop_nr, arr_stop_type_nr, arr_stopping_point_nr, veh_type_nr, day_attribute_nr, restriction,
+               notice)) AS operator_id
+    FROM delivered)
+SELECT operator_id, realtime_trip_id, count(*) AS service_days, kept_id
+FROM keyed JOIN dated_trips USING (trip_row) JOIN outcomes USING (trip_row)
+LEFT JOIN (SELECT operator_id, max(id) AS kept_id FROM journey GROUP BY 1) USING (operator_id)
+WHERE outcome = 'loaded' AND day >= DATE '2024-03-14' GROUP BY ALL"""
+
 GTFS_PLATFORMS = f"""{_FEED}
 SELECT s.id::VARCHAR AS stop_id, {_PLACE}, 0 AS location_type,
        if(s.name IS NOT NULL AND s.operator_id NOT LIKE 'PORT:%', 'stoparea:' || s.stoparearef, NULL) AS parent_station,

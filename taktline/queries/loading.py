@@ -6,14 +6,14 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from taktline.config import Supersede
-from taktline.functions.keys import ROUTE_KEY
 from taktline.functions.literals import first_label, literal
-from taktline.operators.analysis.service import datasource_daily_journeys
+from taktline.operators.analysis.service import daily_load_effects, datasource_daily_journeys, journey_digests
+from taktline.operators.convert.linked import LinkedModel
 from taktline.operators.merge import calendars, notices, transfers, versions
 from taktline.operators.relational import aggregate, union_all
 from taktline.plans import load, maintain
 from taktline.queries import example
-from taktline.sources.parquet import read_nested_delivery, read_table
+from taktline.sources.parquet import read_nested_delivery, read_table, read_timetable
 from taktline.sources.scratch import materialize
 
 SOURCE_STRATEGIES = (
@@ -28,6 +28,10 @@ UNIT_STRATEGIES = (
     Supersede("unitcode", "COACH:NORTH", date(2024, 3, 25), date(2024, 4, 7)),
     Supersede("unitcode", "COACH:NORTH", date(2024, 4, 1), date(2024, 4, 14)),
 )
+RANGE_STRATEGIES = (
+    Supersede("datasource", "NET", date(2024, 3, 25), date(2024, 4, 7)),
+    Supersede("unitcode", "CITY:NORTH", date(2024, 4, 1)),
+)
 TURN_OF_THE_YEAR = datetime(2024, 1, 1, tzinfo=UTC)
 
 
@@ -39,6 +43,19 @@ def import_delivery(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def import_delivery_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Import the delivery in place of one date range and one business unit, and count each day's gains and losses."""
+    warehouse, options = example.new_warehouse(spark, seed=folder), replace(example.LOAD, strategies=RANGE_STRATEGIES)
+    loaded = load.import_delivery(read_nested_delivery(spark, folder), warehouse, example.PREFIX, options)
+    return daily_load_effects(read_timetable(spark, folder), loaded)
+
+
+def import_timetable_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the timetable tables as another converter's model, and list each journey's notices and transfers."""
+    model = LinkedModel(read_timetable(spark, folder), share=materialize).tables()
+    return journey_digests(load.import_model(model, example.new_warehouse(spark), replace(example.LOAD, keep_ids=True)))
+
+
 def reload_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Load the delivery twice into an empty warehouse, the second time after an attempt that never publishes.
 
@@ -48,7 +65,8 @@ def reload_delivery(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = example.new_warehouse(spark)
     second = replace(example.LOAD, load_id="second", loaded_at=example.LOADED_AT + timedelta(hours=1))
     load.import_delivery(staging, warehouse, example.PREFIX, replace(example.LOAD, load_id="first"))
-    load.prepare_import(staging, warehouse, example.PREFIX, second)
+    with warehouse.draft() as stopped:
+        load.load_delivery(stopped, staging, example.PREFIX, second)
     stored = load.import_delivery(staging, warehouse, example.PREFIX, second)
 
     days = stored["availabilitycondition"].selectExpr("inline(validdays)")
@@ -100,7 +118,8 @@ def upsert_routes(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = example.new_warehouse(spark, seed=folder)
     delivery = example.delivery(spark, folder)
     routes = maintain.upsert_routes(warehouse, delivery)
-    delivered = aggregate(delivery.course, [f"{ROUTE_KEY} AS operator_id"], "count(*) AS delivered_points")
+    unplaced = "count_if(latitude IS NULL OR longitude IS NULL) AS unplaced_points"
+    delivered = aggregate(delivery.pointinroute, ["routeref AS operator_id"], "count(*) AS delivered_points", unplaced)
     stored = warehouse.published()["line_route"].selectExpr(
         "id", "CAST(coalesce(array_size(points), 0) AS BIGINT) AS points_after"
     )
@@ -113,6 +132,7 @@ def upsert_routes(spark: SparkSession, folder: str) -> DataFrame:
             "reused_id",
             "if(reused_id IS NULL, 'inserted', 'reused') AS action",
             "delivered_points",
+            "unplaced_points",
             "points_after",
         )
     )
@@ -132,7 +152,7 @@ def upsert_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the delivered patterns by key and ordered stops; any change makes a new revision."""
     warehouse = example.new_warehouse(spark, seed=folder)
     patterns = maintain.upsert_patterns(warehouse, example.delivery(spark, folder), example.LOADED_AT)
-    return patterns.selectExpr("operator_id", "point_count", "reused_id", "action")
+    return patterns.selectExpr("operator_id", "point_count", "reused_id", "action", "unknown_stops")
 
 
 def load_journeys(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,14 +177,15 @@ def replace_journeys(spark: SparkSession, folder: str) -> DataFrame:
 
 def supersede_by_source(spark: SparkSession, folder: str) -> DataFrame:
     """Withdraw datasources' days entirely, from a date or within a range, and show each day's flag."""
-    maintain.supersede_days(example.new_warehouse(spark, seed=folder), SOURCE_STRATEGIES)
-    return calendars.day_changes(read_table(spark, folder, "availabilitycondition"), SOURCE_STRATEGIES)
+    after = maintain.supersede_days(example.new_warehouse(spark, seed=folder), SOURCE_STRATEGIES)
+    return calendars.day_changes(read_table(spark, folder, "availabilitycondition"), after["availabilitycondition"])
 
 
 def supersede_by_unit(spark: SparkSession, folder: str) -> DataFrame:
     """Withdraw business units' days entirely, from a date or within a range, and show what each calendar keeps."""
-    maintain.supersede_days(example.new_warehouse(spark, seed=folder), UNIT_STRATEGIES)
-    return calendars.calendar_changes(read_table(spark, folder, "availabilitycondition"), UNIT_STRATEGIES)
+    after = maintain.supersede_days(example.new_warehouse(spark, seed=folder), UNIT_STRATEGIES)
+    before = read_table(spark, folder, "availabilitycondition")
+    return calendars.calendar_changes(before, after["availabilitycondition"])
 
 
 def merge_notice_groups(spark: SparkSession, folder: str) -> DataFrame:

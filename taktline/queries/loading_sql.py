@@ -11,6 +11,39 @@ UNION ALL
 SELECT datasource, validdate, count(*) FROM real_journeys JOIN available ON condition_id = availabilityconditionref
 WHERE datasource != 'NET' GROUP BY ALL"""
 
+IMPORT_DELIVERY_RANGE = f"""
+WITH {STAGED}, {TRIP_DAYS}, {OUTCOMES}, {TIMETABLE},
+effects AS (
+    SELECT 'NET' AS datasource, day, 'added' AS effect
+    FROM dated_trips JOIN outcomes USING (trip_row) WHERE outcome = 'loaded'
+    UNION ALL
+    SELECT datasource, validdate,
+           if(datasource = 'NET' AND validdate BETWEEN DATE '2024-03-25' AND DATE '2024-04-07'
+              OR unitcode = 'CITY:NORTH' AND validdate >= DATE '2024-04-01', 'withdrawn', 'kept')
+    FROM real_journeys JOIN available ON condition_id = availabilityconditionref)
+SELECT datasource, day AS service_date, count(*) FILTER (effect = 'kept') AS kept,
+       count(*) FILTER (effect = 'withdrawn') AS withdrawn, count(*) FILTER (effect = 'added') AS added
+FROM effects GROUP BY ALL"""
+
+IMPORT_TIMETABLE_MODEL = f"""
+WITH {TIMETABLE},
+loaded AS (
+    FROM journey WHERE id IN (SELECT onward_id FROM newest_journeys)
+    AND availabilityconditionref IN (SELECT id FROM availabilitycondition)
+    AND journeypatternref IN (SELECT id FROM journeypattern)
+    AND timedemandgroupref IN (SELECT timedemandgroupref FROM pointintimedemandgroup)),
+changes AS (
+    SELECT DISTINCT id, stop_key, onward_journey_key, onward_stop_key FROM entries
+    WHERE id IN (SELECT id FROM loaded) AND onward_journey_key IN (SELECT operator_id FROM loaded)
+    AND stop_key IN (SELECT operator_id FROM points) AND onward_stop_key IN (SELECT operator_id FROM points))
+SELECT j.operator_id, departuretime, p.operator_id AS pattern_key,
+       (SELECT count(*) FROM available WHERE condition_id = availabilityconditionref) AS service_days,
+       if(notice_key IS NOT NULL AND list_unique(notices) > 0,
+          array_to_string(list_sort(list_distinct(notices)), '|'), NULL) AS notice_texts,
+       (SELECT count(*) FROM changes WHERE changes.id = j.id) AS transfers_out,
+       (SELECT count(*) FROM changes WHERE onward_journey_key = j.operator_id) AS transfers_in
+FROM loaded j JOIN journeypattern p ON p.id = journeypatternref"""
+
 RELOAD_DELIVERY = f"""
 WITH {STAGED}, {TRIP_DAYS}
 SELECT 'operator' AS item, count(DISTINCT branch_nr) AS row_count FROM branches
@@ -59,12 +92,15 @@ SELECT operator_id, area_id,
 FROM parented d LEFT JOIN points s USING (operator_id) GROUP BY operator_id, area_id"""
 
 UPSERT_ROUTES = f"""
-WITH routes AS (
+WITH {STAGED},
+placed AS (SELECT DISTINCT version, stop_nr, stop_type_nr, stopping_point_nr, true AS is_placed FROM platforms
+           WHERE stopping_point_pos_x IS NOT NULL AND stopping_point_pos_y IS NOT NULL),
+routes AS (
     SELECT concat_ws(':', 'NET', {ROUTE}) AS operator_id, concat_ws(':', 'NET', version, line_nr) AS line_key,
-           count(DISTINCT line_consec_nr) AS delivered_points
-    FROM lid_course GROUP BY ALL)
+           count(*) AS delivered_points, count(*) - count(is_placed) AS unplaced_points
+    FROM course LEFT JOIN placed USING (version, stop_nr, stop_type_nr, stopping_point_nr) GROUP BY ALL)
 SELECT operator_id, line_key, id AS reused_id, if(id IS NULL, 'inserted', 'reused') AS action, delivered_points,
-       if(id IS NULL, delivered_points, coalesce(len(points), 0)) AS points_after
+       unplaced_points, if(id IS NULL, delivered_points - unplaced_points, coalesce(len(points), 0)) AS points_after
 FROM routes LEFT JOIN line_route USING (operator_id, line_key)
 QUALIFY row_number() OVER (PARTITION BY operator_id ORDER BY id DESC) = 1"""
 
@@ -81,15 +117,19 @@ FROM profiles LEFT JOIN (SELECT content, max(timedemandgroupref) AS reused_id FR
 
 UPSERT_PATTERNS = f"""
 WITH {STAGED}, {COVERED}, {TIMETABLE},
+known AS (SELECT operator_id FROM points WHERE operator_id IS NOT NULL
+          UNION SELECT concat_ws(':', 'NET', stop_nr, stopping_point_nr) FROM platforms),
 offered AS (SELECT pattern_key AS operator_id, line_dir_nr, count(*) AS point_count,
+                   count(*) FILTER (stop_key NOT IN (FROM known)) AS unknown_stops,
                    list((line_consec_nr, stop_key) ORDER BY line_consec_nr) AS content
             FROM pattern_points GROUP BY ALL),
 kept AS (SELECT journeypatternref AS id, list((pointorder, coalesce(operator_id, '')) ORDER BY pointorder) AS content
          FROM pointinjourneypattern LEFT JOIN points ON points.id = pointref GROUP BY 1)
 SELECT operator_id, point_count,
        max(id) FILTER (directiontype = line_dir_nr AND kept.content = offered.content) AS reused_id,
-       if(reused_id IS NULL, if(count(id) > 0, 'revised', 'inserted'), 'reused') AS action
-FROM offered LEFT JOIN journeypattern USING (operator_id) LEFT JOIN kept USING (id) GROUP BY operator_id, point_count"""
+       if(reused_id IS NULL, if(count(id) > 0, 'revised', 'inserted'), 'reused') AS action, unknown_stops
+FROM offered LEFT JOIN journeypattern USING (operator_id) LEFT JOIN kept USING (id)
+GROUP BY operator_id, point_count, unknown_stops"""
 
 LOAD_JOURNEYS = f"""
 WITH {STAGED}, {TRIP_DAYS}, {OUTCOMES}

@@ -204,6 +204,7 @@ _VERSION_HEADER = {
     "enddate": DATE,
     "description": TEXT,
 }
+_ASSIGNED_GROUP = {"noticegroupref": _required(LONG), "validfrom": DATE, "validthru": DATE}
 
 # Master data that loads keep beside the timetable so that ids stay stable. No export needs it.
 REGISTRIES = {
@@ -233,7 +234,11 @@ REGISTRIES = {
     "destinationdisplay": _record(**_KEYED, privatecode=TEXT, name=_required(TEXT), shortname=_required(TEXT)),
     "notice": _record(id=_required(LONG), name=_required(TEXT)),
     "noticegroup": _record(**_KEYED, noticeref=_required(LONG)),
-    "noticeassignment": _record(journeyref=_required(LONG), noticegroupref=_required(LONG)),
+    "noticeassignment": _record(journeyref=_required(LONG), **_ASSIGNED_GROUP),
+    "pointnoticeassignment": _record(journeypatternref=_required(LONG), pointorder=_required(INT), **_ASSIGNED_GROUP),
+    # The hashes of each profile's and each pattern's points, so that a load need not read the stored points.
+    "timedemandgroup": _record(id=_required(LONG), profile_hash=_required(TEXT)),
+    "patterncontent": _record(id=_required(LONG), points_hash=TEXT),
     "journeytransfers": _record(
         journeyref=_required(LONG),
         pointref=_required(LONG),

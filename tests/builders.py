@@ -79,6 +79,32 @@ def profile(profile_id: int, offsets: list[int]) -> list[dict]:
     ]
 
 
+def two_stop_line(spark: SparkSession, second_x: int | None = 7_010_000) -> Tables:
+    """A whole delivery of one trip between two stops, on the first three days of March."""
+    return staging(
+        spark,
+        set_version=[{"period_date_from": march(1), "period_date_to": march(3)}],
+        branch=[{"branch_name": "Company"}],
+        rec_lin_ber=[{}],
+        set_vehicle_type=[{"veh_type_text": "Bus"}],
+        set_day_attribute=[{}],
+        day_type_2_day_attribute=[{}],
+        calendar_of_the_company=[{"day": march(day)} for day in (1, 2, 3)],
+        rec_stop=[{"stop_nr": stop, "stop_name": "Stop", "place": "Town"} for stop in (1, 2)],
+        rec_stopping_points=[
+            {"stop_nr": stop, "stopping_point_pos_x": x, "stopping_point_pos_y": 51_000_000}
+            for stop, x in ((1, 7_000_000), (2, second_x))
+        ],
+        lid_course=[{"line_consec_nr": stop, "stop_nr": stop} for stop in (1, 2)],
+        lid_travel_time_type=[{"line_consec_nr": stop, "tt_rel": 60} for stop in (1, 2)],
+        rec_trip=[{"arr_stop_nr": 2}],
+    )
+
+
+def transfer(onward: str | None, stop: str = "A", kind: int | None = None) -> dict:
+    return {"stop_key": stop, "onward_journey_key": onward, "onward_stop_key": "A", "transfer_type": kind}
+
+
 def rows(result: DataFrame, *columns: str) -> list[tuple]:
     """Some columns or expressions as tuples, sorted with nulls first."""
     selected = result.selectExpr(*columns) if columns else result

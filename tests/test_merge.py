@@ -13,36 +13,23 @@ from taktline.plans import convert, load, maintain
 from taktline.plans.warehouse import Warehouse, used_ids
 from taktline.queries import example
 from taktline.sources.store import TableStore
-from tests.builders import NOON, calendar, delivery, march, rows, staging, stored_warehouse, timetable, values
+from tests.builders import (
+    NOON,
+    calendar,
+    delivery,
+    march,
+    rows,
+    staging,
+    stored_warehouse,
+    timetable,
+    transfer,
+    two_stop_line,
+    values,
+)
 
 OPTIONS = load.LoadOptions(NOON)
 
 
-def two_stop_line(spark, second_x: int | None = 7_010_000):
-    return staging(
-        spark,
-        set_version=[{"period_date_from": march(1), "period_date_to": march(3)}],
-        branch=[{"branch_name": "Company"}],
-        rec_lin_ber=[{}],
-        set_vehicle_type=[{"veh_type_text": "Bus"}],
-        set_day_attribute=[{}],
-        day_type_2_day_attribute=[{}],
-        calendar_of_the_company=[{"day": march(day)} for day in (1, 2, 3)],
-        rec_stop=[{"stop_nr": stop, "stop_name": "Stop", "place": "Town"} for stop in (1, 2)],
-        rec_stopping_points=[
-            {"stop_nr": stop, "stopping_point_pos_x": x, "stopping_point_pos_y": 51_000_000}
-            for stop, x in ((1, 7_000_000), (2, second_x))
-        ],
-        lid_course=[{"line_consec_nr": stop, "stop_nr": stop} for stop in (1, 2)],
-        lid_travel_time_type=[{"line_consec_nr": stop, "tt_rel": 60} for stop in (1, 2)],
-        rec_trip=[{"arr_stop_nr": 2}],
-    )
-
-
-def transfer(onward: str | None, stop: str = "A", kind: int | None = None) -> dict:
-    return {"stop_key": stop, "onward_journey_key": onward, "onward_stop_key": "A", "transfer_type": kind}
-
-
 def test_a_moved_platform_revises_its_pattern_and_nothing_else(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     first = load.import_delivery(two_stop_line(spark), warehouse, "X", replace(OPTIONS, load_id="a", strict=True))
@@ -76,6 +63,7 @@ def test_a_strict_load_that_fails_leaves_the_warehouse_as_it_was(spark, tmp_path
     with pytest.raises(DataQualityError, match="not_null"):
         load.import_delivery(two_stop_line(spark, second_x=None), warehouse, "X", replace(OPTIONS, strict=True))
     assert rows(datasource_daily_journeys(warehouse.latest())) == [("X", march(9), 1)]
+    assert not list(tmp_path.glob("data/*/00000002-*"))
 
 
 def test_a_written_model_loads_and_shows_only_once_published(spark, tmp_path):
@@ -257,7 +245,7 @@ def test_a_notice_group_is_reused_only_with_the_same_key_and_set(spark, tmp_path
     before = maintain.merge_notices(warehouse, journeys.where("id = 0"))
     after = maintain.merge_notices(warehouse, journeys)
 
-    groups = rows(after["noticeassignment"])
+    groups = rows(after["noticeassignment"], "journeyref", "noticegroupref")
     assert [journey for journey, _ in groups] == [0, 1, 2, 3]
     assert groups[0][1] == groups[1][1] == before["noticeassignment"].first().noticegroupref
     assert values(after["notice"], "name") == ["B", "a", "b"]

@@ -41,7 +41,7 @@ STATED = [
     if name.isupper() and callable(getattr(queries, name.lower(), None))
 ]
 # Columns with arbitrary values, each with the column that it must be one-to-one with.
-ARBITRARY = {"profile_hash": "first_key", "group_id": "first_journey"}
+ARBITRARY = {"profile_hash": "first_key", "group_id": "first_journey", "feed_trip_id": "operator_id"}
 
 
 @pytest.fixture(scope="module")
