@@ -28,13 +28,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     partitions, but it can split only a join that sits directly on two shuffles. A table that was
     just grouped by the same keys is not shuffled again, and the hot key would stay in one task.
     So the join gets an equivalent key that nothing is partitioned by yet: the complement of a whole-number
-    key, or else the keys and their hash.
+    key, or else the keys and their hash. It is named after the keys, so that plans show which join is which.
     """
     number = next((key for key in keys if isinstance(table.schema[key].dataType, IntegralType)), None)
-    tag = f"~{number} AS _tag" if number else f"hash({', '.join(keys)}) AS _tag"
+    name = f"_by_{'_'.join(keys)}"
+    tag = f"~{number} AS {name}" if number else f"hash({', '.join(keys)}) AS {name}"
     tagged = table.selectExpr(f"* EXCEPT ({number})" if number else "*", tag)
-    on = [key for key in (*keys, "_tag") if key != number]
-    return rows.selectExpr("*", tag).join(tagged, on, how).drop("_tag")
+    on = [key for key in (*keys, name) if key != number]
+    return rows.selectExpr("*", tag).join(tagged, on, how).drop(name)
 
 
 def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
