@@ -1,6 +1,6 @@
 """Token ids as Arrow stream files of equal-length sequences, which a trainer maps into memory without copying.
 
-A dataset is a folder with ``shards/*.arrows`` and a Parquet ``manifest`` that lists them in order. A row of a shard
+A dataset is a folder with ``shards/*.arrows`` and a Parquet ``manifest`` that lists them. A row of a shard
 is one sequence: ``input_ids`` and ``attention_mask``, both fixed-size lists, and the ``documents`` that start in it.
 Documents run on from one sequence into the next. Only a shard's last sequence is padded, with its mask false.
 
@@ -8,7 +8,6 @@ Every attempt at a shard writes a file of its own, and only a committed task add
 executor or a speculative task cannot damage a dataset.
 """
 
-import math
 import os
 import uuid
 import zlib
@@ -27,12 +26,12 @@ from pyspark.sql import functions as F
 from taktline.errors import MissingInputError
 from taktline.llm.frames import text_hash
 from taktline.llm.tokenizing import Encoder
-from taktline.llm.words import text_slices
+from taktline.operators.relational import aggregate
 from taktline.operators.skew import running_total
 from taktline.sources.filesystem import SharedPath
 from taktline.sources.scratch import materialize, scratch_scope
 
-_SHARDS = "shard INT, file STRING, documents BIGINT, sequences BIGINT, tokens BIGINT"
+_SHARDS = "shard INT, file STRING, first_id BIGINT, last_id BIGINT, documents BIGINT, sequences BIGINT, tokens BIGINT"
 _MANIFEST = f"{_SHARDS}, first_token BIGINT"
 _DOCUMENT = pa.struct([("doc_id", pa.int64()), ("offset", pa.int32()), ("n_tokens", pa.int64())])
 
@@ -60,17 +59,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def write_token_files(
-    docs: DataFrame,
-    folder: str,
-    tokenizer_path: str,
-    end_id: int,
-    sequence_length: int = 2048,
-    shard_bytes: int = 96 * 1024**2,
+    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, sequence_length: int = 2048
 ) -> DataFrame:
     """Encode every text, append ``end_id``, and write all ids in ascending order of the whole number ``doc_id``.
 
-    Returns the manifest. ``folder`` must be new, and on a file system that both Spark and pyarrow reach. A shard takes
-    about ``shard_bytes`` of text. Ids have 16 bits if the vocabulary allows it, else 32.
+    Returns the manifest. ``folder`` must be new, and on a file system that both Spark and pyarrow reach. Ids have 16
+    bits if the vocabulary allows it, else 32. There are about as many shards as input partitions. If those hold
+    separate ranges of ids already, no text is shuffled.
 
     A null or empty text is just the end id; a long one spans as many sequences as it needs. Null ids come last.
     Rows of one id follow the hash of their text, and repeated rows are each written. An empty table gives an empty
@@ -83,25 +78,30 @@ def write_token_files(
     target = SharedPath(spark, folder)
     if "manifest" in target.child_names():
         raise FileExistsError(f"{folder} holds a dataset already")
-    text_bytes = docs.selectExpr("sum(coalesce(octet_length(text), 0) + 16L)").first()[0] or 0
-    shards = max(math.ceil(text_bytes / shard_bytes), spark.sparkContext.defaultParallelism)
-    # Equal rows are interchangeable, so their input partition may tell them apart and a range may end among them.
-    order = [F.col("doc_id").asc_nulls_last(), "text_hash", "origin"]
-    ordered = (
-        docs.select(F.col("doc_id").cast("bigint"), "text", text_hash(), F.spark_partition_id().alias("origin"))
-        .repartitionByRange(shards, *order)
-        .sortWithinPartitions(*order)
-        .select("doc_id", "text")
-    )
-    write = partial(_write_shard, target.uri(), definition, end_id, sequence_length)
+    rows = docs.select(F.col("doc_id").cast("bigint"), "text", text_hash(), F.spark_partition_id().alias("origin"))
+    order = [F.col("doc_id").asc_nulls_last(), "text_hash"]
+
+    def write(ranged: DataFrame) -> DataFrame:
+        ordered = ranged.sortWithinPartitions(*order).select("doc_id", "text")
+        write_shard = partial(_write_shard, target.uri(), definition, end_id, sequence_length)
+        return materialize(ordered.mapInArrow(write_shard, _SHARDS))
+
     with scratch_scope():
-        counted = running_total(materialize(ordered.mapInArrow(write, _SHARDS)), [], ["shard"], "tokens", "so_far")
+        span = "min(doc_id) AS first_id", "if(count(doc_id) = count(*), max(doc_id), NULL) AS last_id"
+        spans = materialize(aggregate(rows, ["origin"], *span))
+        shards = write(rows) if _are_apart(spans) else None
+        # Spark may partition a computed input differently from one action to the next, so the shards decide.
+        if shards is None or not _are_apart(shards):
+            # Equal rows are interchangeable, so their origin may tell them apart and a range may end among them.
+            count = max(spans.count(), spark.sparkContext.defaultParallelism)
+            shards = write(rows.repartitionByRange(count, *order, "origin"))
+        counted = running_total(shards, [], ["first_id", "shard"], "tokens", "so_far")
         counted.selectExpr("* EXCEPT (so_far)", "so_far - tokens AS first_token").write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per shard: its ``file`` within the folder, its counts, and the number of tokens before it."""
+    """One row per shard: its ``file`` within the folder, its range of ids, its counts, and the tokens before it."""
     return spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
 
 
@@ -116,6 +116,12 @@ def read_documents(spark: SparkSession, folder: str, with_ids: bool = True) -> D
     return one_per_task.mapInArrow(partial(_read_shards, SharedPath(spark, folder).uri(), with_ids), schema)
 
 
+def _are_apart(spans: DataFrame) -> bool:
+    """Whether no two partitions' ranges from ``first_id`` to ``last_id`` meet, and none ends in null."""
+    ordered = spans.selectExpr("*", "lag(last_id) OVER (ORDER BY first_id) AS previous")
+    return ordered.where("last_id IS NULL OR previous >= first_id").isEmpty()
+
+
 class _Packer:
     """Cuts a stream of documents into record batches of whole sequences."""
 
@@ -172,12 +178,13 @@ def _write_shard(
     files.create_dir(f"{root}/shards")
     with files.open_output_stream(f"{root}/{name}") as sink, pa.ipc.new_stream(sink, packer.schema) as stream:
         for batch in chain([first], batches):
-            for rows, texts in text_slices(batch["text"]):
-                packer.add(batch["doc_id"][rows], *encoder.encode(texts))
+            for rows, ids, bounds in encoder.encode(batch["text"]):
+                packer.add(batch["doc_id"][rows], ids, bounds)
                 stream.write_batch(packer.take())
         stream.write_batch(packer.take(pad=True))
     counts = {"documents": [packer.documents], "sequences": [-(-packer.tokens // length)], "tokens": [packer.tokens]}
-    yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "file": [name], **counts})
+    span = {"first_id": first["doc_id"][:1], "last_id": batch["doc_id"][-1:]}
+    yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "file": [name], **span, **counts})
 
 
 def _read_shards(folder: str, with_ids: bool, manifest: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,7 +219,8 @@ def _read_shards(folder: str, with_ids: bool, manifest: Iterator[pa.RecordBatch]
 
 def _open_stream(uri: str) -> pa.RecordBatchReader:
     files, path = _resolve(uri)
-    return pa.ipc.open_stream(pa.memory_map(path) if isinstance(files, LocalFileSystem) else files.open_input_file(path))
+    source = pa.memory_map(path) if isinstance(files, LocalFileSystem) else files.open_input_file(path)
+    return pa.ipc.open_stream(source)
 
 
 def _resolve(uri: str) -> tuple[FileSystem, str]:

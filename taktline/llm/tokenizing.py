@@ -1,16 +1,17 @@
 """Encoding texts with a ``tokenizers`` model without encoding the same word again and again."""
 
-from array import array
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from taktline.llm.words import distinct_pieces, offsets
+from taktline.llm.words import distinct_pieces, offsets, text_slices
 
-REMEMBERED_PIECES = 750_000
-ENCODED_AT_ONCE = 256
+PIECES_AT_ONCE = 256
+WORDS_PER_STRING = 32
 
 _BLANK, _VISIBLE, _ALPHANUMERIC, _OTHER_ASCII = 1, 2, 4, 8
 # The first bytes of all Unicode white space beyond ASCII.
@@ -21,61 +22,104 @@ _BYTE_CLASSES = bytes(
     + (byte < 0x80) * (_ALPHANUMERIC if chr(byte).isalnum() else _OTHER_ASCII)
     for byte in range(256)
 )
+# Latin, Greek or Cyrillic letters after at most one blank, which the byte-level splitter leaves in one piece.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-Ρά-ώЀ-ҁ]+$"
+# Byte-level vocabularies spell a printable byte as itself, and the others as the characters from 256 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = np.array([256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)], "<u2")
+# This byte never occurs in UTF-8, so it can stand between words.
+_WALL = "\xff"
 
 
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
-    A byte-level tokenizer merges neither across the blank before a word nor from a word into punctuation. Texts
-    are cut there, and each distinct piece is encoded once. Other tokenizers, and texts that hold an added token,
-    are encoded whole.
+    A byte-level BPE tokenizer merges neither across the blank before a word nor from a word into punctuation. Texts
+    are cut there, and each distinct piece of a batch is encoded once; plain words go straight to the tokenizer's model,
+    many at a time. Other tokenizers, and texts that hold an added token, are encoded whole.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        splitter = tokenizer.pre_tokenizer
-        self._may_cut = (
-            isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and tokenizer.normalizer is None
-        )
+        self._model = Tokenizer(tokenizer.model) if _merges_within_words(tokenizer) else None
         self._added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
-        self._known: dict[bytes, bytes] = {}
         self.vocabulary_size = tokenizer.get_vocab_size()
-        self.dtype = np.dtype("H" if self.vocabulary_size <= 2**16 else "I")
+        self.dtype = np.dtype(np.uint16 if self.vocabulary_size <= 2**16 else np.uint32)
 
-    def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, one after the other, and the bounds between the texts."""
-        data, text_bounds = b"".join(texts), offsets([len(text) for text in texts])
-        cuts = self._cuts(data, texts, text_bounds)
-        pieces, codes = distinct_pieces(data, cuts)
-        _, byte_bounds, ids = pa.array(self._encoded(pieces), pa.large_binary()).take(codes).buffers()
-        bounds = np.frombuffer(byte_bounds, np.int64)[np.searchsorted(cuts, text_bounds)] // self.dtype.itemsize
-        return np.frombuffer(ids or b"", self.dtype, bounds[-1]), bounds
+    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For consecutive slices of the texts: their rows, all their ids in a row, and the bounds between the texts."""
+        rows, pieces, first_pieces = zip(*((rows, *self._cut(values)) for rows, values in text_slices(texts)))
+        pieces = pa.chunked_array(pieces).unify_dictionaries().chunks
+        table = self._encode_pieces(pieces[0].dictionary)
+        for some_rows, some_pieces, first_piece in zip(rows, pieces, first_pieces):
+            _, byte_bounds, ids = table.take(some_pieces.indices).buffers()
+            bounds = np.frombuffer(byte_bounds, np.int64)[first_piece] // self.dtype.itemsize
+            yield some_rows, np.frombuffer(ids or b"", self.dtype, bounds[-1]), bounds
 
-    def _cuts(self, data: bytes, texts: Sequence[bytes], text_bounds: np.ndarray) -> np.ndarray:
+    def _cut(self, texts: Sequence[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The texts' pieces, and the number of each text's first."""
+        data, text_bounds = b"".join(texts), offsets([len(text) for text in texts])
         cut = np.zeros(len(data) + 1, bool)
-        if self._may_cut:
+        if self._model:
             classes = np.frombuffer(data.translate(_BYTE_CLASSES), np.uint8)
-            # Doubling turns "blank" into "visible" and "alphanumeric" into "other ASCII": what must follow for a cut.
-            cut[1:-1] = (classes[:-1] * 2) & classes[1:] & (_VISIBLE | _OTHER_ASCII)
+            here, following = classes[:-1], classes[1:]
+            cut[:-2] = (here & _BLANK > 0) & (following & _VISIBLE > 0)
+            cut[1:-1] |= (here & _ALPHANUMERIC > 0) & (following & _OTHER_ASCII > 0)
+            # What follows a text's last byte belongs to the next text.
+            cut[text_bounds - 1] = False
             for text, start in zip(texts, text_bounds):
                 if any(token in text for token in self._added):
                     cut[start : start + len(text)] = False
         cut[text_bounds] = True
-        return np.flatnonzero(cut)
-
-    def _encoded(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self._known) > REMEMBERED_PIECES or not self._may_cut:
-            self._known.clear()
-        encoded = list(map(self._known.get, pieces))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(missing), ENCODED_AT_ONCE):
-            places = missing[start : start + ENCODED_AT_ONCE]
-            strings = [pieces[place].decode(errors="replace") for place in places]
-            for place, encoding in zip(places, self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)):
-                encoded[place] = self._known[pieces[place]] = array(self.dtype.char, encoding.ids).tobytes()
-        return encoded
+        cuts = np.flatnonzero(cut)
+        return distinct_pieces(data, cuts), np.searchsorted(cuts, text_bounds)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """The bytes of each piece's ids."""
+        if not self._model:
+            return self._encode_texts(pieces)
+        plain = pc.match_substring_regex(pieces.view(pa.large_string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        words, others = pieces.filter(plain), pieces.filter(~plain)
+        encoded = pa.concat_arrays([self._encode_words(words), self._encode_texts(others)])
+        return encoded.take(np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1)
+
+    def _encode_texts(self, texts: pa.Array) -> pa.Array:
+        encoded = list(_ids(self._tokenizer, [text.decode(errors="replace") for text in texts.to_pylist()]))
+        return _runs(np.fromiter(chain.from_iterable(encoded), self.dtype), offsets([len(ids) for ids in encoded]))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        bounds = offsets(pc.binary_length(words).to_numpy())
+        walled = np.insert(np.frombuffer(words.buffers()[2] or b"", np.uint8, bounds[-1]), bounds[1:], ord(_WALL))
+        spelled = _SPELLING[walled].tobytes().decode("utf-16-le")
+        starts = (bounds + np.arange(len(bounds)))[:-1:WORDS_PER_STRING].tolist()
+        strings = [spelled[low:high] for low, high in zip(starts, [*starts[1:], None])]
+        ids = np.fromiter(chain.from_iterable(_ids(self._model, strings)), self.dtype)
+        is_wall = ids == self._model.token_to_id(_WALL)
+        return _runs(ids[~is_wall], np.append(0, np.flatnonzero(is_wall) - np.arange(len(words))))
+
+
+def _merges_within_words(tokenizer: Tokenizer) -> bool:
+    """Whether this is plain byte-level BPE, in which nothing merges with the wall."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and isinstance(model, models.BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix or model.ignore_merges)
+        and [token for token in tokenizer.get_vocab() if _WALL in token] == [_WALL]
+    )
+
+
+def _ids(tokenizer: Tokenizer, texts: list[str]) -> Iterator[list[int]]:
+    for start in range(0, len(texts), PIECES_AT_ONCE):
+        for encoding in tokenizer.encode_batch_fast(texts[start : start + PIECES_AT_ONCE], add_special_tokens=False):
+            yield encoding.ids
+
+
+def _runs(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds * ids.itemsize), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)

@@ -5,6 +5,7 @@ from string import ascii_letters, digits, whitespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACE = ord(" ")
 SLICE_BYTES = 2 * 1024**2
@@ -43,8 +44,9 @@ class Words:
 
     def vocabulary(self) -> tuple[list[str], np.ndarray]:
         """The distinct words, and for each running word its place among them."""
-        distinct, codes = distinct_pieces(self._text, self._starts)
-        return b"".join(distinct).decode(errors="replace").split(" ")[:-1], codes
+        words = distinct_pieces(self._text, self._starts)
+        spaced = bytes(words.dictionary.buffers()[2] or b"")[: words.dictionary.total_values_length]
+        return spaced.decode(errors="replace").split(" ")[:-1], words.indices.to_numpy()
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         """Per text, the sum of a value that is given per running word."""
@@ -57,20 +59,17 @@ class Words:
 
 def text_slices(texts: pa.Array) -> Iterator[tuple[slice, list[bytes]]]:
     """A column of texts in slices of about ``SLICE_BYTES``, which bounds a task's memory. Null is empty."""
-    values = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-    start = size = 0
-    for end, value in enumerate(values, 1):
-        size += len(value)
-        if size >= SLICE_BYTES or end == len(values):
-            yield slice(start, end), values[start:end]
-            start, size = end, 0
-
-
-def distinct_pieces(data: bytes, cuts: np.ndarray) -> tuple[list[bytes], np.ndarray]:
-    """The distinct stretches between consecutive cuts, and for each stretch its place among them."""
-    buffers = [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)]
-    encoded = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-    return encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), encoded.indices.to_numpy()
+    values = texts.cast(pa.large_binary())
+    bounds = offsets(pc.binary_length(values).fill_null(0).to_numpy())
+    starts = np.unique(bounds[:-1] // SLICE_BYTES, return_index=True)[1].tolist()
+    for rows in map(slice, starts, [*starts[1:], len(values)]):
+        yield rows, [value or b"" for value in values[rows].to_pylist()]
+
+
+def distinct_pieces(data: bytes, cuts: np.ndarray) -> pa.DictionaryArray:
+    """The stretches between consecutive cuts, with the distinct ones as dictionary."""
+    buffers = [None, pa.py_buffer(cuts.astype(np.int64, copy=False)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
 
 
 def byte_counts(texts: Sequence[bytes], classes: Sequence[str]) -> np.ndarray:
