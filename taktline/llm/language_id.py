@@ -23,8 +23,6 @@ from taktline.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
-# A training text gives one example of each size, drawn from all its words, so that short texts are learned too.
-EXAMPLE_WORDS = (1, 2, 4, 8, 24)
 CALIBRATION_ONE_IN = 8
 
 
@@ -32,11 +30,16 @@ CALIBRATION_ONE_IN = 8
 class Training:
     """``max_documents`` bounds the sample, in which every language gets about the same share if it can fill it.
 
+    A sampled text gives one example of each size in ``example_words``, so that short texts are learned too. The words
+    are drawn from all over it. Of a word longer than ``word_bytes``, as in scripts without blanks, a stretch is drawn.
+
     Verdicts are accepted down to the confidence at which ``precision`` of them are still right, and down to half the
     share of known n-grams that the strangest of the longer calibration examples has.
     """
 
     max_documents: int = 8_000
+    example_words: tuple[int, ...] = (1, 2, 4, 8, 24)
+    word_bytes: int = 48
     buckets: int = 2**18
     dimensions: int = 12
     epochs: int = 3
@@ -133,7 +136,7 @@ def fit_languages(docs: DataFrame, settings: Training = Training()) -> LanguageM
     """
     with scratch_scope():
         usable = docs.select("lang", "text", text_hash()).where("lang IS NOT NULL AND text IS NOT NULL")
-        drawn = per_text(lambda texts: [_draw_examples(texts)], "examples ARRAY<BINARY>")("text").examples
+        drawn = per_text(lambda texts: [_draw_examples(texts, settings)], "examples ARRAY<BINARY>")("text").examples
         sample = usable.join(F.broadcast(_balanced_sample(usable, settings.max_documents)), ["lang", "text_hash"])
         table = sample.select("lang", "text_hash", drawn.alias("examples")).distinct().toArrow()
     table = table.sort_by([("text_hash", "ascending"), ("lang", "ascending")])
@@ -144,7 +147,8 @@ def fit_languages(docs: DataFrame, settings: Training = Training()) -> LanguageM
     targets = np.zeros(len(examples), int)
     languages, targets[lettered] = np.unique(table["lang"].to_numpy()[document[lettered]], return_inverse=True)
     set_aside = document[lettered] % CALIBRATION_ONE_IN == CALIBRATION_ONE_IN - 1
-    model = LanguageModel(tuple(languages), *_descend(subwords, targets, lettered[~set_aside], len(languages), settings))
+    embeddings, output = _descend(subwords, targets, lettered[~set_aside], len(languages), settings)
+    model = LanguageModel(tuple(languages), embeddings, output)
     spare = lettered[set_aside]
     return _calibrate(model, [examples[place] for place in spare], targets[spare], settings) if len(spare) else model
 
@@ -167,13 +171,17 @@ def _balanced_sample(docs: DataFrame, size: int) -> DataFrame:
     return texts.join(sizes, "lang").orderBy(place, "lang", "text_hash").limit(size).drop("texts")
 
 
-def _draw_examples(texts: list[bytes]) -> pa.Array:
+def _draw_examples(texts: list[bytes], settings: Training) -> pa.Array:
     words = Words(texts, ALPHANUMERIC)
-    bounds = offsets(EXAMPLE_WORDS)
+    bounds = offsets(settings.example_words)
     examples = []
     for text, first, count in zip(texts, words.first, words.counts):
-        places = first + np.random.default_rng(xxh64_intdigest(text)).permutation(count)[: bounds[-1]]
-        drawn = words.phrases(places, places + 1)
+        random = np.random.default_rng(xxh64_intdigest(text))
+        places = first + random.permutation(count)[: bounds[-1]]
+        drawn = [
+            word[int(share * max(len(word) - settings.word_bytes, 0)) :][: settings.word_bytes]
+            for word, share in zip(words.phrases(places, places + 1), random.random(len(places)))
+        ]
         examples.append([b" ".join(drawn[low:high]) for low, high in zip(bounds, bounds[1:]) if low < count])
     return pa.array(examples, pa.list_(pa.binary()))
 

@@ -27,7 +27,8 @@ INSULTS = frozenset(
     """arse arsehole asshole assholes bastard bastards bitch bitches bullshit clown clowns cretin cretins cunt dickhead
     dimwit dipshit disgusting douche douchebag dumb dumbass fuck fucked fucker fuckers fucking halfwit idiot idiotic
     idiots imbecile imbeciles jackass jerk jerks loser losers lowlife moron moronic morons motherfucker nitwit pathetic
-    prick scum scumbag scumbags shit shithead shitty slut stfu stupid trash twat vermin wanker whore worthless""".split()
+    prick scum scumbag scumbags shit shithead shitty slut stfu stupid trash twat vermin wanker whore
+    worthless""".split()
 )
 # Pronouns of address in English, German, French and Spanish.
 SECOND_PERSON = frozenset(
@@ -35,7 +36,7 @@ SECOND_PERSON = frozenset(
     ustedes tú vosotros eres""".split()
 )
 NEARBY_WORDS = 5
-STEM_LETTERS = (3, 4, 5, 6, 7)
+STEM_LETTERS = (4, 5, 6, 7)
 FOLDS = 10
 STRONG_WEIGHT = 0.6
 
@@ -74,7 +75,8 @@ class Lexicon:
         counts = [words.totals(hit) for hit in hits]
         kinds = np.unique(words.owner[abusive] * len(plain) + codes[abusive]) // max(len(plain), 1)
         rated = [*counts, words.totals(addressed), words.totals(disguised[codes])]
-        capitals, letters, *marks = byte_counts(texts, [ascii_uppercase, ascii_letters, "!", "?", "*#$%&@", punctuation])
+        classes = [ascii_uppercase, ascii_letters, "!", "?", "*#$%&@", punctuation]
+        capitals, letters, *marks = byte_counts(texts, classes)
         return np.column_stack(
             [
                 np.log1p(words.counts),
@@ -106,7 +108,7 @@ def fit_toxicity(
     insults: Collection[str] = INSULTS,
     boosting: Boosting = Boosting(),
 ) -> ToxicityModel:
-    """Learn from the whole ``text`` of at most ``max_examples`` documents that ``labels`` (``doc_id``, ``toxic``) marks.
+    """Learn from the whole ``text`` of at most ``max_examples`` documents that ``labels`` marks as ``toxic`` or not.
 
     The lexicon keeps its ``max_terms`` strongest terms. Null ids, labels and texts are not learned from. Equal texts
     count once, as toxic if any is marked so. Examples of one class only give a model that always predicts that class,
@@ -117,7 +119,7 @@ def fit_toxicity(
         examples = aggregate(sample.where("text IS NOT NULL"), ["text"], "max(label) AS label")
         examples = materialize(examples.select("*", text_hash(), F.pmod(F.xxhash64("text"), FOLDS).alias("fold")))
         lexicon = _learn_lexicon(examples, max_terms, insults)
-        describe = per_text(lambda texts, folds: [as_lists(lexicon.features(texts, folds.to_numpy()))], "x ARRAY<FLOAT>")
+        describe = per_text(lambda texts, fold: [as_lists(lexicon.features(texts, fold.to_numpy()))], "x ARRAY<FLOAT>")
         described = materialize(examples.select("text_hash", "label", "fold", describe("text", "fold").x.alias("x")))
         table = described.orderBy("text_hash").limit(max_examples).toArrow()
     features = as_matrix(table["x"], lexicon.features([b""]).shape[1])
@@ -194,10 +196,10 @@ def _plain_words(words: Words) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _terms(plain: pa.Array) -> list[pa.Array]:
-    """The words, then their stems of each length; null where a word is too short."""
+    """The words, then their stems of each length; null unless the word is longer than that."""
     letters = pc.utf8_length(plain)
     stems = (pc.binary_join_element_wise(pc.utf8_slice_codeunits(plain, 0, size), "", " ") for size in STEM_LETTERS)
-    return [plain, *(pc.if_else(pc.greater_equal(letters, size), stem, None) for size, stem in zip(STEM_LETTERS, stems))]
+    return [plain, *(pc.if_else(pc.greater(letters, size), stem, None) for size, stem in zip(STEM_LETTERS, stems))]
 
 
 def _among(words: pa.Array, listed: Collection[str]) -> np.ndarray:
