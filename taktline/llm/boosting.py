@@ -85,7 +85,8 @@ def fit_trees(examples: np.ndarray, labels: np.ndarray, settings: Boosting) -> T
     for _ in range(settings.trees):
         columns = random.permutation(len(cuts))[: int(np.ceil(settings.feature_share * len(cuts)))]
         predicted = sigmoid(margins)
-        chosen, last_bins, leaves, leaf = _grow(bins[columns], labels - predicted, predicted * (1 - predicted), settings)
+        residuals, curvatures = labels - predicted, predicted * (1 - predicted)
+        chosen, last_bins, leaves, leaf = _grow(bins[columns], residuals, curvatures, settings)
         margins += leaves[leaf]
         grown.append((columns[chosen], cuts[columns[chosen], last_bins], leaves))
     return Trees(base, *map(np.array, zip(*grown)))

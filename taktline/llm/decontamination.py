@@ -116,10 +116,11 @@ def _sieve_of(fingerprints: DataFrame) -> Sieve:
 
 def _extend(anchors: DataFrame, owner: str) -> DataFrame:
     """The windows of each anchor, as ``phrase``."""
+    phrase = "array_join(slice(words, shift + 1, width), ' ')"
     return (
         anchors.selectExpr(owner, "width", "start", "split(CAST(words AS STRING), ' ') AS words")
         .selectExpr("*", "explode(sequence(0, size(words) - width)) AS shift")
-        .selectExpr(owner, "width", "start + shift AS start", "array_join(slice(words, shift + 1, width), ' ') AS phrase")
+        .selectExpr(owner, "width", "start + shift AS start", f"{phrase} AS phrase")
     )
 
 

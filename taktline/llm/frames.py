@@ -56,7 +56,7 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Write a narrow table down and count it. Up to ``BROADCAST_ROWS`` a join broadcasts it, beyond that it shuffles."""
+    """Write a narrow table down and count it. A join broadcasts up to ``BROADCAST_ROWS``, and shuffles more."""
     table = materialize(table)
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 

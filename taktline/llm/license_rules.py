@@ -123,8 +123,8 @@ ADDRESSES = _signatures(
 WORDINGS = _signatures(
     Evidence.WORDING,
     ("agpl-3.0", "affero foundation", f"affero general {_PUBLIC} {_FSF} 3"),
-    ("apache-2.0", "apache contributor", "licensed to the apache software foundation asf under one or more contributor"),
-    ("apache-2.0", "compliance except", "2 0 the license you may not use this file except in compliance with the license"),
+    ("apache-2.0", "apache asf", "licensed to the apache software foundation asf under one or more contributor"),
+    ("apache-2.0", "compliance", "2 0 the license you may not use this file except in compliance with the license"),
     ("beerware", "beer stuff", "you think this stuff is worth it you can buy me a beer in return"),
     ("bsd", "redistribution binary", "redistribution and use in source and binary forms with or without modification"),
     ("bsd-3-clause", "neither endorse", "neither the name of (?:_ ){1,16}may be used to endorse or promote products"),

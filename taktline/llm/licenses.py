@@ -63,12 +63,13 @@ def _rule(number: int, signature: Signature) -> dict:
 
 def _match(words: str, rules: str) -> str:
     """All matches of the rules, in order. A match in the numbered text holds its own first and last place."""
+    hits = "regexp_extract_all(numbered, r.pattern, 0)"
     match = """named_struct(
         'start', int(substring_index(substring_index(hit, ' ', 1), '#', -1)),
         'end', int(substring_index(hit, '#', -1)) + 1,
         'rule', r.rule, 'label', r.label, 'evidence', r.evidence)"""
     return _let(
-        f"sort_array(flatten(transform({rules}, r -> transform(regexp_extract_all(numbered, r.pattern, 0), hit -> {match}))))",
+        f"sort_array(flatten(transform({rules}, r -> transform({hits}, hit -> {match}))))",
         numbered=f"concat_ws(' ', transform({words}, (word, place) -> concat(word, '#', place)))",
     )
 
@@ -92,14 +93,15 @@ def _resolve(found: str) -> str:
 def _outranked(matches: str, rank: str, where: str) -> str:
     """The matches that are not the first by ``rank`` at one of their words. Sorting spares comparing all pairs."""
     claim = f"named_struct('place', place, 'rank', array({rank}), 'm', m)"
+    claims = f"transform(sequence(m.start, m.end - 1), place -> {claim})"
     return _let(
         f"filter(claims, (claim, i) -> get(claims, i - 1).place = claim.place AND {where}).m",
-        claims=f"sort_array(flatten(transform({matches}, m -> transform(sequence(m.start, m.end - 1), place -> {claim}))))",
+        claims=f"sort_array(flatten(transform({matches}, m -> {claims})))",
     )
 
 
 def _without(matches: str, others: str) -> str:
-    """The matches that are not among the others, which are some of them. Unlike ``array_except`` it is not quadratic."""
+    """The matches without ``others``, which are some of them. Unlike ``array_except`` this is not quadratic."""
     return _let(
         "filter(pooled, (m, i) -> NOT (m <=> get(pooled, i - 1) OR m <=> get(pooled, i + 1)))",
         pooled=f"sort_array(concat({matches}, {others}))",

@@ -30,10 +30,10 @@ def plan_mixture(
 ) -> DataFrame:
     """One row per source: ``source``, ``weight``, ``source_size``, ``target``, ``rate`` and ``seed``.
 
-    Sizes count tokens between ASCII white space. The sources share ``budget_share`` of all tokens by the ``weight`` that
-    ``weights`` gives them. No target exceeds ``max_repeats`` times its source's size; the excess goes to the others,
-    again by weight. ``rate`` is target over size. Chance moves a small source far from its target, so each source takes
-    the one of ``seeds`` whose draws come closest; give a single seed to leave it to chance.
+    Sizes count tokens between ASCII white space. The sources share ``budget_share`` of all tokens by the ``weight``
+    that ``weights`` gives them. No target exceeds ``max_repeats`` times its source's size; the excess goes to the
+    others, again by weight. ``rate`` is target over size. Chance moves a small source far from its target, so each
+    source takes the one of ``seeds`` whose draws come closest; give a single seed to leave it to chance.
 
     Null is a source like any other. A source without a positive weight, or without tokens, has rate 0; of several
     weights the highest counts. Null and empty texts have size 0, and long ones count whole. Repeated rows each count.

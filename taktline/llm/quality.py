@@ -62,7 +62,7 @@ class QualityModel:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()) -> QualityModel:
-    """Co-train on ``docs`` (``doc_id``, ``text``, maybe ``source`` and ``lang``) and ``labels`` (``doc_id``, ``quality``).
+    """Co-train on ``docs`` (``doc_id``, ``text``, maybe ``source`` and ``lang``) and the ``quality`` in ``labels``.
 
     A document without a label, or with a null id or label, is unlabelled; of several labels the highest counts.
     Repeated rows count once, and equally confident candidates are taken in the order of their text's hash. With labels
@@ -131,7 +131,8 @@ def content_features(texts: list[bytes]) -> np.ndarray:
     by_word = [gap == 0, gap == 1, (gap > 0) & (gap <= REPETITION_WINDOW), repeated_phrase]
     by_word += [letters, letters <= 3, letters >= 12]
     symbols = "".join(set(punctuation) - set(".,!?'\"-:;()"))
-    capitals, all_letters, *marks = byte_counts(texts, [ascii_uppercase, ascii_letters, digits, ".", ",", "!?", symbols])
+    classes = [ascii_uppercase, ascii_letters, digits, ".", ",", "!?", symbols]
+    capitals, all_letters, *marks = byte_counts(texts, classes)
     rates = [count / np.maximum(words.counts, 1) for count in (*map(words.totals, by_word), *marks)]
     distinct_words = np.log1p(words.totals(gap == 0))
     return np.column_stack([*rates, capitals / np.maximum(all_letters, 1), distinct_words]).astype(np.float32)
@@ -154,7 +155,8 @@ def metadata_features(texts: list[bytes], *categories: pa.Array) -> np.ndarray:
         np.array([text.count(b" ") for text in texts]) / size,
     ]
     hashes = [scramble(category.to_numpy().view(np.uint64)) for category in categories]
-    return np.column_stack([*layout, *(h >> bit & 1 for h in hashes for bit in range(CATEGORY_BITS))]).astype(np.float32)
+    bits = (hashed >> bit & 1 for hashed in hashes for bit in range(CATEGORY_BITS))
+    return np.column_stack([*layout, *bits]).astype(np.float32)
 
 
 def _inputs(docs: DataFrame) -> list[Column]:
@@ -214,7 +216,7 @@ def _evidence(probabilities: Sequence[np.ndarray]) -> np.ndarray:
 
 
 def _fit_weights(evidence: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Logistic regression, drawn towards the plain mean of the views. The bound on the curvature makes each step safe."""
+    """Logistic regression, drawn towards the plain mean of the views. Bounding the curvature makes each step safe."""
     mean_of_views = np.append(0, np.full(len(VIEWS), 1 / len(VIEWS)))
     step = np.linalg.inv(evidence.T @ evidence / 4 + np.eye(len(mean_of_views)))
     weights = mean_of_views.copy()

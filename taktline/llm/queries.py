@@ -3,6 +3,8 @@
 The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``, each as ``<name>.parquet``.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ MIN_COSINE = 0.93
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 
+log = logging.getLogger(__name__)
+
 
 def read_corpus(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """One of the corpus tables."""
@@ -122,11 +126,12 @@ def mixture_plan(docs: DataFrame) -> DataFrame:
     return mixing.plan_mixture(docs, mixing.cycling_weights(docs, SOURCE_WEIGHTS), max_repeats=MAX_REPEATS)
 
 
-def tokenized(docs: DataFrame) -> DataFrame:
-    """Write token files to a new shared folder, and list their documents with that folder as ``dataset``."""
-    dataset = fresh_folder(docs.sparkSession, "tokens")
+def tokenized(docs: DataFrame, dataset: str | None = None) -> DataFrame:
+    """Write token files to the folder ``dataset``, by default a new shared one, and list the documents in them."""
+    dataset = dataset or fresh_folder(docs.sparkSession, "tokens")
     write_token_files(docs, dataset, tokenizer_file(TOKENIZER), END_ID)
-    return read_documents(docs.sparkSession, dataset, with_ids=False).withColumn("dataset", F.lit(dataset))
+    log.info("token files are in %s", dataset)
+    return read_documents(docs.sparkSession, dataset, with_ids=False)
 
 
 def _held_out(folds: int, fold: int) -> Column:

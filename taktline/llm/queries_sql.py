@@ -2,16 +2,16 @@
 
 _LOWER = "translate(coalesce({}, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _WORDS = rf"regexp_extract_all({_LOWER.format('text')}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+_WINDOWS = "[array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]"
 
 BENCHMARK_CONTAMINATION = f"""
 WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 items AS (SELECT item_id, {_WORDS} AS words, least(len(words), 10) AS width FROM benchmark),
 wanted AS (
-    SELECT item_id, width, unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
+    SELECT item_id, width, unnest({_WINDOWS}) AS phrase
     FROM items WHERE width > 0),
 offered AS (
-    SELECT doc_id, unnest(range(1, len(words) - width + 2)) AS start,
-        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
+    SELECT doc_id, unnest(range(1, len(words) - width + 2)) AS start, unnest({_WINDOWS}) AS phrase
     FROM docs, (SELECT DISTINCT width FROM wanted)),
 hit AS (SELECT doc_id, item_id, unnest(range(start, start + width)) AS place FROM offered JOIN wanted USING (phrase)),
 found AS (
@@ -36,7 +36,8 @@ GROUP BY ALL
 """
 
 SOURCE_SIZES = r"""
-WITH sized AS (SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size FROM documents)
+WITH sized AS (
+    SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size FROM documents)
 SELECT doc_id, size, (sum(size) OVER (PARTITION BY source))::BIGINT AS source_size FROM sized
 """
 

@@ -54,7 +54,8 @@ class Ring:
     def mask(self, start: int, steps: range | tuple[int, ...]) -> int:
         """The bits of the segments that lie so many steps after ``start``."""
         places = [(start + step) % self.segments for step in steps]
-        return sum(2 ** (BITS * (place + 1) // self.segments) - 2 ** (BITS * place // self.segments) for place in places)
+        edges = [2 ** (BITS * place // self.segments) for place in range(self.segments + 1)]
+        return sum(edges[place + 1] - edges[place] for place in places)
 
     def keys(self) -> list[tuple[int, int]]:
         """Each start with each mask that the first ``key_segments`` equal segments of a viable chain can have."""

@@ -113,12 +113,12 @@ def rank_hosts(
     abuse_words: Collection[str] = ABUSE_WORDS,
     settings: Propagation = Propagation(),
 ) -> DataFrame:
-    """The ``trust``, ``distrust`` and ``verdict`` of each ``host`` that is connected to a seed, from ``url`` and ``html``.
+    """The ``trust``, ``distrust`` and ``verdict`` of each ``host`` in reach of a seed, from ``url`` and ``html``.
 
     A host has an edge to each host that its pages link to, and to each domain of two or more labels that it lies in.
-    Besides the given ``seeds`` (``host``, ``blocked``), a host is a seed if rules allow, or block, most of its pages, and
-    a blocked one if its first label has one of the ``abuse_words``. A blocked seed is never trusted, and stays blocked
-    unless it is a seed by rules alone: those speak only for their own paths.
+    Besides the given ``seeds`` (``host``, ``blocked``), a host is a seed if rules allow, or block, most of its pages,
+    and a blocked one if its first label has one of the ``abuse_words``. A blocked seed is never trusted, and stays
+    blocked unless it is a seed by rules alone: those speak only for their own paths.
     """
     located = pages.select(url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), "html")
     crawl = materialize(
@@ -136,7 +136,8 @@ def rank_hosts(
     within = materialize(hosts.selectExpr("host AS source", f"{domains} AS target"))
 
     most = {verdict: f"2 * count_if(verdict = '{verdict}') > count(*)" for verdict in (ALLOW, BLOCK)}
-    by_rule = aggregate(crawl, ["host"], f"CASE WHEN {most[BLOCK]} THEN true WHEN {most[ALLOW]} THEN false END AS blocked")
+    majority = f"CASE WHEN {most[BLOCK]} THEN true WHEN {most[ALLOW]} THEN false END AS blocked"
+    by_rule = aggregate(crawl, ["host"], majority)
     abusive = f"^([^.]*[^.a-z])?({'|'.join(map(re.escape, sorted(abuse_words))) or '(?!)'})(?![a-z])"
     named = within.where(F.col("target").rlike(abusive)).selectExpr("target AS host", "true AS blocked")
     listed = named if seeds is None else named.unionByName(seeds.select("host", "blocked"))
@@ -152,8 +153,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], hosts: DataFrame) -> Dat
     """All rows, with the ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust`` of their ``url``.
 
     The verdict is that of the longest fitting rule, a blocking one among equals; else that of ``hosts``, as made by
-    ``rank_hosts``; else allow. A null URL, or one without ``://``, has an empty host and path and is allowed. URLs of any
-    length are read whole, and repeated rows are judged alike. The new columns replace any of the same names, and an
+    ``rank_hosts``; else allow. A null URL, or one without ``://``, has an empty host and path and is allowed. URLs of
+    any length are read whole, and repeated rows are judged alike. The new columns replace any of the same names, and an
     empty table stays empty.
     """
     located = with_fields(pages, F.struct(url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path")))
