@@ -2,8 +2,13 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of corpus tables. All but
 the last return the columns that they were given, whatever their names. An empty table passes through every stage.
+
+As a script: ``python corpus_pipeline.py <folder of corpus tables> <new folder for the token files>``.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from taktline.llm import queries
@@ -11,6 +16,7 @@ from taktline.llm.decontamination import drop_contaminated
 from taktline.llm.mixing import mix_sources
 from taktline.llm.quality import drop_low_quality, fit_quality
 from taktline.llm.simhash import drop_near_duplicates
+from taktline.session import build_session
 from taktline.sources.scratch import discard, keeps_only_result
 
 
@@ -34,9 +40,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, queries.mixture_plan(docs))
 
 
-def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str, dataset: str | None = None) -> DataFrame:
     """Write every row, copies included, to token files, and list where it lies. A null text is only the end id."""
-    return queries.tokenized(docs)
+    return queries.tokenized(docs, dataset)
 
 
 STAGES = [
@@ -48,11 +54,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet, and removed once the next is written."""
+def run(spark: SparkSession, sf_dir: str, dataset: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, with the token files going to ``dataset`` or else a new shared folder.
+
+    Each stage's result is written as Parquet, and removed once the next is written.
+    """
     docs = source = queries.read_corpus(spark, sf_dir)
     for _, stage in STAGES:
-        spent, docs = docs, keeps_only_result(stage)(spark, docs, sf_dir)
+        step = partial(stage, dataset=dataset) if stage is tokenize else stage
+        spent, docs = docs, keeps_only_result(step)(spark, docs, sf_dir)
         if spent is not source:
             discard(spent)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus into token files for training.")
+    parser.add_argument("corpus", help="a folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("dataset", help="a new folder for the token files")
+    args = parser.parse_args()
+    written = run(build_session("corpus pipeline"), args.corpus, args.dataset)
+    documents, tokens = written.selectExpr("count(*)", "coalesce(sum(n_tokens), 0)").first()
+    print(f"{documents} documents with {tokens} tokens are in {args.dataset}")
+
+
+if __name__ == "__main__":
+    main()
