@@ -13,6 +13,7 @@ from taktline.operators.convert.linked import LinkedModel
 from taktline.operators.convert.model import Conversion
 from taktline.plans import clean, load, maintain
 from taktline.plans.warehouse import Warehouse, used_ids
+from taktline.queries import conversion, example
 from taktline.sources.store import TableStore
 from tests.builders import (
     NOON,
@@ -195,6 +196,14 @@ def test_loaded_journeys_refer_to_the_written_keys(spark, tmp_path):
     assert rows(written[load.DROPPED_TRIPS], "trip_id", "reason") == [(2, "no_pattern")]
 
 
+def test_deduplicated_profiles_are_each_written_once(spark, small, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path))
+    monkeypatch.setattr(example, "new_store", lambda *_: store)
+    profiles = conversion.dedupe_timing_profiles(spark, small).select("profile_hash", "point_count")
+    written = store.latest()["pointintimedemandgroup"].groupBy("profile_hash").count()
+    assert rows(written) == rows(profiles.distinct()) != rows(profiles)
+
+
 @pytest.mark.parametrize(
     "remove", [maintain.replace_journeys, lambda stored: maintain.expire_journeys(stored, RetentionConfig(march(9)))]
 )
