@@ -13,6 +13,7 @@ from taktline.sources.scratch import materialize
 HOT_KEY_SETTING = "spark.taktline.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_BROADCAST_KEYS = 10_000
+MAX_BROADCAST_DETAILS = 200_000
 SHARDS_PER_TASK = 40
 
 
@@ -59,11 +60,12 @@ def fan_out(
 ) -> DataFrame:
     """Inner-join each row to its many details, or to a list of ``detail_size`` of them, salting by ``spread_by``.
 
-    Adaptive execution measures what goes into a join, not what comes out, so it misses a key that
-    only becomes heavy by multiplying, and it merges partitions that are about to grow. So each key's output
-    is worked out first. The total sets the number of tasks and the size of a shard, and every key that
-    yields more is cut into shards that each get its details. A shard is never less than one
-    ``MAX_BROADCAST_KEYS``-th of the total, so there cannot be more such keys than may be broadcast.
+    Adaptive execution measures what goes into a join, not what comes out, so it misses a key that only
+    becomes heavy by multiplying, and it merges partitions that are about to grow. So the output is counted
+    first, and sets the number of tasks. Up to ``MAX_BROADCAST_DETAILS`` details are broadcast, unless the
+    session forbids broadcasts. Otherwise every key that yields more than a shard is cut into shards that
+    each get its details. A shard is never less than one ``MAX_BROADCAST_KEYS``-th of the output, so there
+    cannot be more such keys than may be broadcast.
 
     If the details know their key's number of rows, name that column as ``row_count``; it saves a pass over the rows.
     """
@@ -73,7 +75,12 @@ def fan_out(
     else:
         details = materialize(lookup(details, aggregate(rows, keys, "count(*) AS _rows"), keys))
     output = f"sum(double(_rows) * {detail_size})"
-    total = details.selectExpr(output).first()[0] or 0
+    total, detail_count = (value or 0 for value in details.selectExpr(output, f"sum({detail_size})").first())
+    tasks = max(math.ceil(total / (SHARDS_PER_TASK * hot_key_rows(spark))), spark.sparkContext.defaultParallelism)
+    if detail_count <= MAX_BROADCAST_DETAILS and spark.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1":
+        spread = rows.repartition(tasks, *keys, F.expr(f"hash({spread_by})"))
+        return spread.join(F.broadcast(details.drop("_rows")), list(keys))
+
     shard_rows = max(hot_key_rows(spark), total / MAX_BROADCAST_KEYS)
     sized = aggregate(details, keys, f"CAST(least(ceil({output} / {shard_rows}D), max(_rows)) AS INT) AS _shards")
     hot = F.broadcast(sized.where("_shards > 1"))
@@ -83,7 +90,6 @@ def fan_out(
     copied = details.join(hot, list(keys), "left").selectExpr(
         "* EXCEPT (_rows, _shards)", "explode(sequence(0, coalesce(_shards, 1) - 1)) AS _shard"
     )
-    tasks = max(math.ceil(total / (SHARDS_PER_TASK * hot_key_rows(spark))), spark.sparkContext.defaultParallelism)
     sharded = [*keys, "_shard"]
     left, right = (side.repartition(tasks, *sharded) for side in (salted, copied))
     return left.join(right, sharded).drop("_shard")

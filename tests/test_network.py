@@ -281,8 +281,9 @@ def test_similar_patterns(spark):
     assert rows(similarity.similar_patterns(stored)) == expected
 
 
-def test_the_pairs_of_a_dense_spot_are_spread_over_tasks(spark, configure):
-    configure({HOT_KEY_SETTING: "100"})
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_the_pairs_of_a_dense_spot_are_spread_over_tasks(spark, configure, broadcast_bytes):
+    configure({HOT_KEY_SETTING: "100", "spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
     two_stations = [
         {"id": n, "operator_id": str(n), "stoparearef": 1000 + n % 2, "latitude": 51.0, "longitude": 7.0}
         for n in range(300)

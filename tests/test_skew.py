@@ -40,7 +40,12 @@ def test_running_total_of_a_whole_table(spark):
     assert "SinglePartition" not in plan_text(totals)
 
 
-def test_fan_out_spreads_a_hot_key_and_loses_nothing(spark):
+@pytest.fixture(params=["10m", "-1"], ids=["broadcast", "salted"])
+def either_join(request, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": request.param})
+
+
+def test_fan_out_spreads_a_hot_key_and_loses_nothing(spark, either_join):
     facts = spark.range(3000).selectExpr("id", "CASE WHEN id < 2500 THEN 0 WHEN id < 2990 THEN id % 70 END AS key")
     details = spark.range(180).selectExpr("id % 60 AS key", "id AS detail")
     joined = fan_out(facts, details, ["key"], spread_by="id")
@@ -49,7 +54,7 @@ def test_fan_out_spreads_a_hot_key_and_loses_nothing(spark):
     assert max(per_task) < sum(per_task) / 4
 
 
-def test_fan_out_widens_with_its_output_and_leaves_no_key_too_heavy(spark, monkeypatch):
+def test_fan_out_widens_with_its_output_and_leaves_no_key_too_heavy(spark, monkeypatch, either_join):
     monkeypatch.setattr("taktline.operators.skew.MAX_BROADCAST_KEYS", 400)
     details = spark.range(60).selectExpr("id % 3 AS key", "id AS detail")
     for count, tasks in ((3000, 30), (9000, 90)):
