@@ -4,11 +4,12 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from taktline.llm.memory import limit_batches, release_memory
 from taktline.llm.words import text_slices
 from taktline.sources.scratch import materialize
 
@@ -21,6 +22,7 @@ def per_text(describe: Callable[..., Sequence], schema: str) -> Callable[..., Co
     ``describe`` gets a bounded slice of whole texts as bytes, null being empty, and the same slice of each
     further column. It returns one array per field of the schema. No other column leaves the JVM.
     """
+    limit_batches(SparkSession.active())
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
@@ -30,6 +32,7 @@ def per_text(describe: Callable[..., Sequence], schema: str) -> Callable[..., Co
             columns = describe(values, *(other[rows] for other in others))
             arrays = [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
             parts.append(pa.StructArray.from_arrays(arrays, fields=fields))
+        release_memory()
         return pa.concat_arrays(parts)
 
     return F.arrow_udf(run, struct)

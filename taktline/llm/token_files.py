@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from taktline.errors import MissingInputError
 from taktline.llm.frames import text_hash
+from taktline.llm.memory import limit_batches, release_memory
 from taktline.llm.tokenizing import Encoder
 from taktline.operators.relational import aggregate
 from taktline.operators.skew import running_total
@@ -72,6 +73,7 @@ def write_token_files(
     manifest. Only ``doc_id`` and ``text`` are read.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     if sequence_length < 1 or not 0 <= end_id < Encoder(definition).vocabulary_size:
         raise ValueError("sequences need a positive length, and the end id must be in the vocabulary")
@@ -181,7 +183,10 @@ def _write_shard(
             for rows, ids, bounds in encoder.encode(batch["text"]):
                 packer.add(batch["doc_id"][rows], ids, bounds)
                 stream.write_batch(packer.take())
+            release_memory()
         stream.write_batch(packer.take(pad=True))
+    del encoder
+    release_memory()
     counts = {"documents": [packer.documents], "sequences": [-(-packer.tokens // length)], "tokens": [packer.tokens]}
     span = {"first_id": first["doc_id"][:1], "last_id": batch["doc_id"][-1:]}
     yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "file": [name], **span, **counts})

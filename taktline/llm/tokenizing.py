@@ -44,6 +44,9 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._model = Tokenizer(tokenizer.model) if _merges_within_words(tokenizer) else None
+        if self._model:
+            # The model's own cache of words would never be hit, and its memory would outlive the tokenizer.
+            tokenizer.model._resize_cache(0)
         self._added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
         self.vocabulary_size = tokenizer.get_vocab_size()
         self.dtype = np.dtype(np.uint16 if self.vocabulary_size <= 2**16 else np.uint32)

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACE = ord(" ")
-SLICE_BYTES = 2 * 1024**2
+SLICE_BYTES = 1024**2
 
 
 def _alphabet(separators: bytes) -> bytes:
