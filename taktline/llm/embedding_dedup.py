@@ -1,6 +1,7 @@
 """Near-duplicate vectors: candidates meet in E8 lattice cells, and their cosine decides.
 
-In each table a vector lives in one cell and visits the nearest others. Two vectors may meet several times, but
+In each table a vector lives in one cell and visits the nearest others. At first only its sign sketch goes there, and
+the vector follows to those cells in which the sketch has found company. Two vectors may meet several times, but
 only their first meeting counts, so tasks report link counts and a spanning forest instead of pairs.
 """
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from taktline.llm.frames import as_lists
 from taktline.llm.lattice import LatticeHash
+from taktline.llm.sketches import WORDS, SignSketch
 from taktline.llm.tiles import compare_tiles, covering_tiles, crowded_buckets, unite
 from taktline.operators.graph.components import label_components
 from taktline.operators.relational import aggregate
@@ -22,9 +24,15 @@ from taktline.operators.skew import lookup
 from taktline.sources.scratch import keeps_only_result, materialize
 
 DECODED_AT_ONCE = 16_384
+SKETCHES_PER_TILE_ROW = 16
+# The share of the allowed misses that sketches may add to those of the lattice.
+SKETCH_MISSES = 0.01
 
 _COMPARABLE = """label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
+# 128 bits that stand in for a label and vector, so that verdicts find their rows without moving the vectors again.
+_DIGEST = "(xxhash64(label, embedding) AS high, xxhash64(embedding, label) AS low) AS digest"
+_MEMBER = "bucket BIGINT, node BIGINT, hash_table INT, resident BOOLEAN"
 
 
 @keeps_only_result
@@ -46,14 +54,15 @@ def embedding_groups(
     rows = vectors.selectExpr("vec_id", "label", "embedding", f"({_COMPARABLE}) IS TRUE AS comparable")
     usable = rows.where("comparable")
     points = aggregate(usable, ["label", "embedding"], "count(*) AS copies", "min(vec_id) AS first_id")
-    points = materialize(points.selectExpr("*", "monotonically_increasing_id() AS node"))
+    points = materialize(points.selectExpr("*", _DIGEST, "monotonically_increasing_id() AS node"))
     largest_label = points.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     lattice = LatticeHash.sized_for(largest_label, threshold, recall, seed)
+    sketch = SignSketch.sized_for(threshold, SKETCH_MISSES * (1 - recall), seed)
 
-    members = materialize(_members(points, lattice))
+    members = _candidates(points, lattice, sketch, SKETCHES_PER_TILE_ROW * tile_rows)
     crowded = crowded_buckets(members, tile_rows)
-    points = materialize(_with_families(points, members, crowded, threshold))
-    tiles = covering_tiles(members.join(points.select("node", "family"), "node"), crowded, tile_rows)
+    nodes = materialize(_with_families(points, members, crowded, threshold).drop("label", "embedding"))
+    tiles = covering_tiles(members.join(nodes.select("node", "family"), "node"), crowded, tile_rows)
     found = compare_tiles(
         tiles.join(points.select("node", "copies", "embedding"), "node"),
         partial(_count_links, lattice, threshold),
@@ -61,34 +70,69 @@ def embedding_groups(
     )
     found = materialize(found)
 
-    edges = found.selectExpr("node AS a", "root AS b").union(points.select("node", "family"))
-    placed = points.join(label_components(points.select("node"), edges), "node")
+    edges = found.selectExpr("node AS a", "root AS b").union(nodes.select("node", "family"))
+    placed = nodes.join(label_components(nodes.select("node"), edges), "node")
     leaders = aggregate(placed, ["component"], "min(first_id) AS component_id")
-    relatives = aggregate(points, ["family"], "sum(copies) - 1 AS relatives")
+    relatives = aggregate(nodes, ["family"], "sum(copies) - 1 AS relatives")
     verdicts = (
         lookup(lookup(placed, leaders, ["component"]), relatives, ["family"])
         .join(aggregate(found, ["node"], "sum(links) AS links"), "node", "left")
-        .selectExpr("label", "embedding", "relatives + coalesce(links, 0) AS n_links", "component_id")
+        .selectExpr("digest", "relatives + coalesce(links, 0) AS n_links", "component_id")
     )
-    linked = lookup(usable, verdicts, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
+    linked = lookup(usable.selectExpr("vec_id", _DIGEST), verdicts, ["digest"]).drop("digest")
     alone = rows.where("NOT comparable").selectExpr("vec_id", "0L", "vec_id")
     return linked.union(alone).selectExpr("*", "vec_id <=> component_id AS kept")
 
 
-def _members(points: DataFrame, lattice: LatticeHash) -> DataFrame:
-    """One row for each cell that a node lives in or visits."""
-
-    def cells(embeddings: pa.Array) -> pa.Array:
-        return as_lists(_cells(lattice, embeddings).reshape(len(embeddings), -1))
+@keeps_only_result
+def _candidates(points: DataFrame, lattice: LatticeHash, sketch: SignSketch, max_rows: int) -> DataFrame:
+    """One row for each cell that a node lives in or visits, unless the sketches show that it links with nothing there.
 
-    keys = F.arrow_udf(cells, "ARRAY<BIGINT>")("embedding")
+    A cell of more than ``max_rows`` members is too large to be screened in one task, so all of them stay.
+    """
+    hashed = materialize(_hashed(points, lattice, sketch))
     table = f"CAST(slot DIV {lattice.probes} AS INT)"
-    return points.select("*", F.posexplode(keys).alias("slot", "cell")).selectExpr(
-        f"xxhash64(label, size(embedding), {table}, cell) AS bucket",
+    members = hashed.selectExpr("*", "posexplode(cells) AS (slot, cell)").selectExpr(
+        f"xxhash64(space, {table}, cell) AS bucket",
         "node",
         f"{table} AS hash_table",
         f"slot % {lattice.probes} = 0 AS resident",
+        *(f"sketch[{word}] AS sketch_{word}" for word in range(WORDS)),
     )
+    huge = crowded_buckets(members, max_rows)
+    ordinary = lookup(members, huge, ["bucket"], "left_anti")
+    screened = compare_tiles(ordinary, partial(_in_company, sketch), _MEMBER, keys=["bucket"])
+    return screened.union(lookup(members, huge, ["bucket"], "left_semi").select(*screened.columns))
+
+
+def _hashed(points: DataFrame, lattice: LatticeHash, sketch: SignSketch) -> DataFrame:
+    """Each node's ``cells`` and ``sketch``, and the ``space`` of those that it may be compared with."""
+
+    def hashes(embeddings: pa.Array) -> pa.Array:
+        sketches = np.zeros((len(embeddings), WORDS), np.int64)
+        for rows in _rows_of_equal_length(embeddings, DECODED_AT_ONCE // WORDS):
+            sketches[rows] = sketch.of(_directions(embeddings.take(rows)))
+        cells = _cells(lattice, embeddings).reshape(len(embeddings), -1)
+        return pa.StructArray.from_arrays([as_lists(cells), as_lists(sketches)], ["cells", "sketch"])
+
+    both = F.arrow_udf(hashes, "STRUCT<cells ARRAY<BIGINT>, sketch ARRAY<BIGINT>>")("embedding")
+    return points.select("node", F.xxhash64("label", F.size("embedding")).alias("space"), F.inline(F.array(both)))
+
+
+def _in_company(sketch: SignSketch, members: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
+    """The members that may, by their sketch, link with another of their cell."""
+    sketches = np.column_stack([members[f"sketch_{word}"].to_numpy() for word in range(WORDS)])
+    resident = members["resident"].to_numpy(zero_copy_only=False)
+    wanted = np.zeros(len(resident), bool)
+    for low, high in _meeting_places(resident, bounds):
+        wanted[low:high] = sketch.has_partner(sketches[low:high], np.flatnonzero(resident[low:high]))
+    return members.select(["bucket", "node", "hash_table", "resident"]).filter(wanted)
+
+
+def _meeting_places(resident: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The bounds of the tiles that hold a resident and at least one more member."""
+    tiles = np.flatnonzero(np.logical_or.reduceat(resident, bounds[:-1]) & (np.diff(bounds) > 1))
+    return zip(bounds[tiles], bounds[tiles + 1])
 
 
 def _with_families(points: DataFrame, members: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
@@ -140,10 +184,8 @@ def _verified_pairs(threshold: float, members: pa.RecordBatch, bounds: np.ndarra
     resident = members["resident"].to_numpy(zero_copy_only=False)
     family, shard = members["family"].to_numpy(), members["shard"].to_numpy()
     one_shard = members["low_shard"].to_numpy() == members["high_shard"].to_numpy()
-    residents = np.add.reduceat(resident.astype(int), bounds[:-1])
     pairs = [np.zeros((2, 0), int)]
-    for tile in np.flatnonzero((residents > 0) & (np.diff(bounds) > 1)):
-        low, high = bounds[tile : tile + 2]
+    for low, high in _meeting_places(resident, bounds):
         directions = _directions(members["embedding"][low:high])
         hosts = np.flatnonzero(resident[low:high])
         visitor, host = np.nonzero(directions @ directions[hosts].T >= threshold)

@@ -6,7 +6,7 @@ shards form a tile, except where both hold only its largest family. A huge group
 work in proportion to its size, and every comparison that could still matter is made.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -57,14 +57,14 @@ def covering_tiles(members: DataFrame, crowded: DataFrame, tile_rows: int) -> Da
     )
 
 
-def compare_tiles(tiles: DataFrame, compare: Compare, schema: str) -> DataFrame:
-    """Call ``compare`` with chunks of whole tiles and the bounds of the tiles in each chunk."""
+def compare_tiles(tiles: DataFrame, compare: Compare, schema: str, keys: Sequence[str] = TILE) -> DataFrame:
+    """Call ``compare`` with chunks of whole tiles, which ``keys`` tell apart, and the bounds of the tiles in each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _whole_tiles(batches):
-            yield compare(chunk, _tile_bounds(chunk))
+        for chunk in _whole_tiles(batches, keys):
+            yield compare(chunk, _tile_bounds(chunk, keys))
 
-    return tiles.repartition(*TILE).sortWithinPartitions(*TILE).mapInArrow(run, schema)
+    return tiles.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -76,11 +76,11 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             roots[:] = roots[roots]
 
 
-def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_tiles(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     pending = None
     for batch in batches:
         pending = batch if pending is None else pa.concat_batches([pending, batch])
-        starts = _tile_bounds(pending)[:-1]
+        starts = _tile_bounds(pending, keys)[:-1]
         cuts = starts[np.unique(starts // CHUNK_ROWS, return_index=True)[1]]
         for low, high in zip(cuts, cuts[1:]):
             yield pending[low:high]
@@ -89,6 +89,6 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pending
 
 
-def _tile_bounds(rows: pa.RecordBatch) -> np.ndarray:
-    changes = np.any([np.diff(rows[name].to_numpy()) != 0 for name in TILE], axis=0)
+def _tile_bounds(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    changes = np.any([np.diff(rows[name].to_numpy()) != 0 for name in keys], axis=0)
     return np.concatenate([[0], np.flatnonzero(changes) + 1, [len(rows)]])

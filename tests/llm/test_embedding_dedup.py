@@ -1,9 +1,12 @@
 import numpy as np
 import pytest
 
+from taktline.llm import embedding_dedup
 from taktline.llm.embedding_dedup import embedding_groups
 from taktline.llm.lattice import NEIGHBOURS, LatticeHash, nearest_points
 from taktline.llm.queries import embedding_duplicates, read_corpus
+from taktline.llm.sketches import SignSketch
+from taktline.llm.tiles import covering_tiles
 from tests.llm.corpus import by_id, lowest_reachable, with_clashes
 
 SCHEMA = "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT"
@@ -49,6 +52,34 @@ def test_recall_at_the_threshold_holds_at_every_size(vectors):
     assert (here[1:, :, 0] == here[:-1, :, 0]).mean() < 1000 / vectors
 
 
+@pytest.mark.parametrize("miss", [0.1, 1e-4])
+def test_sketches_miss_no_more_pairs_at_the_threshold_than_promised(miss):
+    random = np.random.default_rng(4)
+    one, sketch = unit(random.normal(size=(2000, 96))), SignSketch.sized_for(0.93, miss)
+    strangers = unit(random.normal(size=(500, 96)))
+    paired = sketch.has_partner(sketch.of(np.vstack([one, at_cosine(one, 0.93, random), strangers])), np.arange(2000))
+    assert paired[:2000].tolist() == paired[2000:4000].tolist() and not paired[4000:].any()
+    assert paired[:2000].mean() >= 1 - 1.2 * miss - 0.001
+
+
+def test_only_vectors_with_company_are_sent_to_their_cells(spark, monkeypatch):
+    random, sent = np.random.default_rng(5), []
+
+    def counting(members, *arguments):
+        sent.append(members.select("node").distinct().count())
+        return covering_tiles(members, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "covering_tiles", counting)
+    strangers = unit(random.normal(size=(600, 64)))
+    links, _ = groups(spark, np.vstack([strangers, at_cosine(strangers[:10], 0.98, random)]))
+    assert sent == [20] and np.flatnonzero(links).tolist() == [*range(10), *range(600, 610)]
+
+
+def test_the_sign_of_a_zero_does_not_tell_copies_apart(spark):
+    links, components = groups(spark, np.array([[1.0, -0.0], [1.0, 0.0], [-0.0, 1.0]]))
+    assert links.tolist() == [1, 1, 0] and components == [0, 0, 2]
+
+
 def test_links_around_the_threshold_are_found_and_none_is_false(spark):
     random = np.random.default_rng(2)
     one = unit(random.normal(size=(400, 64)))
