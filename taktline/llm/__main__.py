@@ -1,10 +1,16 @@
-"""The command line: apply one operator to a folder of corpus tables and write its result as Parquet."""
+"""The command line: apply one operator to a folder of corpus tables, or train a classifier once and score with it."""
 
 import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from taktline.llm import queries
+from taktline.llm.language_id import LanguageModel, fit_languages, identify_languages
+from taktline.llm.model_files import load_model, save_model
+from taktline.llm.quality import QualityModel, fit_quality, score_quality
+from taktline.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from taktline.session import build_session
 
 COMMANDS = (
@@ -19,20 +25,59 @@ COMMANDS = (
     queries.source_mixture,
     queries.token_sequences,
 )
+# Each classifier's training, and the tables that it takes.
+TRAININGS = {
+    "toxicity": (fit_toxicity, ("documents", "labels")),
+    "quality": (fit_quality, ("documents", "labels")),
+    "language": (fit_languages, ("documents",)),
+}
+SCORINGS = {ToxicityModel: score_toxicity, QualityModel: score_quality, LanguageModel: identify_languages}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    queries.log.setLevel(logging.INFO)
+    args.run(build_session(f"taktline {args.command}"), args)
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="python -m taktline.llm", description=__doc__)
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(dest="command", required=True)
     for query in COMMANDS:
         command = commands.add_parser(query.__name__, help=query.__doc__, description=query.__doc__)
-        command.set_defaults(query=query)
+        command.set_defaults(run=_write_result, query=query)
         command.add_argument("corpus", help="a folder with the corpus tables")
         command.add_argument("output", help="a new folder for the result")
-    args = parser.parse_args(argv)
-    logging.basicConfig(format="%(message)s")
-    queries.log.setLevel(logging.INFO)
-    args.query(build_session(f"taktline {args.query.__name__}"), args.corpus).write.parquet(args.output)
+
+    command = commands.add_parser("train", help=_train.__doc__, description=_train.__doc__)
+    command.set_defaults(run=_train)
+    command.add_argument("classifier", choices=TRAININGS)
+    command.add_argument("corpus", help="a folder with the corpus tables")
+    command.add_argument("model", help="a new file for the model")
+
+    command = commands.add_parser("score", help=_score.__doc__, description=_score.__doc__)
+    command.set_defaults(run=_score)
+    command.add_argument("model", help="a file that train wrote")
+    command.add_argument("corpus", help="a folder with the table documents")
+    command.add_argument("output", help="a new folder for the result")
+    return parser
+
+
+def _write_result(spark: SparkSession, args: argparse.Namespace) -> None:
+    args.query(spark, args.corpus).write.parquet(args.output)
+
+
+def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit a classifier, with no documents held out, and save it."""
+    fit, tables = TRAININGS[args.classifier]
+    save_model(spark, fit(*(queries.read_corpus(spark, args.corpus, name) for name in tables)), args.model)
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Every document's verdict by a saved classifier, beside all its columns but the text."""
+    model = load_model(spark, args.model)
+    SCORINGS[type(model)](queries.read_corpus(spark, args.corpus), model).drop("text").write.parquet(args.output)
 
 
 if __name__ == "__main__":
