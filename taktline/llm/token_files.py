@@ -12,12 +12,13 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ from taktline.errors import MissingInputError
 from taktline.llm.frames import text_hash
 from taktline.llm.memory import limit_batches, release_memory
 from taktline.llm.tokenizing import Encoder
+from taktline.llm.words import offsets
 from taktline.operators.relational import aggregate
 from taktline.operators.skew import running_total
 from taktline.sources.filesystem import SharedPath
@@ -51,6 +53,32 @@ class TokenShard:
         return self._sequences["input_ids"][index].values.to_numpy(), self._sequences["attention_mask"][index].values
 
 
+class TokenDataset:
+    """Random access to the sequences of all shards, in order of their documents. It needs no Spark session.
+
+    Shards are opened on first use, and the last ``open_shards`` stay so. A copy sent to another process opens its own.
+    """
+
+    def __init__(self, folder: str, open_shards: int = 64) -> None:
+        files, root = _resolve(folder)
+        manifest = pq.read_table(f"{root}/manifest", filesystem=files).sort_by("first_token")
+        self._folder, self._open_shards = folder, open_shards
+        self._files, self._bounds = manifest["file"].to_pylist(), offsets(manifest["sequences"].to_numpy())
+        self._shard = lru_cache(open_shards)(TokenShard)
+
+    def __reduce__(self) -> tuple:
+        return TokenDataset, (self._folder, self._open_shards)
+
+    def __len__(self) -> int:
+        return int(self._bounds[-1])
+
+    def __getitem__(self, index: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        """One sequence's ids and its mask."""
+        place = range(len(self))[index]
+        shard = np.searchsorted(self._bounds, place, side="right") - 1
+        return self._shard(f"{self._folder}/{self._files[shard]}")[int(place - self._bounds[shard])]
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file, by default in the folder that ``TOKENIZER_DIR`` names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")

@@ -1,3 +1,4 @@
+import pickle
 import struct
 import zlib
 
@@ -9,7 +10,7 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from taktline.llm import queries, words
-from taktline.llm.token_files import TokenShard, read_documents, tokenizer_file, write_token_files
+from taktline.llm.token_files import TokenDataset, TokenShard, read_documents, tokenizer_file, write_token_files
 from taktline.llm.tokenizing import Encoder
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
@@ -96,6 +97,17 @@ def test_partitions_that_hold_separate_ranges_become_shards_as_they_are(spark, p
     assert dict(row[:2] for row in read_documents(spark, str(tmp_path)).collect()) == {11 + n: 2 * n for n in range(90)}
 
 
+def test_a_dataset_numbers_the_sequences_of_all_shards_in_order_of_their_documents(spark, tokenizer, path, tmp_path):
+    docs = spark.range(0, 90, numPartitions=3).selectExpr("90 - id AS doc_id", "concat('number ', 90 - id) AS text")
+    write_token_files(docs, str(tmp_path), path, 2, 7)
+    dataset = TokenDataset(str(tmp_path), open_shards=1)
+    sequences = list(dataset)
+    unmasked = [token for ids, mask in sequences for token in ids[mask.to_numpy(zero_copy_only=False)]]
+    assert unmasked == [token for n in range(1, 91) for token in (*plain_ids(tokenizer, f"number {n}"), 2)]
+    assert len(dataset) == len(sequences) and not any(ids.flags.owndata for ids, _ in sequences)
+    assert pickle.loads(pickle.dumps(dataset))[-1][0].tolist() == sequences[-1][0].tolist()
+
+
 def test_a_hot_id_is_spread_over_shards(spark, path, tmp_path):
     docs = spark.range(0, 4000, numPartitions=8).selectExpr("1L AS doc_id", "'same' AS text")
     manifest = write_token_files(docs, str(tmp_path), path, 2).collect()
@@ -118,6 +130,7 @@ def test_leftovers_are_ignored_and_damage_is_noticed(spark, path, tmp_path):
 def test_an_empty_table_gives_an_empty_dataset(spark, path, tmp_path):
     assert write_token_files(documents(spark, []), str(tmp_path), path, 2).collect() == []
     assert read_documents(spark, str(tmp_path)).collect() == []
+    assert list(TokenDataset(str(tmp_path))) == []
 
 
 def test_the_query_returns_every_document(spark, tokenizer, small):
