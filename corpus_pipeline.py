@@ -3,10 +3,14 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of corpus tables. All but
 the last return the columns that they were given, whatever their names. An empty table passes through every stage.
 
-As a script: ``python corpus_pipeline.py <folder of corpus tables> <new folder for the token files>``.
+As a script: ``python corpus_pipeline.py <folder of corpus tables> <new folder for the token files> [--work <folder>]``.
 """
 
 import argparse
+import json
+import logging
+import uuid
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +21,10 @@ from taktline.llm.mixing import mix_sources
 from taktline.llm.quality import drop_low_quality, fit_quality
 from taktline.llm.simhash import drop_near_duplicates
 from taktline.session import build_session
-from taktline.sources.scratch import discard, keeps_only_result
+from taktline.sources.filesystem import SharedPath
+from taktline.sources.scratch import discard, keeps_only_result, scratch_scope
+
+log = logging.getLogger(__name__)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,26 +61,51 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, dataset: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, dataset: str | None = None, work: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``, with the token files going to ``dataset`` or else a new shared folder.
 
-    Each stage's result is written as Parquet, and removed once the next is written.
+    Each stage's result is written as Parquet, and removed once the next is written. Given a shared folder as ``work``,
+    the results stay there instead, and a run that broke off goes on after its last finished stage when it is started
+    again. The corpus must not have changed in between.
     """
     docs = source = queries.read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
+    for name, stage in STAGES:
         step = partial(stage, dataset=dataset) if stage is tokenize else stage
-        spent, docs = docs, keeps_only_result(step)(spark, docs, sf_dir)
-        if spent is not source:
-            discard(spent)
+        if work:
+            folders = [sf_dir, dataset] if dataset and stage is tokenize else [sf_dir]
+            docs = _resumed(spark, f"{work}/{name}", folders, partial(step, spark, docs, sf_dir))
+        else:
+            spent, docs = docs, keeps_only_result(step)(spark, docs, sf_dir)
+            if spent is not source:
+                discard(spent)
     return docs
 
 
+def _resumed(spark: SparkSession, home: str, folders: list[str], compute: Callable[[], DataFrame]) -> DataFrame:
+    """A stage's result, computed unless ``home`` has it. Each attempt has a folder; a record names the whole one."""
+    file, made_for = SharedPath(spark, f"{home}/finished.json"), [SharedPath(spark, path).uri() for path in folders]
+    if not file.exists():
+        attempt = uuid.uuid4().hex
+        with scratch_scope():
+            compute().write.parquet(f"{home}/{attempt}")
+        rows = spark.read.parquet(f"{home}/{attempt}").count()
+        file.create_text(json.dumps({"made_for": made_for, "attempt": attempt, "rows": rows}))
+    record = json.loads(file.read_text())
+    if record["made_for"] != made_for:
+        raise ValueError(f"{home} was made for {' and '.join(record['made_for'])}; choose another work folder")
+    log.info("%s holds %d documents", home, record["rows"])
+    return spark.read.parquet(f"{home}/{record['attempt']}")
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn a corpus into token files for training.")
     parser.add_argument("corpus", help="a folder with the Parquet tables documents, labels and benchmark")
     parser.add_argument("dataset", help="a new folder for the token files")
+    parser.add_argument("--work", help="a shared folder that keeps each stage's result, so that a rerun resumes")
     args = parser.parse_args()
-    written = run(build_session("corpus pipeline"), args.corpus, args.dataset)
+    logging.basicConfig(format="%(message)s")
+    log.setLevel(logging.INFO)
+    written = run(build_session("corpus pipeline"), args.corpus, args.dataset, args.work)
     documents, tokens = written.selectExpr("count(*)", "coalesce(sum(n_tokens), 0)").first()
     print(f"{documents} documents with {tokens} tokens are in {args.dataset}")
 
