@@ -53,6 +53,30 @@ def test_each_stage_takes_effect(spark, folder):
     assert read_documents(spark, str(folder / "tokens")).count() == mixed.total()
 
 
+def test_a_run_that_broke_off_goes_on_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch):
+    calls = []
+
+    def first(session, docs, corpus):
+        calls.append("first")
+        return docs.where("doc_id < 4")
+
+    def fails_once(session, docs, corpus):
+        calls.append("second")
+        return docs.where("doc_id > 0" if calls.count("second") > 1 else "assert_true(doc_id < 3) IS NULL")
+
+    stages = [("first", first), ("second", fails_once), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    targets = str(tmp_path / "tokens"), str(tmp_path / "work")
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.run(spark, str(folder / "full"), *targets)
+    for _ in range(2):
+        written = corpus_pipeline.run(spark, str(folder / "full"), *targets)
+        assert sorted(row.doc_id for row in written.collect()) == [1, 2, 3]
+    assert calls == ["first", "second", "second"]
+    with pytest.raises(ValueError, match="another work folder"):
+        corpus_pipeline.run(spark, str(folder / "empty"), *targets)
+
+
 def test_one_operator_runs_from_the_command_line(spark, folder):
     main(["benchmark_contamination", str(folder / "full"), str(folder / "leaks")])
     assert [row.doc_id for row in spark.read.parquet(str(folder / "leaks")).where("contaminated").collect()] == [LEAK]
