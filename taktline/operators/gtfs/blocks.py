@@ -32,20 +32,25 @@ def block_coherence(warehouse: Tables) -> DataFrame:
 
 
 def block_ids(warehouse: Tables, config: FeedConfig) -> DataFrame:
-    """Every journey of a block with its ``block_id``, if the feed may link its trips.
+    """Every journey of a block with its ``block_id``, if the feed may link its trips."""
+    linked = with_block_ids(_block_journeys(warehouse), warehouse, config)
+    return linked.selectExpr("id AS trip_id", "blockref", "block_id")
+
+
+def with_block_ids(journeys: DataFrame, warehouse: Tables, config: FeedConfig) -> DataFrame:
+    """Add the ``block_id`` to some of the warehouse's real journeys. It is null unless the feed may link their trips.
 
     That needs a coherent, allow-listed block with several journeys on this journey's calendar. The id
     is the number of journeys in all blocks up to this one by name.
     """
-    journeys = _block_journeys(warehouse)
     numbered = running_total(block_coherence(warehouse), [], BLOCK, "journeys", "block_number").where("coherent")
     key = [*BLOCK, *views.CONDITION]
-    shared_days = aggregate(journeys, key, "count(*) AS together").where("together > 1")
+    shared_days = aggregate(_block_journeys(warehouse), key, "count(*) AS together").where("together > 1")
     linkable = lookup(shared_days, numbered, BLOCK).selectExpr(*key, "block_number")
     patterns = (f"privatecode LIKE {literal(pattern)}" for pattern in config.block_journey_patterns)
     allowed = any_of([starts_with("blockref", f"{config.home_prefix}:"), *patterns])
     return lookup(journeys, linkable, key, "left").selectExpr(
-        "id AS trip_id", "blockref", f"if({allowed}, block_number, NULL) AS block_id"
+        "* EXCEPT (block_number)", f"if({allowed}, block_number, NULL) AS block_id"
     )
 
 

@@ -83,9 +83,15 @@ class RunningFeed(Feed):
     @once
     def unblocked_trips(self) -> DataFrame:
         """The trips without their ``block_id``, which takes a pass over all journeys, running or not."""
-        running = lookup(
-            views.service_journeys(self._warehouse), services.assign_service_ids(self.calendars), views.CONDITION
-        )
+        return self._trip_rows(views.service_journeys(self._warehouse))
+
+    @once
+    def trips(self) -> DataFrame:
+        linked = blocks.with_block_ids(views.service_journeys(self._warehouse), self._warehouse, self._config)
+        return self._trip_rows(linked, "block_id")
+
+    def _trip_rows(self, journeys: DataFrame, *block: str) -> DataFrame:
+        running = lookup(journeys, services.assign_service_ids(self.calendars), views.CONDITION)
         return lookup(running, self.headers, views.PATTERN, "left").selectExpr(
             "route_id",
             "service_id",
@@ -95,18 +101,12 @@ class RunningFeed(Feed):
             "name AS trip_short_name",
             "productcategory AS trip_long_name",
             "direction_id",
+            *block,
             "shape_id",
             trips.WHEELCHAIR_ACCESSIBLE,
             "CASE bicycleallowed WHEN true THEN 1 WHEN false THEN 2 END AS bikes_allowed",
         )
 
-    @once
-    def trips(self) -> DataFrame:
-        linked = blocks.block_ids(self._warehouse, self._config).where("block_id IS NOT NULL")
-        columns = self.unblocked_trips.columns
-        columns.insert(columns.index("shape_id"), "block_id")
-        return self.unblocked_trips.join(linked, "trip_id", "left").selectExpr(*columns)
-
     @once
     def stop_times(self) -> DataFrame:
         calls = trips.with_stop_headsigns(self.calls, self.headers)
