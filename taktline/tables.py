@@ -17,12 +17,16 @@ MAX_CONCURRENT_ACTIONS = 20
 
 
 class LazyTables(Mapping[str, DataFrame]):
-    """Tables that are opened once, on first use by any thread, so a job lists only the folders it reads."""
+    """Tables that are opened once, on first use by any thread, so a job lists only the folders it reads.
+
+    A failure is remembered too, so the threads that waited for a table do not each repeat the work that failed.
+    """
 
     def __init__(self, names: Iterable[str], load: Callable[[str], DataFrame]) -> None:
         self._names = tuple(names)
         self._load = load
         self._loaded: dict[str, DataFrame] = {}
+        self._failures: dict[str, Exception] = {}
         self._locks = {name: threading.Lock() for name in self._names}
 
     @classmethod
@@ -32,8 +36,14 @@ class LazyTables(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         with self._locks[name]:
+            if name in self._failures:
+                raise self._failures[name]
             if name not in self._loaded:
-                self._loaded[name] = self._load(name)
+                try:
+                    self._loaded[name] = self._load(name)
+                except Exception as failure:
+                    self._failures[name] = failure
+                    raise
         return self._loaded[name]
 
     def __contains__(self, name: object) -> bool:

@@ -6,10 +6,11 @@ import pytest
 
 from taktline.operators.gtfs import audit, blocks, services
 from taktline.operators.gtfs.feeds import RunningFeed
-from taktline.plans.export import export_feed, export_full_feed
+from taktline.plans.export import CHECKED_TOGETHER, export_feed, export_full_feed
 from taktline.queries.example import FEED
 from taktline.sources import gtfs_csv
 from taktline.sources.store import TableStore
+from taktline.tables import LazyTables
 from tests.builders import calendar, frame, pattern, profile, rows, timetable, values
 
 
@@ -192,3 +193,21 @@ def test_the_link_check_counts_rows_that_name_nothing(spark):
         ("stop_times", "trip_id", 3, 2),
         ("trips", "service_id", 2, 1),
     ]
+    calls = audit.trip_calls(feed["stop_times"].selectExpr("*", "1 AS stop_sequence", "'08:00:00' AS arrival_time"))
+    for tables in (feed, {**feed, audit.TRIP_CALLS: calls}):
+        in_groups = [link for group in CHECKED_TOGETHER for link in rows(audit.check_links(tables, group))]
+        assert sorted(in_groups) == sorted(rows(audit.check_links(feed)))
+
+
+def test_a_table_that_failed_is_not_built_again_for_each_reader():
+    attempts = []
+
+    def failing(name):
+        attempts.append(name)
+        raise OSError("no space left")
+
+    tables = LazyTables(["stop_times"], failing)
+    for _ in range(2):
+        with pytest.raises(OSError):
+            tables["stop_times"]
+    assert attempts == ["stop_times"]
