@@ -8,6 +8,7 @@ punctuation and obfuscated spelling.
 import re
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from string import ascii_letters, ascii_uppercase, punctuation
 
 import numpy as np
@@ -142,18 +143,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
 
 
 def _learn_lexicon(examples: DataFrame, max_terms: int, insults: Collection[str]) -> Lexicon:
-    """Weigh each term by a lower confidence bound on the share of toxic texts among those that hold it."""
-    schema = "term STRING, fold BIGINT, toxic BIGINT, texts BIGINT"
+    """Weigh each term by a lower confidence bound on the share of its uses that are in toxic texts."""
+    counts = examples.mapInArrow(partial(_count_terms, insults), "term STRING, fold BIGINT, toxic BIGINT, uses BIGINT")
 
     def weight(examples_used: str) -> str:
-        toxic, texts = (f"sum(if({examples_used}, {count}, 0))" for count in ("toxic", "texts"))
-        wilson = f"({toxic} + 0.5 - sqrt({toxic} * ({texts} - {toxic}) / greatest({texts}, 1) + 0.25)) / ({texts} + 1)"
+        toxic, uses = (f"sum(if({examples_used}, {count}, 0))" for count in ("toxic", "uses"))
+        wilson = f"({toxic} + 0.5 - sqrt({toxic} * ({uses} - {toxic}) / greatest({uses}, 1) + 0.25)) / ({uses} + 1)"
         return f"CAST({wilson} AS FLOAT)"
 
     weights = ", ".join(weight(f"fold != {fold}") for fold in range(FOLDS + 1))
     toxic_share = examples.agg(F.avg("label")).first()[0] or 0
     table = (
-        aggregate(examples.mapInArrow(_count_terms, schema), ["term"], f"array({weights}) AS weights")
+        aggregate(counts, ["term"], f"array({weights}) AS weights")
         .where(F.array_max("weights") > (1 + toxic_share) / 2)
         .orderBy(F.array_max("weights").desc(), "term")
         .limit(max_terms)
@@ -163,23 +164,30 @@ def _learn_lexicon(examples: DataFrame, max_terms: int, insults: Collection[str]
     return Lexicon(table["term"].combine_chunks(), np.where(matrix > (1 + toxic_share) / 2, matrix, 0), insults)
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per slice of examples, term and fold: how many texts hold the term, and how many of them are toxic."""
+def _count_terms(insults: Collection[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per slice of examples, term and fold: the term's uses, and how many of them are in toxic texts.
+
+    Each distinct word of a text is one use, so a stem gains from its inflections but not from repetition. A toxic
+    text with a listed insult is left out: that explains its label, so its other words are not blamed.
+    """
     for batch in batches:
         for rows, texts in text_slices(batch["text"]):
             words = Words(texts, NON_SPACE)
             plain, _, codes = _plain_words(words)
-            owner, word = np.divmod(np.unique(words.owner * len(plain) + codes), max(len(plain), 1))
+            label = batch["label"][rows].to_numpy()
+            telling = (label == 0) | (words.totals(_among(plain, insults)[codes]) == 0)
+            uses = np.unique((words.owner * len(plain) + codes)[telling[words.owner]])
+            owner, word = np.divmod(uses, max(len(plain), 1))
             terms = pa.concat_arrays(_terms(plain)).dictionary_encode()
             term = terms.indices.fill_null(-1).to_numpy().reshape(1 + len(STEM_LETTERS), -1)[:, word]
-            term, owner = np.divmod(np.unique((term.astype(np.int64) * len(texts) + owner)[term >= 0]), len(texts))
+            term, owner = term[term >= 0].astype(np.int64), np.broadcast_to(owner, term.shape)[term >= 0]
             cells, cell = np.unique(term * FOLDS + batch["fold"][rows].to_numpy()[owner], return_inverse=True)
             yield pa.record_batch(
                 {
                     "term": terms.dictionary.take(cells // FOLDS),
                     "fold": cells % FOLDS,
-                    "toxic": np.bincount(cell, batch["label"][rows].to_numpy()[owner]).astype(np.int64),
-                    "texts": np.bincount(cell),
+                    "toxic": np.bincount(cell, label[owner]).astype(np.int64),
+                    "uses": np.bincount(cell),
                 }
             )
 

@@ -41,6 +41,19 @@ def test_disguised_and_inflected_abuse_is_found(spark, model):
     assert all(row.toxic for row in score_toxicity(documents(spark, texts), model).collect())
 
 
+def test_inflections_teach_a_stem_but_repetition_and_the_company_of_insults_teach_nothing(spark):
+    toxic = ["grozzaken grozzakil grozzakun", "blurfig " * 9, *(f"zebra {number} is an idiot" for number in range(5))]
+    docs = documents(spark, [*toxic, *(prose(number, 30) for number in range(60))])
+    labels = spark.createDataFrame([(number, int(number < len(toxic))) for number in range(len(toxic) + 60)], LABELS)
+    assert set(fit_toxicity(docs, labels).lexicon.terms.to_pylist()) == {"groz ", "grozz ", "grozza ", "grozzak "}
+
+
+def test_examples_that_all_hold_listed_insults_need_no_learned_terms(spark):
+    docs = documents(spark, [f"{prose(number, 9)} you idiot" for number in range(12)])
+    learned = fit_toxicity(docs, docs.selectExpr("doc_id", "1 AS toxic"))
+    assert len(learned.lexicon.terms) == 0 and all(row.toxic for row in score_toxicity(docs, learned).collect())
+
+
 def test_closeness_to_a_pronoun_changes_the_features_within_one_text_only(model):
     filler = b" ta ri mo ne su ka "
     near, far = model.lexicon.features([b"you idiot" + filler, b"you" + filler + b"idiot"])
