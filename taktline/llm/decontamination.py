@@ -3,6 +3,9 @@
 Each window of words keeps only the least hash of its k-grams as a fingerprint. Neighbouring windows mostly keep the
 same one, yet equal windows always do, so no shared span of a window's length can be missed. A fingerprint that both
 sides have is extended to the windows that chose it, and those are compared word for word.
+
+Thousands of items may share a phrase, such as the opening of a prompt. So a window is matched with its phrase, not with
+each of that phrase's items, and those are listed once for all documents that hit the same sets of items.
 """
 
 from collections.abc import Sequence
@@ -19,7 +22,7 @@ from xxhash import xxh64_intdigest
 from taktline.llm.frames import match_documents, per_text, text_hash
 from taktline.llm.words import ALPHANUMERIC, Words, offsets, ranges, scramble
 from taktline.operators.relational import aggregate, distinct
-from taktline.operators.skew import lookup
+from taktline.operators.skew import fan_out, lookup
 from taktline.sources.scratch import keeps_only_result, materialize
 
 SIEVE_BITS_PER_FINGERPRINT = 1024
@@ -28,6 +31,8 @@ WINDOWS_PER_ANCHOR = 64
 
 # An anchor is a fingerprint with the words of the consecutive windows, from word ``start`` on, that chose it.
 _WINNOWED = "n_words BIGINT, anchors ARRAY<STRUCT<fingerprint BIGINT, width INT, start BIGINT, words BINARY>>"
+# 128 bits that stand in for a set of distinct items, whatever their order.
+_ITEM_SET = "concat_ws('-', hex(bit_xor(xxhash64(1, item_id))), hex(bit_xor(xxhash64(2, item_id)))) AS item_set"
 
 
 @dataclass(frozen=True)
@@ -52,21 +57,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     id hits but is not listed. Repeated items count once, and repeated documents get equal results. Without items
     all documents are clean; without documents the result is empty. Only the ids and ``text`` are read.
     """
-    if window_words < 1:
-        raise ValueError("a window has at least one word")
-    winnow_items = per_text(partial(_winnow_items, window_words), _WINNOWED)
-    items = materialize(benchmark.select("item_id", F.inline(winnow_items("text").anchors)))
-    fingerprints = distinct(items, "fingerprint")
-    widths = sorted(row.width for row in distinct(items, "width").collect())
-
-    winnow_docs = per_text(partial(_winnow_documents, widths or [window_words], _sieve_of(fingerprints)), _WINNOWED)
-    scanned = docs.select("doc_id", text_hash(), F.inline(F.array(winnow_docs("text"))))
-    scanned = materialize(scanned.withColumn("row_id", F.monotonically_increasing_id()))
-
-    hits = lookup(scanned.selectExpr("row_id", "inline(anchors)"), fingerprints, ["fingerprint"], "left_semi")
-    matches = lookup(_extend(hits, "row_id"), distinct(_extend(items, "item_id"), "item_id", "phrase"), ["phrase"])
-    places = "array_sort(array_distinct(flatten(collect_set(sequence(start, start + width - 1)))))"
-    found = aggregate(matches, ["row_id"], f"{places} AS hit", "array_sort(collect_set(item_id)) AS item_ids")
+    scanned, windows, item_windows = _candidates(docs, benchmark, window_words)
+    phrases = materialize(distinct(item_windows, "phrase", "item_id"))
+    sets = materialize(aggregate(phrases, ["phrase"], _ITEM_SET))
+    places = "array_sort(array_distinct(flatten(collect_set(sequence(start, start + width - 1))))) AS hit"
+    found = aggregate(lookup(windows, sets, ["phrase"]), ["row_id"], places, "collect_set(item_set) AS item_sets")
+    found = _with_item_ids(found, distinct(lookup(phrases, sets, ["phrase"]), "item_set", "item_id"))
     spans = """zip_with(
         filter(hit, (word, i) -> get(hit, i - 1) IS DISTINCT FROM word - 1),
         filter(hit, (word, i) -> get(hit, i + 1) IS DISTINCT FROM word + 1),
@@ -84,7 +80,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` finds nothing."""
-    return match_documents(docs, find_contamination(docs, benchmark, window_words).where("contaminated"), "left_anti")
+    return match_documents(docs, _contaminated(docs, benchmark, window_words), "left_anti")
 
 
 def winnow(hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
@@ -102,6 +98,40 @@ def winnow(hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     return least[starts]
 
 
+def _candidates(docs: DataFrame, benchmark: DataFrame, window_words: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The documents, each with a ``row_id``; their windows whose fingerprint an item has; and all items' windows."""
+    if window_words < 1:
+        raise ValueError("a window has at least one word")
+    winnow_items = per_text(partial(_winnow_items, window_words), _WINNOWED)
+    items = materialize(benchmark.select("item_id", F.inline(winnow_items("text").anchors)))
+    fingerprints = distinct(items, "fingerprint")
+    widths = sorted(row.width for row in distinct(items, "width").collect())
+
+    winnow_docs = per_text(partial(_winnow_documents, widths or [window_words], _sieve_of(fingerprints)), _WINNOWED)
+    scanned = docs.select("doc_id", text_hash(), F.inline(F.array(winnow_docs("text"))))
+    scanned = materialize(scanned.withColumn("row_id", F.monotonically_increasing_id()))
+
+    hits = lookup(scanned.selectExpr("row_id", "inline(anchors)"), fingerprints, ["fingerprint"], "left_semi")
+    return scanned, _extend(hits, "row_id"), _extend(items, "item_id")
+
+
+@keeps_only_result
+def _contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
+    """The ``doc_id`` and ``text_hash`` of the documents with any hit. Neither places nor items are gathered."""
+    scanned, windows, item_windows = _candidates(docs, benchmark, window_words)
+    hits = lookup(windows, distinct(item_windows, "phrase"), ["phrase"], "left_semi")
+    return scanned.join(distinct(hits, "row_id"), "row_id", "left_semi").select("doc_id", "text_hash")
+
+
+def _with_item_ids(found: DataFrame, members: DataFrame) -> DataFrame:
+    """Replace each row's ``item_sets`` by the sorted ``item_ids`` of their members."""
+    found = materialize(found.selectExpr("*", "sha2(array_join(array_sort(item_sets), ','), 256) AS combination"))
+    wanted = distinct(found, "combination", "explode(item_sets) AS item_set")
+    items = fan_out(wanted, members, ["item_set"], "combination")
+    lists = aggregate(items, ["combination"], "array_sort(collect_set(item_id)) AS item_ids")
+    return lookup(found.drop("item_sets"), lists, ["combination"]).drop("combination")
+
+
 def _sieve_of(fingerprints: DataFrame) -> Sieve:
     bits = min(2 ** (SIEVE_BITS_PER_FINGERPRINT * (fingerprints.count() + 1)).bit_length(), MAX_SIEVE_BITS)
     filled = aggregate(

@@ -40,6 +40,18 @@ def test_hits_equal_brute_force_where_hashes_tie_everywhere(spark, monkeypatch,
     texts += ["A " * 500, *ODD_TEXTS]
     found = by_id(find_contamination(documents(spark, texts), benchmark(spark, items), window))
     assert [summary(found[place]) for place in range(len(texts))] == [brute_force(t, items, window) for t in texts]
+    kept = by_id(drop_contaminated(documents(spark, texts), benchmark(spark, items), window))
+    assert set(kept) == {place for place, row in found.items() if not row.contaminated}
+
+
+def test_a_prompt_that_thousands_of_items_share_lists_them_all(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    prompt, questions = prose(1, 120, "xa xe xi xo xu"), [prose(number, 12, "ba be bi bo bu") for number in range(3000)]
+    items = [f"{prompt} {question}" for question in questions[:2000]] + questions[2000:]
+    texts = [f"{prompt} and {questions[2000 + number % 3]} {prose(number, 5)}" for number in range(300)]
+    found = by_id(find_contamination(documents(spark, texts), benchmark(spark, items)))
+    assert all(summary(found[n]) == (138, [*range(120), *range(121, 133)], [*range(2000), 2000 + n % 3]) for n in found)
+    assert len(found) == len(texts)
 
 
 def test_ten_words_hit_even_at_the_end_of_a_long_text_and_nine_do_not(spark):
