@@ -116,20 +116,21 @@ def rank_hosts(
     """The ``trust``, ``distrust`` and ``verdict`` of each ``host`` in reach of a seed, from ``url`` and ``html``.
 
     A host has an edge to each host that its pages link to, and to each domain of two or more labels that it lies in.
-    Besides the given ``seeds`` (``host``, ``blocked``), a host is a seed if rules allow, or block, most of its pages,
-    and a blocked one if its first label has one of the ``abuse_words``. A blocked seed is never trusted, and stays
-    blocked unless it is a seed by rules alone: those speak only for their own paths.
+    User names, ports and closing dots do not tell hosts apart here. Besides the given ``seeds`` (``host``,
+    ``blocked``), a host is a seed if rules allow, or block, most of its pages, and a blocked one if its first label has
+    one of the ``abuse_words``. A blocked seed is never trusted. It stays blocked, with all subdomains that no nearer
+    given seed vouches for, unless it is a seed by rules alone: those speak only for their own paths.
     """
     located = pages.select(url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), "html")
     crawl = materialize(
-        located.where("host != ''").select(
-            "host",
+        located.select(
+            _bare(F.col("host")).alias("host"),
             fitting_rule(F.col("host"), F.col("path"), rules).verdict.alias("verdict"),
             F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKED_HOST), 1)).alias("targets"),
-        )
+        ).where("host != ''")
     )
     links = crawl.selectExpr("host AS source", "explode(targets) AS target")
-    links = links.withColumn("target", _lower_ascii(F.col("target")))
+    links = links.withColumn("target", _bare(_lower_ascii(F.col("target")))).where("target != ''")
     hosts = crawl.select("host").union(links.select("target")).distinct()
     labels = "size(split(host, '[.]'))"
     domains = f"explode(transform(sequence(least(2, {labels}), {labels}), n -> substring_index(host, '.', -n)))"
@@ -140,7 +141,8 @@ def rank_hosts(
     by_rule = aggregate(crawl, ["host"], majority)
     abusive = f"^([^.]*[^.a-z])?({'|'.join(map(re.escape, sorted(abuse_words))) or '(?!)'})(?![a-z])"
     named = within.where(F.col("target").rlike(abusive)).selectExpr("target AS host", "true AS blocked")
-    listed = named if seeds is None else named.unionByName(seeds.select("host", "blocked"))
+    listed = named if seeds is None else named.union(seeds.select(_bare(_lower_ascii(F.col("host"))), "blocked"))
+    listed = listed.union(_blocked_subdomains(within, listed))
     every_seed = union_all([by_rule, listed.withColumn("banned", F.col("blocked"))]).where("blocked IS NOT NULL")
     chosen = materialize(aggregate(every_seed, ["host"], "any(blocked) AS blocked", "any(banned) AS banned"))
 
@@ -166,7 +168,19 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], hosts: DataFrame) -> Dat
         F.coalesce(rule.verdict, standing.verdict, F.lit(ALLOW)).alias("verdict"),
         *(F.coalesce(standing[score], F.lit(0.0)).alias(score) for score in ("trust", "distrust")),
     )
-    return with_fields(located.join(standings, F.col("host") == standing.host, "left"), judgement).drop(name)
+    return with_fields(located.join(standings, _bare(F.col("host")) == standing.host, "left"), judgement).drop(name)
+
+
+def _blocked_subdomains(within: DataFrame, listed: DataFrame) -> DataFrame:
+    """The hosts whose nearest listed domain is blocked. Its distrust alone would thin out among many of them."""
+    domains = aggregate(listed.dropna(), ["host AS target"], "any(blocked) AS blocked")
+    nearest = "max_by(blocked, length(target)) AS blocked"
+    return aggregate(lookup(within, domains, ["target"]), ["source AS host"], nearest).where("blocked")
+
+
+def _bare(host: Column) -> Column:
+    """A host without user name, port and closing dot, none of which leads anywhere else."""
+    return F.regexp_replace(host, r"(?s)\A.*@|\.?(:[0-9]*)?\z", "")
 
 
 def _lower_ascii(text: Column) -> Column:

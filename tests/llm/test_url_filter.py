@@ -48,6 +48,18 @@ def test_linking_to_blocked_hosts_blocks_and_being_linked_from_them_does_not(spa
     assert blocked == {"bad.test", "farm.test", "feeder.test", "www.free-casino.test"}
 
 
+def test_a_blocked_domain_cannot_hide_behind_subdomains_ports_or_user_names(spark):
+    hidden = [f"w{number}.{domain}" for domain in ("bad.test", "poker.test") for number in range(9)]
+    hidden += ["bad.test:8080", "bad.test.", "library.test@bad.test", "a:b@w1.bad.test.:443"]
+    innocent = ["notbad.test", "bad.test@library.test", "good.bad.test", "www.good.bad.test", ":80"]
+    rows = [*map(page, hidden + innocent), page("farm.test", "Worse.test:81"), page("worse.test", "@")]
+    pages = spark.createDataFrame(rows, PAGES)
+    seeds = spark.createDataFrame([("bad.test", True), ("good.bad.test", False), ("WORSE.test.", True)], SEEDS)
+    judged = judge_urls(pages, [], rank_hosts(pages, seeds=seeds)).collect()
+    assert len(judged) == len(rows)
+    assert {row.host for row in judged if row.verdict == ALLOW} == set(innocent)
+
+
 def test_the_longest_rule_decides_before_the_graph(spark):
     expected = {
         "HTTP://A.Example.ORG/es/x?q=/en/1#f": ("a.example.org", "/es/x", "example.org/es/", BLOCK),
