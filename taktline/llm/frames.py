@@ -14,6 +14,7 @@ from taktline.llm.words import text_slices
 from taktline.sources.scratch import materialize
 
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 * 1024**2
 
 
 def per_text(describe: Callable[..., Sequence], schema: str) -> Callable[..., Column]:
@@ -59,9 +60,15 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Write a narrow table down and count it. A join broadcasts up to ``BROADCAST_ROWS``, and shuffles more."""
+    """Write a table down, and have it broadcast if it is within ``BROADCAST_ROWS`` and, as JSON, ``BROADCAST_BYTES``.
+
+    The rows alone would prove no bound, since hosts and names of sources may have any length.
+    """
     table = materialize(table)
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+    if table.count() > BROADCAST_ROWS:
+        return table
+    size = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table
 
 
 def text_hash() -> Column:
