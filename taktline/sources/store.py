@@ -329,7 +329,13 @@ class Draft(Release):
             folder = "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 2) AS folder"
             stored_keys = self._read(own).selectExpr(*keys.columns, folder)
             found = {row.folder for row in distinct(rows_with_keys(stored_keys, keys), "folder").collect()}
-        return tuple(part for part in table.parts if not _is_own(part) or "/".join(part.split("/")[-2:]) in found)
+
+        def holds_a_key(part: str) -> bool:
+            if _is_own(part):
+                return "/".join(part.split("/")[-2:]) in found
+            return not rows_with_keys(self._read(replace(table, parts=(part,))), keys).isEmpty()
+
+        return tuple(filter(holds_a_key, table.parts))
 
 
 def _partitions_of(table: StoredTable, keys: DataFrame) -> StoredTable:

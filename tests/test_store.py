@@ -50,6 +50,18 @@ def test_replacing_keys_rewrites_only_the_folders_that_hold_them(spark, store):
     assert all(Path(folder).exists() for folder in before)
 
 
+def test_adopted_data_is_copied_only_once_it_holds_a_replaced_key(spark, store, tmp_path):
+    seed, draft = frame(spark, key=[1, 3]), store.draft()
+    seed.write.parquet(str(tmp_path / "seed"))
+    draft.adopt("table", seed.schema, str(tmp_path / "seed"))
+    adopted = draft.folders("table")
+    for absent in (frame(spark, key=[2]), seed.limit(0)):
+        draft.remove_keys("table", absent)
+        assert draft.folders("table") == adopted
+    draft.remove_keys("table", frame(spark, key=[3]))
+    assert values(draft["table"], "key") == [1] and values(spark.read.parquet(*adopted), "key") == [1, 3]
+
+
 def test_a_partitioned_table_reads_and_rewrites_only_the_partitions_of_the_keys(spark, store):
     draft, numbers = store.draft(), spark.range(3200).selectExpr("id AS key", "'old' AS state")
     draft.declare("table", numbers.schema, Partitioning.by_hash(spark, "key"))
