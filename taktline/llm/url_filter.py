@@ -45,15 +45,19 @@ class Rule:
 class Propagation:
     """Scores count the visits of walks that start once at each seed and go on with probability ``damping``.
 
-    So a seed scores at least 1, however large the graph. Walks end after ``max_steps``, or once less than ``tolerance``
-    of them go on. A host is blocked if its distrust reaches ``min_distrust`` and exceeds its trust.
+    So a seed scores at least 1, however large the graph. Walks are followed until those that go on weigh at most
+    ``tolerance`` together, whatever the number of seeds; no score then lacks more than ``tolerance * damping /
+    (1 - damping)``. A host is blocked if its distrust reaches ``min_distrust`` and exceeds its trust.
     """
 
     damping: float = 0.85
-    max_steps: int = 20
     tolerance: float = 1e-4
     min_distrust: float = 0.25
 
+    def __post_init__(self) -> None:
+        if not (0 <= self.damping < 1 and self.tolerance > 0):
+            raise ValueError("walks only end if 0 <= damping < 1 and tolerance > 0")
+
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; empty if there is none."""
@@ -88,10 +92,8 @@ def personalised_ranks(edges: DataFrame, seeds: DataFrame, settings: Propagation
     steps = materialize(distinct(edges.where("source != target"), both_ways))
     degrees = materialize(aggregate(steps, ["blocked", "host"], "count(*) AS degree"))
     state = materialize(distinct(seeds, "blocked", "host").dropna().selectExpr("*", "1D AS arrived", "1D AS visits"))
-    started = moving = state.count()
-    for _ in range(settings.max_steps):
-        if moving <= settings.tolerance * started:
-            break
+    moving = state.count()
+    while moving > settings.tolerance:
         leaving = state.where("arrived > 0").join(degrees, ["blocked", "host"])
         shares = leaving.selectExpr("blocked", "host", f"{settings.damping}D * arrived / degree AS arrived")
         passed = lookup(steps, shares, ["blocked", "host"]).selectExpr(

@@ -48,6 +48,27 @@ def test_linking_to_blocked_hosts_blocks_and_being_linked_from_them_does_not(spa
     assert blocked == {"bad.test", "farm.test", "feeder.test", "www.free-casino.test"}
 
 
+def test_unrelated_seeds_do_not_shorten_the_reach_of_distrust(spark):
+    chain = [page("a.test", "b.test"), page("b.test", "casino.test")]
+    pages = spark.createDataFrame([*chain, *(page(f"s{number}.org") for number in range(30_000))], PAGES)
+    far = rank_hosts(pages, [Rule(ALLOW, "org")]).where("host = 'a.test'").collect()
+    assert [(row.verdict, row.distrust) for row in far] == [(BLOCK, pytest.approx(0.85**2))]
+
+
+def test_strong_distrust_reaches_the_end_of_a_long_chain(spark):
+    bad = [f"bad{number}" for number in range(10)]
+    links = [*(("1", host) for host in bad), *((str(hop + 1), str(hop)) for hop in range(1, 21))]
+    edges = spark.createDataFrame(links, "source STRING, target STRING")
+    ranks = personalised_ranks(edges, spark.createDataFrame([(host, True) for host in bad], SEEDS))
+    assert [row.distrust for row in ranks.where("host = '21'").collect()] == pytest.approx([10 * 0.85**21])
+
+
+@pytest.mark.parametrize("settings", [{"damping": 1}, {"tolerance": 0}])
+def test_walks_that_might_never_end_are_refused(settings):
+    with pytest.raises(ValueError):
+        Propagation(**settings)
+
+
 def test_a_blocked_domain_cannot_hide_behind_subdomains_ports_or_user_names(spark):
     hidden = [f"w{number}.{domain}" for domain in ("bad.test", "poker.test") for number in range(9)]
     hidden += ["bad.test:8080", "bad.test.", "library.test@bad.test", "a:b@w1.bad.test.:443"]
