@@ -5,9 +5,10 @@ off it. Both are trained by stochastic gradient descent. Examples that were set
 which must grow with a text's length, and the two limits below which a verdict is rejected.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import product
+from itertools import chain, product, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +26,16 @@ UNDETERMINED = "und"
 LONGEST_GRAM = 4
 CALIBRATION_ONE_IN = 8
 
+_EXAMPLES = "buckets ARRAY<INT>, repeats ARRAY<INT>, sizes ARRAY<INT>"
+
 
 @dataclass(frozen=True)
 class Training:
     """``max_documents`` bounds the sample, in which every language gets about the same share if it can fill it.
 
-    A sampled text gives one example of each size in ``example_words``, so that short texts are learned too. The words
-    are drawn from all over it. Of a word longer than ``word_bytes``, as in scripts without blanks, a stretch is drawn.
+    A sampled text is one example as a whole, with all its n-grams. So that short texts are learned too, it also gives
+    an excerpt of each size in ``example_words``. Their words are drawn from all over it; of a word longer than
+    ``word_bytes``, as in scripts without blanks, an excerpt takes a stretch.
 
     Verdicts are accepted down to the confidence at which ``precision`` of them are still right, and down to half the
     share of known n-grams that the strangest of the longer calibration examples has.
@@ -50,6 +54,30 @@ class Training:
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class Bags:
+    """Texts as counted n-grams: each has its distinct ``buckets``, and their ``repeats``, between its ``bounds``."""
+
+    buckets: np.ndarray
+    repeats: np.ndarray
+    bounds: np.ndarray
+
+    def take(self, texts: np.ndarray) -> "Bags":
+        """Some of the texts, in the given order."""
+        sizes = self.bounds[texts + 1] - self.bounds[texts]
+        places = ranges(self.bounds[texts], sizes)
+        return Bags(self.buckets[places], self.repeats[places], offsets(sizes))
+
+    def sums(self, table: np.ndarray) -> np.ndarray:
+        """For each text and row of a table with one column per bucket, the sum over the text's n-grams."""
+        weighted = (row.take(self.buckets) * self.repeats for row in table)
+        return np.column_stack([reduce_runs(np.add, values, self.bounds) for values in weighted])
+
+    def counts(self) -> np.ndarray:
+        """Each text's number of n-grams."""
+        return reduce_runs(np.add, self.repeats.astype(np.int64), self.bounds)
+
+
 @dataclass(frozen=True)
 class Subwords:
     """The hashed n-grams of some texts: ``buckets`` lists those of each distinct word between its ``bounds``."""
@@ -92,7 +120,19 @@ class Subwords:
 
     def listed(self, texts: np.ndarray) -> np.ndarray:
         """The buckets of all n-grams of some of the texts, one text after the other."""
-        codes = self.codes[ranges(self.words.first[texts], self.words.counts[texts])]
+        return self._buckets_of(self.codes[ranges(self.words.first[texts], self.words.counts[texts])])
+
+    def bags(self) -> Bags:
+        """All n-grams of each text, counted. A word is spelt out once per text, however often it comes."""
+        words, uses = np.unique(self.words.owner << 32 | self.codes, return_counts=True)
+        owners, codes = np.divmod(words, 2**32)
+        sizes = np.diff(self.bounds)[codes]
+        grams, places = np.unique(np.repeat(owners << 32, sizes) | self._buckets_of(codes), return_inverse=True)
+        texts, buckets = np.divmod(grams, 2**32)
+        repeats = np.bincount(places, np.repeat(uses, sizes)).astype(np.int64)
+        return Bags(buckets, repeats, np.searchsorted(texts, np.arange(len(self.words.first))))
+
+    def _buckets_of(self, codes: np.ndarray) -> np.ndarray:
         return self.buckets[ranges(self.bounds[codes], self.bounds[codes + 1] - self.bounds[codes])]
 
 
@@ -110,9 +150,12 @@ class LanguageModel:
 
     def read(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's logits, its number of n-grams, and the share of them that training met."""
-        subwords = Subwords.of(texts, self.embeddings.shape[1])
-        counts = subwords.counts()
-        means = subwords.sums(self.embeddings) / np.maximum(counts, 1)[:, None]
+        return self.read_grams(Subwords.of(texts, self.embeddings.shape[1]))
+
+    def read_grams(self, grams: Subwords | Bags) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Like ``read``, for texts whose n-grams are already hashed."""
+        counts = grams.counts()
+        means = grams.sums(self.embeddings) / np.maximum(counts, 1)[:, None]
         return np.einsum("td,dl->tl", means[:, :-1], self.output), counts, means[:, -1]
 
     def probabilities(self, logits: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -131,26 +174,26 @@ class LanguageModel:
 def fit_languages(docs: DataFrame, settings: Training = Training()) -> LanguageModel:
     """Learn the ``lang`` of a ``text`` from a sample of at most ``settings.max_documents`` rows, chosen by hash.
 
-    Rows with a null language or without a letter teach nothing, and repeated ones count once. With no row to learn
-    from, the model calls every text undetermined.
+    Each sampled text is read whole. Rows with a null language or without a letter teach nothing, and repeated ones
+    count once. With no row to learn from, the model calls every text undetermined.
     """
     with scratch_scope():
         usable = docs.select("lang", "text", text_hash()).where("lang IS NOT NULL AND text IS NOT NULL")
-        drawn = per_text(lambda texts: [_draw_examples(texts, settings)], "examples ARRAY<BINARY>")("text").examples
+        counted = per_text(lambda texts: _count_examples(texts, settings), _EXAMPLES)("text")
         sample = usable.join(F.broadcast(_balanced_sample(usable, settings.max_documents)), ["lang", "text_hash"])
-        table = sample.select("lang", "text_hash", drawn.alias("examples")).distinct().toArrow()
+        table = with_fields(sample.distinct(), counted).drop("text").toArrow()
     table = table.sort_by([("text_hash", "ascending"), ("lang", "ascending")])
-    document = pc.list_parent_indices(table["examples"].combine_chunks()).to_numpy()
-    examples = pc.list_flatten(table["examples"]).to_pylist()
-    subwords = Subwords.of(examples, settings.buckets)
-    lettered = np.flatnonzero(subwords.counts())
-    targets = np.zeros(len(examples), int)
+    document = pc.list_parent_indices(table["sizes"].combine_chunks()).to_numpy()
+    buckets, repeats, sizes = (pc.list_flatten(table[name]).to_numpy() for name in ("buckets", "repeats", "sizes"))
+    examples = Bags(buckets, repeats, offsets(sizes))
+    lettered = np.flatnonzero(sizes)
+    targets = np.zeros(len(sizes), int)
     languages, targets[lettered] = np.unique(table["lang"].to_numpy()[document[lettered]], return_inverse=True)
     set_aside = document[lettered] % CALIBRATION_ONE_IN == CALIBRATION_ONE_IN - 1
-    embeddings, output = _descend(subwords, targets, lettered[~set_aside], len(languages), settings)
+    embeddings, output = _descend(examples, targets, lettered[~set_aside], len(languages), settings)
     model = LanguageModel(tuple(languages), embeddings, output)
     spare = lettered[set_aside]
-    return _calibrate(model, [examples[place] for place in spare], targets[spare], settings) if len(spare) else model
+    return _calibrate(model, examples.take(spare), targets[spare], settings) if len(spare) else model
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -171,7 +214,17 @@ def _balanced_sample(docs: DataFrame, size: int) -> DataFrame:
     return texts.join(sizes, "lang").orderBy(place, "lang", "text_hash").limit(size).drop("texts")
 
 
-def _draw_examples(texts: list[bytes], settings: Training) -> pa.Array:
+def _count_examples(texts: list[bytes], settings: Training) -> list[pa.Array]:
+    """Per text, the buckets and repeats of its examples, one after the other, and how many buckets each of them has."""
+    examples = _draw_examples(texts, settings)
+    bags = Subwords.of(list(chain.from_iterable(examples)), settings.buckets).bags()
+    first = offsets([len(own) for own in examples])
+    columns = (bags.bounds[first], bags.buckets), (bags.bounds[first], bags.repeats), (first, np.diff(bags.bounds))
+    return [pa.ListArray.from_arrays(bounds, pa.array(values, pa.int32())) for bounds, values in columns]
+
+
+def _draw_examples(texts: list[bytes], settings: Training) -> list[list[bytes]]:
+    """Each whole text, followed by its excerpts."""
     words = Words(texts, ALPHANUMERIC)
     bounds = offsets(settings.example_words)
     examples = []
@@ -182,36 +235,38 @@ def _draw_examples(texts: list[bytes], settings: Training) -> pa.Array:
             word[int(share * max(len(word) - settings.word_bytes, 0)) :][: settings.word_bytes]
             for word, share in zip(words.phrases(places, places + 1), random.random(len(places)))
         ]
-        examples.append([b" ".join(drawn[low:high]) for low, high in zip(bounds, bounds[1:]) if low < count])
-    return pa.array(examples, pa.list_(pa.binary()))
+        examples.append([text, *(b" ".join(drawn[low:high]) for low, high in zip(bounds, bounds[1:]) if low < count)])
+    return examples
 
 
 def _descend(
-    subwords: Subwords, targets: np.ndarray, used: np.ndarray, languages: int, settings: Training
+    examples: Bags, targets: np.ndarray, used: np.ndarray, languages: int, settings: Training
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Minimize the cross-entropy in small batches, at a rate that falls to zero."""
+    """Minimize the cross-entropy in small batches, at a rate that falls to zero. A pass meets every used example."""
     random = np.random.default_rng(settings.seed)
     table = np.zeros((settings.dimensions + 1, settings.buckets), np.float32)
     embeddings, met = table[:-1], table[-1]
     output = random.normal(0, 1, (settings.dimensions, languages))
-    counts = subwords.counts().astype(int)
-    steps = max(settings.epochs * len(used) // settings.batch_size, settings.min_steps) if len(used) else 0
+    steps = max(math.ceil(settings.epochs * len(used) / settings.batch_size), settings.min_steps) if len(used) else 0
+    queue = chain.from_iterable(map(random.permutation, repeat(used)))
     for step in range(steps):
-        batch = random.choice(used, settings.batch_size)
-        buckets, sizes = subwords.listed(batch), counts[batch]
-        means = np.add.reduceat(embeddings[:, buckets], offsets(sizes)[:-1], axis=1) / sizes
-        errors = _softmax(means.T @ output)
+        batch = np.fromiter(queue, np.intp, settings.batch_size)
+        bags = examples.take(batch)
+        counts, sizes = bags.counts(), np.diff(bags.bounds)
+        means = bags.sums(embeddings) / counts[:, None]
+        errors = _softmax(means @ output)
         errors[np.arange(len(batch)), targets[batch]] -= 1
         errors *= settings.learning_rate * (1 - step / steps)
-        for row, change in zip(embeddings, (output @ errors.T / sizes).astype(np.float32)):
-            np.subtract.at(row, buckets, np.repeat(change, sizes))
-        output -= means @ errors / len(batch)
+        buckets, repeats = bags.buckets.astype(np.intp), bags.repeats.astype(np.float32)
+        for row, change in zip(embeddings, (output @ errors.T / counts).astype(np.float32)):
+            np.subtract.at(row, buckets, np.repeat(change, sizes) * repeats)
+        output -= means.T @ errors / len(batch)
         met[buckets] = 1
     return table, output
 
 
-def _calibrate(model: LanguageModel, examples: list[bytes], targets: np.ndarray, settings: Training) -> LanguageModel:
-    logits, counts, known = model.read(examples)
+def _calibrate(model: LanguageModel, examples: Bags, targets: np.ndarray, settings: Training) -> LanguageModel:
+    logits, counts, known = model.read_grams(examples)
 
     def loss(candidate: LanguageModel) -> float:
         return -np.log(candidate.probabilities(logits, counts)[np.arange(len(targets)), targets] + 1e-9).mean()

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from taktline.llm import queries
-from taktline.llm.language_id import Subwords, Training, fit_languages, identify_languages
+from taktline.llm.language_id import CALIBRATION_ONE_IN, Subwords, Training, fit_languages, identify_languages
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
 # Invented languages, of which the first two have some syllables in common.
@@ -33,6 +33,14 @@ def test_subwords_are_the_n_grams_of_each_word_with_its_edges():
     assert len(set(subwords.listed(np.array([0, 1])))) == 8 and len(set(subwords.listed(np.array([3, 4])))) == 4
 
 
+def test_bags_count_every_n_gram():
+    texts = [prose(0, 2000), *ODD_TEXTS, "ab AB ab", ""]
+    subwords = Subwords.of([(text or "").encode() for text in texts], 2**18)
+    for place in np.arange(len(texts))[:, None]:
+        bag = subwords.bags().take(place)
+        assert np.array_equal(np.repeat(bag.buckets, bag.repeats), np.sort(subwords.listed(place)))
+
+
 def test_rare_languages_are_learned_from_a_small_sample(spark, model):
     assert model.languages == tuple(SYLLABLES)
     languages = list(SYLLABLES) * 30
@@ -41,6 +49,28 @@ def test_rare_languages_are_learned_from_a_small_sample(spark, model):
     assert all(row.confidence > 0.9 and not row.rejected for row in rows)
 
 
+@pytest.mark.parametrize("separator", [" ", ""])
+def test_every_part_of_a_long_text_is_learned(spark, separator):
+    # Two languages made up for the test, in which no character comes twice.
+    words = {
+        lang: [chr(point) + chr(point + 1) for point in range(first, first + 4000, 2)]
+        for lang, first in (("aa", 0x4E00), ("bb", 0x6E00))
+    }
+    texts = {lang: separator.join(words[lang]) for lang in words}
+    learned = fit_languages(spark.createDataFrame(list(texts.items()), SCHEMA))
+    parts = {separator.join(words[lang][start : start + 20]): lang for lang in words for start in range(0, 2000, 20)}
+    assert [row.language for row in identified(spark, learned, list(parts))] == list(parts.values())
+    assert learned.read([text.encode() for text in texts.values()])[2].tolist() == [1, 1]
+
+
+def test_training_skips_no_text_that_is_not_set_aside(spark):
+    # Texts of one character each, made up for the test.
+    texts = [chr(0x4E00 + number) for number in range(400)]
+    docs = spark.createDataFrame([("aa", text) for text in texts], SCHEMA)
+    _, _, known = fit_languages(docs, Training(epochs=1, min_steps=0)).read([text.encode() for text in texts])
+    assert np.count_nonzero(known == 1) == len(texts) - len(texts) // CALIBRATION_ONE_IN
+
+
 def test_ambiguous_and_foreign_texts_are_rejected(spark, model):
     rows = identified(spark, model, ["ta", "日本語のテキストです " * 20, "ελληνικά γράμματα"])
     assert all(row.rejected and row.language in SYLLABLES for row in rows)
