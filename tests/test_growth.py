@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 
 from taktline import schemas
 from taktline.operators.relational import conform
-from taktline.plans import batch
+from taktline.plans import batch, clean
 from taktline.queries.example import FEED, RETENTION
 from taktline.session import EXPANSION_SETTING, FILE_EXPANSION, unpacked_sizes
 from taktline.sources.store import Release, TableStore
-from tests.builders import calendar, pattern, rows, stored_warehouse
+from tests.builders import calendar, pattern, profile, rows, stored_warehouse
 from tests.comparison import plan_text
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -73,3 +73,19 @@ def test_size_estimates_are_restored_after_the_last_job_and_never_override_a_ses
     with unpacked_sizes(spark):
         assert spark.conf.get(EXPANSION_SETTING) == "3.0"
     assert spark.conf.get(EXPANSION_SETTING) == "3.0"
+
+
+def test_cleaning_never_broadcasts_its_lists_of_ids(spark, tmp_path, written_plans):
+    warehouse = stored_warehouse(
+        spark,
+        tmp_path,
+        journey=[{"id": 1}, {"id": 2, "availabilityconditionref": 2}],
+        availabilitycondition=[calendar(1, [15]), calendar(2, [1])],
+        pointinjourneypattern=pattern(1, [1]),
+        pointintimedemandgroup=profile(1, [0]),
+        stopplace=[{"id": 1}, {"id": 2, "operator_id": "NET:2"}],
+    )
+    removals = clean.clean_warehouse(warehouse, RETENTION)[clean.REMOVALS]
+    assert rows(removals) == [("availabilitycondition", 2, 1), ("journey", 2, 1), ("stopplace", 2, 1)]
+    assert not moves("BroadcastExchange", "(stays|in_use|_newest)", *written_plans)
+    assert "BroadcastHashJoin LeftAnti" not in "".join(written_plans)
