@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from taktline import schemas
+from taktline.operators.merge.journeys import resolve_journeys
 from taktline.operators.relational import conform
 from taktline.plans import batch, clean
 from taktline.queries.example import FEED, RETENTION
 from taktline.session import EXPANSION_SETTING, FILE_EXPANSION, unpacked_sizes
 from taktline.sources.store import Release, TableStore
-from tests.builders import calendar, pattern, profile, rows, stored_warehouse
+from tests.builders import calendar, frame, pattern, profile, rows, stored_warehouse
 from tests.comparison import plan_text
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -89,3 +90,24 @@ def test_cleaning_never_broadcasts_its_lists_of_ids(spark, tmp_path, written_pla
     assert rows(removals) == [("availabilitycondition", 2, 1), ("journey", 2, 1), ("stopplace", 2, 1)]
     assert not moves("BroadcastExchange", "(stays|in_use|_newest)", *written_plans)
     assert "BroadcastHashJoin LeftAnti" not in "".join(written_plans)
+
+
+def test_journeys_are_shuffled_once_for_all_their_references(spark, configure):
+    configure({THRESHOLD: "-1"})
+    known = frame(spark, operator_id=["a"], id=[7], name=["Bus"])
+    journeys = frame(
+        spark,
+        privatecode=["1", "1", "2", "3", "4"],
+        availabilityconditionref=["a", "a", "a", None, "a"],
+        journeypatternref=["a"] * 5,
+        timedemandgroupref=["a"] * 5,
+        productcategoryref=["a", "a", None, "a", "b"],
+    )
+    resolved = resolve_journeys(journeys, known, known, known, known)
+    assert moves("Exchange", "privatecode", plan_text(resolved)) == 1
+    assert rows(resolved, "privatecode", "journeypatternref", "productcategory", "outcome") == [
+        *[("1", 7, "Bus", "loaded")] * 2,
+        ("2", 7, None, "loaded"),
+        ("3", 7, "Bus", "no_calendar"),
+        ("4", 7, None, "no_category"),
+    ]
