@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from taktline import schemas
 from taktline.operators.merge.journeys import resolve_journeys
 from taktline.operators.relational import conform
-from taktline.plans import batch, clean
-from taktline.queries.example import FEED, RETENTION
+from taktline.plans import batch, clean, load
+from taktline.queries.example import FEED, LOAD, RETENTION
 from taktline.session import EXPANSION_SETTING, FILE_EXPANSION, unpacked_sizes
 from taktline.sources.store import Release, TableStore
-from tests.builders import calendar, frame, pattern, profile, rows, stored_warehouse
+from tests.builders import calendar, frame, pattern, profile, rows, stored_warehouse, two_stop_line
 from tests.comparison import plan_text
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -111,3 +111,13 @@ def test_journeys_are_shuffled_once_for_all_their_references(spark, configure):
         ("3", 7, "Bus", "no_calendar"),
         ("4", 7, None, "no_category"),
     ]
+
+
+def test_a_load_does_not_broadcast_stored_revisions_that_compress_well(spark, tmp_path, configure, written_plans):
+    name = "destinationdisplay"
+    signs = spark.range(0, 20_000, 1, 1).selectExpr("id", "string(id) AS operator_id", "repeat('x', 250) AS name")
+    warehouse = stored_warehouse(spark, tmp_path)
+    stored = warehouse.publish({name: conform(signs, schemas.WAREHOUSE[name])})
+    configure({THRESHOLD: str(4 * file_bytes(stored, name))})
+    assert load.import_delivery(two_stop_line(spark), warehouse, "X", LOAD)["journey"].count() == 1
+    assert not moves("BroadcastExchange", "_content", *written_plans)
