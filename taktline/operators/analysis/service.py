@@ -96,14 +96,12 @@ def datasource_daily_journeys(warehouse: Tables) -> DataFrame:
 
 def daily_load_effects(before: Tables, after: Tables) -> DataFrame:
     """Per datasource and day with service: the journeys that a load has ``kept``, ``withdrawn`` and ``added``."""
-    old_ids = before["availabilitycondition"].select("id")
-
-    def running(how: str) -> DataFrame:
-        conditions = after["availabilitycondition"].join(old_ids, "id", how)
-        return datasource_daily_journeys({"journey": after["journey"], "availabilitycondition": conditions})
-
-    counts = {"earlier": datasource_daily_journeys(before), "kept": running("left_semi"), "added": running("left_anti")}
-    pooled = union_all(rows.withColumnRenamed("journeys", name) for name, rows in counts.items()).fillna(0)
+    old_ids = before["availabilitycondition"].selectExpr("id", "true AS is_old").distinct()
+    earlier = _counted_calendars(before).selectExpr("datasource", "days", "journeys AS earlier")
+    later = _counted_calendars(after).join(old_ids.hint("merge"), "id", "left").selectExpr(
+        "datasource", "days", "if(is_old, journeys, 0) AS kept", "if(is_old, 0, journeys) AS added"
+    )
+    pooled = union_all([earlier, later]).fillna(0).selectExpr("* EXCEPT (days)", "explode(days) AS service_date")
     measures = ("sum(kept) AS kept", "sum(earlier - kept) AS withdrawn", "sum(added) AS added")
     return aggregate(pooled, ["datasource", "service_date"], *measures)
 
@@ -210,6 +208,12 @@ def peak_vehicles(warehouse: Tables, day: date) -> DataFrame:
     )
 
 
+def _counted_calendars(warehouse: Tables) -> DataFrame:
+    """The active conditions with their real ``journeys``. Lists of days compress too well to risk a broadcast."""
+    counted = aggregate(views.service_journeys(warehouse), ["availabilityconditionref AS id"], "count(*) AS journeys")
+    return counted.join(views.active_conditions(warehouse).hint("merge"), "id")
+
+
 def _sum_by_day(rows: DataFrame, key: str, measures: list[str]) -> DataFrame:
     dated = rows.selectExpr(key, *measures, "explode(days) AS service_date")
     return aggregate(dated, [key, "service_date"], *(f"sum({measure}) AS {measure}" for measure in measures))

@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import DataFrame
 
 from taktline import schemas
+from taktline.operators.analysis import service
 from taktline.operators.merge.journeys import resolve_journeys
 from taktline.operators.relational import conform
 from taktline.plans import batch, clean, load
 from taktline.queries.example import FEED, LOAD, RETENTION
 from taktline.session import EXPANSION_SETTING, FILE_EXPANSION, unpacked_sizes
 from taktline.sources.store import Release, TableStore
-from tests.builders import calendar, frame, pattern, profile, rows, stored_warehouse, two_stop_line
+from tests.builders import calendar, frame, march, pattern, profile, rows, stored_warehouse, timetable, two_stop_line
 from tests.comparison import plan_text
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -121,3 +122,15 @@ def test_a_load_does_not_broadcast_stored_revisions_that_compress_well(spark, tm
     configure({THRESHOLD: str(4 * file_bytes(stored, name))})
     assert load.import_delivery(two_stop_line(spark), warehouse, "X", LOAD)["journey"].count() == 1
     assert not moves("BroadcastExchange", "_content", *written_plans)
+
+
+def test_the_effects_of_a_load_are_counted_without_broadcasting_calendars(spark):
+    before = timetable(spark, journey=[{}], availabilitycondition=[calendar(1, [1, 2])])
+    after = timetable(
+        spark,
+        journey=[{}, {"id": 2, "availabilityconditionref": 2}],
+        availabilitycondition=[calendar(1, [1], superseded=(2,)), calendar(2, [2, 3])],
+    )
+    effects = service.daily_load_effects(before, after)
+    assert "Broadcast" not in plan_text(effects)
+    assert rows(effects) == [("NET", march(1), 1, 0, 0), ("NET", march(2), 0, 1, 1), ("NET", march(3), 0, 0, 1)]
