@@ -10,7 +10,7 @@ from taktline import schemas
 from taktline.operators.analysis import service
 from taktline.operators.merge.journeys import resolve_journeys
 from taktline.operators.relational import conform
-from taktline.plans import batch, clean, load
+from taktline.plans import batch, clean, export, load
 from taktline.queries.example import FEED, LOAD, RETENTION
 from taktline.session import EXPANSION_SETTING, FILE_EXPANSION, unpacked_sizes
 from taktline.sources.store import Release, TableStore
@@ -134,3 +134,21 @@ def test_the_effects_of_a_load_are_counted_without_broadcasting_calendars(spark)
     effects = service.daily_load_effects(before, after)
     assert "Broadcast" not in plan_text(effects)
     assert rows(effects) == [("NET", march(1), 1, 0, 0), ("NET", march(2), 0, 1, 1), ("NET", march(3), 0, 0, 1)]
+
+
+def test_an_export_shuffles_its_trips_once_and_works_out_its_calls_once(spark, tmp_path, configure, written_plans):
+    configure({THRESHOLD: "-1"})
+    stored = timetable(
+        spark,
+        journey=[{"id": number, "blockref": "NET:1", "departuretime": 600 * number} for number in (1, 2)] + [{"id": 3}],
+        availabilitycondition=[calendar(1, [15])],
+        journeypattern=[{"id": 1, "destination": "Town"}],
+        pointinjourneypattern=pattern(1, [1]),
+        pointintimedemandgroup=profile(1, [60]),
+        stopplace=[{"id": 1}],
+    )
+    feed = export.export_feed(stored, TableStore(spark, str(tmp_path)), FEED)
+    trips = rows(feed["trips"], "trip_id", "trip_headsign", "block_id")
+    assert trips == [(1, "Town", 2), (2, "Town", 2), (3, "Town", None)]
+    assert moves("Exchange", "privatecode", *written_plans) == 1
+    assert sum(moves("Exchange", "_by_pointref", plan) > 0 for plan in written_plans if "pointorder" in plan) == 1
