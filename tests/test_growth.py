@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from taktline import schemas
 from taktline.operators.analysis import service
+from taktline.operators.gtfs.feeds import FullFeed
 from taktline.operators.merge.journeys import resolve_journeys
 from taktline.operators.relational import conform
 from taktline.plans import batch, clean, export, load
@@ -152,3 +153,17 @@ def test_an_export_shuffles_its_trips_once_and_works_out_its_calls_once(spark, t
     assert trips == [(1, "Town", 2), (2, "Town", 2), (3, "Town", None)]
     assert moves("Exchange", "privatecode", *written_plans) == 1
     assert sum(moves("Exchange", "_by_pointref", plan) > 0 for plan in written_plans if "pointorder" in plan) == 1
+
+
+def test_the_dump_does_not_shuffle_its_calls_for_their_headsigns(spark, configure, written_plans):
+    configure({THRESHOLD: "-1"})
+    stored = timetable(
+        spark,
+        journey=[{"departuretime": 0}],
+        journeypattern=[{"destinationdisplayref": 1}],
+        pointinjourneypattern=[{"destinationdisplayref": 2, "destination": "Depot"}],
+        pointintimedemandgroup=profile(1, [60]),
+        stopplace=[{"id": 1}],
+    )
+    assert rows(FullFeed(stored, FEED).stop_times, "arrival_time", "stop_headsign") == [("00:01:00", "Depot")]
+    assert moves("Exchange", "arrives", *written_plans) == 1
