@@ -1,11 +1,13 @@
 """Faults in the stored timetable that no constraint catches."""
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame
 
 from taktline.functions.literals import first_label
 from taktline.operators import views
 from taktline.operators.merge.transfers import transfer_entries
-from taktline.operators.relational import aggregate, distinct, union_all
+from taktline.operators.relational import aggregate, distinct, over
 from taktline.operators.skew import lookup
 from taktline.operators.views import CONDITION, PATTERN, PROFILE, RUN
 from taktline.sources.scratch import materialize
@@ -103,14 +105,32 @@ def transfer_waits(warehouse: Tables) -> DataFrame:
 
 
 def timetable_defects(warehouse: Tables, max_speed: float = MAX_METRES_PER_SECOND) -> DataFrame:
-    """Per run in use, the points without a timing, reached before the last stop is left, or reached too fast."""
+    """Per run in use, the points without a timing, reached before the last stop is left, or reached too fast.
+
+    Points and timings compress so well that Spark would take millions for a table to hold in every task.
+    They are joined by sorting instead, which spills, and one pass along each run finds all three defects.
+    """
     runs = views.runs_of(views.service_journeys(warehouse))
-    points = lookup(runs, views.scheduled_points(warehouse), PATTERN)
-    untimed = lookup(points, warehouse["pointintimedemandgroup"], [*PROFILE, "pointorder"], "left_anti")
-    defect = first_label({"backwards": "run_seconds < 0", "too_fast": f"run_metres > {max_speed} * run_seconds"})
-    hops = views.hops_of(views.calls_of(warehouse, runs)).selectExpr("*", f"{defect} AS defect")
-    found = union_all([untimed.selectExpr("*", "'no_timing' AS defect"), hops.where("defect IS NOT NULL")])
-    return found.selectExpr(*RUN, "pointorder", "defect", "run_seconds", "journeys")
+    stops = {"stopplace": warehouse["stopplace"].hint("merge")}
+    points = lookup(runs, views.scheduled_points(ChainMap(stops, warehouse)).hint("merge"), PATTERN)
+    timings = views.timing_offsets(warehouse).selectExpr("*", "true AS is_call")
+    timed = lookup(points, timings.hint("merge"), [*PROFILE, "pointorder"], "left")
+    call = "if(is_call, struct(departs, distancefromstartroute), NULL)"
+    earlier = over(RUN, "pointorder ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    hops = timed.selectExpr("*", f"last({call}, true) {earlier} AS previous").selectExpr(
+        "*",
+        "arrives - previous.departs AS run_seconds",
+        "CAST(distancefromstartroute AS BIGINT) - previous.distancefromstartroute AS run_metres",
+    )
+    defect = first_label(
+        {
+            "no_timing": "is_call IS NULL",
+            "backwards": "run_seconds < 0",
+            "too_fast": f"run_metres > {max_speed} * run_seconds",
+        }
+    )
+    judged = hops.selectExpr(*RUN, "pointorder", f"{defect} AS defect", "run_seconds", "journeys")
+    return judged.where("defect IS NOT NULL")
 
 
 def _onward(table: DataFrame) -> DataFrame:

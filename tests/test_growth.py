@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from taktline import schemas
-from taktline.operators.analysis import service
+from taktline.operators.analysis import quality, service
 from taktline.operators.gtfs.feeds import FullFeed
 from taktline.operators.merge.journeys import resolve_journeys
 from taktline.operators.relational import conform
@@ -167,3 +167,21 @@ def test_the_dump_does_not_shuffle_its_calls_for_their_headsigns(spark, configur
     )
     assert rows(FullFeed(stored, FEED).stop_times, "arrival_time", "stop_headsign") == [("00:01:00", "Depot")]
     assert moves("Exchange", "arrives", *written_plans) == 1
+
+
+def test_defects_are_found_across_an_untimed_stop_without_a_table_in_every_task(spark):
+    timings = profile(1, [100, 0, 40, 50, 60])
+    metres = [0, 10, 20, 5000, None]
+    stored = timetable(
+        spark,
+        journey=[{}],
+        stopplace=[{"id": 1}],
+        pointinjourneypattern=[
+            {**point, "distancefromstartroute": distance} for point, distance in zip(pattern(1, [1] * 5), metres)
+        ],
+        pointintimedemandgroup=[timings[0], *timings[2:]],
+    )
+    defects = quality.timetable_defects(stored)
+    assert "HashJoin" not in plan_text(defects)
+    found = rows(defects, "pointorder", "defect", "run_seconds")
+    assert found == [(2, "no_timing", None), (3, "backwards", -60), (4, "too_fast", 10)]
