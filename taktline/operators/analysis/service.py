@@ -10,7 +10,7 @@ from taktline.functions.literals import literal
 from taktline.operators import views
 from taktline.operators.merge.notices import group_members
 from taktline.operators.relational import aggregate, so_far, union_all
-from taktline.operators.skew import fan_out, lookup, running_total
+from taktline.operators.skew import fan_out, lookup, per_combination, running_total
 from taktline.operators.views import CONDITION, PATTERN, PROFILE, RUN
 from taktline.sources.scratch import keeps_only_result, materialize
 from taktline.tables import Tables
@@ -116,8 +116,11 @@ def journey_digests(warehouse: Tables) -> DataFrame:
     both_ends = "stack(2, journeyref, true, onwardjourneyref, false) AS (id, outward)"
     ends = warehouse["journeytransfers"].selectExpr(both_ends)
     changes = aggregate(ends, ["id"], "count_if(outward) AS outward", "count_if(NOT outward) AS inward")
-    keyed = lookup(warehouse["journey"], patterns, PATTERN, "left")
-    dated = lookup(keyed, views.service_periods(warehouse), CONDITION, "left")
+
+    def described(keys: DataFrame) -> DataFrame:
+        return lookup(lookup(keys, views.service_periods(warehouse), CONDITION, "left"), patterns, PATTERN, "left")
+
+    dated = per_combination(warehouse["journey"], [*CONDITION, *PATTERN], described)
     return dated.join(noticed, "id", "left").join(changes, "id", "left").selectExpr(
         "operator_id",
         "departuretime",

@@ -185,3 +185,17 @@ def test_defects_are_found_across_an_untimed_stop_without_a_table_in_every_task(
     assert "HashJoin" not in plan_text(defects)
     found = rows(defects, "pointorder", "defect", "run_seconds")
     assert found == [(2, "no_timing", None), (3, "backwards", -60), (4, "too_fast", 10)]
+
+
+def test_journeys_are_shuffled_once_for_their_pattern_and_their_days(spark, tmp_path, configure):
+    configure({THRESHOLD: "-1"})
+    warehouse = stored_warehouse(
+        spark,
+        tmp_path,
+        journey=[{"operator_id": "a"}, {"id": 2, "operator_id": "b", "availabilityconditionref": 9}],
+        journeypattern=[{"operator_id": "p"}],
+        availabilitycondition=[calendar(1, [1, 2])],
+    )
+    digests = service.journey_digests(warehouse.draft())
+    assert moves("Exchange", "departuretime", plan_text(digests)) == 1
+    assert rows(digests, "operator_id", "pattern_key", "service_days") == [("a", "p", 2), ("b", "p", 0)]
