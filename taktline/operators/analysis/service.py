@@ -90,8 +90,7 @@ def line_daily_service(warehouse: Tables) -> DataFrame:
 
 def datasource_daily_journeys(warehouse: Tables) -> DataFrame:
     """Per datasource and service day, the number of real journeys."""
-    counted = aggregate(views.service_journeys(warehouse), ["availabilityconditionref AS id"], "count(*) AS journeys")
-    return _sum_by_day(counted.join(views.active_conditions(warehouse), "id"), "datasource", ["journeys"])
+    return _sum_by_day(_counted_calendars(warehouse), "datasource", ["journeys"])
 
 
 def daily_load_effects(before: Tables, after: Tables) -> DataFrame:

@@ -199,3 +199,10 @@ def test_journeys_are_shuffled_once_for_their_pattern_and_their_days(spark, tmp_
     digests = service.journey_digests(warehouse.draft())
     assert moves("Exchange", "departuretime", plan_text(digests)) == 1
     assert rows(digests, "operator_id", "pattern_key", "service_days") == [("a", "p", 2), ("b", "p", 0)]
+
+
+def test_daily_journeys_are_counted_without_broadcasting_calendars(spark):
+    stored = timetable(spark, journey=[{"id": 1}, {"id": 2}], availabilitycondition=[calendar(1, [1], superseded=(2,))])
+    daily = service.datasource_daily_journeys(stored)
+    assert "Broadcast" not in plan_text(daily)
+    assert rows(daily) == [("NET", march(1), 2)]
