@@ -8,6 +8,7 @@ A block has ``delivery_id``, ``file_name``, ``header`` (lower-cased names), ``he
 ``first_line`` and ``lines``. Line numbers start at 1 and count blank lines.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ FILE = ("delivery_id", "file_name")
 SUFFIX = ".din"
 # Small enough that a reader's batch of a few thousand blocks fits in memory.
 BLOCK_LINES = 500
+CELLS_PER_TASK = 2_000_000
 TABLE_NAME = "substring_index(file_name, '.', 1)"
 
 
@@ -139,20 +141,35 @@ def untyped_records(blocks: DataFrame) -> DataFrame:
 
 
 def profile_columns(blocks: DataFrame) -> DataFrame:
-    """Per file and header column: records, filled and distinct values, and the greatest text."""
-    # The header line takes part as an empty record, so a file without records still lists its columns.
-    cells = (
-        _filled_lines(blocks, "header")
-        .selectExpr(*FILE, "is_record", "fields", "posexplode(header) AS (place, column_name)")
+    """Per file and header column: records, filled and distinct values, and the greatest text.
+
+    Each block is reduced to its distinct values by itself. Those are compared across blocks in as many tasks
+    as the cells call for, so that no task's table of values grows with the files. Counting reads the blocks again.
+    """
+    cells = blocks.where("header IS NOT NULL").selectExpr("sum(bigint(size(lines)) * size(header))").first()[0] or 0
+    tasks = max(math.ceil(cells / CELLS_PER_TASK), blocks.sparkSession.sparkContext.defaultParallelism)
+    lines = "filter(lines, (line, place) -> first_line + place > header_line AND trim(line) != '')"
+    records = evaluated_once(f"transform({lines}, line -> split(line, ';'))")
+    texts = f"array_compact(transform(records, fields -> {_field('place')}))"
+    columns = f"inline(transform(header, (name, place) -> struct(name AS column_name, {texts} AS texts)))"
+    value = [*FILE, "column_name", "text"]
+    # A block's counts travel with its first value, or with a null, so a column without values is still listed.
+    counts = ("if(turn > 0, 0, record_count) AS records", "if(turn > 0, 0, filled) AS filled")
+    in_blocks = (
+        blocks.selectExpr(*FILE, "header", f"{records} AS records")
+        .selectExpr("*", "size(records) AS record_count")
+        .selectExpr(*FILE, "record_count", columns)
         .where("column_name != ''")
-        .selectExpr(*FILE, "column_name", "is_record", f"if(is_record, {_field('place')}, NULL) AS text")
+        .selectExpr("*", "size(texts) AS filled")
+        .selectExpr("* EXCEPT (texts)", "posexplode_outer(array_distinct(texts)) AS (turn, text)")
+        .selectExpr(*value, *counts)
     )
-    values = aggregate(cells, [*FILE, "column_name", "text"], "count_if(is_record) AS records")
+    values = aggregate(in_blocks.repartition(tasks, *value), value, "sum(records) AS records", "sum(filled) AS filled")
     return aggregate(
         values,
         [*FILE, f"{TABLE_NAME} AS table_name", "column_name"],
         "sum(records) AS row_count",
-        "sum(if(text IS NULL, 0, records)) AS filled_count",
+        "sum(filled) AS filled_count",
         "count(text) AS distinct_count",
         "max(text) AS max_text",
     )

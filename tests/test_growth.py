@@ -14,8 +14,9 @@ from taktline.operators.relational import conform
 from taktline.plans import batch, clean, export, load
 from taktline.queries.example import FEED, LOAD, RETENTION
 from taktline.session import EXPANSION_SETTING, FILE_EXPANSION, unpacked_sizes
+from taktline.sources import din
 from taktline.sources.store import Release, TableStore
-from tests.builders import calendar, frame, march, pattern, profile, rows, stored_warehouse, timetable, two_stop_line
+from tests.builders import calendar, frame, march, pattern, profile, rows, stored_warehouse, table, timetable, two_stop_line
 from tests.comparison import plan_text
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -206,3 +207,18 @@ def test_daily_journeys_are_counted_without_broadcasting_calendars(spark):
     daily = service.datasource_daily_journeys(stored)
     assert "Broadcast" not in plan_text(daily)
     assert rows(daily) == [("NET", march(1), 2)]
+
+
+def test_distinct_values_are_counted_in_more_tasks_as_files_grow(spark, monkeypatch):
+    monkeypatch.setattr(din, "CELLS_PER_TASK", 100)
+    for count in (1200, 2400):
+        text = "A;B;C\n" + "".join(f"{number % 700:03d};x;\n" for number in range(count))
+        files = table(spark, schemas.DELIVERY_FILES, [{"file_name": "other.din", "file_bytes": text.encode()}])
+        profiled = din.profile_columns(din.blocks_of_files(files))
+        (tasks,) = re.findall(r"hashpartitioning\(.*text#\d+, (\d+)\)", plan_text(profiled))
+        assert int(tasks) >= 3 * count / 100
+        assert rows(profiled.drop(*din.FILE, "table_name")) == [
+            ("a", count, count, 700, "699"),
+            ("b", count, count, 1, "x"),
+            ("c", count, 0, 0, None),
+        ]
