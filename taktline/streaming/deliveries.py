@@ -1,13 +1,14 @@
 """Deliveries whose files arrive one by one."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from taktline import schemas
 from taktline.config import DeliveryConfig
 from taktline.functions.literals import is_in, literal
 from taktline.operators import views
 from taktline.operators.relational import aggregate, distinct, union_all
-from taktline.operators.skew import lookup
+from taktline.operators.skew import MAX_BROADCAST_DETAILS, lookup
 from taktline.plans import stage
 from taktline.plans.load import LoadOptions, load_deliveries
 from taktline.sources import din
@@ -76,6 +77,9 @@ def import_complete_deliveries(
     loaded_at = utc_time(due, "max(received_at)")
     if loaded_at is None:
         return
+    # Every read of a staged table is joined to these ids, and would otherwise be shuffled just to learn their size.
+    if due.count() <= MAX_BROADCAST_DETAILS:
+        due = F.broadcast(due)
     named = due.selectExpr(*DELIVERY, f"{_datasource(prefix)} AS datasource")
     keys = due.select(*DELIVERY)
     staging = LazyTables(schemas.STAGING, lambda name: lookup(draft.rows_with(name, keys), named, DELIVERY))

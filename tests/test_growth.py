@@ -11,11 +11,12 @@ from taktline.operators.analysis import quality, service
 from taktline.operators.gtfs.feeds import FullFeed
 from taktline.operators.merge.journeys import resolve_journeys
 from taktline.operators.relational import conform
-from taktline.plans import batch, clean, export, load
+from taktline.plans import batch, clean, export, load, stage
 from taktline.queries.example import FEED, LOAD, RETENTION
 from taktline.session import EXPANSION_SETTING, FILE_EXPANSION, unpacked_sizes
 from taktline.sources import din
 from taktline.sources.store import Release, TableStore
+from taktline.streaming import deliveries
 from tests.builders import calendar, frame, march, pattern, profile, rows, stored_warehouse, table, timetable, two_stop_line
 from tests.comparison import plan_text
 
@@ -222,3 +223,18 @@ def test_distinct_values_are_counted_in_more_tasks_as_files_grow(spark, monkeypa
             ("b", count, count, 1, "x"),
             ("c", count, 0, 0, None),
         ]
+
+
+def test_staged_rows_get_their_datasource_without_a_shuffle(spark, tmp_path, configure, monkeypatch):
+    configure({THRESHOLD: "1"})
+    loads = []
+    monkeypatch.setattr(deliveries, "load_deliveries", lambda draft, staging, *_: loads.append(staging["set_version"]))
+    files = [
+        {"file_id": number, "file_name": name, "file_bytes": b"VERSION\n7\n"}
+        for number, name in enumerate(stage.KNOWN_FILES)
+    ]
+    draft = stored_warehouse(spark, tmp_path).draft()
+    deliveries.import_complete_deliveries(table(spark, schemas.DELIVERY_FILES, files), draft)
+    (versions,) = loads
+    assert not moves("Exchange", "version", plan_text(versions))
+    assert rows(versions, "datasource", "version") == [("D1", 7)]
