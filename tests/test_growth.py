@@ -199,7 +199,9 @@ def test_journeys_are_shuffled_once_for_their_pattern_and_their_days(spark, tmp_
         availabilitycondition=[calendar(1, [1, 2])],
     )
     digests = service.journey_digests(warehouse.draft())
-    assert moves("Exchange", "departuretime", plan_text(digests)) == 1
+    shuffled_by = re.findall(r"Exchange\nInput .*departuretime#.*\n.*hashpartitioning\((\w+)#", plan_text(digests))
+    # The shuffle by id serves the notices and transfers.
+    assert shuffled_by == ["_combination_hash", "id"]
     assert rows(digests, "operator_id", "pattern_key", "service_days") == [("a", "p", 2), ("b", "p", 0)]
 
 
