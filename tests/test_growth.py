@@ -1,5 +1,6 @@
 """What jobs collect on one machine, hold in one task and shuffle as their tables grow."""
 
+import gzip
 import re
 from pathlib import Path
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from taktline import schemas
 from taktline.operators.analysis import quality, service
-from taktline.operators.gtfs.feeds import FullFeed
+from taktline.operators.gtfs.feeds import FEED_FILES, FullFeed
 from taktline.operators.merge.journeys import resolve_journeys
 from taktline.operators.relational import conform
 from taktline.plans import batch, clean, export, load, stage
@@ -171,6 +172,28 @@ def test_the_dump_does_not_shuffle_its_calls_for_their_headsigns(spark, configur
     assert moves("Exchange", "arrives", *written_plans) == 1
 
 
+def test_the_dump_holds_all_its_lines_in_a_fraction_of_their_bytes(spark, tmp_path):
+    stored = timetable(
+        spark,
+        journey=[{"id": number, "departuretime": 60 * number} for number in range(500)],
+        journeypattern=[{"destination": 'Köln, "Dom"\nNord'}],
+        pointinjourneypattern=pattern(1, [1] * 20),
+        pointintimedemandgroup=profile(1, list(range(0, 1200, 60))),
+        stopplace=[{"id": 1}],
+    )
+    dump = export.export_full_feed(stored, TableStore(spark, str(tmp_path / "dump")), FEED)
+    parts = {name: list(Path(dump.folders(name)[0]).glob("part-*")) for name in FEED_FILES}
+    assert dump["stop_times"].count() == 10_000
+    assert sum(part.stat().st_size for part in parts["stop_times"]) < 12 * 10_000
+    assert rows(dump["trips"], "trip_headsign") == [('Köln, "Dom"\nNord',)] * 500
+
+    plain = export.export_full_feed(stored, TableStore(spark, str(tmp_path / "plain")), FEED, compressed=False)
+    for name in FEED_FILES:
+        unpacked = b"".join(gzip.decompress(part.read_bytes()) for part in parts[name])
+        text = b"".join(part.read_bytes() for part in Path(plain.folders(name)[0]).glob("*.csv"))
+        assert text and sorted(unpacked.splitlines()) == sorted(text.splitlines())
+
+
 def test_defects_are_found_across_an_untimed_stop_without_a_table_in_every_task(spark):
     timings = profile(1, [100, 0, 40, 50, 60])
     metres = [0, 10, 20, 5000, None]
