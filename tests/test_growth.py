@@ -2,6 +2,7 @@
 
 import gzip
 import re
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -9,12 +10,13 @@ from pyspark.sql import DataFrame
 
 from taktline import schemas
 from taktline.operators.analysis import quality, service
+from taktline.operators.gtfs.audit import summarize_realtime_ids
 from taktline.operators.gtfs.feeds import FEED_FILES, FullFeed
 from taktline.operators.merge.journeys import resolve_journeys
 from taktline.operators.relational import conform
 from taktline.plans import batch, clean, export, load, stage
 from taktline.queries.example import FEED, LOAD, RETENTION
-from taktline.session import EXPANSION_SETTING, FILE_EXPANSION, unpacked_sizes
+from taktline.session import EXPANSION_SETTING, FILE_EXPANSION, small_broadcasts, unpacked_sizes
 from taktline.sources import din
 from taktline.sources.store import Release, TableStore
 from taktline.streaming import deliveries
@@ -22,6 +24,7 @@ from tests.builders import calendar, frame, march, pattern, profile, rows, store
 from tests.comparison import plan_text
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
+ADAPTIVE_THRESHOLD = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 
 
 @pytest.fixture
@@ -128,6 +131,51 @@ def test_a_load_does_not_broadcast_stored_revisions_that_compress_well(spark, tm
     assert not moves("BroadcastExchange", "_content", *written_plans)
 
 
+def test_a_large_delivery_reaches_the_feed_without_its_stops_being_broadcast(spark, tmp_path, configure, written_plans):
+    configure({THRESHOLD: "1g"})
+    delivered = dict(two_stop_line(spark))
+    stops = spark.range(3, 10_003, 1, 1).selectExpr("int(id) AS stop_nr", "md5(string(id)) AS stop_name")
+    for name in ("rec_stop", "rec_stopping_points"):
+        more = delivered[name].where("stop_nr = 1").drop(*stops.columns).crossJoin(stops)
+        delivered[name] = delivered[name].union(conform(more, schemas.STAGING[name]))
+    staged = TableStore(spark, str(tmp_path / "staging")).publish(delivered)
+    written_plans.clear()
+    feed = batch.files_to_feed(spark, lambda _: staged, str(tmp_path), LOAD, replace(FEED, as_of=march(1)))
+    assert rows(summarize_realtime_ids(feed)) == [("NET:1:1:1", 1, 3, "20240301", "20240303")]
+    assert feed["stops"].where("location_type = 0").count() == 10_002
+    assert not moves("BroadcastExchange", "(stop_name|pointref_key|area_key)", *written_plans)
+    assert spark.conf.get(THRESHOLD) == "1g"
+
+
+def test_realtime_ids_get_their_days_without_a_broadcast(spark):
+    trips = frame(spark, realtime_trip_id=["a", "a", None], service_id=[1, 2, 2])
+    dates = frame(spark, service_id=[1, 1, 2], date=["20240301", "20240302", "20240302"])
+    summary = summarize_realtime_ids({"trips": trips, "calendar_dates": dates})
+    assert rows(summary) == [(None, 1, 1, "20240302", "20240302"), ("a", 2, 2, "20240301", "20240302")]
+    assert "Broadcast" not in plan_text(summary)
+
+
+@pytest.mark.parametrize(
+    ("own", "held"),
+    [
+        ({}, ["1048576", None]),
+        ({THRESHOLD: "64MB", ADAPTIVE_THRESHOLD: "30m"}, ["1048576", "1048576"]),
+        ({THRESHOLD: "-1", ADAPTIVE_THRESHOLD: "256k"}, ["-1", "256k"]),
+    ],
+)
+def test_broadcast_thresholds_are_only_lowered_and_return_after_the_last_job(spark, own, held):
+    session = spark.newSession()
+    for name, value in own.items():
+        session.conf.set(name, value)
+    names = (THRESHOLD, ADAPTIVE_THRESHOLD)
+    with pytest.raises(InterruptedError), small_broadcasts(session):
+        with small_broadcasts(session):
+            pass
+        assert [session.conf.get(name, None) for name in names] == held
+        raise InterruptedError
+    assert [session.conf.get(name, None) for name in names] == [own.get(name) for name in names]
+
+
 def test_the_effects_of_a_load_are_counted_without_broadcasting_calendars(spark):
     before = timetable(spark, journey=[{}], availabilitycondition=[calendar(1, [1, 2])])
     after = timetable(
